@@ -12,35 +12,28 @@ from cartwake.functions.columns import ColumnOrName, as_column
 
 TEXT_FIELDS = ("area", "city", "user_id", "ad_id")
 
-# Four separators, the last of which is not part of the trailing spaces.
-_AFTER_FIRST_FIELD = " [^ ]*+ [^ ]*+ [^ ]*+ ++[^ ]"
+_FIELD_COUNT = 1 + len(TEXT_FIELDS)
 
 
-def is_click_line(line: ColumnOrName) -> Column:
-    return as_column(line).rlike("^[0-9]{1,13}" + _AFTER_FIRST_FIELD)
+def split_line(line: ColumnOrName) -> Column:
+    """The first five fields of a line, followed by whatever comes after them."""
+    return F.split(F.rtrim(line), " ", _FIELD_COUNT + 1)
 
 
-def line_defect(line: ColumnOrName) -> Column:
-    """Why a line is no click (``no_line``, ``too_few_fields`` or ``bad_time``); null for a click."""
-    line = as_column(line)
+def line_defect(fields: ColumnOrName) -> Column:
+    """Why a split line is no click (``no_line``, ``too_few_fields`` or ``bad_time``); null for a click."""
+    fields = as_column(fields)
     return (
-        F.when(is_click_line(line), F.lit(None))
-        .when(line.isNull() | (F.rtrim(line) == ""), "no_line")
-        .when(line.rlike("^[^ ]*+" + _AFTER_FIRST_FIELD), "bad_time")
-        .otherwise("too_few_fields")
+        F.when(F.size(fields) >= _FIELD_COUNT, F.when(~fields[0].rlike(r"^[0-9]{1,13}\z"), "bad_time"))
+        .when(fields != F.array(F.lit("")), "too_few_fields")
+        .otherwise("no_line")
     )
 
 
-def split_line(line: ColumnOrName) -> Column:
-    """The five fields of a click line, followed by whatever comes after them."""
-    return F.split(line, " ", len(TEXT_FIELDS) + 2)
-
-
 def click_fields(fields: ColumnOrName) -> dict[str, Column]:
     """The typed columns of a split click line, by name."""
-    fields = as_column(fields)
     texts = {name: F.get(fields, place) for place, name in enumerate(TEXT_FIELDS, start=1)}
-    return {"event_time": F.timestamp_millis(F.get(fields, 0).try_cast("long")), **texts}
+    return {"event_time": F.timestamp_millis(F.get(fields, 0).cast("long")), **texts}
 
 
 def click_line() -> Column:

@@ -12,6 +12,8 @@ from cartwake.functions.columns import ColumnOrName, as_column
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # Spark's casts check the calendar but accept many layouts; these patterns fix the layout.
 _DAY_LAYOUT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_LAYOUT = _DAY_LAYOUT + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -20,7 +22,8 @@ _TIME_LAYOUT = _DAY_LAYOUT + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 def parse_time(text: ColumnOrName) -> Column:
     """The timestamp of a text that is exactly a real ``yyyy-MM-dd HH:mm:ss`` time, else null."""
     text = as_column(text)
-    return F.when(text.rlike(_TIME_LAYOUT + r"\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    seconds = (text.try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("long")
+    return F.when(text.rlike(_TIME_LAYOUT + r"\z"), F.timestamp_seconds(seconds))
 
 
 def parse_day(text: ColumnOrName) -> Column:
@@ -59,5 +62,4 @@ def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def time_label(moment: ColumnOrName) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss``, its fraction cut off."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(moment), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(moment), F.expr(_EPOCH)).cast("string")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.columns import sum_if
 from cartwake.functions.times import HOUR_SECONDS, period_number
 from cartwake.jobs import job
 from cartwake.models.logistic import fit_probability
+from cartwake.parallel import side_by_side
 from cartwake.plans.ads.bans import with_listed
 from cartwake.plans.ads.log import read_clicks
 from cartwake.sources.schemas import BLACKLIST
@@ -44,10 +47,12 @@ def score_users(clicks: DataFrame, blacklist: DataFrame, folds: int = 3) -> Data
         F.col("night_clicks") / F.col("click_count"),
         *(F.log(f"{measure}_{facet}") for measure in ("distinct", "top") for facet in FACETS),
     ]
-    scores = [
-        F.when(F.col("fold") == held, fit_probability(users.where(F.col("fold") != held), F.col("listed"), features))
-        for held in range(folds)
-    ]
+
+    def score_fold(held: int) -> Column:
+        probability = fit_probability(users.where(F.col("fold") != held), F.col("listed"), features)
+        return F.when(F.col("fold") == held, probability)
+
+    scores = side_by_side(clicks.sparkSession, *(partial(score_fold, held) for held in range(folds)))
     return users.select("user_id", "click_count", "listed", F.coalesce(*scores).alias("fraud_score"))
 
 

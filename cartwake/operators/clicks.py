@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.columns import evaluated_once
-from cartwake.functions.records import click_fields, is_click_line, line_defect, split_line
+from cartwake.functions.records import click_fields, line_defect, split_line
 from cartwake.functions.times import utc_day
 
 # The grain at which clicks count towards a ban.
@@ -15,23 +15,28 @@ BAN_KEY = ("event_day", "ad_id", "user_id")
 REJECT_SCHEMA = "log_partition long, log_offset long, line string, reason string"
 
 
-def _with_click_columns(records: DataFrame) -> DataFrame:
-    typed = records.withColumns(click_fields("_fields")).drop("_fields")
-    return typed.withColumn("event_day", utc_day("event_time"))
-
-
 def parse_records(log: DataFrame) -> DataFrame:
     """Every record with the click's columns, which are null if there is a ``reason`` why it is no click."""
-    judged = log.withColumn("reason", evaluated_once(line_defect("line")))
-    return _with_click_columns(judged.withColumn("_fields", F.when(F.col("reason").isNull(), split_line("line"))))
+    columns = {name: F.when(F.col("reason").isNull(), value) for name, value in click_fields("_fields").items()}
+    return (
+        log.withColumn("_fields", evaluated_once(split_line("line")))
+        .withColumn("reason", evaluated_once(line_defect("_fields")))
+        .withColumns(columns)
+        .withColumn("event_day", utc_day("event_time"))
+        .drop("_fields")
+    )
 
 
-def parse_clicks(log: DataFrame) -> DataFrame:
-    """The clicks of a log: each record's place and arrival, ``event_time``, ``event_day`` and the four text fields."""
-    readable = log.where(is_click_line("line"))
-    return _with_click_columns(readable.withColumn("_fields", evaluated_once(split_line("line")))).drop("line")
+def readable_records(records: DataFrame) -> DataFrame:
+    """Those of the parsed records that are clicks."""
+    return records.where(F.col("reason").isNull()).drop("line", "reason")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Those of the parsed records that are no clicks, untouched and with the reason."""
     return records.where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "line", "reason")
+
+
+def parse_clicks(log: DataFrame) -> DataFrame:
+    """The clicks of a log: each record's place and arrival, ``event_time``, ``event_day`` and the four text fields."""
+    return readable_records(parse_records(log))

@@ -102,6 +102,15 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column, row_count: int
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def fold_hot_copies(rows: DataFrame, hot: HotKeys, copies: str) -> DataFrame:
+    """Fold the identical rows of hot keys into one, counted in ``copies``. Other rows count 1 and are not shuffled."""
+    single = rows.withColumn(copies, F.lit(1).cast("long"))
+    if not hot:
+        return single
+    folded = rows.where(hot.suspected()).groupBy(*rows.columns).agg(F.count("*").alias(copies))
+    return single.where(~hot.suspected()).union(folded)
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Each row as often as its ``times`` column says (at least once), numbered from 1 in ``number``.
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwake.functions.serving import ranked_ads_json, top_ads_key
 from cartwake.functions.times import HOUR_SECONDS, floor_time, period_number, time_label, utc_day
 from cartwake.jobs import job
 from cartwake.operators.ranking import top_rows_per_group
@@ -28,9 +27,15 @@ def count_buckets(clicks: DataFrame, seconds: int) -> DataFrame:
     return count_clicks(clicks, floor_time("event_time", seconds).alias("bucket"))
 
 
-def rank_ads(counts: DataFrame, limit: int, within: Sequence[str] = AREA_DAY) -> DataFrame:
+def rank_ads(counts: DataFrame, limit: int) -> DataFrame:
     """The most clicked ads of each day and area. Ties go to the id that is first as text."""
-    return top_rows_per_group(counts, within, [F.desc("click_count"), "ad_id"], limit)
+    return top_rows_per_group(counts, AREA_DAY, [F.desc("click_count"), "ad_id"], limit)
+
+
+def top_ads_entries(counts: DataFrame, ads: int = 3, as_list: bool = False) -> DataFrame:
+    """The serving store's entry for each day and area, from clicks per day, area and ad."""
+    entries = rank_ads(counts, ads).groupBy(*AREA_DAY).agg(ranked_ads_json(as_list).alias("top_ads_json"))
+    return entries.select(top_ads_key("event_day").alias("store_key"), "area", "top_ads_json")
 
 
 def in_series(buckets: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from cartwake.functions.columns import integer_quotient
 from cartwake.functions.times import millis_between
 from cartwake.jobs import job
 from cartwake.operators.actions import ordered_sessions, page_moves
+from cartwake.parallel import side_by_side
 from cartwake.plans.reporting import read_range
 from cartwake.plans.warehouse.conforming import quarantine_actions
 from cartwake.settings import DEFAULT_SETTINGS
@@ -40,8 +41,8 @@ def with_mean_dwell(totals: DataFrame) -> DataFrame:
 
 
 def dwell_lines(means: DataFrame) -> DataFrame:
-    """One ``<page>=<milliseconds>`` line per page."""
-    return means.orderBy("page_id").select(F.concat_ws("=", "page_id", "avg_dwell_ms").alias("line"))
+    """Add a ``line`` of the form ``<page>=<milliseconds>``."""
+    return means.withColumn("line", F.concat_ws("=", "page_id", "avg_dwell_ms"))
 
 
 def sequence_actions(actions: DataFrame) -> DataFrame:
@@ -81,9 +82,12 @@ def page_avg_dwell(
 ) -> DataFrame:
     """Compute and print the mean time on each page in a date range, quarantining rows without a session or time."""
     actions = read_range(spark, source, settings)
-    quarantine_actions(actions, open_target(spark, quarantine))
-    means = materialize(with_mean_dwell(total_dwell(actions)).drop("total_dwell_ms"))
-    print_lines(dwell_lines(means))
+    means, _ = side_by_side(
+        spark,
+        lambda: materialize(with_mean_dwell(total_dwell(actions)).drop("total_dwell_ms")),
+        lambda: quarantine_actions(actions, open_target(spark, quarantine)),
+    )
+    print_lines(dwell_lines(means), "page_id")
     return means
 
 

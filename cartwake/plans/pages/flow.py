@@ -16,7 +16,7 @@ from cartwake.operators.actions import hot_sessions
 from cartwake.operators.ordered import OrderedGroups
 from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
 from cartwake.plans.conditions import RANGE, booking, condition_hops, covering_ranges, read_conditions
-from cartwake.plans.reporting import announce_size, read_range
+from cartwake.plans.reporting import read_range, run_report
 from cartwake.settings import DEFAULT_SETTINGS, ReportSettings
 from cartwake.sinks.console import print_lines
 from cartwake.sources.tables import read_actions
@@ -62,8 +62,8 @@ def with_rates(hop_counts: DataFrame) -> DataFrame:
 
 
 def conversion_lines(conversion: DataFrame) -> DataFrame:
-    """One ``<from>-<to>=<percent>%`` line per hop."""
-    return conversion.orderBy(*HOP).select(F.format_string("%d-%d=%s%%", *HOP, "rate_pct").alias("line"))
+    """Add a ``line`` of the form ``<from>-<to>=<percent>%``."""
+    return conversion.withColumn("line", F.format_string("%d-%d=%s%%", *HOP, "rate_pct"))
 
 
 def convert_per_condition(actions: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -116,10 +116,9 @@ def _transitions_across_dates(changes: DataFrame, count: int, ranges: DataFrame,
 @job
 def page_flow_conversion(spark: SparkSession, source: str, settings: str = DEFAULT_SETTINGS) -> DataFrame:
     """Measure and print how often each page of the target flow leads straight to the next."""
-    actions = read_range(spark, source, settings)
-    announce_size(actions)
-    conversion = materialize(with_rates(count_hops(actions, ReportSettings.of(settings).hops)))
-    print_lines(conversion_lines(conversion))
+    hops = ReportSettings.of(settings).hops
+    conversion = run_report(read_range(spark, source, settings), lambda actions: with_rates(count_hops(actions, hops)))
+    print_lines(conversion_lines(conversion), *HOP)
     return conversion
 
 

@@ -52,7 +52,7 @@ def mine_page_sequences(
     on_common_pages = actions.join(reach.where(F.col("sessions") >= needed), "page_id", "left_semi")
     lists = page_lists(on_common_pages, max_length).where(F.size("items") > 1).groupBy("items").count()
     # The lists are small for the work that they cause, so they are spread out whatever their size.
-    lists = materialize(lists.repartition(shuffle_partitions(actions.sparkSession), "items"))
+    lists = materialize(lists.repartition(shuffle_partitions(actions.sparkSession)))
     return grow_patterns(lists, max_length, needed).select(
         F.array_join(F.col("pattern").cast("array<string>"), "-").alias("page_sequence"),
         F.size("pattern").alias("sequence_length"),

@@ -28,11 +28,12 @@ def find_hot_products(actions: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGING_TASKS)
         .agg(F.expr(f"approx_top_k_accumulate(click_product_id, {counters})").alias("sketch"), F.count("*").alias("clicks"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row without clicks, where a global aggregate would fail on having no sketch.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("clicks").alias("total_clicks")
     )
     estimates = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    counted = merged.where(F.col("total_clicks") > 0).select(F.inline(estimates), "total_clicks")
+    counted = merged.select(F.inline(estimates), "total_clicks")
     hot = counted.where(F.col("count") >= F.col("total_clicks") * (share - error))
     return hot.toDF("product_id", "approx_clicks", "total_clicks")
 

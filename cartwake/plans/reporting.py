@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.actions import in_date_range
+from cartwake.parallel import side_by_side
 from cartwake.settings import ReportSettings
 from cartwake.sinks.targets import Target, open_target
 from cartwake.sources.tables import read_actions
@@ -22,9 +24,15 @@ def read_range(spark: SparkSession, source: str, settings: ReportSettings | str)
     return read_actions(spark, source).where(in_date_range(settings.start_date, settings.end_date))
 
 
-def announce_size(actions: DataFrame) -> None:
-    """Print how many rows a report covers, so that a wrong range shows at once. Only the date column is read."""
-    print(f"{actions.count()} actions in range")
+def run_report(actions: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compute a report once, and meanwhile print how many rows it covers, so that a wrong range shows at once.
+
+    The count reads only the date column.
+    """
+    result, _ = side_by_side(
+        actions.sparkSession, lambda: materialize(report(actions)), lambda: print(f"{actions.count()} actions in range")
+    )
+    return result
 
 
 def with_task_id(rows: DataFrame, task_id: str | None = None) -> DataFrame:
@@ -33,8 +41,8 @@ def with_task_id(rows: DataFrame, task_id: str | None = None) -> DataFrame:
 
 
 def file_report(ranked: DataFrame, target: Target | str, table: str, task_id: str | None = None) -> DataFrame:
-    """Append a ranking, less its ``rank``, to a report table under a task id, and return this run's rows."""
-    report = materialize(with_task_id(ranked, task_id))
+    """Append a computed ranking, less its ``rank``, to a report table under a task id, and return this run's rows."""
+    report = with_task_id(ranked, task_id)
     # A ranking is short. As one partition it is one transaction, so a database gets all of a run or none of it.
     open_target(ranked.sparkSession, target).append(table, report.drop("rank").coalesce(1))
     return report

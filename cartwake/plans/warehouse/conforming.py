@@ -9,6 +9,7 @@ from cartwake.functions.actions import action_kind, is_order, is_payment
 from cartwake.functions.columns import evaluated_once
 from cartwake.functions.times import parse_time
 from cartwake.jobs import job
+from cartwake.parallel import side_by_side
 from cartwake.sinks.targets import Target, open_target
 from cartwake.sources.tables import read_actions
 
@@ -54,9 +55,12 @@ def conform_actions(spark: SparkSession, source: str, target: str | None = None)
     actions = read_actions(spark, source)
     output = open_target(spark, target)
     usable = type_actions(actions).where(F.col("reject_reason").isNull())
-    accepted = output.replace(TYPED_TABLE, usable.drop("reject_reason"))
-    rejected = type_actions(quarantine_actions(actions, output))
-    return accepted.unionByName(rejected, allowMissingColumns=True).select(
+    accepted, rejected = side_by_side(
+        spark,
+        lambda: output.replace(TYPED_TABLE, usable.drop("reject_reason")),
+        lambda: quarantine_actions(actions, output),
+    )
+    return accepted.unionByName(type_actions(rejected), allowMissingColumns=True).select(
         "user_id", "session_id", "page_id", "city_id", "action_ts", "kind", "reject_reason"
     )
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.jobs import job
+from cartwake.parallel import side_by_side
 from cartwake.sinks.targets import CatalogTarget
 from cartwake.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
 from cartwake.sources.tables import read_table
@@ -40,10 +41,8 @@ def load_warehouse_tables(
     """
     tables = {table.name: read_table(spark, source, table) for table in WAREHOUSE_TABLES}
     warehouse = CatalogTarget(spark, database, location)
-    profiles = []
-    for name, rows in tables.items():
-        stored = warehouse.replace(name, rows)
+    stored = side_by_side(spark, *(partial(warehouse.replace, name, rows) for name, rows in tables.items()))
+    for name, rows in zip(tables, stored):
         print(f"{database}.{name}")
-        stored.show(preview)
-        profiles.append(profile_columns(stored, name))
-    return materialize(reduce(DataFrame.unionByName, profiles))
+        rows.show(preview)
+    return materialize(reduce(DataFrame.unionByName, map(profile_columns, stored, tables)))

@@ -10,6 +10,11 @@ from dataclasses import dataclass
 BAN_THRESHOLD = 100
 BATCH_SECONDS = 5
 
+# The click trend: the length of its windows, how often one starts, and the length of the buckets within.
+WINDOW_SECONDS = 60
+SLIDE_SECONDS = 10
+BUCKET_SECONDS = 10
+
 # The first day that models do not learn from; they are judged on what happens from then on.
 HOLDOUT_START = "2025-03-24"
 

@@ -83,11 +83,23 @@ ad_clicks AS (
     WHERE reason IS NULL
 ),
 offenders AS (SELECT DISTINCT user_id FROM ad_clicks GROUP BY event_day, ad_id, user_id HAVING count(*) >= 100),
-accepted_clicks AS (
-    SELECT *
+bans AS (
+    SELECT user_id, NULL::TIMESTAMP AS banned_at FROM ad_blacklist
+    UNION ALL
+    SELECT user_id, epoch_ms((min(batch) + 1) * 5000)
     FROM (SELECT *, count(*) OVER (PARTITION BY event_day, ad_id, user_id ORDER BY batch) AS running FROM ad_clicks)
-    WHERE user_id NOT IN (FROM ad_blacklist)
-    QUALIFY batch <= coalesce(min(batch) FILTER (running >= 100) OVER (PARTITION BY user_id), batch)
+    WHERE running >= 100 AND user_id NOT IN (FROM ad_blacklist)
+    GROUP BY user_id
+),
+accepted_clicks AS (
+    SELECT ad_clicks.* FROM ad_clicks LEFT JOIN bans USING (user_id) WHERE bans.user_id IS NULL OR arrived_at < banned_at
+),
+top_ads_entries AS (
+    SELECT 'top3_ads_per_day:' || event_day AS store_key, area,
+        '{' || array_to_string(list(to_json(ad_id) || ':' || clicks ORDER BY clicks DESC, ad_id)[:3], ',') || '}'
+            AS top_ads_json
+    FROM (SELECT event_day, area, ad_id, count(*) AS clicks FROM ad_clicks GROUP BY ALL)
+    GROUP BY event_day, area
 ),
 user_labels AS (
     SELECT user_id,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def print_lines(report: DataFrame) -> None:
-    """Print the ``line`` column of a report, fetching one partition at a time."""
-    for row in report.select("line").toLocalIterator():
+def print_lines(report: DataFrame, *order: str) -> None:
+    """Print the ``line`` column of a finished report that is short enough to read, sorted by the given columns."""
+    for row in report.coalesce(1).sortWithinPartitions(*order, "line").select("line").toLocalIterator():
         print(row.line)

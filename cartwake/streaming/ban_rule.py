@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.times import floor_time
-from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
+from cartwake.operators.skew import HotKeys, find_hot_keys, fold_hot_copies, salted_join
 from cartwake.settings import BAN_THRESHOLD, BATCH_SECONDS
 from cartwake.sinks.batch_tables import SEED_BATCH, AppendTable, KeyedTable
 from cartwake.workspace import materialize, materialize_measured
@@ -53,29 +53,31 @@ class BanRule:
         return drop_banned(clicks, self.blacklist.read(), hot_users)
 
     def _count_ticks(self, clicks: DataFrame, batch_id: int, hot_users: HotKeys) -> tuple[DataFrame, bool]:
-        """The ``clicks`` per counter, user and interval that earlier bans leave, with the counter's ``stored`` value.
+        """The clicks that earlier bans leave, as ticks: a counter, a user, an interval and a number of ``clicks``.
 
         Also tells whether two users may share a counter, which a joined key allows if an ad id has an underscore.
         """
         key = self.counters.key
         interval = floor_time("arrived_at", self.interval_seconds).alias("arrived_at")
-        ticks = (
-            drop_banned(clicks, self.blacklist.read(before=batch_id), hot_users)
-            .groupBy(*dict.fromkeys([*key, "ad_id", "user_id"]), interval)
-            .agg(F.count("*").alias("clicks"))
-        )
+        ticks = fold_hot_copies(clicks.select(*dict.fromkeys([*key, "ad_id", "user_id"]), interval), hot_users, "clicks")
+        # A ban starts where an interval does, so whole ticks fall on either side of it.
+        ticks = drop_banned(ticks, self.blacklist.read(before=batch_id), hot_users)
         stored = self.counters.matching(clicks, before=batch_id).withColumnRenamed("click_count", "stored")
         ticks, measured = materialize_measured(
-            ticks.join(stored, key, "left").fillna({"stored": 0}), ambiguous=F.count_if(F.col("ad_id").contains("_"))
+            self._with_totals(ticks.join(stored, key, "left").fillna({"stored": 0})),
+            ambiguous=F.count_if(F.col("ad_id").contains("_")),
         )
         return ticks, "user_id" not in key and measured["ambiguous"] > 0
 
+    def _with_totals(self, ticks: DataFrame) -> DataFrame:
+        """Add the counter's ``total`` after each tick's interval. A hot counter has one row per user and interval."""
+        so_far = Window.partitionBy(*self.counters.key).orderBy("arrived_at")
+        return ticks.withColumn("total", F.col("stored") + F.sum("clicks").over(so_far))
+
     def _first_crossings(self, ticks: DataFrame) -> DataFrame:
-        """The bans that follow if all ticks count. A counter has one row per user and interval, however hot it is."""
-        total = F.col("stored") + F.sum("clicks").over(Window.partitionBy(*self.counters.key).orderBy("arrived_at"))
-        crossed = ticks.withColumn("total", total).where(F.col("total") >= self.threshold)
+        """The bans that the ticks' totals call for."""
         interval_end = F.timestamp_seconds(F.unix_seconds(F.min("arrived_at")) + self.interval_seconds)
-        return crossed.groupBy("user_id").agg(interval_end.alias("banned_at"))
+        return ticks.where(F.col("total") >= self.threshold).groupBy("user_id").agg(interval_end.alias("banned_at"))
 
     def _settle_bans(self, ticks: DataFrame, hot_users: HotKeys) -> DataFrame:
         """The bans when users share counters, so that one user's ban can delay or avert another's.
@@ -85,7 +87,8 @@ class BanRule:
         silent = ticks.withColumn("clicks", F.lit(0))
         bans = materialize(self._first_crossings(ticks))
         while True:
-            revised = materialize(self._first_crossings(drop_banned(ticks, bans, hot_users).union(silent)))
+            recounted = self._with_totals(drop_banned(ticks, bans, hot_users).union(silent))
+            revised = materialize(self._first_crossings(recounted))
             if revised.subtract(bans).union(bans.subtract(revised)).isEmpty():
                 return revised
             bans = revised

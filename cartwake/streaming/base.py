@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartwake.operators.clicks import REJECT_SCHEMA, parse_clicks, parse_records, rejected_records
+from cartwake.operators.clicks import REJECT_SCHEMA, parse_clicks, parse_records, readable_records, rejected_records
+from cartwake.parallel import side_by_side
 from cartwake.sinks.batch_tables import AppendTable, KeyedTable
 from cartwake.sinks.keyvalue import KeyValueMirror
 from cartwake.sources.feeds import LIVE, Feed
@@ -25,6 +26,8 @@ _POLL_SECONDS = 1
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch while several tables are written from it, so that its source is read once."""
+    # The setting is the stream's own copy. A batch lives for seconds, and compressing it costs more than parsing it.
+    rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
     rows.persist()
     try:
         yield rows
@@ -127,10 +130,13 @@ class ClickBatchJob(AdLogJob):
         return {"log": self.each_batch(stream, self.process)}
 
     def process(self, log: DataFrame, batch_id: int) -> None:
-        is_rejected = F.col("reason").isNotNull()
-        with cached(parse_records(log).withColumn("line", F.when(is_rejected, F.col("line")))) as records:
-            self.quarantine.append(rejected_records(records), batch_id)
-            self.apply(records.where(~is_rejected).drop("line", "reason"), batch_id)
+        line_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
+        with cached(parse_records(log).withColumn("line", line_if_rejected)) as records:
+            side_by_side(
+                self.spark,
+                lambda: self.apply(readable_records(records), batch_id),
+                lambda: self.quarantine.append(rejected_records(records), batch_id),
+            )
 
 
 class ClickAggregateJob(AdLogJob):

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.times import utc_day
 from cartwake.jobs import job
+from cartwake.parallel import side_by_side
 from cartwake.plans.ads.volume import AREA_DAY, CITY_AD, count_buckets, count_clicks, rank_ads
-from cartwake.settings import BAN_THRESHOLD
+from cartwake.settings import BAN_THRESHOLD, BUCKET_SECONDS
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import BLACKLIST
 from cartwake.sources.tables import read_table
 from cartwake.streaming.blacklist import AdBlacklist
 from cartwake.workspace import materialize
 
-TREND_BUCKET_SECONDS = 10
-
 
 class CleanAdDashboard(AdBlacklist):
     """Keeps three tables over the accepted clicks. One query writes them under one batch number, so they agree."""
@@ -46,8 +45,11 @@ class CleanAdDashboard(AdBlacklist):
 
     def pass_on(self, accepted: DataFrame, batch_id: int) -> None:
         accepted = materialize(accepted.select(*CITY_AD, "event_time"))
+        buckets = count_buckets(accepted, BUCKET_SECONDS).withColumn("event_day", utc_day("bucket"))
+        side_by_side(self.spark, lambda: self._update_ads(accepted, batch_id), lambda: self.trend.add(buckets, batch_id))
+
+    def _update_ads(self, accepted: DataFrame, batch_id: int) -> None:
         self.city_counts.add(count_clicks(accepted, *CITY_AD), batch_id)
-        self.trend.add(count_buckets(accepted, TREND_BUCKET_SECONDS).withColumn("event_day", utc_day("bucket")), batch_id)
         touched = self.city_counts.matching(self.city_counts.changes(batch_id), on=AREA_DAY)
         per_ad = touched.groupBy(*AREA_DAY, "ad_id").agg(
             F.sum("click_count").alias("click_count"), F.count("*").alias("cities")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cartwake.functions.records import TEXT_FIELDS
 from cartwake.functions.times import HOUR_SECONDS, floor_time, seconds_between
@@ -11,7 +12,7 @@ from cartwake.jobs import job
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import AD_LOG
 from cartwake.sources.tables import read_ad_log, table_path
-from cartwake.streaming.base import ClickBatchJob
+from cartwake.streaming.base import ClickBatchJob, StreamJob
 from cartwake.workspace import new_folder
 
 CLICK_SCHEMA = (
@@ -20,6 +21,18 @@ CLICK_SCHEMA = (
 )
 
 
+class LogArchive(StreamJob):
+    """Keeps the raw records of a topic, which expire there, in a table that the batch jobs can take as their source."""
+
+    name = "log_archive"
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"records": stream.writeStream.format("parquet").option("path", table_path(self.folder, AD_LOG))}
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(AD_LOG.schema).parquet(table_path(self.folder, AD_LOG))
+
+
 class ClickIngest(ClickBatchJob):
     """Puts every record exactly once into either the typed ``clicks`` table or the quarantine."""
 
@@ -92,6 +105,12 @@ class LateClickRouting(ClickBatchJob):
         return self.on_time.read().drop("event_day").join(late, ["hour_start", "ad_id"], "full").fillna(0)
 
 
+@job
+def stream_log_archive(spark: SparkSession, source: str, store: str | None = None, feed: Feed = CATCH_UP) -> DataFrame:
+    """Archive the records of the ad-click stream as they are, each exactly once."""
+    return LogArchive(spark, store).run(feed.open(spark, source), feed)
+
+
 @job
 def stream_ingest(spark: SparkSession, source: str, store: str | None = None, feed: Feed = CATCH_UP) -> DataFrame:
     """Ingest the raw ad-click stream into a typed table exactly once, resuming wherever the last run stopped."""

@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.serving import (
-    CITY_COUNTS_HASH,
-    CITY_KEY_PARTS,
-    counter_day,
-    counter_key,
-    ranked_ads_json,
-    top_ads_key,
-)
+from cartwake.functions.serving import CITY_COUNTS_HASH, CITY_KEY_PARTS, counter_day, counter_key
 from cartwake.jobs import job
 from cartwake.operators.clicks import BAN_KEY
-from cartwake.plans.ads.volume import AREA_DAY, count_clicks, rank_ads
+from cartwake.plans.ads.volume import AREA_DAY, count_clicks, top_ads_entries
 from cartwake.sinks.batch_tables import SEED_BATCH
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import STORED_CITY_COUNTS, STORED_TOP_ADS
@@ -23,12 +16,6 @@ from cartwake.sources.tables import read_table
 from cartwake.streaming.base import ClickAggregateJob, ClickBatchJob
 
 
-def top_ads_entries(counts: DataFrame, ads: int = 3, as_list: bool = False) -> DataFrame:
-    """The serving store's entry for each day and area, from clicks per day, area and ad."""
-    entries = rank_ads(counts, ads).groupBy(*AREA_DAY).agg(ranked_ads_json(as_list).alias("top_ads_json"))
-    return entries.select(top_ads_key("event_day").alias("store_key"), "area", "top_ads_json")
-
-
 class CityAdClicks(ClickBatchJob):
     """Adds clicks to counters named ``<day>_<area>_<city>_<ad>``. ``added`` is what the stream has given each."""
 

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.times import floor_time, time_label
 from cartwake.jobs import job
+from cartwake.parallel import side_by_side
 from cartwake.plans.ads.volume import count_clicks
+from cartwake.settings import BUCKET_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS
 from cartwake.sinks.console import print_lines
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.streaming.base import ClickAggregateJob
 
-WINDOW_SECONDS = 60
-SLIDE_SECONDS = 10
-BUCKET_SECONDS = 10
-
 _CONSOLE_LINES = 10
 
 
@@ -65,9 +63,12 @@ class ClickTrend(ClickAggregateJob):
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         order = self.totals.key
-        self.report.append(trend_lines(changed.orderBy(*order)), batch_id)
         newest = changed.orderBy(*map(F.desc, order)).limit(_CONSOLE_LINES)
-        print_lines(trend_lines(newest.orderBy(*order)))
+        side_by_side(
+            self.spark,
+            lambda: self.report.append(trend_lines(changed.orderBy(*order)), batch_id),
+            lambda: print_lines(trend_lines(newest), *order),
+        )
 
     def result(self) -> DataFrame:
         return self.totals.read()
