@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartwake.sources import schemas
 from cartwake.sources.schemas import Table
@@ -59,12 +60,19 @@ def ad_log(records: Iterable[tuple[float, str | None]]) -> list[dict]:
     ]
 
 
-def to_arrow(table: Table, rows: Iterable[Mapping]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
+def to_arrow(declared: Table, rows: Iterable[Mapping]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(declared.schema))
 
 
-def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(to_arrow(table, rows), table.schema)
+def frame(spark: SparkSession, declared: Table, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of one of the library's tables. Columns that a row leaves out are null."""
+    return spark.createDataFrame(to_arrow(declared, rows), declared.schema)
+
+
+def tuples(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of any shape, built without starting Python workers."""
+    declared = Table("rows", StructType.fromDDL(schema))
+    return frame(spark, declared, (dict(zip(declared.schema.names, row)) for row in rows))
 
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
