@@ -35,15 +35,14 @@ def is_search() -> Column:
     return ~is_click() & no_purchase & F.col("search_keyword").isNotNull()
 
 
+def counted_kind() -> Column:
+    """``click``, ``order``, ``pay`` or null. Unlike :func:`action_kind`, it leaves the keyword column unread."""
+    return F.when(is_click(), "click").when(is_order(), "order").when(is_payment(), "pay")
+
+
 def action_kind() -> Column:
     """One of ``click``, ``order``, ``pay``, ``search`` and ``other``."""
-    return (
-        F.when(is_click(), "click")
-        .when(is_order(), "order")
-        .when(is_payment(), "pay")
-        .when(is_search(), "search")
-        .otherwise("other")
-    )
+    return counted_kind().when(is_search(), "search").otherwise("other")
 
 
 def kind_counts() -> list[Column]:

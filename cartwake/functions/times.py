@@ -52,6 +52,10 @@ def utc_day(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(moment, DAY_SECONDS).cast("int"))
 
 
+def plus_seconds(moment: ColumnOrName, seconds: Column | int) -> Column:
+    return F.timestamp_micros(F.unix_micros(moment) + F.lit(seconds).cast("long") * 1_000_000)
+
+
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 

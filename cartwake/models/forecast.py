@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import HOUR_SECONDS, period_number, start_of_day
+from cartwake.functions.times import HOUR_SECONDS, period_number, plus_seconds, start_of_day
 from cartwake.jobs import job
 from cartwake.plans.ads.log import read_clicks
 from cartwake.workspace import materialize_measured
@@ -41,7 +41,7 @@ def forecast_clicks(clicks: DataFrame, day: str, history_days: int = 6) -> DataF
     share = (F.zeroifnull("past") + PRIOR_CLICKS * F.col("usual_share")) / (F.col("volume") + PRIOR_CLICKS)
     return grid.join(counts, ["area", "hour"], "left").select(
         "area",
-        F.timestamp_seconds(F.unix_seconds(start_of_day(day)) + F.col("hour") * HOUR_SECONDS).alias("hour_start"),
+        plus_seconds(start_of_day(day), F.col("hour") * HOUR_SECONDS).alias("hour_start"),
         F.zeroifnull("actual_clicks").alias("actual_clicks"),
         (F.col("volume") / history_days * share).alias("forecast_clicks"),
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.actions import action_kind, is_product_click, named_ids
+from cartwake.functions.actions import counted_kind, is_product_click, named_ids
 from cartwake.functions.columns import evaluated_once
 from cartwake.functions.times import parse_time, utc_day
 from cartwake.operators.ordered import OrderedGroups
@@ -32,7 +32,7 @@ def hot_sessions(actions: DataFrame) -> HotKeys:
 
 def explode_ids(actions: DataFrame, subject: str) -> DataFrame:
     """One row per category or product that an action names, with ``kind`` and ``<subject>_id`` added."""
-    return actions.withColumn("kind", action_kind()).withColumn(f"{subject}_id", F.explode(named_ids(subject)))
+    return actions.withColumn("kind", counted_kind()).withColumn(f"{subject}_id", F.explode(named_ids(subject)))
 
 
 def ordered_sessions(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.columns import ColumnOrName
 from cartwake.operators.skew import HotKeys, find_hot_keys, hot_row_limit, repeat_rows
+from cartwake.session import shuffle_partitions
 from cartwake.workspace import materialize
 
 WEIGHT = "weight"
@@ -122,8 +123,11 @@ class OrderedGroups:
         ordinary = self.ordinary.groupBy(*self.keys).agg(in_order(self.order, value).alias(name))
         if self.sliced is None:
             return ordinary
-        chunk = F.floor(F.row_number().over(self._slice_window()) / hot_row_limit(self.sliced.sparkSession))
-        parts = self.sliced.withColumns({"_section": F.floor(F.col(_SLICE) / _SLICES_PER_MERGE), "_chunk": chunk})
+        spark = self.sliced.sparkSession
+        chunk = F.floor(F.row_number().over(self._slice_window()) / hot_row_limit(spark))
+        # A stated number of partitions keeps slices that compress well from being given to one task together.
+        parts = self.sliced.repartition(shuffle_partitions(spark), *self.keys, _SLICE)
+        parts = parts.withColumns({"_section": F.floor(F.col(_SLICE) / _SLICES_PER_MERGE), "_chunk": chunk})
         levels = ["_section", _SLICE, "_chunk"]
         parts = parts.groupBy(*self.keys, *levels).agg(shorten(in_order(self.sliced_order, value)).alias(name))
         while levels:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.actions import action_kind, kind_counts
+from cartwake.functions.actions import counted_kind, kind_counts
 from cartwake.functions.columns import sum_if
 from cartwake.functions.times import seconds_between
 from cartwake.jobs import job
@@ -23,7 +23,7 @@ def summarize_sessions(actions: DataFrame) -> DataFrame:
     """Span, entry and exit page and counts of each session. It takes two aggregations and never sorts a session."""
     parts = (
         session_actions(actions)
-        .withColumn("kind", action_kind())
+        .withColumn("kind", counted_kind())
         .groupingSets([("session_id", "page_id"), ("session_id", "user_id")], "session_id", "page_id", "user_id")
         .agg(
             F.min("action_ts").alias("first_ts"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.actions import NO_ID, action_kind, kind_counts
+from cartwake.functions.actions import NO_ID, counted_kind, kind_counts
 from cartwake.functions.columns import sum_if
 from cartwake.jobs import job
 from cartwake.operators.actions import timed_actions
@@ -21,7 +21,7 @@ def summarize_days(actions: DataFrame) -> DataFrame:
     """Each day's traffic. A session that crosses midnight counts on both days."""
     parts = (
         timed_actions(actions)
-        .withColumn("kind", action_kind())
+        .withColumn("kind", counted_kind())
         .groupingSets([("action_day", "user_id"), ("action_day", "session_id")], "action_day", "user_id", "session_id")
         .agg(F.count("*").alias("actions"), *kind_counts())
         .withColumn("first_day", F.min("action_day").over(Window.partitionBy("user_id", "session_id")))
@@ -56,7 +56,7 @@ def profile_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Recency, frequency, payments and favourite category of everyone who acts or is listed."""
     parts = (
         timed_actions(actions)
-        .withColumns({"kind": action_kind(), "category": F.nullif("click_category_id", F.lit(NO_ID))})
+        .withColumns({"kind": counted_kind(), "category": F.nullif("click_category_id", F.lit(NO_ID))})
         .groupingSets([("user_id", "action_day"), ("user_id", "category")], "user_id", "action_day", "category")
         .agg(*kind_counts())
     )

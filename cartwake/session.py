@@ -6,25 +6,42 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every expression dominates the time to build a large plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # INT96, the default, has no statistics, so filters on times could not skip row groups.
+    # INT96, Spark's own default, has no statistics, so filters on times could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression dominates the time to build a large plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Running totals never expire, so on a cluster their state is kept on disk and not on the executors' heaps.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     name: str = "cartwake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the library's defaults, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session with ``settings``, and with the library's defaults wherever the cluster names no value."""
+    builder = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in (_DEFAULTS if is_local(spark) else _DEFAULTS | _CLUSTER_DEFAULTS).items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -71,14 +71,28 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch, which must be the newest or the next."""
-        return self._scan(self._before(before))
+        folders = self._before(before)
+        return self._current(self._scan(folders), folders)
+
+    def read_days(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of the table with the days that ``rows`` have in the ``day`` column."""
+        folders = self._before(before)
+        return self._current(self._scan(folders, self._days_of(rows)), folders)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch wrote."""
         folders = [folder for folder in self._folders if folder.first == folder.last == batch_id]
         if not folders:
             raise LookupError(f"{self.path} does not hold batch {batch_id} on its own")
-        return self._scan(folders)
+        return self._current(self._scan(folders), folders)
+
+    def _current(self, stored: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        """The table's rows, given what some of its folders hold."""
+        return stored
+
+    def _days_of(self, rows: DataFrame) -> list[date]:
+        """The distinct days of some rows, which the calendar keeps few."""
+        return [day for (day,) in rows.select(self.day).distinct().collect()]
 
     def _conform(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         return rows.select(*(F.col(name).cast(self.schema[name].dataType) for name in names))
@@ -114,6 +128,7 @@ class AppendTable:
         if not self.has(batch_id):
             self._merge_small_folders()
             self._folders = [*self._folders, self._write(rows, batch_id, batch_id)]
+            self._remove_retired_folders()
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Folder:
         folder = _Folder(first, last, f"{self.path}/batches_{first}_{last}_{uuid.uuid4().hex[:12]}")
@@ -138,7 +153,9 @@ class AppendTable:
             merged = self._write(self._condense(self._scan(run), run), run[0].first, run[-1].last)
             self._folders = [*self._folders[:-FOLDERS_PER_MERGE], merged]
             self._retired += [(time.monotonic(), folder.path) for folder in run if folder.path in self._written]
-        # Only folders that this very object wrote are removed. Those of earlier runs are merely no longer read.
+
+    def _remove_retired_folders(self) -> None:
+        """Only folders that this very object wrote are removed. Those of earlier runs are merely no longer read."""
         while self._retired and time.monotonic() - self._retired[0][0] > RETENTION_SECONDS:
             _, path = self._retired.pop(0)
             self._written.remove(path)
@@ -175,22 +192,13 @@ class KeyedTable(AppendTable):
             amounts = both.groupBy(*self.key).agg(*sums)
         self.upsert(amounts, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        folders = self._before(before)
-        return self._present(self._condense(self._scan(folders), folders))
-
-    def changes(self, batch_id: int) -> DataFrame:
-        return self._present(super().changes(batch_id))
-
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows that equal one of ``rows`` in the key, or in the key columns ``on``."""
         on = list(on or self.key)
         folders = self._before(before)
-        days = None
-        if self.day in on and len(folders) > 1:
-            days = [day for (day,) in rows.select(self.day).distinct().collect()]
+        days = self._days_of(rows) if self.day in on and sum(folder.batches for folder in folders) > 1 else None
         found = self._scan(folders, days).join(rows.select(*on).distinct(), on, "left_semi")
-        return self._present(self._condense(found, folders))
+        return self._current(found, folders)
 
     def _condense(self, stored: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         if len(folders) <= 1:
@@ -198,5 +206,5 @@ class KeyedTable(AppendTable):
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
         return stored.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _present(self, stored: DataFrame) -> DataFrame:
-        return stored.where(~F.col("_removed")).select(*self.schema.names)
+    def _current(self, stored: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        return self._condense(stored, folders).where(~F.col("_removed")).select(*self.schema.names)

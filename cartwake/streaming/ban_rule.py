@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import floor_time
+from cartwake.functions.times import floor_time, plus_seconds
 from cartwake.operators.skew import HotKeys, find_hot_keys, fold_hot_copies, salted_join
 from cartwake.settings import BAN_THRESHOLD, BATCH_SECONDS
 from cartwake.sinks.batch_tables import SEED_BATCH, AppendTable, KeyedTable
@@ -47,7 +47,8 @@ class BanRule:
         if not self.counters.has(batch_id):
             ticks, keys_may_be_shared = self._count_ticks(clicks, batch_id, hot_users)
             bans = self._settle_bans(ticks, hot_users) if keys_may_be_shared else self._first_crossings(ticks)
-            self.blacklist.append(bans, batch_id)
+            # Clicks from before a ban can be delivered after it. They count, but must not list the user again.
+            self.blacklist.append(bans.join(self.blacklist.read(before=batch_id), "user_id", "left_anti"), batch_id)
             counted = drop_banned(ticks, self.blacklist.changes(batch_id), hot_users).groupBy(*self.counters.key)
             self.counters.upsert(counted.agg((F.max("stored") + F.sum("clicks")).alias("click_count")), batch_id)
         return drop_banned(clicks, self.blacklist.read(), hot_users)
@@ -76,7 +77,7 @@ class BanRule:
 
     def _first_crossings(self, ticks: DataFrame) -> DataFrame:
         """The bans that the ticks' totals call for."""
-        interval_end = F.timestamp_seconds(F.unix_seconds(F.min("arrived_at")) + self.interval_seconds)
+        interval_end = plus_seconds(F.min("arrived_at"), self.interval_seconds)
         return ticks.where(F.col("total") >= self.threshold).groupBy("user_id").agg(interval_end.alias("banned_at"))
 
     def _settle_bans(self, ticks: DataFrame, hot_users: HotKeys) -> DataFrame:

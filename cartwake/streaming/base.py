@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartwake.folders import exists
 from cartwake.operators.clicks import REJECT_SCHEMA, parse_clicks, parse_records, readable_records, rejected_records
 from cartwake.parallel import side_by_side
 from cartwake.sinks.batch_tables import AppendTable, KeyedTable
@@ -44,6 +45,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = f"{(store or new_folder(spark, 'store')).rstrip('/')}/{self.name}"
         self.mirror = KeyValueMirror.from_session(spark)
+        self._tables: list[AppendTable] = []
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -55,11 +57,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, feed: Feed = LIVE) -> list[StreamingQuery]:
         """Start in the background, from where the store's checkpoints left off."""
+        checkpoints = f"{self.folder}/checkpoints"
+        if any(table.has(0) for table in self._tables) and not exists(self.spark, checkpoints):
+            raise RuntimeError(f"{self.folder} has tables but no checkpoints, so new batches would pass for old ones")
         queries: list[StreamingQuery] = []
         try:
             for name, writer in self.writers(stream).items():
-                checkpointed = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-                queries.append(feed.schedule(checkpointed).start())
+                queries.append(feed.schedule(writer).option("checkpointLocation", f"{checkpoints}/{name}").start())
         except BaseException:
             _stop(queries)
             raise
@@ -100,10 +104,12 @@ class StreamJob(ABC):
         return self.each_batch(totals, upsert)
 
     def append_table(self, name: str, schema: str, day: str | None = None) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema, day)
+        self._tables.append(table := AppendTable(self.spark, f"{self.folder}/{name}", schema, day))
+        return table
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str], day: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day)
+        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day))
+        return table
 
 
 def _stop(queries: Sequence[StreamingQuery]) -> None:

@@ -10,7 +10,8 @@ from cartwake.functions.times import millis_between
 from cartwake.jobs import job
 from cartwake.operators.actions import session_actions
 from cartwake.operators.ordered import OrderedGroups
-from cartwake.operators.skew import find_hot_keys, salted_join
+from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
+from cartwake.parallel import side_by_side
 from cartwake.plans.pages.dwell import with_mean_dwell
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import ACTIONS
@@ -20,48 +21,63 @@ from cartwake.workspace import materialize
 _STEP = ("session_id", "action_ts", "page_id")
 
 
+def _surrounding(known: DataFrame, new: DataFrame, time: str, hot_sessions: HotKeys) -> DataFrame:
+    """The distinct known rows within the time that a session's new ones cover, and the nearest on either side."""
+    reach = new.groupBy("session_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    row = F.struct(*known.columns)
+    is_after = F.col(time) > F.col("last")
+    zone = is_after.alias("is_after"), F.when(F.col(time).between(F.col("first"), F.col("last")), row)
+    nearest = F.when(F.col("is_after"), F.min(row)).otherwise(F.max(row))
+    zones = salted_join(known, reach, hot_sessions).groupBy("session_id", *zone)
+    return zones.agg(nearest.alias("row")).select("row.*")
+
+
 class PageDwell(StreamJob):
     """Keeps each page's dwell total exact, although a late row between two known ones splits their sample in two.
 
     New rows only change the gaps around them. So a batch takes the known steps next to its own, measures them with
-    and without the new ones, and adds the difference to the totals. No session is sequenced again as a whole.
+    and without the new ones, and adds the difference to the totals. No session is sequenced again as a whole, and a
+    table of each session's days tells which days' steps have to be read.
     """
 
     name = "page_dwell"
 
     def __init__(self, spark: SparkSession, store: str | None = None) -> None:
         super().__init__(spark, store)
-        self.steps = self.append_table("steps", "session_id string, action_ts timestamp, page_id long")
+        session_day = "session_id string, action_day date"
+        self.session_days = self.append_table("session_days", session_day)
+        self.steps = self.append_table("steps", f"{session_day}, action_ts timestamp, page_id long", day="action_day")
         self.totals = self.keyed_table("page_totals", "page_id long, samples long, total_dwell_ms long", ["page_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"actions": self.each_batch(session_actions(stream).select(*_STEP), self.process)}
+        return {"actions": self.each_batch(session_actions(stream).select(*self.steps.schema.names), self.process)}
 
     def process(self, steps: DataFrame, batch_id: int) -> None:
         self.steps.append(steps, batch_id)
         new = self.steps.changes(batch_id)
-        versions = new.withColumn("sign", F.lit(1))
+        side_by_side(
+            self.spark,
+            lambda: self.totals.add(self._difference(new, batch_id), batch_id),
+            lambda: self.session_days.append(new.select("session_id", "action_day").distinct(), batch_id),
+        )
+
+    def _difference(self, new: DataFrame, batch_id: int) -> DataFrame:
+        versions = new.select(*_STEP, F.lit(1).alias("sign"))
         if self.steps.has_history(batch_id):
-            known = self._neighbours(new, batch_id).withColumn("sign", F.explode(F.lit([1, -1])))
-            versions = versions.unionByName(materialize(known))
-        sequenced = OrderedGroups.of(versions, ["session_id", "sign"], _STEP[1:], lookahead=1)
+            known = materialize(self._known_neighbours(new, batch_id))
+            versions = versions.unionByName(known.withColumn("sign", F.explode(F.lit([1, -1]))))
+        sequenced = OrderedGroups.of(versions, ["session_id", "sign"], ["action_ts", "page_id"], lookahead=1)
         samples = sequenced.lead(next_ts=("action_ts", 1)).weighted().dropna(subset="next_ts")
         count = F.col("sign") * F.col("weight")
-        difference = samples.groupBy("page_id").agg(
+        return samples.groupBy("page_id").agg(
             F.sum(count).alias("samples"), F.sum(count * millis_between("action_ts", "next_ts")).alias("total_dwell_ms")
         )
-        self.totals.add(difference, batch_id)
-
-    def _neighbours(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """The distinct known steps within the time that a session's new ones cover, and the nearest on either side."""
-        reach = new.groupBy("session_id").agg(F.min("action_ts").alias("first"), F.max("action_ts").alias("last"))
-        known = self.steps.read(before=batch_id)
-        step = F.struct(*_STEP)
-        is_before, is_after = F.col("action_ts") < F.col("first"), F.col("action_ts") > F.col("last")
-        zones = salted_join(known, reach, find_hot_keys(known, "session_id")).groupBy(
-            "session_id", is_after.alias("is_after"), F.when(~is_before & ~is_after, step)
-        )
-        return zones.agg(F.when(F.col("is_after"), F.min(step)).otherwise(F.max(step)).alias("step")).select("step.*")
+
+    def _known_neighbours(self, new: DataFrame, batch_id: int) -> DataFrame:
+        # A session has one row per day and batch here, so none can be hot.
+        days = _surrounding(self.session_days.read(before=batch_id), new, "action_day", HotKeys(("session_id",)))
+        known = self.steps.read_days(days, before=batch_id).select(*_STEP)
+        return _surrounding(known, new, "action_ts", find_hot_keys(known, "session_id"))
 
     def result(self) -> DataFrame:
         return with_mean_dwell(self.totals.read())

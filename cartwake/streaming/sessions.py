@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import millis_between, period_number
+from cartwake.functions.times import DAY_SECONDS, millis_between, period_number, plus_seconds, seconds_between, utc_day
 from cartwake.jobs import job
 from cartwake.operators.spans import overall_span, widen_to_stretches
 from cartwake.sources.feeds import CATCH_UP, Feed
@@ -14,12 +16,15 @@ from cartwake.workspace import materialize
 
 SESSION = ("user_id", "started_at", "ended_at")
 
+# A session is filed under the day on which it starts. The few that last a day or more are filed under this one.
+_LONG_SESSIONS_DAY = date.max
+
 
 class ClickSessions(ClickBatchJob):
     """Keeps each user's sessions, open ones included. A late click may extend one or join two.
 
     ``session_window`` would need a watermark, and so drop late clicks. Instead the state is one row per session and
-    ad, and a batch merges its clicks with those stored sessions of its users that lie within reach of them.
+    ad, and a batch merges its clicks with the stored sessions within their reach, reading only the days around them.
     """
 
     name = "click_sessions"
@@ -28,29 +33,39 @@ class ClickSessions(ClickBatchJob):
         super().__init__(spark, store)
         self.pause_seconds = pause_seconds
         span = "user_id string, started_at timestamp, ended_at timestamp"
-        self.session_ads = self.keyed_table("session_ads", f"{span}, ad_id string, click_count long", [*SESSION, "ad_id"])
-        self.sessions = self.keyed_table("sessions", f"{span}, click_count long, distinct_ads long", SESSION[:2])
+        self.session_ads = self.keyed_table(
+            "session_ads",
+            f"filed_day date, {span}, ad_id string, click_count long",
+            ["filed_day", *SESSION, "ad_id"],
+            day="filed_day",
+        )
+        self.sessions = self.keyed_table(
+            "sessions", f"{span}, click_count long, distinct_ads long", ["user_id", "started_at"]
+        )
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         moments = clicks.withColumns({"started_at": F.col("event_time"), "ended_at": F.col("event_time")})
         pieces = (
             moments.groupBy("user_id", "ad_id", period_number("event_time", self.pause_seconds))
             .agg(*overall_span(), F.count("*").alias("click_count"))
-            .select(*self.session_ads.schema.names)
+            .select(*SESSION, "ad_id", "click_count")
         )
         reopened = None
         if self.session_ads.has_history(batch_id):
             reopened = materialize(self._within_reach(clicks, batch_id))
-            pieces = pieces.unionByName(reopened)
+            pieces = pieces.unionByName(reopened.drop("filed_day"))
         self.session_ads.upsert(self._merge(pieces), batch_id, replacing=reopened)
         merged = self.session_ads.changes(batch_id).groupBy(*SESSION)
         summaries = merged.agg(F.sum("click_count").alias("click_count"), F.count("*").alias("distinct_ads"))
         self.sessions.upsert(summaries, batch_id, replacing=reopened)
 
     def _within_reach(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """The stored rows of the sessions that come within a pause of their user's clicks in this batch."""
+        """The stored rows of the sessions that may come within a pause of one of their user's new clicks."""
+        earliest_start = plus_seconds("event_time", -self.pause_seconds - DAY_SECONDS)
+        days = F.sequence(utc_day(earliest_start), utc_day(plus_seconds("event_time", self.pause_seconds)))
+        wanted = clicks.withColumn("filed_day", F.explode(F.array_append(days, _LONG_SESSIONS_DAY)))
+        stored = self.session_ads.matching(wanted, on=["filed_day", "user_id"], before=batch_id)
         reach = clicks.groupBy("user_id").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        stored = self.session_ads.matching(reach, on=["user_id"], before=batch_id)
         distance = F.greatest(millis_between("ended_at", "first"), millis_between("last", "started_at"))
         return stored.join(reach, "user_id").where(distance <= self.pause_seconds * 1000).drop("first", "last")
 
@@ -59,8 +74,14 @@ class ClickSessions(ClickBatchJob):
         pieces = pieces.withColumn("period", period_number("started_at", self.pause_seconds))
         periods = pieces.groupBy("user_id", "period").agg(*overall_span())
         sessions = widen_to_stretches(periods, ["user_id"], self.pause_seconds)
-        placed = pieces.drop("started_at", "ended_at").join(sessions, ["user_id", "period"])
-        return placed.groupBy(*SESSION, "ad_id").agg(F.sum("click_count").alias("click_count"))
+        is_short = seconds_between("started_at", "ended_at") < DAY_SECONDS
+        return (
+            pieces.drop("started_at", "ended_at")
+            .join(sessions, ["user_id", "period"])
+            .groupBy(*SESSION, "ad_id")
+            .agg(F.sum("click_count").alias("click_count"))
+            .withColumn("filed_day", F.when(is_short, utc_day("started_at")).otherwise(_LONG_SESSIONS_DAY))
+        )
 
     def result(self) -> DataFrame:
         return self.sessions.read()
