@@ -71,7 +71,7 @@ def score_sessions(actions: DataFrame) -> DataFrame:
         for name, (mean, spread) in norms.first().asDict().items()
     }
     oddness = {name: F.abs(f"{name}_z") for name in ASPECTS} | {"length": F.greatest("length_z", F.lit(0.0))}
-    strongest = F.greatest(*(F.struct(value.alias("z"), F.lit(name).alias("aspect")) for name, value in oddness.items()))
+    strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(name).alias("aspect")) for name, z in oddness.items()))
     return sessions.withColumns(deviations).select(
         "session_id",
         "actions",

@@ -60,7 +60,10 @@ def classify_keywords(actions: DataFrame, holdout_start: str = HOLDOUT_START) ->
         tests.join(elected, "keyword", "left")
         .withColumn("predicted_category", F.coalesce("elected", fallback))
         .groupBy("keyword", "predicted_category")
-        .agg(F.sum("cases").alias("cases"), sum_if(F.col("category") == F.col("predicted_category"), "cases").alias("hits"))
+        .agg(
+            F.sum("cases").alias("cases"),
+            sum_if(F.col("category") == F.col("predicted_category"), "cases").alias("hits"),
+        )
         .select("keyword", "cases", "predicted_category", "hits")
     )
 

@@ -43,12 +43,14 @@ def predict_next_pages(actions: DataFrame, holdout_start: str = HOLDOUT_START) -
     triples = materialize(count_triples(actions, holdout_start))
     known = F.col("known")
     moves = triples.where(known >= 2).groupBy(*CONTEXT).agg(F.sum("cases")).toDF("current_page", "next_page", "moves")
-    chain = moves.withColumn("prior", PRIOR_CASES * F.col("moves") / F.sum("moves").over(Window.partitionBy("current_page")))
+    chance = F.col("moves") / F.sum("moves").over(Window.partitionBy("current_page"))
+    chain = moves.withColumn("prior", PRIOR_CASES * chance)
     tests = triples.where((known < 3) & F.col("next_page").isNotNull())
 
     usual = best_row_per_group(chain, ["current_page"], [F.desc("moves"), "next_page"])
     options = triples.where(known == 3).join(chain, ["current_page", "next_page"])
-    options = options.unionByName(tests.select(*CONTEXT).distinct().join(usual, "current_page"), allowMissingColumns=True)
+    defaults = tests.select(*CONTEXT).distinct().join(usual, "current_page")
+    options = options.unionByName(defaults, allowMissingColumns=True)
     chosen = best_row_per_group(options, CONTEXT, [F.desc(F.zeroifnull("cases") + F.col("prior")), "next_page"])
     fallback = commonest(triples.where(known >= 1), "previous_page", F.sum("cases"))
 
@@ -57,7 +59,10 @@ def predict_next_pages(actions: DataFrame, holdout_start: str = HOLDOUT_START) -
         tests.join(chosen.select(*CONTEXT, F.col("next_page").alias("chosen_page")), CONTEXT, "left")
         .select("*", predicted)
         .groupBy(*CONTEXT, "predicted_page")
-        .agg(F.sum("cases").alias("cases"), sum_if(F.col("next_page") == F.col("predicted_page"), "cases").alias("hits"))
+        .agg(
+            F.sum("cases").alias("cases"),
+            sum_if(F.col("next_page") == F.col("predicted_page"), "cases").alias("hits"),
+        )
         .select(*CONTEXT, "cases", "predicted_page", "hits")
     )
 

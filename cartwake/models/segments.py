@@ -27,7 +27,8 @@ def category_mixes(actions: DataFrame) -> tuple[DataFrame, int]:
     )
 
     def entry(part: Column) -> Column:
-        return F.struct((part["place"] - 1).cast("int").alias("axis"), (part["count"] / F.col("click_count")).alias("share"))
+        share = part["count"] / F.col("click_count")
+        return F.struct((part["place"] - 1).cast("int").alias("axis"), share.alias("share"))
 
     return users.withColumn("mix", F.transform("mix", entry)), dimensions
 
@@ -48,11 +49,12 @@ def measure_distances(assigned: DataFrame) -> DataFrame:
         F.sum("total").alias("users"),
         F.sum(F.col("total") * F.col("total")).alias("squares"),
     )
-    distance = F.aggregate(
-        "mix",
-        F.col("squares") / F.col("users") / F.col("users"),
-        lambda so_far, part: so_far + part["share"] * (part["share"] - 2 * F.col("totals")[part["axis"]] / F.col("users")),
-    )
+
+    def add_axis(so_far: Column, part: Column) -> Column:
+        mean = F.col("totals")[part["axis"]] / F.col("users")
+        return so_far + part["share"] * (part["share"] - 2 * mean)
+
+    distance = F.aggregate("mix", F.col("squares") / F.col("users") / F.col("users"), add_axis)
     return assigned.join(F.broadcast(means), "segment").select(
         "user_id", "click_count", "segment", F.greatest(distance, F.lit(0.0)).alias("squared_distance")
     )

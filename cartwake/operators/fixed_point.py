@@ -30,7 +30,7 @@ def solve_fixed_point(
     ``constants`` tell independent systems over the same links apart. Nodes that nothing flows to get no row.
 
     A chain over a site's pages or ads stays a small matrix however much traffic it was counted from, and is inverted
-    outright if its size allows. Any larger graph is solved by joins, to a residual of ``tolerance`` times the constants.
+    outright if its size allows. A larger graph is solved by joins, to a residual of ``tolerance`` times the constants.
     """
     nodes = links.select("target").union(constants.select("node")).distinct()
     # A link without a share from each node to itself carries the node's earlier values through the joins.

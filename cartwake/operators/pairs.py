@@ -69,7 +69,7 @@ def meetings(seekers: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def pairs_sharing_groups(memberships: Memberships, min_shared: int, teams: DataFrame | None = None) -> DataFrame:
-    """The pairs ``member < partner`` whose common groups have a total ``weight`` (``shared``) of ``min_shared`` or more.
+    """The pairs ``member < partner`` whose common groups weigh ``min_shared`` or more, with that weight as ``shared``.
 
     ``teams`` may give members a ``team``; pairs within one are then left out.
     """
@@ -93,7 +93,8 @@ def _most_crowded(memberships: Memberships, budget: int) -> DataFrame:
     """Each member's most crowded groups, up to a total weight of ``budget``."""
     ranked = top_rows_per_group(memberships.crowds(), ["member"], [F.desc("size"), "group"], budget)
     spent = F.sum("weight").over(Window.partitionBy("member").orderBy("rank"))
-    return materialize(ranked.withColumn("spent", spent).where(F.col("spent") <= budget).select("member", "group", "weight"))
+    affordable = ranked.withColumn("spent", spent).where(F.col("spent") <= budget)
+    return materialize(affordable.select("member", "group", "weight"))
 
 
 def components_sharing_groups(memberships: Memberships, min_shared: int) -> DataFrame:

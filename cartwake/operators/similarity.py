@@ -46,7 +46,8 @@ def similar_sets(elements: DataFrame, min_similarity: float, min_size: int) -> D
         F.struct("length", "owner", (F.col("length") - F.col("place") + witnesses).alias("room")).alias("member"),
     )
     small, large = F.col("member"), F.col("partner")
-    as_larger = materialize(ranked.where((F.col("size") > 1) & (small["room"] >= _at_least(threshold, small["length"]))))
+    has_room = small["room"] >= _at_least(threshold, small["length"])
+    as_larger = materialize(ranked.where((F.col("size") > 1) & has_room))
     as_smaller = as_larger.where(small["room"] >= _at_least(overlap_share, small["length"] * 2))
 
     total_length = small["length"] + large["length"]

@@ -33,7 +33,7 @@ def shorten(items: Column, span: int) -> Column:
 def matched_length(items: Column, pattern: Sequence[int]) -> Column:
     """How many leading ids of ``pattern`` occur in ``items`` in that order."""
     wanted = F.array(*(F.lit(item).cast("long") for item in pattern)).cast("array<long>")
-    return F.aggregate(items, F.lit(0), lambda done, item: F.when(item == F.get(wanted, done), done + 1).otherwise(done))
+    return F.aggregate(items, F.lit(0), lambda done, item: done + item.eqNullSafe(F.get(wanted, done)).cast("int"))
 
 
 def grow_patterns(lists: DataFrame, max_length: int, min_count: int) -> DataFrame:
@@ -47,7 +47,7 @@ def grow_patterns(lists: DataFrame, max_length: int, min_count: int) -> DataFram
     found = projected.drop("rest").limit(0)
     for length in range(1, max_length + 1):
         extended = projected.withColumn("item", F.explode(F.array_distinct("rest")))
-        projected = extended.select(F.array_append("pattern", F.col("item")).alias("pattern"), rest.alias("rest"), "count")
+        projected = extended.withColumns({"pattern": F.array_append("pattern", F.col("item")), "rest": rest})
         if length == 1:
             continue
         counts = projected.groupBy("pattern").agg(F.sum("count").alias("count"))

@@ -1,4 +1,6 @@
-WITH hourly AS (SELECT ad_id, date_trunc('hour', event_time) AS hour_start, count(*) AS click_count FROM ad_clicks GROUP BY ALL)
+WITH hourly AS (
+    SELECT ad_id, date_trunc('hour', event_time) AS hour_start, count(*) AS click_count FROM ad_clicks GROUP BY ALL
+)
 SELECT ad_id, hour_start, click_count, earlier / 24 AS baseline,
     click_count >= 10 AND 24 * click_count >= 5 * earlier AS is_spike
 FROM (

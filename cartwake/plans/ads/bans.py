@@ -40,8 +40,10 @@ def list_offences(clicks: DataFrame, blacklist: DataFrame, threshold: int = BAN_
     evidence = salted_join(clicks, offences, hot_keys_from_counts(offences, BAN_KEY, "click_count"), "left_semi")
     earliest = top_rows_per_group(evidence, BAN_KEY, ["event_time"], threshold)
     reached = earliest.groupBy(*BAN_KEY).agg(F.max("event_time").alias("reached_at"))
-    report = offences.join(reached, list(BAN_KEY)).select(*BAN_KEY, "click_count", "first_click", "reached_at", "last_click")
-    return with_listed(report, blacklist, "already_listed")
+    report = offences.join(reached, list(BAN_KEY))
+    return with_listed(
+        report.select(*BAN_KEY, "click_count", "first_click", "reached_at", "last_click"), blacklist, "already_listed"
+    )
 
 
 def count_by_standing(
@@ -84,11 +86,10 @@ def sweep_thresholds(clicks: DataFrame, thresholds: Sequence[int] = SWEEP_THRESH
     ticks, size = materialize_counted(count_clicks(clicks, *BAN_KEY, interval))
     running = ticks.withColumn("running", F.sum("click_count").over(Window.partitionBy(*BAN_KEY).orderBy("interval")))
     names = {threshold: f"banned_at_{threshold}" for threshold in thresholds}
-    bans = (
-        running.where(F.col("running") >= min(thresholds))
-        .groupBy("user_id")
-        .agg(*(F.min(F.when(F.col("running") >= limit, F.col("interval"))).alias(name) for limit, name in names.items()))
-    )
+    crossings = [
+        F.min(F.when(F.col("running") >= threshold, F.col("interval"))).alias(name) for threshold, name in names.items()
+    ]
+    bans = running.where(F.col("running") >= min(thresholds)).groupBy("user_id").agg(*crossings)
     judged = salted_join(ticks, bans, find_hot_keys(ticks, "user_id", row_count=size), "left")
     # The rows of `bans` come along without an interval, so that one aggregation counts users as well as clicks.
     outcomes = [

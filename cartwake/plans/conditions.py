@@ -16,7 +16,7 @@ _DAY_LENGTH = len("yyyy-MM-dd")
 
 
 def parse_conditions(saved: DataFrame) -> DataFrame:
-    """Each condition's ``start_date`` and ``end_date`` (empty if open), ``page_flow`` and whether it is ``readable``."""
+    """Whether each condition is ``readable``, its ``start_date`` and ``end_date`` (empty if open) and ``page_flow``."""
     parsed = saved.withColumn("members", object_members("params_json", "startDate", "endDate", "targetPageFlow"))
     return parsed.select(
         "condition_name",
@@ -60,6 +60,7 @@ def condition_hops(conditions: DataFrame) -> DataFrame:
     def page(item: Column) -> Column:
         return F.when(item.try_cast("long").cast("string") == item, item.try_cast("long"))
 
-    pages = F.transform(F.split("page_flow", ","), page)
-    hops = F.transform(pages, lambda first, at: F.struct(first.alias("from_page"), F.get(pages, at + 1).alias("to_page")))
-    return conditions.select("condition_name", *RANGE, F.inline(F.array_distinct(hops))).dropna()
+    flows = conditions.withColumn("pages", F.transform(F.split("page_flow", ","), page))
+    steps = flows.select("*", F.posexplode("pages").alias("place", "from_page"))
+    to_page = F.get("pages", F.col("place") + 1).alias("to_page")
+    return steps.select("condition_name", *RANGE, "from_page", to_page).dropna().distinct()

@@ -60,6 +60,8 @@ def page_order_probability(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def page_click_depth(spark: SparkSession, source: str, home_page: int = HOME_PAGE, min_share: float = 0.01) -> DataFrame:
+def page_click_depth(
+    spark: SparkSession, source: str, home_page: int = HOME_PAGE, min_share: float = 0.01
+) -> DataFrame:
     """Find how many common moves each page lies from the home page, to show what is buried or cut off."""
     return measure_click_depth(read_actions(spark, source), home_page, min_share)

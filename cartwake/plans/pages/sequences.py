@@ -18,8 +18,9 @@ from cartwake.workspace import materialize, materialize_measured
 
 
 def page_lists(actions: DataFrame, span: int) -> DataFrame:
-    """Each session's pages in order, as ``items``. Huge sessions lose only rows that add no sequence within ``span``."""
-    return ordered_sessions(actions, lookahead=span - 1).to_lists("page_id", "items", lambda pages: shorten(pages, span))
+    """Each session's pages in order (``items``). Huge ones lose only rows that add no sequence of ``span`` pages."""
+    sessions = ordered_sessions(actions, lookahead=span - 1)
+    return sessions.to_lists("page_id", "items", lambda pages: shorten(pages, span))
 
 
 def count_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:

@@ -23,7 +23,9 @@ def rank_products(actions: DataFrame, damping: float = 0.85) -> DataFrame:
     """
     moves, size = materialize_counted(product_moves(actions))
     leaves = F.col("next_product") != F.col("product_id")
-    products = moves.groupBy("product_id").agg(F.sum("moves").alias("click_count"), sum_if(leaves, "moves").alias("out"))
+    products = moves.groupBy("product_id").agg(
+        F.sum("moves").alias("click_count"), sum_if(leaves, "moves").alias("out")
+    )
     hubs = find_hot_keys(moves, "product_id", row_count=size)
     links = salted_join(moves.where(leaves), products, hubs).select(
         F.col("product_id").alias("source"),

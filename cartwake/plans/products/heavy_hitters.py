@@ -17,16 +17,19 @@ _MERGING_TASKS = 256
 
 
 def find_hot_products(actions: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every product with ``share`` of the clicks and none with less than half of that; counts are off by a quarter at most.
+    """All products with ``share`` of the clicks and none below half of that, counted to within a quarter of it.
 
-    One pass fills a frequent-items sketch per task. The sketches are merged in two levels, and nothing else is shuffled.
+    One pass fills a frequent-items sketch per task. These are merged in two levels, and nothing else is shuffled.
     """
     error = share / 4
     counters = math.ceil(_ERROR_FACTOR / error)
     sketches = (
         actions.where(is_product_click())
         .groupBy(F.spark_partition_id() % _MERGING_TASKS)
-        .agg(F.expr(f"approx_top_k_accumulate(click_product_id, {counters})").alias("sketch"), F.count("*").alias("clicks"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(click_product_id, {counters})").alias("sketch"),
+            F.count("*").alias("clicks"),
+        )
     )
     # Grouping by a constant gives no row without clicks, where a global aggregate would fail on having no sketch.
     merged = sketches.groupBy(F.lit(True)).agg(

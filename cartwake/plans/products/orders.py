@@ -29,7 +29,8 @@ def pair_products(actions: DataFrame, min_orders: int = 3) -> DataFrame:
         items=F.zeroifnull(F.sum(F.size("items"))),
     )
     items = baskets.select("group", "weight", F.explode("items").alias("member"))
-    hot_products, hot_baskets = (find_hot_keys(items, name, row_count=measured["items"]) for name in ("member", "group"))
+    hot_products = find_hot_keys(items, "member", row_count=measured["items"])
+    hot_baskets = find_hot_keys(items, "group", row_count=measured["items"])
     totals = items.groupBy("member").agg(F.sum("weight").alias("orders"))
     common = materialize(totals.where(F.col("orders") >= min_orders))
     memberships = Memberships.of(salted_join(items, common, hot_products, "left_semi"), hot_baskets)
@@ -49,7 +50,8 @@ def match_payments(actions: DataFrame, within_seconds: int = 1_800) -> DataFrame
         "user_id", F.col("pay_product_ids").alias("order_product_ids"), "action_ts"
     )
     hot = find_hot_keys(actions.where(is_order() | is_payment()), "user_id")
-    matched = attach_next(orders, payments, ["user_id", "order_product_ids"], "action_ts", (0, within_seconds * 1000), hot)
+    keys = ["user_id", "order_product_ids"]
+    matched = attach_next(orders, payments, keys, "action_ts", (0, within_seconds * 1000), hot)
     return matched.unfolded().select(
         "user_id",
         "session_id",

@@ -33,7 +33,7 @@ def rank_keywords(actions: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def answer_searches(actions: DataFrame, within_seconds: int = ANSWER_SECONDS) -> DataFrame:
-    """Weighted searches, each with its session's first click from one second to ``within_seconds`` later (``match``)."""
+    """Weighted searches, each with its session's first click 1 to ``within_seconds`` seconds later (``match``)."""
     asked = session_actions(searches(actions)).select("session_id", "action_ts", "keyword")
     clicks = session_actions(actions.where(is_click())).select("session_id", "action_ts", "click_category_id")
     within_ms = (1000, within_seconds * 1000)

@@ -11,7 +11,8 @@ objects AS (
         OVER (PARTITION BY event_day, area)
 ),
 members AS (
-    SELECT event_day, area, unnest(json_keys(object)) AS ad_id, unnest(json_extract(object, '$.*')) AS value FROM objects
+    SELECT event_day, area, unnest(json_keys(object)) AS ad_id, unnest(json_extract(object, '$.*')) AS value
+    FROM objects
 )
 SELECT event_day, area, ad_id, try_cast(value AS BIGINT) AS click_count,
     row_number() OVER (PARTITION BY event_day, area ORDER BY click_count DESC, ad_id)::INT AS rank

@@ -59,7 +59,8 @@ def band_sessions(actions: DataFrame) -> DataFrame:
             label = F.lit(measure).alias("measure"), F.lit(lower).cast("long").alias("lower_bound")
             bands.append(F.struct(*label, F.count_if(inside).alias("sessions")))
     totals = measures.agg(F.array(*bands).alias("bands"), F.count("*").alias("total"))
-    return totals.select(F.inline("bands"), "total").withColumn("share", F.try_divide("sessions", "total")).drop("total")
+    rows = totals.select(F.inline("bands"), "total")
+    return rows.withColumn("share", F.try_divide("sessions", "total")).drop("total")
 
 
 @job

@@ -19,7 +19,9 @@ def cut_visits(actions: DataFrame, pause_seconds: int = 1_800) -> DataFrame:
     pieces = (
         timed_actions(actions)
         .groupBy("user_id", period_number("action_ts", pause_seconds).alias("period"), "session_id")
-        .agg(F.min("action_ts").alias("started_at"), F.max("action_ts").alias("ended_at"), F.count("*").alias("actions"))
+        .agg(
+            F.min("action_ts").alias("started_at"), F.max("action_ts").alias("ended_at"), F.count("*").alias("actions")
+        )
     )
     pieces, size = materialize_counted(pieces)
     periods = pieces.groupBy("user_id", "period").agg(*overall_span())

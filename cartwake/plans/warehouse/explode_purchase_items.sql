@@ -6,5 +6,7 @@ WITH lists AS (
     WHERE kind IN ('order', 'pay')
 )
 SELECT *
-FROM (SELECT * EXCLUDE (items), generate_subscripts(items, 1)::INT AS item_position, unnest(items) AS item_id FROM lists)
+FROM (
+    SELECT * EXCLUDE (items), generate_subscripts(items, 1)::INT AS item_position, unnest(items) AS item_id FROM lists
+)
 WHERE item_id <> ''

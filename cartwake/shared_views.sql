@@ -92,7 +92,9 @@ bans AS (
     GROUP BY user_id
 ),
 accepted_clicks AS (
-    SELECT ad_clicks.* FROM ad_clicks LEFT JOIN bans USING (user_id) WHERE bans.user_id IS NULL OR arrived_at < banned_at
+    SELECT ad_clicks.*
+    FROM ad_clicks LEFT JOIN bans USING (user_id)
+    WHERE bans.user_id IS NULL OR arrived_at < banned_at
 ),
 top_ads_entries AS (
     SELECT 'top3_ads_per_day:' || event_day AS store_key, area,

@@ -60,7 +60,8 @@ class BanRule:
         """
         key = self.counters.key
         interval = floor_time("arrived_at", self.interval_seconds).alias("arrived_at")
-        ticks = fold_hot_copies(clicks.select(*dict.fromkeys([*key, "ad_id", "user_id"]), interval), hot_users, "clicks")
+        grain = dict.fromkeys([*key, "ad_id", "user_id"])
+        ticks = fold_hot_copies(clicks.select(*grain, interval), hot_users, "clicks")
         # A ban starts where an interval does, so whole ticks fall on either side of it.
         ticks = drop_banned(ticks, self.blacklist.read(before=batch_id), hot_users)
         stored = self.counters.matching(clicks, before=batch_id).withColumnRenamed("click_count", "stored")

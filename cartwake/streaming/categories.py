@@ -30,7 +30,8 @@ class DailyTopCategories(StreamJob):
 
     def rank_days(self, changed: DataFrame, batch_id: int) -> None:
         days = self.counts.matching(changed, on=["action_day"])
-        self.leaderboard.upsert(top_rows_per_group(days, ["action_day"], most_popular_first(), self.categories), batch_id)
+        ranked = top_rows_per_group(days, ["action_day"], most_popular_first(), self.categories)
+        self.leaderboard.upsert(ranked, batch_id)
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()

@@ -40,7 +40,9 @@ class AdConversions(StreamJob):
         super().__init__(spark, store)
         self.within_seconds = within_seconds
         slot = "slot_day date, user_id string, period long"
-        self.orders = self.keyed_table("orders", f"{slot}, last_order timestamp, next_order timestamp", _SLOT, "slot_day")
+        self.orders = self.keyed_table(
+            "orders", f"{slot}, last_order timestamp, next_order timestamp", _SLOT, day="slot_day"
+        )
         self.waiting = self.keyed_table(
             "waiting_clicks",
             f"{slot}, event_time timestamp, ad_id string, clicks long",
@@ -70,7 +72,8 @@ class AdConversions(StreamJob):
 
     def _in_slots(self, events: DataFrame, periods_back: Column | int = 0) -> DataFrame:
         period = period_number("event_time", self.within_seconds) - periods_back
-        return events.withColumns({"period": period, "slot_day": utc_day(F.timestamp_seconds(period * self.within_seconds))})
+        period_start = F.timestamp_seconds(period * self.within_seconds)
+        return events.withColumns({"period": period, "slot_day": utc_day(period_start)})
 
     def _note_orders(self, orders: DataFrame, batch_id: int) -> None:
         """Let each order be seen from its own period and from the one before."""
@@ -79,10 +82,11 @@ class AdConversions(StreamJob):
             *_SLOT, F.when(back == 0, time).alias("last_order"), F.when(back == 1, time).alias("next_order")
         )
         both = seen.union(self.orders.matching(seen, before=batch_id)).groupBy(*_SLOT)
-        self.orders.upsert(both.agg(F.max("last_order").alias("last_order"), F.min("next_order").alias("next_order")), batch_id)
+        times = both.agg(F.max("last_order").alias("last_order"), F.min("next_order").alias("next_order"))
+        self.orders.upsert(times, batch_id)
 
     def _judge_clicks(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """The new clicks and the waiting ones in the slots that the batch touches, and whether each is ``converted``."""
+        """The new clicks and the waiting ones in the slots that the batch touches, marked if ``converted``."""
         new = self._in_slots(clicks).withColumns({"clicks": F.lit(1), "new_clicks": F.lit(1)})
         touched = new.select(*_SLOT).union(self.orders.changes(batch_id).select(*_SLOT))
         waiting = self.waiting.matching(touched, on=_SLOT, before=batch_id).withColumn("new_clicks", F.lit(0))
@@ -91,7 +95,8 @@ class AdConversions(StreamJob):
         in_own_period = F.col("last_order") >= F.col("event_time")
         in_next_period = millis_between("event_time", "next_order") <= self.within_seconds * 1000
         joined = salted_join(candidates, self.orders.matching(touched), find_hot_keys(new, *_SLOT), "left")
-        return joined.select(*candidates.columns, F.coalesce(in_own_period | in_next_period, F.lit(False)).alias("converted"))
+        converted = F.coalesce(in_own_period | in_next_period, F.lit(False))
+        return joined.select(*candidates.columns, converted.alias("converted"))
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("conversion_rate", F.col("converted_clicks") / F.col("click_count"))

@@ -46,7 +46,9 @@ class CleanAdDashboard(AdBlacklist):
     def pass_on(self, accepted: DataFrame, batch_id: int) -> None:
         accepted = materialize(accepted.select(*CITY_AD, "event_time"))
         buckets = count_buckets(accepted, BUCKET_SECONDS).withColumn("event_day", utc_day("bucket"))
-        side_by_side(self.spark, lambda: self._update_ads(accepted, batch_id), lambda: self.trend.add(buckets, batch_id))
+        side_by_side(
+            self.spark, lambda: self._update_ads(accepted, batch_id), lambda: self.trend.add(buckets, batch_id)
+        )
 
     def _update_ads(self, accepted: DataFrame, batch_id: int) -> None:
         self.city_counts.add(count_clicks(accepted, *CITY_AD), batch_id)

@@ -28,29 +28,30 @@ class CityAdClicks(ClickBatchJob):
 
     def seed(self, counters: DataFrame) -> None:
         """Start from stored counters, unless the table has been started before."""
-        self.counters.upsert(counters.withColumns({"event_day": counter_day("counter_key"), "added": F.lit(0)}), SEED_BATCH)
+        starting = counters.withColumns({"event_day": counter_day("counter_key"), "added": F.lit(0)})
+        self.counters.upsert(starting, SEED_BATCH)
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         counts = count_clicks(clicks, "event_day", counter_key(*CITY_KEY_PARTS).alias("counter_key"))
         self.counters.add(counts.withColumn("added", F.col("click_count")), batch_id)
         if self.mirror:
-            self.mirror.set_fields(self.counters.changes(batch_id), F.lit(CITY_COUNTS_HASH), "counter_key", "click_count")
+            changed = self.counters.changes(batch_id)
+            self.mirror.set_fields(changed, F.lit(CITY_COUNTS_HASH), "counter_key", "click_count")
 
     def result(self) -> DataFrame:
         return self.counters.read().drop("event_day")
 
 
 class AreaTopAds(ClickAggregateJob):
-    """Counts clicks per day, area and ad, and rewrites the serving entries of the days and areas that a batch touches."""
+    """Counts clicks per day, area and ad, and rewrites the serving entries of the days and areas that change."""
 
     name = "area_top_ads"
 
     def __init__(self, spark: SparkSession, store: str | None = None, ads: int = 3, as_list: bool = False) -> None:
         super().__init__(spark, store)
         self.ads, self.as_list = ads, as_list
-        self.totals = self.keyed_table(
-            "ad_counts", "event_day date, area string, ad_id string, click_count long", [*AREA_DAY, "ad_id"], "event_day"
-        )
+        schema = "event_day date, area string, ad_id string, click_count long"
+        self.totals = self.keyed_table("ad_counts", schema, [*AREA_DAY, "ad_id"], day="event_day")
         self.entries = self.keyed_table(
             "top_ads", "store_key string, area string, top_ads_json string", ["store_key", "area"]
         )

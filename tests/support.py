@@ -20,6 +20,7 @@ from cartwake.sql import with_shared_views
 
 TABLES = [value for value in vars(schemas).values() if isinstance(value, Table)]
 
+DAY = 86_400
 START = datetime(2025, 3, 10)
 START_MS = int(START.replace(tzinfo=timezone.utc).timestamp()) * 1000
 

@@ -40,12 +40,15 @@ def test_options_take_the_types_of_their_parameters():
 
 
 def test_a_result_can_be_stored(spark, small_source, tmp_path):
-    run(spark, build_parser().parse_args(["category_ranking", small_source, "--categories", "3", "--output", str(tmp_path)]))
+    command = ["category_ranking", small_source, "--categories", "3", "--output", str(tmp_path)]
+    run(spark, build_parser().parse_args(command))
     assert FolderTarget(spark, str(tmp_path)).read("category_ranking").count() == 3
 
 
 def test_the_module_runs_as_a_program(small_source):
     command = ["page_flow_conversion", small_source, "--settings", '{"targetPageFlow": "1,2"}', "--master", "local[2]"]
     root = Path(cartwake.__file__).parent.parent
-    done = subprocess.run([sys.executable, "-m", "cartwake", *command], cwd=root, capture_output=True, text=True, timeout=300)
+    done = subprocess.run(
+        [sys.executable, "-m", "cartwake", *command], cwd=root, capture_output=True, text=True, timeout=300
+    )
     assert done.returncode == 0 and "actions in range" in done.stdout and "1-2=" in done.stdout

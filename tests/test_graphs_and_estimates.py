@@ -120,7 +120,8 @@ def test_rolling_active_users_are_close(spark, source):
     exact = """
         SELECT action_day, click_category_id, count(*), count(DISTINCT user_id), (
             SELECT count(DISTINCT user_id) FROM timed_actions week
-            WHERE week.click_category_id = today.click_category_id AND today.action_day - week.action_day BETWEEN 0 AND 6
+            WHERE week.click_category_id = today.click_category_id
+                AND today.action_day - week.action_day BETWEEN 0 AND 6
         ) FROM timed_actions today WHERE kind = 'click' GROUP BY action_day, click_category_id"""
     assert_estimates(rows_of(approx_rolling_active_users(spark, source)), query(source, exact), 2)
 
@@ -140,14 +141,14 @@ def test_category_overlaps_are_close(spark, source):
 
 
 def test_sketches_stay_close_once_they_are_full(spark):
-    audiences = [spark.range(0, 200_000), spark.range(100_000, 300_000)]
-    first, second = (
-        users.toDF("user_id").withColumns({"click_category_id": F.lit(number), "action_time": F.lit("2025-03-10 00:00:00")})
-        for number, users in enumerate(audiences)
-    )
-    assert_estimates(rows_of(estimate_overlaps(first.union(second))), [(0, 1, 300_000, 100_000)], 2)
-    next_day = second.withColumns({"click_category_id": F.lit(0), "action_time": F.lit("2025-03-16 00:00:00")})
-    weeks = roll_up_weeks(sketch_daily_audiences(first.union(next_day))).drop("action_day", "click_category_id")
+    def clicks(first_user: int, category: int, day: str):
+        columns = {"click_category_id": F.lit(category), "action_time": F.lit(f"{day} 00:00:00")}
+        return spark.range(first_user, first_user + 200_000).toDF("user_id").withColumns(columns)
+
+    first, other_category = clicks(0, 0, "2025-03-10"), clicks(100_000, 1, "2025-03-10")
+    assert_estimates(rows_of(estimate_overlaps(first.union(other_category))), [(0, 1, 300_000, 100_000)], 2)
+    days_later = clicks(100_000, 0, "2025-03-16")
+    weeks = roll_up_weeks(sketch_daily_audiences(first.union(days_later))).drop("action_day", "click_category_id")
     assert_estimates(sorted(rows_of(weeks), key=max), [(200_000,) * 3, (200_000, 200_000, 300_000)], 2)
 
 

@@ -106,7 +106,8 @@ def test_similar_products_mostly_share_a_category(spark, medium_source, tmp_path
     assert (result.product_id.map(category) == result.neighbour_id.map(category)).mean() > 0.8
     vectors = {row.product_id: row.vector for row in FolderTarget(spark, str(tmp_path)).read(VECTOR_TABLE).collect()}
     assert np.allclose(np.linalg.norm(list(vectors.values()), axis=1), 1)
-    assert np.allclose(result.similarity, [np.dot(vectors[a], vectors[b]) for a, b in zip(result.product_id, result.neighbour_id)])
+    cosines = [np.dot(vectors[one], vectors[other]) for one, other in zip(result.product_id, result.neighbour_id)]
+    assert np.allclose(result.similarity, cosines)
 
 
 @pytest.mark.parametrize("source", ["small_source", "medium_source"])
@@ -128,7 +129,8 @@ def test_segments_are_a_settled_clustering(spark, request, source):
 def test_next_page_model_holds_its_own_against_the_commonest_successor(spark, medium_source):
     cases = """
         SELECT lag(page_id, 2) OVER session AS previous, lag(page_id) OVER session, page_id FROM session_steps
-        WINDOW session AS (PARTITION BY session_id ORDER BY step) QUALIFY previous IS NOT NULL AND action_ts >= '2025-03-24'"""
+        WINDOW session AS (PARTITION BY session_id ORDER BY step)
+        QUALIFY previous IS NOT NULL AND action_ts >= '2025-03-24'"""
     usual = "SELECT page_id, mode(next_page) FROM session_steps WHERE action_ts < '2025-03-24' GROUP BY ALL"
     cases, usual = query(medium_source, cases), dict(query(medium_source, usual))
     result = rows_of(next_page_prediction(spark, medium_source))
@@ -194,7 +196,9 @@ def test_the_forecast_beats_a_flat_one(spark, medium_source):
     history = "SELECT area, count(*) FROM ad_clicks WHERE event_day BETWEEN '2025-03-24' AND '2025-03-29' GROUP BY area"
     actual = f"""
         SELECT area, hour_start, count(ms)
-        FROM (FROM ({history}), range(TIMESTAMP '2025-03-30', TIMESTAMP '2025-03-31', INTERVAL 1 HOUR) AS day(hour_start))
+        FROM (
+            FROM ({history}), range(TIMESTAMP '2025-03-30', TIMESTAMP '2025-03-31', INTERVAL 1 HOUR) AS day(hour_start)
+        )
         LEFT JOIN (SELECT *, date_trunc('hour', event_time) AS hour_start FROM ad_clicks) USING (area, hour_start)
         GROUP BY ALL"""
     assert_rows(result.drop("forecast_clicks"), query(medium_source, actual))

@@ -76,7 +76,7 @@ def test_leads_and_running_totals_cross_the_seams(spark, large_scale, monkeypatc
 
 
 def test_a_hot_group_is_cut_evenly_even_if_its_times_bunch_up(spark, large_scale):
-    bunched = spark.range(8_000).select(F.lit("hot").alias("key"), (F.col("id") / 7_900).cast("long").alias("time"), "id")
+    bunched = spark.range(8_000).withColumns({"key": F.lit("hot"), "time": (F.col("id") / 7_900).cast("long")})
     sizes = OrderedGroups.of(bunched, ["key"], ["time"]).sliced.groupBy("_slice").count()
     assert max(size for _, size in rows_of(sizes)) < 2_000
 
@@ -93,7 +93,8 @@ def test_rows_are_numbered_over_a_whole_table(spark, large_scale):
 @pytest.mark.parametrize("span", [1, 2, 4])
 def test_shortened_lists_keep_every_short_subsequence(spark, large_scale, span):
     rows = skewed_rows(span) + [("hot", 12, 9), ("hot", 3, 8), ("hot", 3, 8)]
-    groups = OrderedGroups.of(tuples(spark, "key string, time long, value long", rows), ["key"], ["time", "value"], span - 1)
+    timeline = tuples(spark, "key string, time long, value long", rows)
+    groups = OrderedGroups.of(timeline, ["key"], ["time", "value"], lookahead=span - 1)
     lists = dict(groups.to_lists("value", "items", lambda items: shorten(items, span)).collect())
     for key, members in in_groups(rows).items():
         assert subsequences(lists[key], span) == subsequences([value for _, value in members], span)

@@ -27,9 +27,8 @@ from cartwake.streaming.ingest import ClickIngest, stream_ingest
 from cartwake.streaming.totals import stream_area_top_ads, stream_city_ad_clicks
 from cartwake.workspace import materialize, scratch_scope, shared_folder
 from tests.odd_data import odd_tables
-from tests.support import action, ad_line, ad_log, assert_rows, click, frame, rows_of, tuples, write_source
+from tests.support import DAY, action, ad_line, ad_log, assert_rows, click, frame, rows_of, tuples, write_source
 
-DAY = 86_400
 COUNTS = "day date, name string, count long"
 
 
@@ -87,8 +86,8 @@ def test_nothing_is_loaded_if_one_table_is_wrong(spark, odd_source):
 def test_typed_table_and_quarantine_together_are_the_input(spark, odd_source, tmp_path):
     output = FolderTarget(spark, str(tmp_path / "output"))
     conform_actions(spark, odd_source, output.folder)
-    typed, rejected = (output.read(name).select(*ACTIONS.schema.names) for name in ("typed_actions", "action_quarantine"))
-    assert_rows(typed.union(rejected), rows_of(read_actions(spark, odd_source)))
+    both = output.read("typed_actions").unionByName(output.read("action_quarantine"), allowMissingColumns=True)
+    assert_rows(both.select(*ACTIONS.schema.names), rows_of(read_actions(spark, odd_source)))
 
 
 def test_the_dwell_report_quarantines_what_it_rejects(spark, tmp_path):
@@ -126,10 +125,12 @@ def test_a_delivery_touches_only_its_days_and_counts_once(spark, tmp_path):
 def test_restating_replaces_whole_days_and_leaves_the_others(spark, tmp_path):
     store, lines = str(tmp_path / "store"), [ad_line(0, "1"), ad_line(DAY, "2"), ad_line(2 * DAY, "3")]
     restate_top_ads(spark, write_source(tmp_path / "all", ads_log=ad_log((0, line) for line in lines)), store)
-    later = write_source(tmp_path / "later", ads_log=ad_log((0, line) for line in lines[1:]), ad_blacklist=[{"user_id": "2"}])
+    log = ad_log((0, line) for line in lines[1:])
+    later = write_source(tmp_path / "later", ads_log=log, ad_blacklist=[{"user_id": "2"}])
+    expected = [(date(2025, 3, day), "north", '[{"1":1}]', 1) for day in (10, 12)]
     for _ in range(2):
         restate_top_ads(spark, later, store)
-        assert_rows(restated_table(spark, store).read(), [(date(2025, 3, day), "north", '[{"1":1}]', 1) for day in (10, 12)])
+        assert_rows(restated_table(spark, store).read(), expected)
 
 
 def test_a_half_written_batch_does_not_count(spark, tmp_path):

@@ -54,7 +54,8 @@ def test_unreadable_settings_are_refused(text):
 
 
 def test_unreadable_conditions_are_reported(spark, tmp_path, capsys):
-    saved = [{"condition_name": name, "params_json": text} for name, text in [("fine", "{}"), ("cut", "{"), ("no", None)]]
+    texts = {"fine": "{}", "cut": "{", "no": None}
+    saved = [{"condition_name": name, "params_json": text} for name, text in texts.items()]
     condition_top_categories(spark, write_source(tmp_path, report_conditions=saved))
     assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == ["cut", "no"]
 

@@ -15,9 +15,7 @@ from cartwake.sinks.targets import FolderTarget
 from cartwake.streaming.blacklist import AdBlacklist, stream_ad_blacklist, stream_blacklist_filter
 from cartwake.streaming.totals import stream_area_top_ads, stream_city_ad_clicks
 from cartwake.streaming.trend import ClickTrend, stream_click_trend
-from tests.support import action, ad_line, ad_log, assert_rows, at, click, order, payment, rows_of, write_source
-
-DAY = 86_400
+from tests.support import DAY, action, ad_line, ad_log, assert_rows, at, click, order, payment, rows_of, write_source
 
 ACTIONS = [
     action("s-a", 0, 1, **click(1)),
