@@ -31,15 +31,23 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
 
 @job
 def load_warehouse_tables(
-    spark: SparkSession, source: str, database: str = DEFAULT_DATABASE, location: str | None = None, preview: int = 5
+    spark: SparkSession,
+    source: str,
+    database: str = DEFAULT_DATABASE,
+    location: str | None = None,
+    sort_by_date: bool = False,
+    preview: int = 5,
 ) -> DataFrame:
     """Load the action table and its three dimensions into a catalog database, replacing what was there.
 
-    All four schemas are checked before anything is replaced. Values are copied as they are, without a shuffle. The
-    actions are not partitioned by date, since folder names cannot tell a null date from an empty one. Prints a
-    preview of each stored table and returns its row and null counts per column.
+    All four schemas are checked before anything is replaced, and values are copied as they are. Reports skip files
+    by their dates' statistics; date folders are not used, since they cannot tell a null date from an empty one. Actions
+    that were not written in time order are worth the shuffle of ``sort_by_date``. Prints a preview of each stored table
+    and returns its row and null counts per column.
     """
     tables = {table.name: read_table(spark, source, table) for table in WAREHOUSE_TABLES}
+    if sort_by_date:
+        tables[ACTIONS.name] = tables[ACTIONS.name].orderBy("date", "action_time", "user_id")
     warehouse = CatalogTarget(spark, database, location)
     stored = side_by_side(spark, *(partial(warehouse.replace, name, rows) for name, rows in tables.items()))
     for name, rows in zip(tables, stored):

@@ -100,7 +100,7 @@ def stream_counter_blacklist(
     stream = CounterBlacklist(spark, store, threshold)
     stream.rule.seed(read_table(spark, source, BLACKLIST))
     stream.seed_counters(read_table(spark, source, STORED_USER_COUNTS))
-    return stream.run(feed.open(spark, source), feed)
+    return stream.run(feed.open(spark, source, in_order=True), feed)
 
 
 @job
@@ -110,4 +110,4 @@ def stream_blacklist_filter(
     """Pass on only the ad clicks of users who are not banned, with new bans feeding back into the stream."""
     stream = BlacklistFilter(spark, store, threshold)
     stream.rule.seed(read_table(spark, source, BLACKLIST))
-    return stream.run(feed.open(spark, source), feed)
+    return stream.run(feed.open(spark, source, in_order=True), feed)

@@ -74,4 +74,4 @@ def stream_clean_ad_dashboard(
     """Ban abusers and keep city totals, each area's top ads and the click trend from the clicks that remain."""
     stream = CleanAdDashboard(spark, store, threshold, ads)
     stream.rule.seed(read_table(spark, source, BLACKLIST))
-    return stream.run(feed.open(spark, source), feed)
+    return stream.run(feed.open(spark, source, in_order=True), feed)

@@ -70,7 +70,7 @@ def test_the_warehouse_keeps_every_value_and_one_copy(spark, odd_source, tmp_pat
     database, location = f"warehouse_{uuid.uuid4().hex}", tmp_path / "warehouse"
     # What a load that was stopped halfway leaves behind: files, but no table.
     read_actions(spark, odd_source).write.parquet(str(location / ACTIONS.name))
-    profiles = [load_warehouse_tables(spark, odd_source, database, str(location)) for _ in range(2)]
+    profiles = [load_warehouse_tables(spark, odd_source, database, str(location), sort) for sort in (False, True)]
     assert rows_of(profiles[0]) == rows_of(profiles[1])
     for table in WAREHOUSE_TABLES:
         assert_rows(read_table(spark, f"database:{database}", table), rows_of(read_table(spark, odd_source, table)))
