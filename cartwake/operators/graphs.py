@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.skew import find_hot_keys, salted_join
-from cartwake.workspace import materialize_measured
+from cartwake.workspace import materialize_counted, materialize_measured
+
+HOPS_PER_PASS = 6
 
 
 def breadth_first(links: DataFrame, roots: DataFrame) -> DataFrame:
@@ -16,15 +18,24 @@ def breadth_first(links: DataFrame, roots: DataFrame) -> DataFrame:
 
     ``depth`` is the least number of links, and ``via`` the smallest node one link nearer that leads to it.
     """
+    # A link from each node to itself carries what is known through the joins, so several hops fit into one plan.
+    nodes = links.select("target").union(roots.select("node")).distinct()
+    moves = links.select(F.col("source").alias("node"), "target", F.lit(False).alias("stays"))
+    moves, size = materialize_counted(moves.union(nodes.select("target", "target", F.lit(True))))
+    hubs = find_hot_keys(moves, "node", row_count=size)
+    route = F.when(F.col("stays"), F.struct("depth", "via")).otherwise(
+        F.struct((F.col("depth") + 1).alias("depth"), F.col("node").alias("via"))
+    )
     no_node = F.lit(None).cast(roots.schema["node"].dataType)
     reached = roots.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
     for depth in count(1):
-        frontier = reached.where(F.col("depth") == depth - 1).select(F.col("node").alias("source"))
-        steps = links.join(frontier, "source", "left_semi").groupBy(F.col("target").alias("node"))
-        found = steps.agg(F.lit(depth).alias("depth"), F.min("source").alias("via")).join(reached, "node", "left_anti")
-        reached, measured = materialize_measured(reached.unionByName(found).hint("rebalance"), deepest=F.max("depth"))
-        if measured["deepest"] != depth:
-            break
+        steps = salted_join(moves, reached, hubs).where(F.col("stays") | (F.col("depth") == depth - 1))
+        shortest = steps.groupBy("target").agg(F.min(route).alias("route"))
+        reached = shortest.select(F.col("target").alias("node"), "route.*")
+        if depth % HOPS_PER_PASS == 0:
+            reached, measured = materialize_measured(reached, deepest=F.max("depth"))
+            if measured["deepest"] != depth:
+                break
     return reached
 
 

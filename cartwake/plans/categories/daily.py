@@ -33,12 +33,7 @@ class DailyCategoryTable:
         expected = self.table.next_batch
         if not 0 <= delivery <= expected:
             raise ValueError(f"delivery {expected} is next, not {delivery}")
-        if delivery == expected:
-            counts = count_daily_categories(actions).persist()
-            try:
-                self.table.add(counts, delivery)
-            finally:
-                counts.unpersist()
+        self.table.add(count_daily_categories(actions), delivery)
 
     def read(self) -> DataFrame:
         return self.table.read()

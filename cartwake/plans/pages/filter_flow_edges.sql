@@ -1 +1 @@
-SELECT * FROM report_page_pairs WHERE from_page BETWEEN 1 AND 6 AND to_page = from_page + 1
+SELECT * FROM report_page_pairs WHERE (from_page, to_page) IN ((1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 7))

@@ -1,5 +1,5 @@
 SELECT from_page, to_page, count(*) AS transitions,
     (SELECT count(*) FROM report_actions WHERE page_id = from_page) AS visits
 FROM report_page_pairs
-WHERE from_page BETWEEN 1 AND 6 AND to_page = from_page + 1
+WHERE (from_page, to_page) IN ((1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 7))
 GROUP BY from_page, to_page

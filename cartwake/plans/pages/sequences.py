@@ -16,11 +16,16 @@ from cartwake.settings import CHECKOUT_PAGES
 from cartwake.sources.tables import read_actions
 from cartwake.workspace import materialize, materialize_measured
 
+# Above this many pages, shortening a session costs less than searching all of it.
+_LONG_SESSION = 500
+
 
 def page_lists(actions: DataFrame, span: int) -> DataFrame:
-    """Each session's pages in order (``items``). Huge ones lose only rows that add no sequence of ``span`` pages."""
+    """Each session's pages in order (``items``). Long ones lose only rows that add no sequence of ``span`` pages."""
     sessions = ordered_sessions(actions, lookahead=span - 1)
-    return sessions.to_lists("page_id", "items", lambda pages: shorten(pages, span))
+    lists = sessions.to_lists("page_id", "items", lambda pages: shorten(pages, span))
+    items = F.col("items")
+    return lists.withColumn("items", F.when(F.size(items) > _LONG_SESSION, shorten(items, span)).otherwise(items))
 
 
 def count_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:

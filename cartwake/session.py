@@ -11,6 +11,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression dominates the time to build a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream can use more than the 100 generated classes that Spark would otherwise keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

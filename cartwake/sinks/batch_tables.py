@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwake.folders import entry_names, hadoop_path, is_complete, marking_completion
+from cartwake.workspace import materialize
 
 # The number of the batch that holds what a table starts with. Streams number theirs from 0.
 SEED_BATCH = -1
@@ -187,9 +188,9 @@ class KeyedTable(AppendTable):
         if self.has(batch_id):
             return
         if self.has_history(batch_id):
+            amounts = materialize(self._conform(amounts, self.schema.names))
             sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-            both = self.matching(amounts, before=batch_id).union(self._conform(amounts, self.schema.names))
-            amounts = both.groupBy(*self.key).agg(*sums)
+            amounts = self.matching(amounts, before=batch_id).union(amounts).groupBy(*self.key).agg(*sums)
         self.upsert(amounts, batch_id)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None, before: int | None = None) -> DataFrame:

@@ -23,12 +23,19 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
 
+# Set on a stream's own copy of the session. A batch lives for seconds, so compressing it costs more than it saves, and
+# a small one should be kept as few partitions.
+_BATCH_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch while several tables are written from it, so that its source is read once."""
-    # The setting is the stream's own copy. A batch lives for seconds, and compressing it costs more than parsing it.
-    rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+    for setting, value in _BATCH_CACHE_SETTINGS.items():
+        rows.sparkSession.conf.set(setting, value)
     rows.persist()
     try:
         yield rows
@@ -136,6 +143,9 @@ class ClickBatchJob(AdLogJob):
         return {"log": self.each_batch(stream, self.process)}
 
     def process(self, log: DataFrame, batch_id: int) -> None:
+        if log.rdd.getNumPartitions() * 2 < self.spark.sparkContext.defaultParallelism:
+            # A narrow topic or a single file would leave most cores idle in every pass over the batch.
+            log = log.hint("rebalance", "log_offset")
         line_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
         with cached(parse_records(log).withColumn("line", line_if_rejected)) as records:
             side_by_side(

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -34,6 +35,30 @@ def medium_source() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def finished_checks() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def check_job(request: pytest.FixtureRequest, finished_checks: dict[str, Future], name: str) -> Callable:
+    """Run ``check(name)`` for a test that is parametrized by job name.
+
+    On small data a job mostly waits for the planner, which uses one core. So the test's first case runs the checks of
+    all its selected cases side by side, and each case then reports its own outcome.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        if request.node.nodeid not in finished_checks:
+            cases = [case for case in request.session.items if getattr(case, "function", None) is request.function]
+            with ThreadPoolExecutor(min(6, os.cpu_count() or 1)) as pool:
+                for case in cases:
+                    finished_checks[case.nodeid] = pool.submit(check, case.callspec.params["name"])
+        finished_checks[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

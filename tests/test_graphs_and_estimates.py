@@ -63,20 +63,21 @@ def test_product_rank_is_the_fixed_point(spark, source):
 
 def test_order_probabilities_solve_their_equations(spark, source):
     rows = query(source, "SELECT session_id, action_ts, page_id, kind = 'order' FROM session_actions")
-    size = max(page for _, _, page, _ in rows) + 1
-    visits, orders, moves = np.zeros(size), np.zeros(size), np.zeros((size, size))
+    pages = sorted({page for _, _, page, _ in rows})
+    visits, orders, moves = np.zeros(len(pages)), np.zeros(len(pages)), np.zeros((len(pages), len(pages)))
     for _, session in groupby(rows, key=lambda row: row[0]):
         previous = None
         for _, _, page, is_order in session:
-            visits[page] += 1
-            orders[page] += is_order
+            here = pages.index(page)
+            visits[here] += 1
+            orders[here] += is_order
             if previous is not None:
-                moves[previous, page] += 1
+                moves[previous, here] += 1
             if is_order:
                 break
-            previous = page
+            previous = here
     values = np.linalg.solve(np.diag(np.maximum(visits, 1)) - moves, orders)
-    expected = [(int(page), int(visits[page]), values[page]) for page in visits.nonzero()[0]]
+    expected = [(page, int(count), value) for page, count, value in zip(pages, visits, values) if count]
     assert_rows(page_order_probability(spark, source), expected)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from cartwake.jobs import all_jobs
 from cartwake.sql import statements
 from tests.odd_data import odd_tables
-from tests.support import assert_matches_sql, write_source
+from tests.support import assert_matches_sql, assert_rows, write_source
 
 JOBS = all_jobs()
 STATEMENTS = statements()
@@ -23,20 +25,25 @@ def empty_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("empty"))
 
 
+def compare(spark, source: str, name: str) -> None:
+    assert_matches_sql(JOBS[name](spark, source), source, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_data(spark, small_source, check_job):
+    check_job(partial(compare, spark, small_source))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, small_source, name):
-    assert_matches_sql(JOBS[name](spark, small_source), small_source, STATEMENTS[name])
+def test_on_odd_rows_with_hot_keys_split(spark, odd_source, large_scale, check_job):
+    check_job(partial(compare, spark, odd_source))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_hot_keys_split(spark, odd_source, large_scale, name):
-    assert_matches_sql(JOBS[name](spark, odd_source), odd_source, STATEMENTS[name])
+def test_on_empty_tables(spark, empty_source, check_job):
+    check_job(partial(compare, spark, empty_source))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_source, name):
-    result = JOBS[name](spark, empty_source)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_source, STATEMENTS[name])
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
+def test_the_other_jobs_find_nothing_in_empty_tables(spark, empty_source, check_job):
+    check_job(lambda name: assert_rows(JOBS[name](spark, empty_source), []))

@@ -129,6 +129,13 @@ def test_breadth_first_prefers_the_smallest_predecessor(spark):
     assert_rows(reached, [(1, 0, None), (3, 1, 1), (5, 1, 1), (4, 2, 3), (2, 3, 4)])
 
 
+@pytest.mark.parametrize("length", [6, 20])
+def test_breadth_first_has_no_depth_limit(spark, large_scale, length):
+    chain, fan = [(node, node + 1) for node in range(length)], [(0, leaf) for leaf in range(100, 130)]
+    reached = breadth_first(tuples(spark, "source long, target long", chain + fan), tuples(spark, "node long", [(0,)]))
+    assert_rows(reached, [(0, 0, None), *((target, source + 1, source) for source, target in chain + fan)])
+
+
 @pytest.mark.parametrize("max_dense_nodes", [0, 100])
 def test_fixed_points_match_a_linear_solve(spark, max_dense_nodes):
     rng = np.random.default_rng(0)

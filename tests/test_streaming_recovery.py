@@ -71,54 +71,57 @@ def land_odd_tables(folder: Path, name: str, parts: int, seed: int) -> tuple[Lan
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, large_scale, monkeypatch, name):
-    monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 2)
-    landing, whole, deliveries = land_odd_tables(tmp_path, name, parts=4, seed=1)
-    for number, (log, actions) in enumerate(deliveries):
-        landing.deliver(AD_LOG, log)
-        landing.deliver(ACTIONS, actions)
-        if number in (0, 3):
+def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, large_scale, monkeypatch, check_job):
+    def check(name: str) -> None:
+        landing, whole, deliveries = land_odd_tables(tmp_path / name, name, parts=4, seed=1)
+        for before_restart in (deliveries[:1], deliveries[1:]):
+            for log, actions in before_restart:
+                landing.deliver(AD_LOG, log)
+                landing.deliver(ACTIONS, actions)
             result = JOBS[name](spark, landing.path, store=str(tmp_path / "store"), feed=ONE_FILE_AT_A_TIME)
-    assert_matches_sql(result, whole, STATEMENTS[name])
+        assert_matches_sql(result, whole, STATEMENTS[name])
+
+    monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 2)
+    check_job(check)
 
 
-def run_through_crashes(run, monkeypatch, batch_id: int):
-    """Run a job again and again, failing right after each table has first been written for one batch."""
+@pytest.fixture
+def crashed_tables(monkeypatch) -> set[str]:
+    """Make every table fail once, right after it has written batch 1. These are the paths of those that have."""
     write, crashed = AppendTable._write, set()
 
     def write_then_crash(table, rows, first, last):
         folder = write(table, rows, first, last)
-        if last == batch_id and table.path not in crashed:
+        if last == 1 and table.path not in crashed:
             crashed.add(table.path)
             raise OSError("a crash made up for the test")
         return folder
 
     monkeypatch.setattr(AppendTable, "_write", write_then_crash)
-    while True:
-        try:
-            result = run()
-        except StreamingQueryException as error:
-            assert "made up for the test" in str(error)
-        else:
-            assert crashed
-            return result
+    return crashed
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_log_archive"])
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, monkeypatch, name):
-    landing, whole, deliveries = land_odd_tables(tmp_path, name, parts=3, seed=2)
-    for log, actions in deliveries:
-        landing.deliver(AD_LOG, log)
-        landing.deliver(ACTIONS, actions)
-    store = str(tmp_path / "store")
-    result = run_through_crashes(
-        lambda: JOBS[name](spark, landing.path, store=store, feed=ONE_FILE_AT_A_TIME), monkeypatch, batch_id=1
-    )
-    assert_matches_sql(result, whole, STATEMENTS[name])
-    if name == "stream_clean_ad_dashboard":
-        assert_dashboard_agrees(CleanAdDashboard(spark, store), whole)
-    if name == "stream_click_trend":
-        assert_matches_sql(ClickTrend(spark, store).quarantine.read(), whole, STATEMENTS["ad_log_rejects"])
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, crashed_tables, check_job):
+    def check(name: str) -> None:
+        landing, whole, deliveries = land_odd_tables(tmp_path / name, name, parts=3, seed=2)
+        for log, actions in deliveries:
+            landing.deliver(AD_LOG, log)
+            landing.deliver(ACTIONS, actions)
+        store, result = str(tmp_path / name / "store"), None
+        while result is None:
+            try:
+                result = JOBS[name](spark, landing.path, store=store, feed=ONE_FILE_AT_A_TIME)
+            except StreamingQueryException as error:
+                assert "made up for the test" in str(error)
+        assert any(path.startswith(store) for path in list(crashed_tables))
+        assert_matches_sql(result, whole, STATEMENTS[name])
+        if name == "stream_clean_ad_dashboard":
+            assert_dashboard_agrees(CleanAdDashboard(spark, store), whole)
+        if name == "stream_click_trend":
+            assert_matches_sql(ClickTrend(spark, store).quarantine.read(), whole, STATEMENTS["ad_log_rejects"])
+
+    check_job(check)
 
 
 def assert_dashboard_agrees(dashboard: CleanAdDashboard, source: str) -> None:
