@@ -77,6 +77,11 @@ def hot_keys_from_counts(counts: DataFrame, columns: Sequence[str], size: str) -
     return HotKeys(tuple(columns), tuple(key for key, _ in found), tasks)
 
 
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """The columns that are safe to deal rows by. A floating-point sum can change when a lost task is run again."""
+    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner", on: Sequence[str] | None = None
 ) -> DataFrame:
@@ -90,8 +95,10 @@ def salted_join(
     on = list(on or hot.columns)
     if not hot:
         return facts.join(table, on, how)
+    if facts.select(*hot.columns).dtypes != table.select(*hot.columns).dtypes:
+        raise TypeError(f"{', '.join(hot.columns)} must have the same type on both sides to hash alike")
     salts = F.when(hot.listed(), hot.tasks).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*_exact_columns(facts)), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 

@@ -13,7 +13,10 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.folders import entry_names, is_complete, marking_completion
@@ -39,6 +42,8 @@ class Target(ABC):
 
 
 class JdbcTarget(Target):
+    """A relational database. Rows are appended to an existing table by position, whatever it calls its columns."""
+
     def __init__(self, spark: SparkSession, url: str) -> None:
         self.spark = spark
         self.options = {
@@ -48,6 +53,9 @@ class JdbcTarget(Target):
         } | {"url": url}
 
     def append(self, table: str, rows: DataFrame) -> None:
+        # Reading fails if the table is yet to be created. Any other fault will fail the write as well.
+        with suppress(Py4JJavaError, AnalysisException):
+            rows = rows.toDF(*self.read(table).columns)
         rows.write.format("jdbc").options(dbtable=table, **self.options).mode("append").save()
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:

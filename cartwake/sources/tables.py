@@ -47,6 +47,13 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return require_schema(spark.table(name) if name else spark.read.parquet(table_path(source, table)), table)
 
 
+def reread_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """Read a table that others change while a stream runs, forgetting the files that the catalog remembers."""
+    if name := catalog_name(source, table):
+        spark.catalog.refreshTable(name)
+    return read_table(spark, source, table)
+
+
 def read_actions(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, ACTIONS)
 

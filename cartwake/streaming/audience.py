@@ -14,7 +14,7 @@ from cartwake.plans.ads.volume import count_clicks
 from cartwake.plans.categories.audience import SKETCH_SIZE_LOG2, describe_users
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import USERS
-from cartwake.sources.tables import read_table
+from cartwake.sources.tables import reread_table
 from cartwake.streaming.base import ClickAggregateJob, ClickBatchJob
 
 
@@ -67,7 +67,7 @@ class AdReach(ClickAggregateJob):
 @job
 def stream_ad_audience(spark: SparkSession, source: str, store: str | None = None, feed: Feed = CATCH_UP) -> DataFrame:
     """Enrich ad clicks with user profiles and keep daily totals per ad, gender and age band."""
-    return AdAudience(spark, lambda: read_table(spark, source, USERS), store).run(feed.open(spark, source), feed)
+    return AdAudience(spark, lambda: reread_table(spark, source, USERS), store).run(feed.open(spark, source), feed)
 
 
 @job

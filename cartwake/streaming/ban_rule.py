@@ -3,6 +3,8 @@
 Bans take effect at the end of each epoch-aligned interval of arrival time. The interval in which a counter reaches
 the threshold still counts in full, and the user's later clicks, on any ad, are dropped. The blacklist records that
 moment, so the outcome is the same whether a micro-batch holds part of an interval or, after an outage, thousands.
+
+A *tick* is a number of ``clicks`` by one user on one counter in one interval, whose start is its ``arrived_at``.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from cartwake.settings import BAN_THRESHOLD, BATCH_SECONDS
 from cartwake.sinks.batch_tables import SEED_BATCH, AppendTable, KeyedTable
 from cartwake.workspace import materialize, materialize_measured
 
-# `banned_at` is null for the users who were on the list from the start.
+# `banned_at` is null for the users who were listed from outside, none of whose clicks count from then on.
 BLACKLIST_SCHEMA = "user_id string, banned_at timestamp"
 
 
@@ -28,6 +30,10 @@ def drop_banned(rows: DataFrame, bans: DataFrame, hot_users: HotKeys) -> DataFra
     return judged.where(F.col("_banned").isNull() | (F.col("arrived_at") < F.col("banned_at"))).select(*rows.columns)
 
 
+def _as_bans(users: DataFrame) -> DataFrame:
+    return users.select("user_id", F.lit(None).cast("timestamp").alias("banned_at"))
+
+
 @dataclass(frozen=True)
 class BanRule:
     """Counts clicks under the key of ``counters``, and lists a user whose click finds its counter at the threshold."""
@@ -39,31 +45,43 @@ class BanRule:
 
     def seed(self, users: DataFrame) -> None:
         """Start the blacklist with these users, unless it has been started before."""
-        self.blacklist.append(users.select("user_id", F.lit(None).alias("banned_at")), SEED_BATCH)
+        self.blacklist.append(_as_bans(users), SEED_BATCH)
 
-    def apply(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """Update the blacklist and the counters with a batch, and return its accepted clicks."""
+    def apply(self, clicks: DataFrame, batch_id: int, listed: DataFrame | None = None) -> DataFrame:
+        """Update the blacklist and the counters with a batch, and return its accepted clicks.
+
+        Those of the ``listed`` users who are not banned yet are banned from this batch on.
+        """
         hot_users = find_hot_keys(clicks, "user_id")
         if not self.counters.has(batch_id):
-            ticks, keys_may_be_shared = self._count_ticks(clicks, batch_id, hot_users)
+            newly_listed = self._newly_listed(listed, batch_id)
+            standing = self.blacklist.read(before=batch_id).union(newly_listed)
+            ticks, keys_may_be_shared = self._count_ticks(clicks, standing, batch_id, hot_users)
             bans = self._settle_bans(ticks, hot_users) if keys_may_be_shared else self._first_crossings(ticks)
             # Clicks from before a ban can be delivered after it. They count, but must not list the user again.
-            self.blacklist.append(bans.join(self.blacklist.read(before=batch_id), "user_id", "left_anti"), batch_id)
+            self.blacklist.append(bans.join(standing, "user_id", "left_anti").union(newly_listed), batch_id)
             counted = drop_banned(ticks, self.blacklist.changes(batch_id), hot_users).groupBy(*self.counters.key)
             self.counters.upsert(counted.agg((F.max("stored") + F.sum("clicks")).alias("click_count")), batch_id)
         return drop_banned(clicks, self.blacklist.read(), hot_users)
 
-    def _count_ticks(self, clicks: DataFrame, batch_id: int, hot_users: HotKeys) -> tuple[DataFrame, bool]:
-        """The clicks that earlier bans leave, as ticks: a counter, a user, an interval and a number of ``clicks``.
+    def _newly_listed(self, listed: DataFrame | None, batch_id: int) -> DataFrame:
+        """The bans that come from outside with this batch. A replay goes by what the first attempt saw."""
+        if self.blacklist.has(batch_id):
+            return self.blacklist.changes(batch_id).where(F.col("banned_at").isNull())
+        known = self.blacklist.read()
+        return known.limit(0) if listed is None else _as_bans(listed.join(known, "user_id", "left_anti"))
+
+    def _count_ticks(
+        self, clicks: DataFrame, standing: DataFrame, batch_id: int, hot_users: HotKeys
+    ) -> tuple[DataFrame, bool]:
+        """The ticks that the standing bans leave, with their counter's ``stored`` value and running ``total``.
 
         Also tells whether two users may share a counter, which a joined key allows if an ad id has an underscore.
         """
         key = self.counters.key
         interval = floor_time("arrived_at", self.interval_seconds).alias("arrived_at")
         grain = dict.fromkeys([*key, "ad_id", "user_id"])
-        ticks = fold_hot_copies(clicks.select(*grain, interval), hot_users, "clicks")
-        # A ban starts where an interval does, so whole ticks fall on either side of it.
-        ticks = drop_banned(ticks, self.blacklist.read(before=batch_id), hot_users)
+        ticks = drop_banned(fold_hot_copies(clicks.select(*grain, interval), hot_users, "clicks"), standing, hot_users)
         stored = self.counters.matching(clicks, before=batch_id).withColumnRenamed("click_count", "stored")
         ticks, measured = materialize_measured(
             self._with_totals(ticks.join(stored, key, "left").fillna({"stored": 0})),
@@ -72,7 +90,7 @@ class BanRule:
         return ticks, "user_id" not in key and measured["ambiguous"] > 0
 
     def _with_totals(self, ticks: DataFrame) -> DataFrame:
-        """Add the counter's ``total`` after each tick's interval. A hot counter has one row per user and interval."""
+        """Add the counter's ``total`` after each tick's interval. A hot user has one tick per counter and interval."""
         so_far = Window.partitionBy(*self.counters.key).orderBy("arrived_at")
         return ticks.withColumn("total", F.col("stored") + F.sum("clicks").over(so_far))
 

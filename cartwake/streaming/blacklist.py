@@ -12,7 +12,7 @@ from cartwake.settings import BAN_THRESHOLD
 from cartwake.sinks.batch_tables import SEED_BATCH, KeyedTable
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import BLACKLIST, STORED_USER_COUNTS
-from cartwake.sources.tables import read_table
+from cartwake.sources.tables import read_table, reread_table
 from cartwake.streaming.ban_rule import BLACKLIST_SCHEMA, BanRule
 from cartwake.streaming.base import ClickBatchJob
 
@@ -25,13 +25,20 @@ class AdBlacklist(ClickBatchJob):
     def __init__(self, spark: SparkSession, store: str | None = None, threshold: int = BAN_THRESHOLD) -> None:
         super().__init__(spark, store)
         self.rule = BanRule(self.open_counters(), self.append_table("blacklist", BLACKLIST_SCHEMA), threshold)
+        self._list_source: str | None = None
+
+    def follow_list(self, source: str) -> None:
+        """Start from the blacklist table of a source, and before each later batch take over who was added to it."""
+        self.rule.seed(read_table(self.spark, source, BLACKLIST))
+        self._list_source = source
 
     def open_counters(self) -> KeyedTable:
         schema = "event_day date, ad_id string, user_id string, click_count long"
         return self.keyed_table("user_counts", schema, BAN_KEY, day="event_day")
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
-        accepted = self.rule.apply(clicks, batch_id)
+        listed = reread_table(self.spark, self._list_source, BLACKLIST) if self._list_source and batch_id > 0 else None
+        accepted = self.rule.apply(clicks, batch_id, listed)
         if self.mirror:
             self.mirror.add_members(self.rule.blacklist.changes(batch_id), F.lit(BLACKLIST_SET), "user_id")
         self.pass_on(accepted, batch_id)
@@ -88,7 +95,7 @@ def stream_ad_blacklist(
 ) -> DataFrame:
     """Watch the ad clicks and ban for good whoever reaches the threshold on one ad in one day."""
     stream = AdBlacklist(spark, store, threshold)
-    stream.rule.seed(read_table(spark, source, BLACKLIST))
+    stream.follow_list(source)
     return stream.run(feed.open(spark, source), feed)
 
 
@@ -98,7 +105,7 @@ def stream_counter_blacklist(
 ) -> DataFrame:
     """Add ad clicks to the stored per-user counters, banning users at the threshold and counting them no further."""
     stream = CounterBlacklist(spark, store, threshold)
-    stream.rule.seed(read_table(spark, source, BLACKLIST))
+    stream.follow_list(source)
     stream.seed_counters(read_table(spark, source, STORED_USER_COUNTS))
     return stream.run(feed.open(spark, source, in_order=True), feed)
 
@@ -109,5 +116,5 @@ def stream_blacklist_filter(
 ) -> DataFrame:
     """Pass on only the ad clicks of users who are not banned, with new bans feeding back into the stream."""
     stream = BlacklistFilter(spark, store, threshold)
-    stream.rule.seed(read_table(spark, source, BLACKLIST))
+    stream.follow_list(source)
     return stream.run(feed.open(spark, source, in_order=True), feed)

@@ -11,8 +11,6 @@ from cartwake.parallel import side_by_side
 from cartwake.plans.ads.volume import AREA_DAY, CITY_AD, count_buckets, count_clicks, rank_ads
 from cartwake.settings import BAN_THRESHOLD, BUCKET_SECONDS
 from cartwake.sources.feeds import CATCH_UP, Feed
-from cartwake.sources.schemas import BLACKLIST
-from cartwake.sources.tables import read_table
 from cartwake.streaming.blacklist import AdBlacklist
 from cartwake.workspace import materialize
 
@@ -73,5 +71,5 @@ def stream_clean_ad_dashboard(
 ) -> DataFrame:
     """Ban abusers and keep city totals, each area's top ads and the click trend from the clicks that remain."""
     stream = CleanAdDashboard(spark, store, threshold, ads)
-    stream.rule.seed(read_table(spark, source, BLACKLIST))
+    stream.follow_list(source)
     return stream.run(feed.open(spark, source, in_order=True), feed)

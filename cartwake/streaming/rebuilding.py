@@ -1,6 +1,6 @@
 """Rebuilding the serving store from its last dump and the archived log, for when a job's store is lost.
 
-Each job applies the whole log as one batch to the tables of a new store, and returns what should be served.
+Each job applies the whole log as one batch, just as its stream would. The result is a new dump to start from.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from cartwake.functions.times import start_of_day
 from cartwake.jobs import job
 from cartwake.plans.ads.log import read_clicks
 from cartwake.settings import BAN_THRESHOLD
-from cartwake.sources.schemas import BLACKLIST, STORED_CITY_COUNTS, STORED_TOP_ADS
+from cartwake.sources.schemas import STORED_CITY_COUNTS, STORED_TOP_ADS
 from cartwake.sources.tables import read_table
 from cartwake.streaming.blacklist import AdBlacklist
 from cartwake.streaming.totals import AreaTopAds, CityAdClicks
@@ -22,7 +22,7 @@ from cartwake.streaming.totals import AreaTopAds, CityAdClicks
 def rebuild_blacklist(spark: SparkSession, source: str, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """Add the log's offenders to the dumped blacklist, each once and with the moment at which the ban took effect."""
     stream = AdBlacklist(spark, threshold=threshold)
-    stream.rule.seed(read_table(spark, source, BLACKLIST))
+    stream.follow_list(source)
     stream.apply(read_clicks(spark, source), batch_id=0)
     return stream.rule.blacklist.read()
 

@@ -53,6 +53,13 @@ def test_targets_append_and_replace(spark, tmp_path, address):
     assert_rows(target.read("report"), [("", None)] * 2)
 
 
+def test_an_existing_database_table_may_name_its_columns_as_it_likes(spark):
+    target = JdbcTarget(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    target.append("report", tuples(spark, "categoryId string, clickCount long", [("1", 1)]))
+    target.append("report", tuples(spark, "category_id string, click_count long", [("2", 2)]))
+    assert_rows(target.read("report").select("categoryId", "clickCount"), [("1", 1), ("2", 2)])
+
+
 def test_database_options_come_from_the_session(spark, configure):
     # The account is made up for the test.
     configure("spark.cartwake.jdbc.user", "nobody")

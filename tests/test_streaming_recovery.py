@@ -17,9 +17,9 @@ from cartwake.jobs import all_jobs
 from cartwake.sinks import batch_tables
 from cartwake.sinks.batch_tables import AppendTable
 from cartwake.sources.feeds import LIVE, Feed
-from cartwake.sources.schemas import ACTIONS, AD_LOG, Table
+from cartwake.sources.schemas import ACTIONS, AD_LOG, BLACKLIST, Table
 from cartwake.sql import statements
-from cartwake.streaming.blacklist import stream_counter_blacklist
+from cartwake.streaming.blacklist import BlacklistFilter, stream_blacklist_filter, stream_counter_blacklist
 from cartwake.streaming.dashboard import CleanAdDashboard
 from cartwake.streaming.ingest import ClickIngest
 from cartwake.streaming.sessions import stream_click_sessions
@@ -159,6 +159,17 @@ def test_a_live_job_keeps_running_and_picks_up_new_files(spark, tmp_path):
         running.stop()
 
 
+def test_a_user_listed_by_hand_is_banned_from_the_next_batch_on(spark, tmp_path):
+    landing, store = Landing(tmp_path / "landing"), str(tmp_path / "store")
+    records = ad_log((second, ad_line(second, user)) for second, user in enumerate("1212"))
+    landing.deliver(AD_LOG, records[:2])
+    stream_blacklist_filter(spark, landing.path, store)
+    pq.write_table(to_arrow(BLACKLIST, [{"user_id": "1"}]), f"{landing.path}/{BLACKLIST.name}.parquet")
+    landing.deliver(AD_LOG, records[2:])
+    assert_rows(stream_blacklist_filter(spark, landing.path, store).select("log_offset"), [(0,), (1,), (3,)])
+    assert_rows(BlacklistFilter(spark, store).rule.blacklist.read(), [("1", None)])
+
+
 def test_a_late_click_joins_two_sessions(spark, tmp_path):
     landing, store = Landing(tmp_path / "landing"), str(tmp_path / "store")
     records = ad_log([(0, ad_line(0, ad="1")), (1, ad_line(3600, ad="2")), (2, ad_line(1800, ad="2"))])
@@ -168,6 +179,14 @@ def test_a_late_click_joins_two_sessions(spark, tmp_path):
     assert_rows(stream_click_sessions(spark, landing.path, store), [("1", at(0), at(3600), 3, 2)])
 
 
+def test_a_session_that_has_run_for_days_is_still_extended(spark, tmp_path):
+    landing, records = Landing(tmp_path), ad_log((0, ad_line(step * 1800)) for step in range(300))
+    for delivery in cut(records, parts=3):
+        landing.deliver(AD_LOG, delivery)
+    sessions = stream_click_sessions(spark, landing.path, feed=ONE_FILE_AT_A_TIME)
+    assert_rows(sessions, [("1", at(0), at(299 * 1800), 300, 1)])
+
+
 def test_closing_old_trend_windows_bounds_the_state(spark, tmp_path):
     landing = Landing(tmp_path / "landing")
     for record in ad_log((hour * 3600, ad_line(0)) for hour in range(3)):
