@@ -43,10 +43,9 @@ def recommend_products(actions: DataFrame, holdout_start: str = HOLDOUT_START, l
     crowded = find_hot_keys(entries, "category", row_count=product_count)
     charts = materialize(number_rows(entries, ["category"], ["obscurity", "product_id"], "place", crowded))
 
-    tastes, size = materialize_counted(_weigh_charts(seen, products, seen_count))
+    tastes = materialize(_weigh_charts(seen, products, seen_count))
     wanted = repeat_rows(tastes.withColumn("depth", F.col("seen") + limit), "depth", "place")
-    busy = find_hot_keys(tastes, "category", row_count=size)
-    offers = salted_join(wanted, charts, busy, on=["category", "place"])
+    offers = salted_join(wanted, charts, find_hot_keys(wanted, "category", "place", row_count=seen_count))
     scored = offers.select("user_id", "product_id", (F.col("weight") * F.col("users")).alias("score"))
     unseen = (
         scored.unionByName(seen.drop("category"), allowMissingColumns=True)

@@ -78,10 +78,12 @@ def _solve_by_joins(links: DataFrame, constants: DataFrame, hubs: HotKeys, toler
     keys = constants.drop("value").columns
     hops = [F.col(f"hop_{number}") for number in range(HOPS_PER_PASS + 1)]
     drops = [before - after for before, after in zip(hops, hops[1:])]
+    inner_products = _inner_products([*drops, hops[0]])
     state = constants.select(*keys, F.lit(0.0).alias("value"), F.col("value").cast("double").alias("hop_0"))
     goal, best = None, np.inf
     for _ in range(MAX_PASSES):
-        state, products = _store_with_inner_products(_push(state, links, hubs, keys), [*drops, hops[0]])
+        state, measured = materialize_measured(_push(state, links, hubs, keys), **inner_products)
+        products = _as_matrix(measured, len(hops))
         residual = np.sqrt(products[-1, -1])
         goal = tolerance * residual if goal is None else goal
         best = min(best, residual)
@@ -98,19 +100,22 @@ def _solve_by_joins(links: DataFrame, constants: DataFrame, hubs: HotKeys, toler
 
 def _push(state: DataFrame, links: DataFrame, hubs: HotKeys, keys: list[str]) -> DataFrame:
     """Add the columns ``hop_1`` and onward: what arrives at each node when the previous one flows along the links."""
+    known = ["value", *(f"hop_{number}" for number in range(HOPS_PER_PASS))]
+    kept = [F.sum(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in known]
     for number in range(1, HOPS_PER_PASS + 1):
-        known = [name for name in state.columns if name not in keys]
-        kept = [F.sum(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in known]
         arrived = F.sum(F.col("share") * F.col(f"hop_{number - 1}")).alias(f"hop_{number}")
-        state = salted_join(links, state, hubs).groupBy(*_arrival(keys)).agg(*kept, arrived)
-    return state.fillna(0.0, [name for name in state.columns if name not in keys])
+        state = salted_join(links, state, hubs).groupBy(*_arrival(keys)).agg(*kept[: number + 1], arrived)
+    return state.fillna(0.0, state.drop(*keys).columns)
 
 
-def _store_with_inner_products(state: DataFrame, vectors: list[Column]) -> tuple[DataFrame, np.ndarray]:
+def _inner_products(vectors: list[Column]) -> dict[str, Column]:
+    """Aggregates: the upper triangle of the vectors' inner products."""
     size = len(vectors)
-    sums = {f"{i}_{j}": F.sum(vectors[i] * vectors[j]) for i in range(size) for j in range(i, size)}
-    stored, measured = materialize_measured(state, **sums)
-    return stored, np.array([[measured[f"{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(size)] for i in range(size)])
+    return {f"{i}_{j}": F.sum(vectors[i] * vectors[j]) for i in range(size) for j in range(i, size)}
+
+
+def _as_matrix(triangle: dict[str, float | None], size: int) -> np.ndarray:
+    return np.array([[triangle[f"{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(size)] for i in range(size)])
 
 
 def _choose_weights(products: np.ndarray, best: float) -> tuple[np.ndarray, float]:

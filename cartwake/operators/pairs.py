@@ -7,19 +7,23 @@ k - 1 most crowded groups of the first, so those need only be looked up afterwar
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.operators.graphs import connected_components
 from cartwake.operators.ranking import top_rows_per_group
-from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
+from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
 from cartwake.session import shuffle_partitions
 from cartwake.workspace import materialize, materialize_measured
 
 CROWDED_SIZE = 32
 TILE_SIDE = 256
+MAX_SIGNATURES = 250
 
 
 @dataclass(frozen=True)
@@ -27,7 +31,7 @@ class Memberships:
     """Stored memberships of the groups with two or more members, each with its group's ``size``."""
 
     rows: DataFrame
-    count: int
+    row_count: int
     has_crowds: bool
 
     @classmethod
@@ -38,11 +42,9 @@ class Memberships:
         )
         return cls(stored, measured["rows"], measured["crowded"] > 0)
 
-    def crowds(self) -> DataFrame:
-        return self.rows.where(F.col("size") > CROWDED_SIZE)
-
-    def hot(self, column: str) -> HotKeys:
-        return find_hot_keys(self.rows, column, row_count=self.count)
+    @cached_property
+    def hot_members(self) -> HotKeys:
+        return find_hot_keys(self.rows, "member", row_count=self.row_count)
 
 
 def meetings(seekers: DataFrame, others: DataFrame) -> DataFrame:
@@ -68,49 +70,81 @@ def meetings(seekers: DataFrame, others: DataFrame) -> DataFrame:
     return rows.withColumn("partner", F.explode("partner"))
 
 
-def pairs_sharing_groups(memberships: Memberships, min_shared: int, teams: DataFrame | None = None) -> DataFrame:
-    """The pairs ``member < partner`` whose common groups weigh ``min_shared`` or more, with that weight as ``shared``.
+def pairs_sharing_groups(memberships: Memberships, min_shared: int) -> DataFrame:
+    """The pairs ``member < partner`` whose common groups' ``weight`` sums (``shared``) to ``min_shared`` or more."""
+    return _search(memberships, memberships.rows, memberships.rows, F.col("member") < F.col("partner"), min_shared)
 
-    ``teams`` may give members a ``team``; pairs within one are then left out.
-    """
-    rows = memberships.rows
-    if teams is not None:
-        rows = salted_join(rows, teams, memberships.hot("member"), "left")
-    postponed = _most_crowded(memberships, min_shared - 1) if memberships.has_crowds else None
-    seekers = rows if postponed is None else rows.join(postponed, ["group", "member"], "left_anti")
-    met = meetings(seekers, rows).where(F.col("member") < F.col("partner"))
-    counts = met.groupBy("member", "partner").agg(F.sum("weight").alias("shared"))
-    if postponed is not None:
-        # A member has fewer than min_shared postponed groups, so each pair needs that many lookups at most.
-        asked = salted_join(counts, postponed, memberships.hot("member"))
-        present = memberships.crowds().select("group", F.col("member").alias("partner"))
-        confirmed = asked.join(present, ["group", "partner"], "left_semi").select("member", "partner", "weight")
-        counts = counts.union(confirmed).groupBy("member", "partner").agg(F.sum("shared").alias("shared"))
-    return counts.where(F.col("shared") >= min_shared)
-
-
-def _most_crowded(memberships: Memberships, budget: int) -> DataFrame:
+
+def _search(
+    memberships: Memberships, seekers: DataFrame, others: DataFrame, wanted: Column, min_shared: int
+) -> DataFrame:
+    """Count what the ``wanted`` pairs share, leaving each seeker's most crowded groups to be looked up at the end."""
+
+    def totals(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("member", "partner").agg(F.sum("weight").alias("weight"))
+
+    if memberships.has_crowds:
+        postponed = _most_crowded(seekers, budget=min_shared - 1)
+        remaining = seekers.join(postponed, ["group", "member"], "left_anti")
+        counts = materialize(totals(meetings(remaining, others).where(wanted)))
+        asked = salted_join(counts.drop("weight"), postponed, memberships.hot_members)
+        confirmed = asked.join(others.withColumnRenamed("member", "partner"), ["group", "partner"], "left_semi")
+        counts = totals(counts.unionByName(confirmed.drop("group")))
+    else:
+        counts = totals(meetings(seekers, others).where(wanted))
+    return counts.where(F.col("weight") >= min_shared).withColumnRenamed("weight", "shared")
+
+
+def _most_crowded(rows: DataFrame, budget: int) -> DataFrame:
     """Each member's most crowded groups, up to a total weight of ``budget``."""
-    ranked = top_rows_per_group(memberships.crowds(), ["member"], [F.desc("size"), "group"], budget)
+    ranked = top_rows_per_group(rows.where(F.col("size") > CROWDED_SIZE), ["member"], [F.desc("size"), "group"], budget)
     spent = F.sum("weight").over(Window.partitionBy("member").orderBy("rank"))
     affordable = ranked.withColumn("spent", spent).where(F.col("spent") <= budget)
     return materialize(affordable.select("member", "group", "weight"))
 
 
-def components_sharing_groups(memberships: Memberships, min_shared: int) -> DataFrame:
+def components_sharing_groups(rows: DataFrame, hot_groups: HotKeys, min_shared: int) -> DataFrame:
     """The connected components of members that are linked by sharing ``min_shared`` groups, as ``node, component``.
 
-    Thousands of members that keep turning up together would make millions of pairs, though a star connects them as
-    well. So each crowded group elects its most active member, whoever shares enough groups with one leader joins that
-    leader's team, and only the pairs across teams are searched.
+    Two members are linked exactly if they have a *signature* in common: a choice of ``min_shared`` of their groups. A
+    star per signature connects them as well as all pairs would. A busy member has too many signatures, and signs with
+    its most crowded groups only; all its other links are then found by a search outside the team that it has so far.
     """
-    if not memberships.has_crowds:
-        return connected_components(pairs_sharing_groups(memberships, min_shared).drop("shared"))
-    crowds = memberships.crowds()
-    activity = crowds.groupBy("member").agg((-F.count("*")).alias("idleness"))
-    electorate = salted_join(crowds, activity, memberships.hot("member"))
-    leaders = electorate.groupBy("group").agg(F.min(F.struct("idleness", "member"))["member"].alias("leader"))
-    following = salted_join(crowds, leaders, memberships.hot("group")).groupBy("member", "leader")
-    stars = following.agg(F.sum("weight").alias("shared")).where(F.col("shared") >= min_shared)
-    teams = connected_components(stars.drop("shared")).toDF("member", "team")
-    return connected_components(teams.union(pairs_sharing_groups(memberships, min_shared, teams).drop("shared")))
+    memberships = Memberships.of(rows.withColumn("weight", F.lit(1)), hot_groups)
+    signed = next(groups for groups in count(min_shared) if math.comb(groups + 1, min_shared) > MAX_SIGNATURES)
+    ranked = top_rows_per_group(memberships.rows, ["member"], [F.desc("size"), "group"], signed + 1)
+    members, measured = materialize_measured(
+        ranked.groupBy("member")
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("rank") <= signed, F.col("group")))).alias("groups"),
+            (F.count("*") > signed).alias("is_busy"),
+        )
+        .where(F.size("groups") >= min_shared),
+        members=F.count("*"),
+        busy=F.count_if("is_busy"),
+    )
+    signatures = _signatures(members, min_shared)
+    first = F.min("member").alias("first")
+    links = with_group_totals(signatures, "signature", first, row_count=measured["members"]).drop("signature")
+    if measured["busy"]:
+        members = members.drop("groups")
+        if memberships.has_crowds:
+            links = connected_components(links).toDF("member", "team")
+            members = members.join(links, "member", "left")
+        eligible = salted_join(memberships.rows, members, memberships.hot_members)
+        sides = eligible.where("is_busy").drop("is_busy"), eligible.drop("is_busy")
+        found = _search(memberships, *sides, F.col("member") != F.col("partner"), min_shared)
+        links = links.union(found.drop("shared"))
+    return connected_components(links)
+
+
+def _signatures(members: DataFrame, length: int) -> DataFrame:
+    """One row per member and choice of ``length`` of its sorted ``groups``."""
+    chosen = members.withColumn("signature", F.slice("groups", 1, 0))
+    for _ in range(length):
+        chosen = chosen.select("member", "signature", "groups", F.posexplode("groups").alias("place", "group")).select(
+            "member",
+            F.array_append("signature", F.col("group")).alias("signature"),
+            F.slice("groups", F.col("place") + 2, F.size("groups")).alias("groups"),
+        )
+    return chosen.drop("groups")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,26 +28,36 @@ def hot_row_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, as hashes. It steers how work is divided and never changes a result."""
+    """The hot values of some key columns. They steer how work is divided and never change a result.
+
+    ``spread`` gives the hash of each key and the number of tasks that it needs, ``tasks`` what all need together.
+    """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    spread: Mapping[int, int] = field(default_factory=dict)
     tasks: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.spread)
 
     def renamed(self, *columns: str) -> HotKeys:
         """The same keys, as they appear in other columns of the same types."""
         return replace(self, columns=columns)
 
-    def listed(self) -> Column:
-        """Whether a row has one of the listed keys."""
-        return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
-
     def suspected(self) -> Column:
         """Whether a row's key may be hot. Once the list is full, any key may be."""
-        return F.lit(True) if len(self.hashes) >= MAX_LISTED_KEYS else self.listed()
+        return F.lit(True) if len(self.spread) >= MAX_LISTED_KEYS else self._is_one_of(self.spread)
+
+    def salts(self) -> Column:
+        """The number of tasks over which to deal a row's key."""
+        tiers = [
+            F.when(self._is_one_of(key for key, tasks in self.spread.items() if tasks == tier), tier)
+            for tier in sorted(set(self.spread.values()))
+        ]
+        return F.coalesce(*tiers, F.lit(1))
+
+    def _is_one_of(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def _key_hash(columns: Sequence[str]) -> str:
@@ -57,7 +67,7 @@ def _key_hash(columns: Sequence[str]) -> str:
 def find_hot_keys(rows: DataFrame, *columns: str, row_count: int | None = None) -> HotKeys:
     """Estimate which keys are hot, from one pass over the key columns.
 
-    No columns means one key for all rows. If ``row_count`` is known and too small for a hot key, nothing is read.
+    No columns means one key for all rows. If ``row_count`` bounds a key too low to be hot, nothing is read.
     """
     limit = hot_row_limit(rows.sparkSession)
     if row_count is not None and row_count < limit:
@@ -71,10 +81,11 @@ def hot_keys_from_counts(counts: DataFrame, columns: Sequence[str], size: str) -
     """The hot keys, given a table that has each key's number of rows in the column ``size``."""
     limit = hot_row_limit(counts.sparkSession)
     largest = counts.where(F.col(size) >= limit).orderBy(F.desc(size)).limit(MAX_LISTED_KEYS)
-    found = largest.select(F.expr(_key_hash(columns)), size).collect()
-    wanted = math.ceil(_TASKS_PER_LIMIT * sum(rows for _, rows in found) / limit)
-    tasks = max(1, min(wanted, shuffle_partitions(counts.sparkSession)))
-    return HotKeys(tuple(columns), tuple(key for key, _ in found), tasks)
+    wanted = dict(largest.select(F.expr(_key_hash(columns)), F.ceil(F.col(size) * _TASKS_PER_LIMIT / limit)).collect())
+    most = shuffle_partitions(counts.sparkSession)
+    # Powers of two keep the tiers, and so the set lookups per row, few.
+    spread = {key: min(2 ** math.ceil(math.log2(tasks)), most) for key, tasks in wanted.items()}
+    return HotKeys(tuple(columns), spread, min(sum(wanted.values()), most) or 1)
 
 
 def _exact_columns(rows: DataFrame) -> list[str]:
@@ -85,7 +96,7 @@ def _exact_columns(rows: DataFrame) -> list[str]:
 def salted_join(
     facts: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner", on: Sequence[str] | None = None
 ) -> DataFrame:
-    """Join facts to a table with few rows per key, on the columns of ``hot`` or on columns that include them.
+    """Join facts to a table with few rows per hot key, on the columns of ``hot`` or on columns that include them.
 
     Facts with a hot key are dealt over many tasks, and only the table's rows for those keys are repeated. The salt
     is a hash of the fact, so a task that is run again deals alike.
@@ -97,7 +108,7 @@ def salted_join(
         return facts.join(table, on, how)
     if facts.select(*hot.columns).dtypes != table.select(*hot.columns).dtypes:
         raise TypeError(f"{', '.join(hot.columns)} must have the same type on both sides to hash alike")
-    salts = F.when(hot.listed(), hot.tasks).otherwise(1)
+    salts = hot.salts()
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*_exact_columns(facts)), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
@@ -126,6 +137,6 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     chunk = hot_row_limit(rows.sparkSession)
     last = F.col(times).cast("long")
     chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(chunk))))
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *_exact_columns(chunks))
     numbers = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), last))
     return spread.withColumn(number, F.explode(numbers)).drop("_first")

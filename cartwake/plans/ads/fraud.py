@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.jobs import job
-from cartwake.operators.pairs import Memberships, components_sharing_groups
+from cartwake.operators.pairs import components_sharing_groups
 from cartwake.operators.skew import find_hot_keys, with_group_totals
 from cartwake.plans.ads.bans import with_listed
 from cartwake.plans.ads.log import read_clicks
@@ -50,8 +50,8 @@ def find_rings(clicks: DataFrame, blacklist: DataFrame, min_slots: int = 3) -> D
     """Users connected by sharing ``min_slots`` slots, a slot being one ad, in one city, in one second."""
     slot = F.concat_ws(" ", F.unix_seconds("event_time"), "area", "city", "ad_id")
     present = clicks.select(slot.alias("group"), F.col("user_id").alias("member"))
-    memberships = Memberships.of(present.distinct().withColumn("weight", F.lit(1)), find_hot_keys(present, "group"))
-    members = with_listed(components_sharing_groups(memberships, min_slots).toDF("user_id", "ring_id"), blacklist)
+    rings = components_sharing_groups(present.distinct(), find_hot_keys(present, "group"), min_slots)
+    members = with_listed(rings.toDF("user_id", "ring_id"), blacklist)
     totals = F.count("*").alias("ring_size"), F.count_if("listed").alias("listed_members")
     return with_group_totals(members, "ring_id", *totals).drop("listed")
 

@@ -24,7 +24,7 @@ def mine_category_sets(actions: DataFrame, min_support: float = 0.005, min_baske
     baskets, measured = materialize_measured(order_baskets(actions, "category"), baskets=F.count("*"))
     total = max(measured["baskets"], 1)
     needed = least_count(total, min_support, min_baskets)
-    # FP-growth takes a share and rounds the count up; half a basket less keeps that clear of floating-point error.
+    # FP-growth takes the ceiling of share times total; half a basket less keeps that clear of floating-point error.
     found = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / total)).fit(baskets).freqItemsets
     return found.where(F.col("freq") >= needed).select(
         F.array_join(F.sort_array("items"), ",").alias("category_ids"),

@@ -55,7 +55,15 @@ def components(links) -> dict:
 
 def test_only_large_keys_are_hot(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50).alias("key"))
-    assert_rows(rows.where(find_hot_keys(rows, "key").listed()).distinct(), [(-1,)])
+    assert_rows(rows.where(find_hot_keys(rows, "key").suspected()).distinct(), [(-1,)])
+
+
+def test_a_key_is_spread_according_to_its_size(spark, large_scale, configure):
+    configure("spark.sql.shuffle.partitions", 50)
+    sizes = {"cold": 11, "warm": 12, "hot": 40, "boiling": 1_000}
+    rows = tuples(spark, "key string", [(key,) for key, size in sizes.items() for _ in range(size)])
+    salts = rows.select("key", find_hot_keys(rows, "key").salts()).distinct()
+    assert_rows(salts, [("cold", 1), ("warm", 4), ("hot", 16), ("boiling", 50)])
 
 
 @pytest.mark.parametrize("listed_keys", [1, 100])
@@ -162,10 +170,11 @@ def shared_weights(groups: dict[int, tuple[int, list[int]]]) -> Counter:
     return counts
 
 
-def memberships_of(spark, groups: dict[int, tuple[int, list[int]]]) -> Memberships:
+def as_rows(spark, groups: dict[int, tuple[int, list[int]]]) -> tuple:
+    """The memberships as a table, and its hot groups."""
     listed = [(group, member, weight) for group, (weight, members) in groups.items() for member in members]
     rows = tuples(spark, "group long, member long, weight long", listed)
-    return Memberships.of(rows, find_hot_keys(rows, "group"))
+    return rows, find_hot_keys(rows, "group")
 
 
 def random_groups(seed: int) -> dict[int, tuple[int, list[int]]]:
@@ -179,21 +188,26 @@ def test_pair_counts_are_exact_in_crowded_groups(spark, large_scale, monkeypatch
     monkeypatch.setattr(pairs, "TILE_SIDE", 16)
     groups = random_groups(min_shared)
     expected = [(*pair, shared) for pair, shared in shared_weights(groups).items() if shared >= min_shared]
-    assert_rows(pairs_sharing_groups(memberships_of(spark, groups), min_shared), expected)
+    assert_rows(pairs_sharing_groups(Memberships.of(*as_rows(spark, groups)), min_shared), expected)
 
 
-def test_teams_do_not_change_the_components(spark):
-    groups = random_groups(7) | {200 + slot: (1, list(range(145, 200))) for slot in range(5)}
-    links = [pair for pair, shared in shared_weights(groups).items() if shared >= 5]
-    assert_rows(components_sharing_groups(memberships_of(spark, groups), 5), components(links).items())
+@pytest.mark.parametrize(("max_signatures", "crowds"), [(250, 4), (1, 4), (1, 0)])
+def test_components_are_exact_however_few_signatures_are_allowed(spark, monkeypatch, max_signatures, crowds):
+    monkeypatch.setattr(pairs, "MAX_SIGNATURES", max_signatures)
+    rng = random.Random(7)
+    sets = [rng.sample(range(start, start + 6), 3) for start in range(0, 150, 5) for _ in range(7)]
+    groups = dict(enumerate((1, members) for members in sets + [rng.sample(range(150), 40) for _ in range(crowds)]))
+    links = [pair for pair, shared in shared_weights(groups).items() if shared >= 3]
+    assert_rows(components_sharing_groups(*as_rows(spark, groups), 3), components(links).items())
 
 
-def test_neither_a_giant_group_nor_a_giant_ring_is_paired_up(spark, monkeypatch):
+@pytest.mark.parametrize("slots", [4, 14])
+def test_neither_a_giant_group_nor_a_giant_ring_is_paired_up(spark, monkeypatch, slots):
     met, meetings = [], pairs.meetings
     monkeypatch.setattr(pairs, "meetings", lambda *sides: met.append(meetings(*sides)) or met[-1])
-    groups = {0: (1, list(range(20_000)))} | {slot: (1, list(range(30_000, 35_000))) for slot in range(1, 6)}
-    rings = components_sharing_groups(memberships_of(spark, groups), 3)
-    assert_rows(rings.groupBy("component").count(), [(30_000, 5_000)])
+    groups = {0: (1, list(range(20_000)))} | {1 + slot: (1, list(range(19_000, 22_000))) for slot in range(slots)}
+    rings = components_sharing_groups(*as_rows(spark, groups), 3)
+    assert_rows(rings.groupBy("component").count(), [(19_000, 3_000)])
     assert sum(rows.count() for rows in met) == 0
 
 
