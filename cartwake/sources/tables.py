@@ -10,7 +10,9 @@ A *source* says where tables lie:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
+from cartwake.folders import entry_names
 from cartwake.sources.schemas import ACTIONS, AD_LOG, Table
 
 
@@ -42,9 +44,24 @@ def require_schema(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*table.schema.names)
 
 
+def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read files with the types that they have, but with the declared ones where Spark would only be guessing.
+
+    That is for a column that is spelled in folder names, like ``date=2025-03-04``, and for times without a zone.
+    """
+    rows = spark.read.parquet(path)
+    found = StructType.fromJson(rows.schema.jsonValue())
+    for field in found:
+        if field.name in table.schema.names and field.dataType != (declared := table.schema[field.name].dataType):
+            lacks_zone = (field.dataType, declared) == (TimestampNTZType(), TimestampType())
+            if lacks_zone or any(name.startswith(f"{field.name}=") for name in entry_names(spark, path)):
+                field.dataType = declared
+    return rows if found == rows.schema else spark.read.schema(found).parquet(path)
+
+
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     name = catalog_name(source, table)
-    return require_schema(spark.table(name) if name else spark.read.parquet(table_path(source, table)), table)
+    return require_schema(spark.table(name) if name else _read_parquet(spark, table_path(source, table), table), table)
 
 
 def reread_table(spark: SparkSession, source: str, table: Table) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import floor_time, time_label
+from cartwake.functions.times import floor_time, time_label, utc_day
 from cartwake.jobs import job
 from cartwake.parallel import side_by_side
 from cartwake.plans.ads.volume import count_clicks
@@ -33,7 +33,7 @@ def trend_lines(counts: DataFrame) -> DataFrame:
 class ClickTrend(ClickAggregateJob):
     """Counts the clicks that *arrived* in each window, in buckets of the time at which they were *made*.
 
-    Every batch appends the buckets that it changed to the ``report`` table, in time order, and prints the newest.
+    Every batch appends the windows that it changed to the ``report`` table, in time order, and prints the last lines.
     With ``close_after`` seconds, Spark forgets the windows that ended that long before the latest arrival, which
     bounds the state of a live job; a record that turns up later still is then not counted.
     """
@@ -51,18 +51,21 @@ class ClickTrend(ClickAggregateJob):
     ) -> None:
         super().__init__(spark, store)
         self.window, self.slide, self.bucket, self.close_after = window, slide, bucket, close_after
-        schema = "window_start timestamp, window_end timestamp, bucket timestamp, click_count long"
-        self.totals = self.keyed_table("windows", schema, ["window_start", "bucket"])
+        schema = "window_day date, window_start timestamp, window_end timestamp, bucket timestamp, click_count long"
+        self.totals = self.keyed_table("windows", schema, ["window_day", "window_start", "bucket"], day="window_day")
         self.report = self.append_table("report", "line string")
 
     def aggregate(self, clicks: DataFrame) -> DataFrame:
         if self.close_after is not None:
             clicks = clicks.withWatermark("arrived_at", f"{self.close_after} seconds")
         bucket = floor_time("event_time", self.bucket).alias("bucket")
-        return count_in_windows(clicks, "arrived_at", self.window, self.slide, bucket)
+        counts = count_in_windows(clicks, "arrived_at", self.window, self.slide, bucket)
+        return counts.withColumn("window_day", utc_day("window_start"))
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
-        order = self.totals.key
+        if self.totals.has_history(batch_id):
+            changed = self.totals.matching(changed, on=["window_day", "window_start"])
+        order = ["window_start", "bucket"]
         newest = changed.orderBy(*map(F.desc, order)).limit(_CONSOLE_LINES)
         side_by_side(
             self.spark,
@@ -71,7 +74,7 @@ class ClickTrend(ClickAggregateJob):
         )
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("window_day")
 
 
 class SlidingAdClicks(ClickAggregateJob):

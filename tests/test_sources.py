@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartwake.operators.clicks import parse_clicks
 from cartwake.plans.ads.log import publish_clicks
 from cartwake.plans.categories.ranking import condition_top_categories, top_categories
+from cartwake.plans.reporting import read_range
 from cartwake.settings import ReportSettings
 from cartwake.sinks.targets import CatalogTarget
 from cartwake.sources.channels import KafkaTopic, TextFolder, kafka_records, open_channel
@@ -17,7 +21,7 @@ from cartwake.sources.feeds import Feed
 from cartwake.sources.schemas import ACTIONS, AD_LOG
 from cartwake.sources.tables import SchemaError, read_actions, read_ad_log, require_schema
 from cartwake.streaming.ingest import LogArchive, stream_ingest, stream_log_archive
-from tests.support import action, ad_line, ad_log, assert_rows, at, frame, rows_of, tuples, write_source
+from tests.support import DAY, action, ad_line, ad_log, assert_rows, at, frame, rows_of, tuples, write_source
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -33,6 +37,20 @@ def test_columns_may_come_in_any_order_and_with_others(spark):
     assert require_schema(shuffled, ACTIONS).collect() == actions.collect()
 
 
+def test_date_folders_are_read_as_text_and_pruned(spark, tmp_path, capsys):
+    actions = frame(spark, ACTIONS, [action(seconds=day * DAY) for day in range(3)])
+    actions.write.partitionBy("date").parquet(f"{tmp_path}/{ACTIONS.name}.parquet")
+    in_range = read_range(spark, str(tmp_path), '{"startDate": "2025-03-12"}')
+    assert_rows(in_range.select("date"), [("2025-03-12",)])
+    in_range.explain("formatted")
+    assert re.search(r"PartitionFilters: .* >= 2025-03-12", capsys.readouterr().out)
+
+
+def test_arrival_times_without_a_zone_are_utc(spark, tmp_path):
+    pq.write_table(pa.Table.from_pylist(ad_log([(5, "line")])), tmp_path / f"{AD_LOG.name}.parquet")
+    assert_rows(read_ad_log(spark, str(tmp_path)), [(0, 0, at(5), "line")])
+
+
 def test_catalog_tables_are_sources_for_batch_jobs_and_streams(spark):
     database = f"shop_{uuid.uuid4().hex}"
     CatalogTarget(spark, database).replace(ACTIONS.name, frame(spark, ACTIONS, [action()]))

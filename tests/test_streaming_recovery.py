@@ -187,6 +187,16 @@ def test_a_session_that_has_run_for_days_is_still_extended(spark, tmp_path):
     assert_rows(sessions, [("1", at(0), at(299 * 1800), 300, 1)])
 
 
+def test_the_trend_reports_a_changed_window_whole(spark, tmp_path):
+    landing = Landing(tmp_path)
+    for record in ad_log((second, ad_line(second)) for second in (0, 50)):
+        landing.deliver(AD_LOG, [record])
+    trend = ClickTrend(spark)
+    trend.run(ONE_FILE_AT_A_TIME.open(spark, landing.path), ONE_FILE_AT_A_TIME)
+    first_window = trend.report.changes(1).where("line LIKE '2025-03-10 00:01:00 |%'")
+    assert_rows(first_window, [(f"2025-03-10 00:01:00 | {at(second)} | 1",) for second in (0, 50)])
+
+
 def test_closing_old_trend_windows_bounds_the_state(spark, tmp_path):
     landing = Landing(tmp_path / "landing")
     for record in ad_log((hour * 3600, ad_line(0)) for hour in range(3)):
