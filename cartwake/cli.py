@@ -58,6 +58,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="cartwake", description="Clickstream and ad-click analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, function in all_jobs().items():
@@ -84,6 +85,7 @@ def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the chosen job, then store and show its result as asked."""
     result = all_jobs()[arguments.job](spark, arguments.source, **job_options(arguments))
     if arguments.output:
         result = open_target(spark, arguments.output).replace(arguments.job, result)
@@ -92,6 +94,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

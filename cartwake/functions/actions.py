@@ -15,22 +15,27 @@ NO_ID = -1
 
 
 def is_click() -> Column:
+    """A click names a category, whatever else the row holds."""
     return F.col("click_category_id") != NO_ID
 
 
 def is_product_click() -> Column:
+    """A click that also names its product."""
     return is_click() & (F.col("click_product_id") != NO_ID)
 
 
 def is_order() -> Column:
+    """An order has a list of ordered categories, even an empty one, and is no click."""
     return ~is_click() & F.col("order_category_ids").isNotNull()
 
 
 def is_payment() -> Column:
+    """A payment has a list of paid categories, and is neither a click nor an order."""
     return ~is_click() & F.col("order_category_ids").isNull() & F.col("pay_category_ids").isNotNull()
 
 
 def is_search() -> Column:
+    """A search has a keyword and is nothing else."""
     no_purchase = F.col("order_category_ids").isNull() & F.col("pay_category_ids").isNull()
     return ~is_click() & no_purchase & F.col("search_keyword").isNotNull()
 

@@ -30,6 +30,7 @@ def counter_day(key: ColumnOrName) -> Column:
 
 
 def top_ads_key(day: ColumnOrName) -> Column:
+    """The key of the hash that holds a day's top ads by area."""
     return F.concat(F.lit(TOP_ADS_PREFIX), as_column(day).cast("string"))
 
 

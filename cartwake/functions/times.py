@@ -49,18 +49,22 @@ def floor_time(moment: ColumnOrName, seconds: int) -> Column:
 
 
 def utc_day(moment: ColumnOrName) -> Column:
+    """The date of a timestamp in UTC. ``to_date`` would use the session's zone."""
     return F.date_from_unix_date(period_number(moment, DAY_SECONDS).cast("int"))
 
 
 def plus_seconds(moment: ColumnOrName, seconds: Column | int) -> Column:
+    """The timestamp so many seconds later."""
     return F.timestamp_micros(F.unix_micros(moment) + F.lit(seconds).cast("long") * 1_000_000)
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The difference of two timestamps, each cut to the second."""
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 
 
 def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The difference of two timestamps, each cut to the millisecond."""
     return F.unix_millis(later) - F.unix_millis(earlier)
 
 

@@ -25,6 +25,7 @@ def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
 
 
 def best_row_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each group."""
     return top_rows_per_group(rows, keys, order, 1).drop("rank")
 
 

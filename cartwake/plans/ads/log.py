@@ -18,6 +18,7 @@ QUARANTINE_TABLE = "ad_log_quarantine"
 
 
 def read_clicks(spark: SparkSession, source: str) -> DataFrame:
+    """The readable lines of a source's ad log, as typed clicks."""
     return parse_clicks(read_ad_log(spark, source))
 
 

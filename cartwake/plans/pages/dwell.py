@@ -28,6 +28,7 @@ def dwell_samples(actions: DataFrame) -> DataFrame:
 
 
 def total_dwell(actions: DataFrame) -> DataFrame:
+    """Each page's number of ``samples`` and their sum, ``total_dwell_ms``."""
     return (
         dwell_samples(actions)
         .groupBy("page_id")

@@ -42,10 +42,12 @@ def is_hop(hops: Sequence[tuple[int, int]]) -> Column:
 
 
 def count_transitions(pairs: DataFrame, *keys: str) -> DataFrame:
+    """The ``transitions`` per pair of pages within the given keys, from weighted pairs."""
     return pairs.groupBy(*keys, *HOP).agg(F.sum("weight").alias("transitions"))
 
 
 def count_visits(actions: DataFrame, *keys: Column) -> DataFrame:
+    """The rows on each page (``visits``) within the given keys, of whatever kind they are."""
     return actions.groupBy(*keys, "page_id").agg(F.count("*").alias("visits"))
 
 
@@ -57,6 +59,7 @@ def count_hops(actions: DataFrame, hops: Sequence[tuple[int, int]]) -> DataFrame
 
 
 def with_rates(hop_counts: DataFrame) -> DataFrame:
+    """Add transitions per visit, as ``rate`` and as ``rate_pct``, at full precision."""
     rate = F.col("transitions") / F.col("visits")
     return hop_counts.withColumns({"rate": rate, "rate_pct": rate * 100})
 

@@ -24,6 +24,7 @@ def searches(actions: DataFrame) -> DataFrame:
 
 
 def rank_keywords(actions: DataFrame, limit: int = 10) -> DataFrame:
+    """Each day's most searched keywords, with their searches and distinct users."""
     counts = (
         timed_actions(searches(actions))
         .groupBy("action_day", "keyword")
@@ -41,6 +42,7 @@ def answer_searches(actions: DataFrame, within_seconds: int = ANSWER_SECONDS) ->
 
 
 def measure_click_through(actions: DataFrame, within_seconds: int = ANSWER_SECONDS) -> DataFrame:
+    """Per keyword, how many searches a click answers in time, and the mean wait for it."""
     answered = sum_if(F.col("match").isNotNull(), "weight")
     waited = F.sum(seconds_between("action_ts", "match.action_ts") * F.col("weight"))
     return (

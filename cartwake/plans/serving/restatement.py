@@ -34,6 +34,7 @@ def list_top_ads(counts: DataFrame, ads: int = 3) -> DataFrame:
 
 
 def restated_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The serving table that restatements write, one numbered batch per run."""
     return KeyedTable(spark, path, RESTATED_SCHEMA, AREA_DAY, day="event_day")
 
 

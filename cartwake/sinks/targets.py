@@ -28,6 +28,8 @@ logger = logging.getLogger(__name__)
 
 
 class Target(ABC):
+    """A place that holds tables by name."""
+
     @abstractmethod
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""

@@ -9,6 +9,8 @@ from pyspark.sql.types import DataType, IntegerType, LongType, StringType, Struc
 
 @dataclass(frozen=True)
 class Table:
+    """A table's name within a source, and the columns that it must have."""
+
     name: str
     schema: StructType
 

@@ -27,6 +27,7 @@ def catalog_name(source: str, table: Table) -> str | None:
 
 
 def table_path(source: str, table: Table) -> str:
+    """Where a table lies if the source is a path."""
     source = source.rstrip("/")
     return source if source.endswith(".parquet") else f"{source}/{table.name}.parquet"
 
@@ -60,6 +61,7 @@ def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """A table of a source, with its declared columns. Raises :class:`SchemaError` if one is missing or mistyped."""
     name = catalog_name(source, table)
     return require_schema(spark.table(name) if name else _read_parquet(spark, table_path(source, table), table), table)
 
@@ -72,8 +74,10 @@ def reread_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
 
 
 def read_actions(spark: SparkSession, source: str) -> DataFrame:
+    """A source's action table."""
     return read_table(spark, source, ACTIONS)
 
 
 def read_ad_log(spark: SparkSession, source: str) -> DataFrame:
+    """A source's ad log, as raw records."""
     return read_table(spark, source, AD_LOG)
