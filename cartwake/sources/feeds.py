@@ -4,17 +4,27 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartwake.settings import BATCH_SECONDS
 from cartwake.sources.channels import open_channel
 from cartwake.sources.schemas import AD_LOG, Table
-from cartwake.sources.tables import catalog_name, require_schema, table_path
+from cartwake.sources.tables import catalog_name, read_table, require_schema, table_path
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
+def _check_files(spark: SparkSession, source: str, table: Table) -> None:
+    """Fail on a wrong path or schema, which a stream would read as no rows or as nulls. An empty folder is fine."""
+    try:
+        read_table(spark, source, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where a stream's records come from and when its batches run.
@@ -44,6 +54,7 @@ class Feed:
             reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         if name := catalog_name(source, table):
             return require_schema(reader.table(name), table)
+        _check_files(spark, source, table)
         # Written as a pattern, the path may be a single file as well as a folder.
         folder, separator, name = table_path(source, table).rpartition("/")
         return reader.schema(table.schema).parquet(f"{folder}{separator}{{{name}}}")

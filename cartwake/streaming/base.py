@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from cartwake.workspace import new_folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+logger = logging.getLogger(__name__)
+
 _POLL_SECONDS = 1
 
 # Set on a stream's own copy of the session. A batch lives for seconds, so compressing it costs more than it saves, and
@@ -67,6 +70,7 @@ class StreamJob(ABC):
         checkpoints = f"{self.folder}/checkpoints"
         if any(table.has(0) for table in self._tables) and not exists(self.spark, checkpoints):
             raise RuntimeError(f"{self.folder} has tables but no checkpoints, so new batches would pass for old ones")
+        logger.info("tables and checkpoints are in %s", self.folder)
         queries: list[StreamingQuery] = []
         try:
             for name, writer in self.writers(stream).items():
@@ -111,10 +115,12 @@ class StreamJob(ABC):
         return self.each_batch(totals, upsert)
 
     def append_table(self, name: str, schema: str, day: str | None = None) -> AppendTable:
+        """Open one of the job's tables, to which batches add rows."""
         self._tables.append(table := AppendTable(self.spark, f"{self.folder}/{name}", schema, day))
         return table
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str], day: str | None = None) -> KeyedTable:
+        """Open one of the job's tables, in which batches set rows by key."""
         self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day))
         return table
 

@@ -8,6 +8,7 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartwake.operators.clicks import parse_clicks
@@ -31,6 +32,14 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         top_categories(spark, f"{tmp_path}/actions.parquet")
 
 
+def test_a_stream_refuses_a_wrong_path_or_schema(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_ingest(spark, str(tmp_path))
+    frame(spark, AD_LOG, ad_log([(0, "line")])).drop("line").write.parquet(f"{tmp_path}/{AD_LOG.name}.parquet")
+    with pytest.raises(SchemaError, match="line is missing"):
+        stream_ingest(spark, str(tmp_path))
+
+
 def test_columns_may_come_in_any_order_and_with_others(spark):
     actions = frame(spark, ACTIONS, [action()])
     shuffled = actions.select(F.lit(0).alias("extra"), *reversed(actions.columns))
