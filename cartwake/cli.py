@@ -15,11 +15,64 @@ from cartwake.session import build_session
 from cartwake.sinks.targets import open_target
 from cartwake.sources.feeds import LIVE, Feed
 
+# An option means the same in every job that has it.
 _OPTION_HELP = {
-    "settings": "JSON with startDate, endDate and targetPageFlow",
-    "target": "where the job writes",
+    "ads": "ads to keep per day and area",
+    "as_list": 'write [{"3":9},{"1":5}] instead of {"3":9,"1":5}',
+    "bucket": "seconds in a bucket of click time",
+    "categories": "categories to rank",
+    "close_after": "seconds after which old windows are forgotten and take no more records",
+    "damping": "share of a product's score that follows its links",
+    "database": "catalog database to write to",
+    "day": "the day, as yyyy-MM-dd",
+    "days": "days within which a user counts as coming back",
+    "delivery": "number of this delivery, from 0",
+    "factor": "multiple of the usual clicks that makes a spike",
+    "flow": "page ids in order",
+    "folds": "groups of users that are each scored by a model of the others",
+    "grace_seconds": "how long after its end an hour is closed",
+    "history_days": "days to learn from",
+    "holdout_start": "first day that is predicted and not learned from",
+    "home_page": "page to measure from",
+    "keywords": "keywords to keep per day",
+    "late_after_seconds": "delay above which a click is late",
+    "legs": "stretches in which to ingest the log",
+    "length": "pages in a path",
+    "location": "folder for the database, if it has to be created",
+    "lookback_seconds": "how long an ad click can lead to something",
+    "max_length": "most pages in a sequence",
+    "min_baskets": "fewest baskets that must contain a set",
+    "min_clicks": "fewest clicks to qualify",
+    "min_orders": "fewest orders that must contain a pair",
+    "min_products": "fewest distinct products that a user must have clicked",
+    "min_sessions": "fewest sessions that must contain a sequence",
+    "min_share": "least share of a page's moves that makes a link",
+    "min_similarity": "least Jaccard similarity",
+    "min_slots": "fewest simultaneous clicks that link two users",
+    "min_support": "least share of all baskets or sessions",
+    "neighbours": "neighbours to list per product",
+    "new_from": "first booking date of the second delivery",
+    "paths": "paths to rank",
+    "pause_seconds": "longest gap that does not end a visit or session",
+    "preview": "rows of each table to print",
+    "products": "products to keep per area or user",
     "quarantine": "where rejected rows go: a folder, database:<name> or a JDBC URL",
+    "segments": "most segments to form",
+    "sessions": "sessions to keep per category",
+    "settings": "JSON with startDate, endDate and targetPageFlow",
+    "share": "share of all clicks from which a product must be reported",
+    "slide": "seconds between the starts of windows",
+    "sort_by_date": "sort the actions, so that date ranges can skip files",
+    "span_seconds": "length of a burst",
     "store": "folder of the job's tables and checkpoints; give the same one again to resume",
+    "table": "name of the table to write",
+    "target": "where to write: a folder, database:<name> or a JDBC URL; for records, a folder or kafka://...",
+    "task_id": "identifier of the run, instead of a new UUID",
+    "threshold": "clicks on one ad in one day that get a user banned",
+    "thresholds": "ban thresholds to compare",
+    "url": "JDBC URL of the report database",
+    "window": "seconds in a window",
+    "within_seconds": "how soon the second event must follow the first",
 }
 
 
@@ -38,11 +91,13 @@ def _add_feed_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    flag = "--" + name.replace("_", "-")
-    described = {"default": default, "help": f"{_OPTION_HELP.get(name, '')} (default: %(default)s)".lstrip()}
     if kind is Feed:
         _add_feed_options(parser)
-    elif kind is bool:
+        return
+    flag = "--" + name.replace("_", "-")
+    shown_default = "" if default is None else " (default: %(default)s)"
+    described = {"default": default, "help": _OPTION_HELP[name] + shown_default}
+    if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, **described)
     elif get_origin(kind) is Sequence:
         parser.add_argument(flag, type=get_args(kind)[0], nargs="+", **described)

@@ -26,14 +26,8 @@ def describe_sessions(actions: DataFrame) -> DataFrame:
     robot cannot make its own habits normal by repeating them.
     """
     gap = seconds_between("action_ts", "next_ts")
-    habits = page_moves(actions).groupBy("session_id", "page_id", "next_page")
-    habits, size = materialize_counted(
-        habits.agg(
-            F.sum("weight").alias("actions"),
-            F.sum(gap * F.col("weight")).alias("seconds"),
-            F.sum(F.log1p(gap) * F.col("weight")).alias("log_gaps"),
-        )
-    )
+    habits = page_moves(actions).summed_by("page_id", "next_page", seconds=gap, log_gaps=F.log1p(gap))
+    habits, size = materialize_counted(habits.withColumnRenamed("weight", "actions"))
     votes = habits.dropna(subset="next_page").groupBy("page_id", "next_page").count()
     page = Window.partitionBy("page_id")
     # One vote per known successor is set aside for unseen ones, so that moves from a hardly known page stay uncertain.

@@ -13,7 +13,7 @@ from cartwake.functions.times import seconds_between, start_of_day
 from cartwake.jobs import job
 from cartwake.models.logistic import fit_probability
 from cartwake.operators.actions import hot_sessions, session_actions
-from cartwake.operators.skew import salted_join, with_group_totals
+from cartwake.operators.skew import fold_hot_copies, salted_join, with_group_totals
 from cartwake.settings import CHECKOUT_PAGES, HOLDOUT_START
 from cartwake.sources.tables import read_actions
 from cartwake.workspace import materialize, materialize_counted
@@ -28,10 +28,11 @@ def describe_openings(actions: DataFrame, pages: Sequence[int]) -> DataFrame:
         F.min("action_ts").alias("started_at"), F.min(F.when(is_order(), F.col("action_ts"))).alias("first_order")
     )
     kinds = is_click().alias("is_click"), is_search().alias("is_search")
-    steps = rows.groupBy("session_id", "user_id", "action_ts", "page_id", *kinds).count()
+    hot = hot_sessions(actions)
+    steps = fold_hot_copies(rows.select("session_id", "user_id", "action_ts", "page_id", *kinds), hot, "count")
     elapsed = seconds_between("started_at", "action_ts")
     return (
-        salted_join(steps, sessions, hot_sessions(actions))
+        salted_join(steps, sessions, hot)
         .where(elapsed < OPENING_SECONDS)
         .groupBy(*sessions.columns)
         .agg(

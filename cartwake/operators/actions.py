@@ -43,9 +43,9 @@ def ordered_sessions(
     return OrderedGroups.of(steps, ["session_id"], steps.columns[1:], lookahead, hot_sessions(actions))
 
 
-def page_moves(actions: DataFrame) -> DataFrame:
-    """Weighted session rows with ``next_page`` and ``next_ts``, which are null on a session's last row."""
-    return ordered_sessions(actions).lead(next_page=("page_id", 1), next_ts=("action_ts", 1)).weighted()
+def page_moves(actions: DataFrame) -> OrderedGroups:
+    """Session rows with ``next_page`` and ``next_ts``, which are null on a session's last row."""
+    return ordered_sessions(actions).lead(next_page=("page_id", 1), next_ts=("action_ts", 1))
 
 
 def product_moves(actions: DataFrame) -> DataFrame:

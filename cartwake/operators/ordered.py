@@ -94,7 +94,7 @@ class OrderedGroups:
         return replace(self, ordinary=ordinary, sliced=inner.unionByName(seams).drop("_head", "_tail"))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        """Filter rows or add columns, row by row."""
+        """Apply a step that never looks beyond one group, such as a filter."""
         sliced = None if self.sliced is None else change(self.sliced)
         return replace(self, ordinary=change(self.ordinary), sliced=sliced)
 
@@ -102,6 +102,14 @@ class OrderedGroups:
         """The rows with their ``weight``, for aggregates, which sum it where they would count rows."""
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE, _COPY))
 
+    def summed_by(self, *columns: str, **totals: Column) -> DataFrame:
+        """One row per group and value of ``columns``, with the sum of ``weight`` and the weighted sums of ``totals``.
+
+        Ordinary groups already lie in one partition each, so this does not shuffle them again.
+        """
+        sums = [F.sum(value * F.col(WEIGHT)).alias(name) for name, value in {WEIGHT: F.lit(1), **totals}.items()]
+        return self.transform(lambda rows: rows.groupBy(*self.keys, *columns).agg(*sums)).weighted()
+
     def unfolded(self) -> DataFrame:
         """One row per input row. ``copy`` runs from 1 to ``weight`` over the rows that were folded together."""
         ordinary = self.ordinary.withColumn("copy", F.col(WEIGHT))

@@ -123,7 +123,8 @@ def components_sharing_groups(rows: DataFrame, hot_groups: HotKeys, min_shared:
         members=F.count("*"),
         busy=F.count_if("is_busy"),
     )
-    signatures = _signatures(members, min_shared)
+    # The planner's size estimate overlooks how the rows multiply here, so it must not choose to broadcast them.
+    signatures = _signatures(members, min_shared).hint("merge")
     first = F.min("member").alias("first")
     links = with_group_totals(signatures, "signature", first, row_count=measured["members"]).drop("signature")
     if measured["busy"]:

@@ -93,17 +93,15 @@ def _exact_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner", on: Sequence[str] | None = None
-) -> DataFrame:
-    """Join facts to a table with few rows per hot key, on the columns of ``hot`` or on columns that include them.
+def salted_join(facts: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join facts to a table with few rows per key, on the columns of ``hot``.
 
     Facts with a hot key are dealt over many tasks, and only the table's rows for those keys are repeated. The salt
     is a hash of the fact, so a task that is run again deals alike.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how}")
-    on = list(on or hot.columns)
+    on = list(hot.columns)
     if not hot:
         return facts.join(table, on, how)
     if facts.select(*hot.columns).dtypes != table.select(*hot.columns).dtypes:

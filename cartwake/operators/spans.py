@@ -1,7 +1,7 @@
 """Cutting timelines at pauses.
 
 Events in one epoch-aligned period as long as the pause can never be split by it. Callers therefore first reduce
-each such period to one span, and the window here sees at most one row per period, however busy the key is.
+each such period to a span, so that the windows here grow with the calendar and not with how busy a key is.
 """
 
 from __future__ import annotations

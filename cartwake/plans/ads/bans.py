@@ -18,7 +18,7 @@ from cartwake.plans.ads.volume import count_clicks
 from cartwake.settings import BAN_THRESHOLD, BATCH_SECONDS
 from cartwake.sources.schemas import BLACKLIST
 from cartwake.sources.tables import read_table
-from cartwake.workspace import materialize, materialize_counted
+from cartwake.workspace import materialize, materialize_counted, materialize_measured
 
 SWEEP_THRESHOLDS = (5, 10, 20, 50, 100, 101, 200)
 
@@ -89,20 +89,20 @@ def sweep_thresholds(clicks: DataFrame, thresholds: Sequence[int] = SWEEP_THRESH
     crossings = [
         F.min(F.when(F.col("running") >= threshold, F.col("interval"))).alias(name) for threshold, name in names.items()
     ]
-    bans = running.where(F.col("running") >= min(thresholds)).groupBy("user_id").agg(*crossings)
+    bans, banned = materialize_measured(
+        running.where(F.col("running") >= min(thresholds)).groupBy("user_id").agg(*crossings),
+        **{name: F.count(name) for name in names.values()},
+    )
     judged = salted_join(ticks, bans, find_hot_keys(ticks, "user_id", row_count=size), "left")
-    # The rows of `bans` come along without an interval, so that one aggregation counts users as well as clicks.
     outcomes = [
         F.struct(
             F.lit(threshold).alias("threshold"),
-            F.count_if(F.col("interval").isNull() & F.col(name).isNotNull()).alias("banned_users"),
+            F.lit(banned[name]).cast("long").alias("banned_users"),
             sum_if(F.col("interval") > F.col(name), "click_count").alias("dropped_clicks"),
         )
         for threshold, name in names.items()
     ]
-    totals = judged.unionByName(bans, allowMissingColumns=True).agg(
-        F.array(*outcomes).alias("outcomes"), F.zeroifnull(F.sum("click_count")).alias("clicks")
-    )
+    totals = judged.agg(F.array(*outcomes).alias("outcomes"), F.zeroifnull(F.sum("click_count")).alias("clicks"))
     rows = totals.select(F.inline("outcomes"), "clicks")
     return rows.withColumn("accepted_clicks", F.col("clicks") - F.col("dropped_clicks")).drop("clicks")
 

@@ -48,7 +48,7 @@ def in_series(buckets: DataFrame) -> DataFrame:
     totals = days.groupBy("day").agg(F.count("*").alias("rows"), F.sum("click_count").alias("clicks"))
     offsets = totals.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("rows", "clicks")})
     so_far = Window.partitionBy("day").orderBy("bucket")
-    return days.join(F.broadcast(offsets), "day").select(
+    return days.join(F.broadcast(offsets), "day", "left").select(
         *buckets.columns,
         (F.col("rows") + F.row_number().over(so_far)).alias("series_position"),
         (F.col("clicks") + F.sum("click_count").over(so_far)).alias("running_count"),

@@ -2,41 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.actions import is_order
 from cartwake.jobs import job
-from cartwake.operators.actions import explode_ids, hot_sessions, session_actions
-from cartwake.operators.skew import salted_join
+from cartwake.operators.actions import explode_ids, session_actions
 from cartwake.sources.tables import read_actions
 
 
+def _time_of(kind: str) -> Column:
+    return F.when(F.col("kind") == kind, F.col("action_ts"))
+
+
 def trace_purchases(actions: DataFrame) -> DataFrame:
     """Count the sessions that click a category, order it no earlier, and pay for it no earlier than that.
 
-    Of a session's clicks and payments only the first click and the last payment matter, so nothing is sorted.
+    Of a session's clicks and payments in a category only the first click and the last payment matter. So they are
+    reduced to one row, and its orders to one per second, before they meet in a window.
     """
     keys = ["session_id", "category_id"]
-    clicked = (
-        explode_ids(session_actions(actions.where(~is_order())), "category")
+    moments = explode_ids(session_actions(actions), "category").groupBy(*keys, _time_of("order").alias("ordered_at"))
+    sessions = (
+        moments.agg(F.min(_time_of("click")).alias("clicked_at"), F.max(_time_of("pay")).alias("paid_at"))
+        .withColumn("first_click", F.min("clicked_at").over(Window.partitionBy(*keys)))
+        .where(F.col("first_click").isNotNull())
         .groupBy(*keys)
         .agg(
-            F.min(F.when(F.col("kind") == "click", F.col("action_ts"))).alias("first_click"),
-            F.max(F.when(F.col("kind") == "pay", F.col("action_ts"))).alias("last_payment"),
+            F.min(F.when(F.col("ordered_at") >= F.col("first_click"), F.col("ordered_at"))).alias("first_order"),
+            F.max("paid_at").alias("last_payment"),
         )
-        .where(F.col("first_click").isNotNull())
-    )
-    orders = explode_ids(session_actions(actions.where(is_order())), "category").select(*keys, "action_ts").distinct()
-    ordered = (
-        salted_join(orders, clicked, hot_sessions(actions), on=keys)
-        .where(F.col("action_ts") >= F.col("first_click"))
-        .groupBy(*keys, "last_payment")
-        .agg(F.min("action_ts").alias("first_order"))
     )
-    stages = clicked.unionByName(ordered, allowMissingColumns=True)
-    counts = stages.groupBy(F.col("category_id").try_cast("long").alias("click_category_id")).agg(
-        F.count("first_click").alias("click_sessions"),
+    counts = sessions.groupBy(F.col("category_id").cast("long").alias("click_category_id")).agg(
+        F.count("*").alias("click_sessions"),
         F.count("first_order").alias("order_sessions"),
         F.count_if(F.col("last_payment") >= F.col("first_order")).alias("pay_sessions"),
     )

@@ -23,7 +23,7 @@ PERCENTILES = (50, 90, 99)
 
 def dwell_samples(actions: DataFrame) -> DataFrame:
     """A weighted ``dwell_ms`` sample for the page of every row but a session's last."""
-    followed = page_moves(actions).dropna(subset="next_ts")
+    followed = page_moves(actions).weighted().dropna(subset="next_ts")
     return followed.select("page_id", millis_between("action_ts", "next_ts").alias("dwell_ms"), "weight")
 
 

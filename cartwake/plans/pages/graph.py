@@ -43,7 +43,8 @@ def solve_order_probability(actions: DataFrame) -> DataFrame:
 def measure_click_depth(actions: DataFrame, home_page: int = HOME_PAGE, min_share: float = 0.01) -> DataFrame:
     """Each page's distance from the home page, over moves that make up ``min_share`` of those leaving a page."""
     elsewhere = F.when(F.col("next_page") != F.col("page_id"), F.col("next_page")).alias("target")
-    moves = page_moves(actions).groupBy(F.col("page_id").alias("source"), elsewhere).agg(F.sum("weight").alias("moves"))
+    steps = page_moves(actions).weighted()
+    moves = steps.groupBy(F.col("page_id").alias("source"), elsewhere).agg(F.sum("weight").alias("moves"))
     leaving = F.sum(F.when(F.col("target").isNotNull(), F.col("moves"))).over(Window.partitionBy("source"))
     moves = materialize(moves.withColumn("leaving", leaving))
     share = exact_share(min_share)

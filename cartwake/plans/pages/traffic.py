@@ -16,8 +16,9 @@ def tabulate_transitions(actions: DataFrame) -> DataFrame:
     # Sessions' last rows form a pair with a null page, which counts towards the visits and is then dropped.
     pairs = (
         page_moves(actions)
+        .summed_by("page_id", "next_page")
         .groupBy(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
-        .agg(F.sum("weight").alias("transitions"), F.count_distinct("session_id").alias("sessions"))
+        .agg(F.sum("weight").alias("transitions"), F.count("*").alias("sessions"))
     )
     page = Window.partitionBy("from_page")
     return (
@@ -58,9 +59,13 @@ def rank_paths(actions: DataFrame, length: int = 4, paths: int = 100) -> DataFra
     if length < 2:
         raise ValueError("a path has at least two pages")
     ahead = {f"page_{distance}": ("page_id", distance) for distance in range(1, length)}
-    runs = ordered_sessions(actions, lookahead=length - 1).lead(**ahead).weighted().dropna(subset=list(ahead))
-    counts = runs.groupBy("page_id", *ahead).agg(
-        F.sum("weight").alias("occurrences"), F.count_distinct("session_id").alias("sessions")
+    counts = (
+        ordered_sessions(actions, lookahead=length - 1)
+        .lead(**ahead)
+        .summed_by("page_id", *ahead)
+        .dropna()
+        .groupBy("page_id", *ahead)
+        .agg(F.sum("weight").alias("occurrences"), F.count("*").alias("sessions"))
     )
     named = counts.select(F.concat_ws("-", "page_id", *ahead).alias("path"), "occurrences", "sessions")
     return top_rows(named, [F.desc("occurrences"), "path"], paths)

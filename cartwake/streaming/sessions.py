@@ -70,14 +70,10 @@ class ClickSessions(ClickBatchJob):
         return stored.join(reach, "user_id").where(distance <= self.pause_seconds * 1000).drop("first", "last")
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        """Join pieces into sessions. Those that start in the same period always belong together."""
-        pieces = pieces.withColumn("period", period_number("started_at", self.pause_seconds))
-        periods = pieces.groupBy("user_id", "period").agg(*overall_span())
-        sessions = widen_to_stretches(periods, ["user_id"], self.pause_seconds)
+        """Join pieces into sessions. However much a user clicks, they have one piece per ad and period at most."""
         is_short = seconds_between("started_at", "ended_at") < DAY_SECONDS
         return (
-            pieces.drop("started_at", "ended_at")
-            .join(sessions, ["user_id", "period"])
+            widen_to_stretches(pieces, ["user_id"], self.pause_seconds)
             .groupBy(*SESSION, "ad_id")
             .agg(F.sum("click_count").alias("click_count"))
             .withColumn("filed_day", F.when(is_short, utc_day("started_at")).otherwise(_LONG_SESSIONS_DAY))

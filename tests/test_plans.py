@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cartwake.plans.ads.log import read_clicks
+from cartwake.plans.ads.volume import clicks_per_second
+from cartwake.plans.categories.funnel import trace_purchases
 from cartwake.plans.categories.ranking import rank_categories, rank_top_sessions
 from cartwake.plans.conditions import booking, covering_ranges, read_conditions
 from cartwake.plans.pages.dwell import total_dwell
@@ -68,6 +70,17 @@ def test_summaries_and_flattening_need_no_window(actions, plan_of):
     assert nodes(plan_of(flatten_purchases(actions)), "Exchange") == 0
 
 
+def scans_executed(rows: DataFrame, plan_of) -> int:
+    """The scans that are left once Spark has run a query and reused what it could."""
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0].count("Scan parquet")
+
+
+def test_rows_that_are_used_twice_are_scanned_once(spark, small_source, actions, plan_of):
+    assert scans_executed(clicks_per_second(spark, small_source), plan_of) == 1
+    assert scans_executed(trace_purchases(actions), plan_of) == 1
+
+
 def test_date_ranges_are_matched_by_an_equi_join(spark, small_source, actions, plan_of):
     plan = plan_of(covering_ranges(actions.select(booking()), read_conditions(spark, small_source)))
     assert "NestedLoop" not in plan and "Cartesian" not in plan

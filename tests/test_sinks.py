@@ -6,6 +6,7 @@ import json
 import uuid
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -188,6 +189,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert kept.is_relative_to(urlparse(shared_folder(spark)).path) and kept.exists() and not released.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_changed_entries_are_mirrored_under_the_serving_names(spark, tmp_path, monkeypatch):
     journal = tmp_path / "commands"
 
