@@ -60,8 +60,8 @@ class OrderedGroups:
             .withColumn(_COPY, F.explode(F.sequence(F.lit(0), apart)))
             .withColumn(WEIGHT, F.when(F.col(_COPY) == 0, F.col(WEIGHT) - apart).otherwise(1))
         )
-        # Range bounds come from a sample, so the slices are stored to make every later use see the same cut.
         ordinary = single.where(~hot.suspected())
+        # Range bounds come from a sample, so the slices are stored to make every later use see the same cut.
         return cls(tuple(keys), tuple(order), lookahead, ordinary, materialize(sliced), (*total_order, _COPY))
 
     def running_sum(self, name: str, value: ColumnOrName) -> OrderedGroups:
@@ -84,6 +84,7 @@ class OrderedGroups:
         ordinary = self.ordinary.withColumns(leads(self._group_window()))
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
+        # A row in the tail of a slice is followed only by rows of that tail and by the heads of later slices.
         window = self._slice_window()
         marked = self.sliced.withColumns(
             {"_head": F.lag(_SLICE, depth).over(window).isNull(), "_tail": F.lead(_SLICE, depth).over(window).isNull()}

@@ -21,6 +21,8 @@ from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join, with_gr
 from cartwake.session import shuffle_partitions
 from cartwake.workspace import materialize, materialize_measured
 
+# These choose between exact methods and never change a result: the size above which a group is better looked up than
+# expanded, the members along one side of a tile, and the most signatures that are cheaper than a search.
 CROWDED_SIZE = 32
 TILE_SIDE = 256
 MAX_SIGNATURES = 250
@@ -141,7 +143,8 @@ def components_sharing_groups(rows: DataFrame, hot_groups: HotKeys, min_shared:
 
 def _signatures(members: DataFrame, length: int) -> DataFrame:
     """One row per member and choice of ``length`` of its sorted ``groups``."""
-    chosen = members.withColumn("signature", F.slice("groups", 1, 0))
+    dealt = members.repartition(shuffle_partitions(members.sparkSession), "member")
+    chosen = dealt.withColumn("signature", F.slice("groups", 1, 0))
     for _ in range(length):
         chosen = chosen.select("member", "signature", "groups", F.posexplode("groups").alias("place", "group")).select(
             "member",

@@ -58,9 +58,11 @@ class AppendTable:
 
     @property
     def next_batch(self) -> int:
+        """The number that follows the newest stored batch."""
         return self._folders[-1].last + 1 if self._folders else 0
 
     def has(self, batch_id: int) -> bool:
+        """Whether a batch has been applied, so that applying it again does nothing."""
         return bool(self._folders) and batch_id < self.next_batch
 
     def has_history(self, batch_id: int) -> bool:
@@ -68,6 +70,7 @@ class AppendTable:
         return bool(self._before(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table's columns of ``rows`` as a batch."""
         self._commit(self._conform(rows, self.schema.names), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -87,6 +90,11 @@ class AppendTable:
             raise LookupError(f"{self.path} does not hold batch {batch_id} on its own")
         return self._current(self._scan(folders), folders)
 
+    def unused_folders(self) -> list[str]:
+        """The merged-away and half-written folders that earlier batches left, which their owner may remove."""
+        unused = set(self._list_folders()) - set(self._folders)
+        return sorted(folder.path for folder in unused if self.has(folder.last + 1))
+
     def _current(self, stored: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         """The table's rows, given what some of its folders hold."""
         return stored
@@ -101,12 +109,14 @@ class AppendTable:
     def _before(self, batch_id: int | None) -> list[_Folder]:
         return [folder for folder in self._folders if batch_id is None or folder.last < batch_id]
 
+    def _list_folders(self) -> list[_Folder]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, entry_names(self.spark, self.path)))
+        return [_Folder(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names]
+
     def _find_folders(self) -> list[_Folder]:
         """The complete folders that cover every batch once, merged ones in place of their parts."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, entry_names(self.spark, self.path)))
-        found = [_Folder(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names]
         current: list[_Folder] = []
-        for folder in sorted(found, key=lambda folder: (folder.first, -folder.last)):
+        for folder in sorted(self._list_folders(), key=lambda folder: (folder.first, -folder.last)):
             if (not current or folder.first > current[-1].last) and is_complete(self.spark, folder.path):
                 current.append(folder)
         return current

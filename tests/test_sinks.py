@@ -168,7 +168,7 @@ def test_merging_keeps_the_content_and_lets_reads_skip_days(spark, tmp_path, mon
     table.upsert(one_on(4), 8, replacing=one_on(3))
     assert_rows(open_table().read(), [(date(2025, 3, day), "a", count) for day, count in [(1, 3), (2, 3), (4, 1)]])
     assert sorted(folder.name.split("_")[1:3] for folder in tmp_path.iterdir()) == [["0", "0"], ["0", "7"], ["8", "8"]]
-    assert of_earlier_run <= files_under(tmp_path)
+    assert [files_under(Path(folder)) for folder in table.unused_folders()] == [of_earlier_run]
     assert all("_day=2025-03-02" in path for path in table.matching(one_on(2), before=8).inputFiles())
 
 
