@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, groupby
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.operators.clicks import parse_clicks
+from cartwake.operators.fixed_point import MAX_DENSE_NODES, solve_fixed_point
 from cartwake.plans.ads.attribution import credit_removal_effects
 from cartwake.plans.categories.audience import (
     approx_category_overlap,
@@ -61,7 +63,10 @@ def test_product_rank_is_the_fixed_point(spark, source):
     assert_rows(product_rank(spark, source), expected, tolerance=1e-7)
 
 
-def test_order_probabilities_solve_their_equations(spark, source):
+@pytest.mark.parametrize("max_dense_nodes", [0, MAX_DENSE_NODES])
+def test_order_probabilities_solve_their_equations(spark, source, monkeypatch, max_dense_nodes):
+    solve = partial(solve_fixed_point, max_dense_nodes=max_dense_nodes)
+    monkeypatch.setattr("cartwake.plans.pages.graph.solve_fixed_point", solve)
     rows = query(source, "SELECT session_id, action_ts, page_id, kind = 'order' FROM session_actions")
     pages = sorted({page for _, _, page, _ in rows})
     visits, orders, moves = np.zeros(len(pages)), np.zeros(len(pages)), np.zeros((len(pages), len(pages)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -110,6 +111,21 @@ def test_similar_products_mostly_share_a_category(spark, medium_source, tmp_path
     assert np.allclose(result.similarity, cosines)
 
 
+@pytest.mark.parametrize("products", [1, 3])
+def test_with_few_products_all_others_are_neighbours(spark, tmp_path, products):
+    rows = [action(f"alone{product}", **click(1, product)) for product in range(products)] * 5
+    source = write_source(tmp_path, user_visit_action=[*rows, action("rare", **click(1, 99))])
+    found = similar_products(spark, source).select("product_id", "neighbour_id")
+    assert_rows(found, permutations(range(products), 2))
+
+
+@pytest.mark.parametrize("categories", [[4], [4, 4, 9]])
+def test_fewer_kinds_of_user_than_segments(spark, tmp_path, categories):
+    rows = [action(user_id=user, **click(category)) for user, category in enumerate(categories)]
+    result = user_segments(spark, write_source(tmp_path, user_visit_action=rows))
+    assert_rows(result.drop("segment"), [(user, 1, 0.0) for user in range(len(categories))])
+
+
 @pytest.mark.parametrize("source", ["small_source", "medium_source"])
 def test_segments_are_a_settled_clustering(spark, request, source):
     source = request.getfixturevalue(source)
