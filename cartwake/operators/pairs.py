@@ -90,7 +90,8 @@ def _search(
         remaining = seekers.join(postponed, ["group", "member"], "left_anti")
         counts = materialize(totals(meetings(remaining, others).where(wanted)))
         asked = salted_join(counts.drop("weight"), postponed, memberships.hot_members)
-        confirmed = asked.join(others.withColumnRenamed("member", "partner"), ["group", "partner"], "left_semi")
+        crowds = others.where(F.col("size") > CROWDED_SIZE).withColumnRenamed("member", "partner")
+        confirmed = asked.join(crowds, ["group", "partner"], "left_semi")
         counts = totals(counts.unionByName(confirmed.drop("group")))
     else:
         counts = totals(meetings(seekers, others).where(wanted))

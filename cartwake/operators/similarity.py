@@ -59,9 +59,11 @@ def similar_sets(elements: DataFrame, min_similarity: float, min_size: int) -> D
         .count()
         .where(F.col("count") >= witnesses)
     )
+    # Stored ids compress so well that the planner would take millions of them for a small table.
+    all_items = sets.hint("merge")
     overlaps = (
-        salted_join(sets, candidates, hot_owners)
-        .join(sets.toDF("other", "item"), ["other", "item"], "left_semi")
+        salted_join(all_items, candidates, hot_owners)
+        .join(all_items.toDF("other", "item"), ["other", "item"], "left_semi")
         .groupBy("owner", "other", "total_length")
         .agg(F.count("*").alias("shared"))
     )
