@@ -27,6 +27,7 @@ _OPTION_HELP = {
     "day": "the day, as yyyy-MM-dd",
     "days": "days within which a user counts as coming back",
     "delivery": "number of this delivery, from 0",
+    "deviations": "standard errors below the earlier rate that make a drop",
     "factor": "multiple of the usual clicks that makes a spike",
     "flow": "page ids in order",
     "folds": "groups of users that are each scored by a model of the others",
@@ -34,7 +35,7 @@ _OPTION_HELP = {
     "history_days": "days to learn from",
     "holdout_start": "first day that is predicted and not learned from",
     "home_page": "page to measure from",
-    "keywords": "keywords to keep per day",
+    "keywords": "keywords to keep per day, or per keyword that they follow",
     "late_after_seconds": "delay above which a click is late",
     "legs": "stretches in which to ingest the log",
     "length": "pages in a path",
@@ -43,6 +44,7 @@ _OPTION_HELP = {
     "max_length": "most pages in a sequence",
     "min_baskets": "fewest baskets that must contain a set",
     "min_clicks": "fewest clicks to qualify",
+    "min_gaps": "fewest gaps between clicks that a user must have",
     "min_orders": "fewest orders that must contain a pair",
     "min_products": "fewest distinct products that a user must have clicked",
     "min_sessions": "fewest sessions that must contain a sequence",
@@ -65,12 +67,14 @@ _OPTION_HELP = {
     "sort_by_date": "sort the actions, so that date ranges can skip files",
     "span_seconds": "length of a burst",
     "store": "folder of the job's tables and checkpoints; give the same one again to resume",
+    "strict": "fail at the first row that cannot be read",
     "table": "name of the table to write",
     "target": "where to write: a folder, database:<name> or a JDBC URL; for records, a folder or kafka://...",
     "task_id": "identifier of the run, instead of a new UUID",
     "threshold": "clicks on one ad in one day that get a user banned",
     "thresholds": "ban thresholds to compare",
     "url": "JDBC URL of the report database",
+    "waits": "waits to compare, in seconds",
     "window": "seconds in a window",
     "within_seconds": "how soon the second event must follow the first",
 }

@@ -18,6 +18,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def holds_or_fails(condition: Column, complaint: Column) -> Column:
+    """A filter that keeps every row, but fails the query with ``complaint`` at one that misses ``condition``."""
+    return F.assert_true(condition, complaint).isNull()
+
+
 def integer_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Exact integer division, cut towards zero. A double would lose digits of large totals."""
     return F.call_function("div", as_column(dividend), as_column(divisor))

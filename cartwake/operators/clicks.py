@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.columns import evaluated_once
+from cartwake.functions.columns import evaluated_once, holds_or_fails
 from cartwake.functions.records import click_fields, line_defect, split_line
 from cartwake.functions.times import utc_day
 
@@ -37,6 +37,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "line", "reason")
 
 
-def parse_clicks(log: DataFrame) -> DataFrame:
-    """The clicks of a log: each record's place and arrival, ``event_time``, ``event_day`` and the four text fields."""
-    return readable_records(parse_records(log))
+def parse_clicks(log: DataFrame, strict: bool = False) -> DataFrame:
+    """The clicks of a log: each record's place and arrival, ``event_time``, ``event_day`` and the four text fields.
+
+    A record that is no click is left out. With ``strict`` it fails the query, which names its place.
+    """
+    records = parse_records(log)
+    if not strict:
+        return readable_records(records)
+    complaint = F.format_string("offset %d of partition %d is no click: %s", "log_offset", "log_partition", "reason")
+    return records.where(holds_or_fails(F.col("reason").isNull(), complaint)).drop("line", "reason")

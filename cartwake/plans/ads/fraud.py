@@ -1,11 +1,14 @@
-"""Abuse that the daily limit misses: short bursts, and rings that spread their clicks over many accounts."""
+"""Abuse that the daily limit misses: short bursts, clicks on a timer, and rings of many accounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwake.functions.columns import integer_quotient
+from cartwake.functions.times import millis_between
 from cartwake.jobs import job
+from cartwake.operators.ordered import OrderedGroups
 from cartwake.operators.pairs import components_sharing_groups
 from cartwake.operators.skew import find_hot_keys, with_group_totals
 from cartwake.plans.ads.bans import with_listed
@@ -46,6 +49,26 @@ def find_bursts(clicks: DataFrame, span_seconds: int = 60) -> DataFrame:
     )
 
 
+def measure_steadiness(clicks: DataFrame, blacklist: DataFrame, min_gaps: int = 20) -> DataFrame:
+    """Each user's commonest gap between two clicks, to the nearest second, and the share of their gaps that it has.
+
+    Clicks in the same millisecond, such as resent ones, make no gap. Of equally common gaps the shortest is taken.
+    """
+    gap_ms = millis_between("event_time", "next_time")
+
+    def with_gaps(rows: DataFrame) -> DataFrame:
+        return rows.where(gap_ms > 0).withColumn("gap", integer_quotient(gap_ms + 500, F.lit(1000)))
+
+    timelines = OrderedGroups.of(clicks.select("user_id", "event_time"), ["user_id"], ["event_time"], lookahead=1)
+    histogram = timelines.lead(next_time=("event_time", 1)).transform(with_gaps).summed_by("gap")
+    users = histogram.groupBy("user_id").agg(
+        F.sum("weight").alias("gaps"),
+        F.min_by("gap", F.struct(-F.col("weight"), "gap")).alias("usual_gap_seconds"),
+        (F.max("weight") / F.sum("weight")).alias("steadiness"),
+    )
+    return with_listed(users.where(F.col("gaps") >= min_gaps), blacklist)
+
+
 def find_rings(clicks: DataFrame, blacklist: DataFrame, min_slots: int = 3) -> DataFrame:
     """Users connected by sharing ``min_slots`` slots, a slot being one ad, in one city, in one second."""
     slot = F.concat_ws(" ", F.unix_seconds("event_time"), "area", "city", "ad_id")
@@ -62,6 +85,12 @@ def ad_click_bursts(spark: SparkSession, source: str, span_seconds: int = 60) ->
     return find_bursts(read_clicks(spark, source), span_seconds)
 
 
+@job
+def ad_click_steadiness(spark: SparkSession, source: str, min_gaps: int = 20) -> DataFrame:
+    """Measure how evenly each frequent clicker's clicks are spaced, which exposes scripts that run on a timer."""
+    return measure_steadiness(read_clicks(spark, source), read_table(spark, source, BLACKLIST), min_gaps)
+
+
 @job
 def click_fraud_rings(spark: SparkSession, source: str, min_slots: int = 3) -> DataFrame:
     """Find rings of users who repeatedly click the same ads in step, even if each stays under the daily limit."""

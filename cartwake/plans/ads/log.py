@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.records import click_line
-from cartwake.functions.times import HOUR_SECONDS, floor_time, millis_between
+from cartwake.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_time, millis_between, utc_day
 from cartwake.jobs import job
 from cartwake.operators.clicks import parse_clicks, parse_records, rejected_records
 from cartwake.sinks.targets import open_target
@@ -16,6 +18,8 @@ from cartwake.workspace import new_folder
 
 QUARANTINE_TABLE = "ad_log_quarantine"
 
+WAITS_SECONDS = (5, 60, 600, HOUR_SECONDS, 6 * HOUR_SECONDS, DAY_SECONDS)
+
 
 def read_clicks(spark: SparkSession, source: str) -> DataFrame:
     """The readable lines of a source's ad log, as typed clicks."""
@@ -39,6 +43,21 @@ def check_log(log: DataFrame, late_after_seconds: int = 60) -> DataFrame:
     )
 
 
+def count_late_clicks(clicks: DataFrame, waits: Sequence[int] = WAITS_SECONDS) -> DataFrame:
+    """Per day of arrival and wait in seconds, the clicks that took longer than that to arrive."""
+    delay = millis_between("event_time", "arrived_at")
+    outcomes = [
+        F.struct(F.lit(wait).alias("wait_seconds"), F.count_if(delay > wait * 1000).alias("late_clicks"))
+        for wait in dict.fromkeys(waits)
+    ]
+    return (
+        clicks.groupBy(utc_day("arrived_at").alias("arrival_day"))
+        .agg(F.array(*outcomes).alias("outcomes"), F.count("*").alias("click_count"))
+        .select("arrival_day", F.inline("outcomes"), "click_count")
+        .withColumn("late_share", F.col("late_clicks") / F.col("click_count"))
+    )
+
+
 def publish_clicks(clicks: DataFrame, channel: str) -> DataFrame:
     """Write clicks as five-field records to a topic or text folder, and return their ``line`` as read back."""
     return open_channel(channel).publish(clicks.select(click_line().alias("line"))).select("line")
@@ -50,6 +69,12 @@ def ad_log_health(spark: SparkSession, source: str, late_after_seconds: int = 60
     return check_log(read_ad_log(spark, source), late_after_seconds)
 
 
+@job
+def ad_click_lateness(spark: SparkSession, source: str, waits: Sequence[int] = WAITS_SECONDS) -> DataFrame:
+    """Show how many clicks would miss their totals after each of several waits, for choosing a grace period."""
+    return count_late_clicks(read_clicks(spark, source), waits)
+
+
 @job
 def ad_log_rejects(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """Quarantine and list the records that cannot be read as clicks, with their place in the log and the reason."""

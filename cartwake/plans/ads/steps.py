@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from cartwake.functions.serving import CITY_KEY_PARTS, USER_KEY_PARTS, counter_key, top_ads_key
 from cartwake.functions.times import floor_time, time_label
 from cartwake.jobs import job
+from cartwake.operators.clicks import parse_clicks
 from cartwake.operators.skew import find_hot_keys, salted_join
 from cartwake.plans.ads.log import read_clicks
 from cartwake.plans.ads.volume import AREA_DAY, CITY_AD, count_buckets, count_clicks, in_series, top_ads_entries
 from cartwake.settings import BUCKET_SECONDS
 from cartwake.sources.schemas import BLACKLIST
-from cartwake.sources.tables import read_table
+from cartwake.sources.tables import read_ad_log, read_table
 
 _RECORD = ("log_partition", "log_offset")
 
 
 @job
-def parse_ad_clicks(spark: SparkSession, source: str) -> DataFrame:
+def parse_ad_clicks(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """List the log's readable lines as typed clicks."""
-    return read_clicks(spark, source)
+    return parse_clicks(read_ad_log(spark, source), strict)
 
 
 @job

@@ -9,13 +9,15 @@ from cartwake.functions.actions import is_order, is_payment
 from cartwake.functions.times import seconds_between
 from cartwake.jobs import job
 from cartwake.operators.actions import timed_actions
-from cartwake.operators.nearest import attach_next
+from cartwake.operators.nearest import attach_next, attach_previous
 from cartwake.operators.pairs import Memberships, pairs_sharing_groups
-from cartwake.operators.skew import find_hot_keys, salted_join
+from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
 from cartwake.plans.categories.baskets import order_baskets
 from cartwake.sources.tables import read_actions
 from cartwake.workspace import materialize, materialize_measured
 
+_PURCHASE = ("user_id", "product_ids")
+
 
 def pair_products(actions: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that at least ``min_orders`` baskets share, with their lift.
@@ -43,25 +45,38 @@ def pair_products(actions: DataFrame, min_orders: int = 3) -> DataFrame:
     )
 
 
+def _orders_and_payments(actions: DataFrame) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The timed orders and payments, each with its list as ``product_ids``, and the users who have very many."""
+    orders, payments = (
+        timed_actions(actions.where(kind)).select("user_id", "session_id", F.col(ids).alias("product_ids"), "action_ts")
+        for kind, ids in ((is_order(), "order_product_ids"), (is_payment(), "pay_product_ids"))
+    )
+    return orders, payments, find_hot_keys(actions.where(is_order() | is_payment()), "user_id")
+
+
 def match_payments(actions: DataFrame, within_seconds: int = 1_800) -> DataFrame:
     """Each order with its user's earliest payment for the same product list that follows in time, if any."""
-    orders = timed_actions(actions.where(is_order())).select("user_id", "session_id", "order_product_ids", "action_ts")
-    payments = timed_actions(actions.where(is_payment())).select(
-        "user_id", F.col("pay_product_ids").alias("order_product_ids"), "action_ts"
-    )
-    hot = find_hot_keys(actions.where(is_order() | is_payment()), "user_id")
-    keys = ["user_id", "order_product_ids"]
-    matched = attach_next(orders, payments, keys, "action_ts", (0, within_seconds * 1000), hot)
+    orders, payments, hot = _orders_and_payments(actions)
+    matched = attach_next(orders, payments.drop("session_id"), _PURCHASE, "action_ts", (0, within_seconds * 1000), hot)
     return matched.unfolded().select(
         "user_id",
         "session_id",
-        "order_product_ids",
+        F.col("product_ids").alias("order_product_ids"),
         F.col("action_ts").alias("ordered_at"),
         F.col("match.action_ts").alias("paid_at"),
         seconds_between("action_ts", "match.action_ts").alias("wait_seconds"),
     )
 
 
+def find_stray_payments(actions: DataFrame, within_seconds: int = 1_800) -> DataFrame:
+    """The payments that no order of their user for the same product list precedes in time."""
+    orders, payments, hot = _orders_and_payments(actions)
+    within_ms = (0, within_seconds * 1000)
+    matched = attach_previous(payments, orders.drop("session_id"), _PURCHASE, "action_ts", within_ms, hot)
+    stray = matched.transform(lambda rows: rows.where(F.col("match").isNull())).unfolded()
+    return stray.select(*payments.columns).toDF("user_id", "session_id", "pay_product_ids", "paid_at")
+
+
 @job
 def products_ordered_together(spark: SparkSession, source: str, min_orders: int = 3) -> DataFrame:
     """Find pairs of products that are ordered together, and how much more often than chance would have it."""
@@ -72,3 +87,9 @@ def products_ordered_together(spark: SparkSession, source: str, min_orders: int
 def order_payment_matching(spark: SparkSession, source: str, within_seconds: int = 1_800) -> DataFrame:
     """Match each order to its payment, exposing the orders that are still unpaid after the time allowed."""
     return match_payments(read_actions(spark, source), within_seconds)
+
+
+@job
+def payments_without_order(spark: SparkSession, source: str, within_seconds: int = 1_800) -> DataFrame:
+    """List the payments that no recent order explains, a sign of lost order events or of a bypassed checkout."""
+    return find_stray_payments(read_actions(spark, source), within_seconds)

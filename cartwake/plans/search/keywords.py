@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.actions import is_click, is_search
@@ -10,7 +10,7 @@ from cartwake.functions.columns import sum_if
 from cartwake.functions.labels import folded
 from cartwake.functions.times import seconds_between
 from cartwake.jobs import job
-from cartwake.operators.actions import hot_sessions, session_actions, timed_actions
+from cartwake.operators.actions import hot_sessions, ordered_sessions, session_actions, timed_actions
 from cartwake.operators.nearest import attach_next
 from cartwake.operators.ranking import top_rows_per_group
 from cartwake.sources.tables import read_actions
@@ -18,9 +18,13 @@ from cartwake.sources.tables import read_actions
 ANSWER_SECONDS = 60
 
 
+def _has_keyword() -> Column:
+    return is_search() & (F.trim("search_keyword") != "")
+
+
 def searches(actions: DataFrame) -> DataFrame:
     """The search rows that have a ``keyword`` left once it is folded."""
-    return actions.where(is_search() & (F.trim("search_keyword") != "")).withColumn("keyword", folded("search_keyword"))
+    return actions.where(_has_keyword()).withColumn("keyword", folded("search_keyword"))
 
 
 def rank_keywords(actions: DataFrame, limit: int = 10) -> DataFrame:
@@ -57,6 +61,20 @@ def measure_click_through(actions: DataFrame, within_seconds: int = ANSWER_SECON
     )
 
 
+def rank_refinements(actions: DataFrame, limit: int = 3, within_seconds: int = ANSWER_SECONDS) -> DataFrame:
+    """Per keyword, the other keywords that sessions most often search next, in time and with no click in between.
+
+    Within one second, clicks are taken to come first and searches in the order of their keywords.
+    """
+    keyword = F.when(is_search(), folded("search_keyword")).alias("keyword")
+    sessions = ordered_sessions(actions.where(is_click() | _has_keyword()), [keyword])
+    steps = sessions.lead(next_keyword=("keyword", 1), next_ts=("action_ts", 1)).weighted()
+    in_time = seconds_between("action_ts", "next_ts") <= within_seconds
+    pairs = steps.where((F.col("keyword") != F.col("next_keyword")) & in_time).groupBy("keyword", "next_keyword")
+    counts = pairs.agg(F.sum("weight").alias("refinements"))
+    return top_rows_per_group(counts, ["keyword"], [F.desc("refinements"), "next_keyword"], limit)
+
+
 @job
 def top_search_keywords(spark: SparkSession, source: str, keywords: int = 10) -> DataFrame:
     """Rank each day's most searched keywords."""
@@ -67,3 +85,11 @@ def top_search_keywords(spark: SparkSession, source: str, keywords: int = 10) ->
 def search_click_through(spark: SparkSession, source: str, within_seconds: int = ANSWER_SECONDS) -> DataFrame:
     """Measure for each keyword how often and how fast a click follows in the same session."""
     return measure_click_through(read_actions(spark, source), within_seconds)
+
+
+@job
+def search_refinements(
+    spark: SparkSession, source: str, keywords: int = 3, within_seconds: int = ANSWER_SECONDS
+) -> DataFrame:
+    """Find what people search next when a keyword gets no click, as candidates for synonyms and suggestions."""
+    return rank_refinements(read_actions(spark, source), keywords, within_seconds)

@@ -1,16 +1 @@
-WITH split AS (
-    SELECT *, string_split(counter_key, '_') AS pieces,
-        coalesce(strftime(try_strptime(pieces[1], '%Y-%m-%d'), '%Y-%m-%d') = pieces[1] AND pieces[1] >= '0001', false)
-            AND len(pieces) >= least_pieces AS is_valid
-    FROM (
-        SELECT 'user' AS store, 3 AS least_pieces, * FROM stored_user_counts
-        UNION ALL SELECT 'city', 4, * FROM stored_city_counts
-    )
-)
-SELECT store, counter_key, is_valid, CASE WHEN is_valid THEN pieces[1]::DATE END AS event_day,
-    CASE WHEN is_valid AND store = 'city' THEN array_to_string(pieces[2:-3], '_') END AS area,
-    CASE WHEN is_valid AND store = 'city' THEN pieces[-2] END AS city,
-    CASE WHEN is_valid THEN pieces[if(store = 'city', -1, 2)] END AS ad_id,
-    CASE WHEN is_valid AND store = 'user' THEN array_to_string(pieces[3:], '_') END AS user_id,
-    click_count
-FROM split
+FROM imported_counters

@@ -1,22 +1 @@
-WITH entries AS (
-    SELECT try_strptime(store_key, 'top3_ads_per_day:%Y-%m-%d')::DATE AS event_day, area,
-        try_cast(top_ads_json AS JSON) AS document, json_type(document) = 'ARRAY' AS is_list
-    FROM stored_top_ads
-    WHERE strftime(event_day, 'top3_ads_per_day:%Y-%m-%d') = store_key
-),
-objects AS (
-    SELECT *
-    FROM (SELECT *, unnest(if(is_list, json_extract(document, '$[*]'), [document])) AS object FROM entries)
-    QUALIFY bool_and(json_type(object) = 'OBJECT' AND (NOT is_list OR len(json_keys(object)) = 1))
-        OVER (PARTITION BY event_day, area)
-),
-members AS (
-    SELECT event_day, area, unnest(json_keys(object)) AS ad_id, unnest(json_extract(object, '$.*')) AS value
-    FROM objects
-)
-SELECT event_day, area, ad_id, try_cast(value AS BIGINT) AS click_count,
-    row_number() OVER (PARTITION BY event_day, area ORDER BY click_count DESC, ad_id)::INT AS rank
-FROM members
-WINDOW entry AS (PARTITION BY event_day, area)
-QUALIFY bool_and(json_type(value) IN ('BIGINT', 'UBIGINT') AND click_count IS NOT NULL) OVER entry
-    AND count(DISTINCT ad_id) OVER entry = count(*) OVER entry
+FROM imported_top_ads

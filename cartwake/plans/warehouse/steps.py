@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.actions import action_kind
+from cartwake.functions.columns import holds_or_fails
 from cartwake.functions.times import parse_time
 from cartwake.jobs import job
 from cartwake.plans.reporting import read_range
@@ -46,7 +47,9 @@ def classify_actions(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def parse_action_time(spark: SparkSession, source: str) -> DataFrame:
+def parse_action_time(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Show each action's time text next to the epoch milliseconds that it is read as, null if it is no real time."""
     millis = F.unix_millis(parse_time("action_time")).alias("action_ms")
-    return read_actions(spark, source).select("session_id", "page_id", "action_time", millis)
+    parsed = read_actions(spark, source).select("session_id", "page_id", "action_time", millis)
+    complaint = F.format_string("'%s' in session %s is no real time", "action_time", "session_id")
+    return parsed.where(holds_or_fails(F.col("action_ms").isNotNull(), complaint)) if strict else parsed

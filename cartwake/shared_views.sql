@@ -103,6 +103,48 @@ top_ads_entries AS (
     FROM (SELECT event_day, area, ad_id, count(*) AS clicks FROM ad_clicks GROUP BY ALL)
     GROUP BY event_day, area
 ),
+imported_counters AS (
+    WITH split AS (
+        SELECT *, string_split(counter_key, '_') AS pieces,
+            coalesce(strftime(try_strptime(pieces[1], '%Y-%m-%d'), '%Y-%m-%d') = pieces[1], false)
+                AND pieces[1] >= '0001' AND len(pieces) >= least_pieces AS is_valid
+        FROM (
+            SELECT 'user' AS store, 3 AS least_pieces, * FROM stored_user_counts
+            UNION ALL SELECT 'city', 4, * FROM stored_city_counts
+        )
+    )
+    SELECT store, counter_key, is_valid, CASE WHEN is_valid THEN pieces[1]::DATE END AS event_day,
+        CASE WHEN is_valid AND store = 'city' THEN array_to_string(pieces[2:-3], '_') END AS area,
+        CASE WHEN is_valid AND store = 'city' THEN pieces[-2] END AS city,
+        CASE WHEN is_valid THEN pieces[if(store = 'city', -1, 2)] END AS ad_id,
+        CASE WHEN is_valid AND store = 'user' THEN array_to_string(pieces[3:], '_') END AS user_id,
+        click_count
+    FROM split
+),
+imported_top_ads AS (
+    WITH entries AS (
+        SELECT try_strptime(store_key, 'top3_ads_per_day:%Y-%m-%d')::DATE AS event_day, area,
+            try_cast(top_ads_json AS JSON) AS document, json_type(document) = 'ARRAY' AS is_list
+        FROM stored_top_ads
+        WHERE strftime(event_day, 'top3_ads_per_day:%Y-%m-%d') = store_key
+    ),
+    objects AS (
+        SELECT *
+        FROM (SELECT *, unnest(if(is_list, json_extract(document, '$[*]'), [document])) AS object FROM entries)
+        QUALIFY bool_and(json_type(object) = 'OBJECT' AND (NOT is_list OR len(json_keys(object)) = 1))
+            OVER (PARTITION BY event_day, area)
+    ),
+    members AS (
+        SELECT event_day, area, unnest(json_keys(object)) AS ad_id, unnest(json_extract(object, '$.*')) AS value
+        FROM objects
+    )
+    SELECT event_day, area, ad_id, try_cast(value AS BIGINT) AS click_count,
+        row_number() OVER (PARTITION BY event_day, area ORDER BY click_count DESC, ad_id)::INT AS rank
+    FROM members
+    WINDOW entry AS (PARTITION BY event_day, area)
+    QUALIFY bool_and(json_type(value) IN ('BIGINT', 'UBIGINT') AND click_count IS NOT NULL) OVER entry
+        AND count(DISTINCT ad_id) OVER entry = count(*) OVER entry
+),
 user_labels AS (
     SELECT user_id,
         nullif(lower(replace(trim(gender, ' '), 'İ', 'i' || chr(775))), '') AS gender,

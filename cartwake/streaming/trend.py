@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +14,17 @@ from cartwake.plans.ads.volume import count_clicks
 from cartwake.settings import BUCKET_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS
 from cartwake.sinks.console import print_lines
 from cartwake.sources.feeds import CATCH_UP, Feed
-from cartwake.streaming.base import ClickAggregateJob
+from cartwake.streaming.base import ClickAggregateJob, ClickBatchJob
 
 _CONSOLE_LINES = 10
 
 
-def count_in_windows(clicks: DataFrame, time: str, window: int, slide: int, key: Column | str) -> DataFrame:
-    """Clicks per key and sliding window over the column ``time``. Windows start at multiples of ``slide`` seconds."""
-    counts = count_clicks(clicks, F.window(time, f"{window} seconds", f"{slide} seconds"), key)
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return counts.select(*bounds, "*").drop("window")
+def sum_in_windows(counts: DataFrame, time: str, window: int, slide: int, key: Column | str) -> DataFrame:
+    """``click_count`` per key and sliding window over ``time``. Windows start at multiples of ``slide`` seconds."""
+    windows = counts.groupBy(F.window(time, f"{window} seconds", f"{slide} seconds"), key)
+    start, end = F.col("window.start"), F.col("window.end")
+    bounds = utc_day(start).alias("window_day"), start.alias("window_start"), end.alias("window_end")
+    return windows.agg(F.sum("click_count").alias("click_count")).select(*bounds, "*").drop("window")
 
 
 def trend_lines(counts: DataFrame) -> DataFrame:
@@ -59,8 +62,7 @@ class ClickTrend(ClickAggregateJob):
         if self.close_after is not None:
             clicks = clicks.withWatermark("arrived_at", f"{self.close_after} seconds")
         bucket = floor_time("event_time", self.bucket).alias("bucket")
-        counts = count_in_windows(clicks, "arrived_at", self.window, self.slide, bucket)
-        return counts.withColumn("window_day", utc_day("window_start"))
+        return sum_in_windows(clicks.withColumn("click_count", F.lit(1)), "arrived_at", self.window, self.slide, bucket)
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         if self.totals.has_history(batch_id):
@@ -77,8 +79,13 @@ class ClickTrend(ClickAggregateJob):
         return self.totals.read().drop("window_day")
 
 
-class SlidingAdClicks(ClickAggregateJob):
-    """Counts each ad's clicks in sliding windows of click time, so that a replay gives the same series."""
+class SlidingAdClicks(ClickBatchJob):
+    """Counts each ad's clicks in sliding windows of click time, so that a replay gives the same series.
+
+    No click is too late, so a streaming aggregate could never forget a window. The windows are kept in a table
+    instead, of which a batch reads only the days that it touches. Clicks are first counted per *pane*, the stretch
+    between two window bounds, so that only those counts are repeated for the windows that overlap.
+    """
 
     name = "sliding_ad_clicks"
 
@@ -87,14 +94,16 @@ class SlidingAdClicks(ClickAggregateJob):
     ) -> None:
         super().__init__(spark, store)
         self.window, self.slide = window, slide
-        schema = "window_start timestamp, window_end timestamp, ad_id string, click_count long"
-        self.totals = self.keyed_table("windows", schema, ["window_start", "ad_id"])
+        schema = "window_day date, window_start timestamp, window_end timestamp, ad_id string, click_count long"
+        key = ["window_day", "window_start", "window_end", "ad_id"]
+        self.totals = self.keyed_table("windows", schema, key, day="window_day")
 
-    def aggregate(self, clicks: DataFrame) -> DataFrame:
-        return count_in_windows(clicks, "event_time", self.window, self.slide, "ad_id")
+    def apply(self, clicks: DataFrame, batch_id: int) -> None:
+        panes = count_clicks(clicks, floor_time("event_time", math.gcd(self.window, self.slide)).alias("pane"), "ad_id")
+        self.totals.add(sum_in_windows(panes, "pane", self.window, self.slide, "ad_id"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("window_day")
 
 
 @job

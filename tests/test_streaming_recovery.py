@@ -24,7 +24,7 @@ from cartwake.streaming.dashboard import CleanAdDashboard
 from cartwake.streaming.ingest import ClickIngest
 from cartwake.streaming.sessions import stream_click_sessions
 from cartwake.streaming.totals import CityAdClicks
-from cartwake.streaming.trend import ClickTrend
+from cartwake.streaming.trend import ClickTrend, stream_sliding_window
 from tests.odd_data import odd_tables
 from tests.support import TABLES, ad_line, ad_log, assert_matches_sql, assert_rows, at, query, to_arrow, write_source
 
@@ -209,6 +209,15 @@ def test_closing_old_trend_windows_bounds_the_state(spark, tmp_path):
     assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 6
 
 
+def test_windows_that_the_slide_does_not_divide_add_up_across_midnight_and_batches(spark, tmp_path):
+    landing, times = Landing(tmp_path), [-0.001, 0, 4.999, 5, 24.999, -20, 25, 5, -6]
+    for delivery in cut(ad_log((0, ad_line(seconds)) for seconds in times), parts=2):
+        landing.deliver(AD_LOG, delivery)
+    counts = Counter(start for start in range(-60, 60, 10) for seconds in times if start <= seconds < start + 25)
+    windows = stream_sliding_window(spark, landing.path, window=25, slide=10, feed=ONE_FILE_AT_A_TIME)
+    assert_rows(windows, [(at(start), at(start + 25), "1", count) for start, count in counts.items()])
+
+
 def replay_counters(clicks: list[tuple[float, str, str]], threshold: int) -> Counter:
     """The ban rule, one five-second batch after another."""
     counters, banned = Counter(), set()
