@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.actions import action_kind, is_order, is_payment
@@ -17,17 +17,20 @@ TYPED_TABLE = "typed_actions"
 QUARANTINE_TABLE = "action_quarantine"
 
 
+def _reject_reason(action_ts: Column) -> Column:
+    return F.when(F.col("session_id").isNull(), "no_session").when(action_ts.isNull(), "bad_time")
+
+
 def type_actions(actions: DataFrame) -> DataFrame:
     """Add ``action_ts``, ``kind`` and ``reject_reason``: ``no_session``, ``bad_time``, or null for a usable row."""
-    reason = F.when(F.col("session_id").isNull(), "no_session").when(F.col("action_ts").isNull(), "bad_time")
     timed = actions.withColumn("action_ts", evaluated_once(parse_time("action_time")))
-    return timed.withColumns({"kind": action_kind(), "reject_reason": reason})
+    return timed.withColumns({"kind": action_kind(), "reject_reason": _reject_reason(F.col("action_ts"))})
 
 
 def quarantine_actions(actions: DataFrame, target: Target) -> DataFrame:
     """Store the unusable rows, raw and with their reason, and return them as stored."""
-    rejected = type_actions(actions).where(F.col("reject_reason").isNotNull())
-    return target.replace(QUARANTINE_TABLE, rejected.select(*actions.columns, "reject_reason"))
+    judged = actions.withColumn("reject_reason", _reject_reason(parse_time("action_time")))
+    return target.replace(QUARANTINE_TABLE, judged.where(F.col("reject_reason").isNotNull()))
 
 
 def flatten_purchases(actions: DataFrame) -> DataFrame:

@@ -60,8 +60,8 @@ class BanRule:
             bans = self._settle_bans(ticks, hot_users) if keys_may_be_shared else self._first_crossings(ticks)
             # Clicks from before a ban can be delivered after it. They count, but must not list the user again.
             self.blacklist.append(bans.join(standing, "user_id", "left_anti").union(newly_listed), batch_id)
-            counted = drop_banned(ticks, self.blacklist.changes(batch_id), hot_users).groupBy(*self.counters.key)
-            self.counters.upsert(counted.agg((F.max("stored") + F.sum("clicks")).alias("click_count")), batch_id)
+            final_counts = self._recount if keys_may_be_shared else self._last_totals
+            self.counters.upsert(final_counts(ticks, self.blacklist.changes(batch_id), hot_users), batch_id)
         return drop_banned(clicks, self.blacklist.read(), hot_users)
 
     def _newly_listed(self, listed: DataFrame | None, batch_id: int) -> DataFrame:
@@ -90,9 +90,24 @@ class BanRule:
         return ticks, "user_id" not in key and measured["ambiguous"] > 0
 
     def _with_totals(self, ticks: DataFrame) -> DataFrame:
-        """Add the counter's ``total`` after each tick's interval. A hot user has one tick per counter and interval."""
-        so_far = Window.partitionBy(*self.counters.key).orderBy("arrived_at")
-        return ticks.withColumn("total", F.col("stored") + F.sum("clicks").over(so_far))
+        """Add the counter's ``total`` after each tick's interval, and the ``next_arrival`` of a tick on that counter.
+
+        A hot user has one tick per counter and interval.
+        """
+        in_order = Window.partitionBy(*self.counters.key).orderBy("arrived_at")
+        total = F.col("stored") + F.sum("clicks").over(in_order)
+        return ticks.withColumns({"total": total, "next_arrival": F.lead("arrived_at").over(in_order)})
+
+    def _last_totals(self, ticks: DataFrame, new_bans: DataFrame, hot_users: HotKeys) -> DataFrame:
+        """A counter of one user ends at the total of its last tick before their ban, which needs no grouping."""
+        arrival, next_arrival, ban = F.col("arrived_at"), F.col("next_arrival"), F.col("banned_at")
+        is_last = (ban.isNull() | (arrival < ban)) & (next_arrival.isNull() | (next_arrival >= ban))
+        return salted_join(ticks, new_bans, hot_users, "left").where(is_last).withColumnRenamed("total", "click_count")
+
+    def _recount(self, ticks: DataFrame, new_bans: DataFrame, hot_users: HotKeys) -> DataFrame:
+        """A shared counter goes on after one user's ban, so its accepted ticks are summed afresh."""
+        counted = drop_banned(ticks, new_bans, hot_users).groupBy(*self.counters.key)
+        return counted.agg((F.max("stored") + F.sum("clicks")).alias("click_count"))
 
     def _first_crossings(self, ticks: DataFrame) -> DataFrame:
         """The bans that the ticks' totals call for."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.serving import CITY_COUNTS_HASH, CITY_KEY_PARTS, counter_day, counter_key
 from cartwake.jobs import job
 from cartwake.operators.clicks import BAN_KEY
-from cartwake.plans.ads.volume import AREA_DAY, count_clicks, top_ads_entries
+from cartwake.plans.ads.volume import AREA_DAY, CITY_AD, count_clicks, top_ads_entries
 from cartwake.sinks.batch_tables import SEED_BATCH
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import STORED_CITY_COUNTS, STORED_TOP_ADS
@@ -32,8 +32,10 @@ class CityAdClicks(ClickBatchJob):
         self.counters.upsert(starting, SEED_BATCH)
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
-        counts = count_clicks(clicks, "event_day", counter_key(*CITY_KEY_PARTS).alias("counter_key"))
-        self.counters.add(counts.withColumn("added", F.col("click_count")), batch_id)
+        # Keys are spelled per place and ad rather than per click. Two places can spell the same one.
+        counts = count_clicks(clicks, *CITY_AD).groupBy("event_day", counter_key(*CITY_KEY_PARTS).alias("counter_key"))
+        amounts = counts.agg(F.sum("click_count").alias("click_count"), F.sum("click_count").alias("added"))
+        self.counters.add(amounts, batch_id)
         if self.mirror:
             changed = self.counters.changes(batch_id)
             self.mirror.set_fields(changed, F.lit(CITY_COUNTS_HASH), "counter_key", "click_count")
