@@ -67,13 +67,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, feed: Feed = LIVE) -> list[StreamingQuery]:
         """Start in the background, from where the store's checkpoints left off."""
-        checkpoints = f"{self.folder}/checkpoints"
-        if any(table.has(0) for table in self._tables) and not exists(self.spark, checkpoints):
+        checkpoints, writers = f"{self.folder}/checkpoints", self.writers(stream)
+        can_resume = all(exists(self.spark, f"{checkpoints}/{name}") for name in writers)
+        if any(table.has(0) for table in self._tables) and not can_resume:
             raise RuntimeError(f"{self.folder} has tables but no checkpoints, so new batches would pass for old ones")
         logger.info("tables and checkpoints are in %s", self.folder)
         queries: list[StreamingQuery] = []
         try:
-            for name, writer in self.writers(stream).items():
+            for name, writer in writers.items():
                 queries.append(feed.schedule(writer).option("checkpointLocation", f"{checkpoints}/{name}").start())
         except BaseException:
             _stop(queries)

@@ -87,7 +87,10 @@ def test_the_audit_names_each_contradiction_of_the_store(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("parse", "complaint"),
-    [(parse_ad_clicks, "offset 1 of partition 0 is no click: too_few_fields"), (parse_action_time, "'noon' in session")],
+    [
+        (parse_ad_clicks, "offset 1 of partition 0 is no click: too_few_fields"),
+        (parse_action_time, "'noon' in session s is no real time"),
+    ],
 )
 def test_strict_parsing_fails_only_on_an_unreadable_row(spark, tmp_path, parse, complaint):
     log, actions = ad_log([(0, ad_line(0)), (1, "cut short")]), [action(), action(action_time="noon")]

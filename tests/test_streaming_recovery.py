@@ -144,6 +144,14 @@ def test_a_restart_reads_only_what_is_new(spark, tmp_path):
     assert read == [7, 3]
 
 
+def test_the_checkpoint_of_another_query_does_not_pass_for_a_jobs_own(spark, tmp_path):
+    landing, ingest = Landing(tmp_path / "landing"), ClickIngest(spark, str(tmp_path / "store"))
+    ingest.clicks.append(ingest.clicks.read(), batch_id=0)
+    Path(ingest.folder, "checkpoints", "another").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="no checkpoints"):
+        ingest.start(ONE_FILE_AT_A_TIME.open(spark, landing.path), ONE_FILE_AT_A_TIME)
+
+
 def test_a_live_job_keeps_running_and_picks_up_new_files(spark, tmp_path):
     landing, records = Landing(tmp_path / "landing"), ad_log((second, ad_line(second)) for second in range(3))
     totals = CityAdClicks(spark, str(tmp_path / "store"))
