@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartwake.workspace import materialize
 
 _WORDS_PER_SHARD = 128
+_STEPS_PER_SWEEP = 3
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -108,7 +109,7 @@ def cluster_words(bigrams: DataFrame, words: int, size: int, tolerance: float) -
 
     ``bigrams`` has the ``count`` of each ``first`` and ``second`` word. Word 0 marks the ends of texts and has class 0
     to itself. Sweeps go on until one gains less than ``tolerance`` nats per token. Moves that are made side by side
-    can undo each other's gain; a step that loses is taken back, and from then on half as many words move at once.
+    can undo each other's gain, so a step moves only a random third of the words, and is taken back if it loses.
     """
     shards = math.ceil(words / _WORDS_PER_SHARD)
     stored = _store_shards(bigrams, shards)
@@ -128,20 +129,14 @@ def cluster_words(bigrams: DataFrame, words: int, size: int, tolerance: float) -
         found = _sum_over_shards(stored, exchanged, words).astype(np.int64)
         return np.where(found > 0, found, assignment)
 
-    ordinary = np.arange(1, words)
-    classes = np.append(0, 1 + (ordinary - 1) % (size - 1))
-    class_pairs, steps = class_pairs_of(classes), 1
-    negligible = tolerance * class_pairs.sum()
+    classes = np.append(0, 1 + np.arange(words - 1) % (size - 1))
+    class_pairs, random = class_pairs_of(classes), np.random.default_rng(0)
     while True:
-        start, setback = log_likelihood(class_pairs), False
-        for step in range(steps):
-            proposal = moved(classes, class_pairs, ordinary[ordinary // shards % steps == step])
-            proposed_pairs = class_pairs_of(proposal)
-            gain = log_likelihood(proposed_pairs) - log_likelihood(class_pairs)
-            setback |= gain < -negligible
-            if gain >= 0:
+        start = log_likelihood(class_pairs)
+        for movable in np.array_split(1 + random.permutation(words - 1), _STEPS_PER_SWEEP):
+            proposal = moved(classes, class_pairs, np.sort(movable))
+            proposed_pairs = class_pairs_of(proposal) if (proposal != classes).any() else class_pairs
+            if log_likelihood(proposed_pairs) > log_likelihood(class_pairs):
                 classes, class_pairs = proposal, proposed_pairs
-        if setback and steps < _WORDS_PER_SHARD:
-            steps *= 2
-        elif log_likelihood(class_pairs) - start <= negligible:
+        if log_likelihood(class_pairs) - start <= tolerance * class_pairs.sum():
             return classes, class_pairs
