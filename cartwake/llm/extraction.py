@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ _PARAGRAPHS = set("p pre h1 h2 h3 h4 h5 h6 li dt dd caption figcaption address s
 _PROSE = _PARAGRAPHS | set("ul ol dl blockquote table figure hgroup header".split())
 _FURNITURE = set("nav header footer aside form menu dialog".split())
 _BLOCKS = _PROSE | _FURNITURE | set("article main section div center details fieldset tr td th hr".split())
-_UNSEEN = set("title script style noscript template svg canvas iframe object video audio button select textarea".split())
+_UNSEEN = set("noscript template svg canvas iframe object video audio button select".split())
 # The open elements that an element's start ends, since their end tags are optional.
 _ENDED_BY = {
     "a": {"a"},
@@ -49,16 +49,30 @@ _CONTENT_WORDS = set("article content entry main post story text".split())
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# Whatever is left open runs to the end of the page, so no match fails late and scanning is linear for any input.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|title|textarea)(?=[\s>]).*?(?:</(?P=raw)[^>]*>?|\Z)
+    | <(?P<ends>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+    | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert a number of thousands of digits.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,}")
+
+_ANCESTOR_SHARES = (1, 0.4, 0.16, 0.1, 0.08)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 3
-_SIBLING_SHARE = 0.2
+# A sibling needs this many points, but no less than a fifth and no more than half of the best container's.
+_SIBLING_POINTS = 10
 
 
 @dataclass(eq=False)
 class _Element:
     tag: str
     parent: _Element | None = None
+    classes: str = ""
     unseen: bool = False
     furniture: bool = False
     content: bool = False
@@ -78,41 +92,47 @@ class _Element:
         return self.points * (1 - self.link_density) * (_CONTENT_BONUS if self.content else 1)
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's ``elements``, parents first, and its ``blocks`` of text in order, each with the element it lies in."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.elements = [_Element("body")]
         self.blocks: list[tuple[_Element, str]] = []
         self._open, self._open_blocks, self._open_tags = self.elements[:], self.elements[:], defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars, self._after_break = 0, False
-        self.feed(html.removeprefix("﻿"))
-        self.close()
+        done = int(html.startswith("\N{BYTE ORDER MARK}"))
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag and not markup["ends"]:
+                self._start(tag, markup["attributes"])
+            if tag and (markup["ends"] or (tag in _UNSEEN and markup["attributes"].endswith("/"))):
+                self._end(tag)
+        self._add_text(html[done:])
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if self._open[-1].unseen == self._open_blocks[-1].unseen:
             if tag in _BLOCKS or (tag == "br" and self._after_break):
                 self._end_block()
             if tag in _BLOCKS and self._open_blocks[-1].tag == "p":
-                self.handle_endtag("p")
+                self._end("p")
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         while self._open[-1].tag in _ENDED_BY.get(tag, ()):
-            self.handle_endtag(self._open[-1].tag)
-        element = self._classified(tag, dict(attrs))
+            self._end(self._open[-1].tag)
+        element = self._classified(tag, attributes)
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _BLOCKS and not element.parent.unseen:
             self._open_blocks.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         """End the innermost open element of this name with all that it holds. A stray end tag does nothing."""
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
@@ -122,22 +142,24 @@ class _Page(HTMLParser):
                 self._end_block()
                 self._open_blocks.pop()
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._after_break &= data.isspace()
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1].unseen:
+            self._pieces.append(text := unescape(_ABSURD_REFERENCE.sub("&#0", text)))
+            self._after_break &= text.isspace()
             if self._open_tags["a"]:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
-    def _classified(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+    def _classified(self, tag: str, spelled: str) -> _Element:
+        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(spelled)}
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
         words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
         # The header of an article holds its headline; only that of the page is furniture.
         furniture = not _FURNITURE_WORDS.isdisjoint(words - {"header"} if self._open_tags["article"] else words)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
         unseen = self._open[-1].unseen or tag in _UNSEEN or hidden or (furniture and tag not in _BLOCKS)
         content = not _CONTENT_WORDS.isdisjoint(words)
-        return _Element(tag, self._open[-1], unseen, furniture, content, titled=tag in ("h1", "main"))
+        classes, titled = attributes.get("class", ""), tag in ("h1", "main")
+        return _Element(tag, self._open[-1], classes, unseen, furniture, content, titled)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -177,13 +199,19 @@ def _best_container(page: _Page) -> _Element:
                 ancestor.points += points * share
                 if (ancestor := ancestor.parent) is None:
                     break
+    for element in reversed(page.elements[1:]):
+        # A wrapper that adds nothing is as good as what it wraps.
+        if element.chars == element.parent.chars:
+            element.parent.points = max(element.parent.points, element.points)
     best = max(page.elements, key=lambda element: element.score)
     ancestor = best.parent
     while ancestor is not None and best.tag != "article":
-        # A list or a quotation is only part of a text, and a wrapper that adds nothing hides the real siblings.
+        # A list or a quotation is only part of a text, and a wrapper hides the real siblings.
         widens = ancestor is best.parent and (best.tag in _PROSE or ancestor.chars == best.chars)
         if widens or ancestor.tag == "article":
-            ancestor.points, best = max(ancestor.points, best.points), ancestor
+            ancestor.points = max(ancestor.points, best.points)
+            ancestor.content |= best.content
+            best = ancestor
         ancestor = ancestor.parent
     return best
 
@@ -194,7 +222,8 @@ def _belongs_with(sibling: _Element, best: _Element) -> bool:
         return sibling.tag == "h1" and not sibling.link_chars
     if sibling.tag in _PROSE:
         return sibling.link_density < 0.25
-    return sibling.score >= _SIBLING_SHARE * best.score or sibling.tag == best.tag == "section"
+    is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes) and (best.tag == "section" or best.classes)
+    return bool(is_alike) or sibling.score >= min(max(_SIBLING_POINTS, best.score / 5), best.score / 2)
 
 
 def main_text(html: str) -> str:
