@@ -19,15 +19,18 @@ from cartwake.sources.feeds import LIVE, Feed
 _OPTION_HELP = {
     "ads": "ads to keep per day and area",
     "as_list": 'write [{"3":9},{"1":5}] instead of {"3":9,"1":5}',
+    "bans": "source of the blacklist, if it lies elsewhere",
     "bucket": "seconds in a bucket of click time",
     "categories": "categories to rank",
-    "close_after": "seconds after which old windows are forgotten and take no more records",
+    "cut_off": "the moment before which actions count, as yyyy-MM-dd HH:mm:ss",
     "damping": "share of a product's score that follows its links",
     "database": "catalog database to write to",
     "day": "the day, as yyyy-MM-dd",
     "days": "days within which a user counts as coming back",
     "delivery": "number of this delivery, from 0",
     "deviations": "standard errors below the earlier rate that make a drop",
+    "echo": "also print every line that is added to the report table",
+    "edits": "source of the blacklist edits, if they lie elsewhere",
     "factor": "multiple of the usual clicks that makes a spike",
     "flow": "page ids in order",
     "folds": "groups of users that are each scored by a model of the others",
@@ -37,7 +40,6 @@ _OPTION_HELP = {
     "home_page": "page to measure from",
     "keywords": "keywords to keep per day, or per keyword that they follow",
     "late_after_seconds": "delay above which a click is late",
-    "legs": "stretches in which to ingest the log",
     "length": "pages in a path",
     "location": "folder for the database, if it has to be created",
     "lookback_seconds": "how long an ad click can lead to something",
@@ -59,6 +61,8 @@ _OPTION_HELP = {
     "preview": "rows of each table to print",
     "products": "products to keep per area or user",
     "quarantine": "where rejected rows go: a folder, database:<name> or a JDBC URL",
+    "recall": "least share of the true nearest neighbours that the search must find",
+    "recent_days": "days before the cut-off whose clicks count",
     "segments": "most segments to form",
     "sessions": "sessions to keep per category",
     "settings": "JSON with startDate, endDate and targetPageFlow",
@@ -88,7 +92,7 @@ def _options(function: Callable[..., DataFrame]) -> list[tuple[str, Any, Any]]:
 
 
 def _add_feed_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--channel", help="read the ad log from kafka://<brokers>/<topic> or from a text folder")
+    parser.add_argument("--channel", help="the ad log's text folder, or kafka://<brokers>/<topic>[?group.id=...]")
     parser.add_argument("--catch-up", action="store_true", help="stop once all available input is processed")
     parser.add_argument("--batch-seconds", type=int, default=LIVE.batch_seconds, help="(default: %(default)s)")
     parser.add_argument("--max-per-batch", type=int, help="most files, or records of a topic, in one batch")

@@ -42,6 +42,7 @@ def _sparse_vector(size: int) -> Column:
 
 def measure_distances(assigned: DataFrame) -> DataFrame:
     """Each user's squared distance from the mean mix of their ``segment``, touching only the axes that they use."""
+    assigned, users = materialize_counted(assigned.select("user_id", "click_count", "mix", "segment"))
     entries = assigned.select("segment", F.inline("mix")).groupBy("segment", "axis").agg(F.sum("share").alias("total"))
     # A user's shares sum to 1, so a segment's sum to its number of users. The means are the model, one row each.
     means = entries.groupBy("segment").agg(
@@ -55,7 +56,7 @@ def measure_distances(assigned: DataFrame) -> DataFrame:
         return so_far + part["share"] * (part["share"] - 2 * mean)
 
     distance = F.aggregate("mix", F.col("squares") / F.col("users") / F.col("users"), add_axis)
-    return assigned.join(F.broadcast(means), "segment").select(
+    return salted_join(assigned, materialize(means), find_hot_keys(assigned, "segment", row_count=users)).select(
         "user_id", "click_count", "segment", F.greatest(distance, F.lit(0.0)).alias("squared_distance")
     )
 

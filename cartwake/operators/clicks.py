@@ -12,6 +12,10 @@ from cartwake.functions.times import utc_day
 # The grain at which clicks count towards a ban.
 BAN_KEY = ("event_day", "ad_id", "user_id")
 
+CLICK_SCHEMA = (
+    "log_partition long, log_offset long, arrived_at timestamp, event_time timestamp, event_day date, "
+    "area string, city string, user_id string, ad_id string"
+)
 REJECT_SCHEMA = "log_partition long, log_offset long, line string, reason string"
 
 

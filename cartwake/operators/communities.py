@@ -5,7 +5,9 @@ Weights are integers and every tie is broken by id, so the same graph gives the
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,6 @@ from cartwake.functions.columns import sum_if
 from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
 from cartwake.workspace import materialize, materialize_measured
 
-FIRST_LEVEL_SWEEPS = 3
-LATER_LEVEL_SWEEPS = 2
-
 # One node in this many sits a sweep out, which keeps neighbours from trading places for ever.
 _RESTING = 8
 
@@ -48,36 +47,51 @@ class _Graph:
         return cls(merged, nodes, of_edges["rows"], of_nodes["rows"], float(volume), modularity)
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Divide an undirected graph, given as rows of two different nodes and an integer weight.
 
     Returns each ``node`` with its ``strength``, the smallest node of its ``community`` and that community's ``size``.
-    Each level lets nodes join neighbours and then contracts the communities into nodes. The last level is the first
-    to raise modularity by less than ``min_gain``.
+    Each level lets nodes join neighbours and then contracts the communities into nodes. Sweeps and levels both go on
+    until they no longer raise modularity by ``tolerance``.
     """
     one, other, weight = links.columns
     graph = first = _Graph.of(links.union(links.select(other, one, weight)).toDF("node", "other", "weight"))
     members = first.nodes.select(F.col("node").alias("member"), "strength", "node")
-    sweeps, gain = FIRST_LEVEL_SWEEPS, min_gain
-    while gain >= min_gain:
+    gain = tolerance
+    while gain >= tolerance:
         hubs = find_hot_keys(graph.edges, "node", row_count=graph.edge_count)
-        labels = graph.nodes.withColumns({"community": F.col("node"), "volume": F.col("strength")})
-        for sweep in range(sweeps):
-            if sweep:
-                volume = F.sum("strength").alias("volume")
-                labels = with_group_totals(labels, "community", volume, row_count=graph.node_count)
-            labels = materialize(_move_nodes(graph, labels, hubs, sweep))
+        labels = _settle(graph, hubs, tolerance)
         contracted = _Graph.of(_relabel(_relabel(graph.edges, labels, hubs), labels, hubs.renamed("other")))
         gain = contracted.modularity - graph.modularity
         if gain <= 0:
             break
         members = _relabel(members, labels, find_hot_keys(members, "node", row_count=first.node_count))
-        graph, sweeps = contracted, LATER_LEVEL_SWEEPS
+        graph = contracted
     totals = F.min("member").alias("community"), F.count("*").alias("size")
     named = with_group_totals(materialize(members), "node", *totals, row_count=first.node_count)
     return named.select(F.col("member").alias("node"), "strength", "community", "size")
 
 
+def _settle(graph: _Graph, hubs: HotKeys, tolerance: float) -> DataFrame:
+    """Sweep from single nodes until modularity stops rising, and return the best labels that were seen."""
+    best = labels = graph.nodes.withColumns({"community": F.col("node"), "volume": F.col("strength")})
+    highest = -math.inf
+    for sweep in count():
+        # A sweep sees every node's ties, so it also measures the labels that it starts from, but for the loops.
+        moved, measured = materialize_measured(
+            _move_nodes(graph, labels, hubs, sweep),
+            inner=F.sum("home_tie"),
+            squares=F.sum(F.col("strength").cast("decimal(18)") * F.col("volume").cast("decimal(18)")),
+        )
+        modularity = (measured["inner"] or 0) / graph.volume - int(measured["squares"] or 0) / graph.volume**2
+        best = labels if modularity > highest else best
+        if modularity < highest + tolerance:
+            break
+        highest, volume = modularity, F.sum("strength").alias("volume")
+        labels = with_group_totals(moved.drop("home_tie", "volume"), "community", volume, row_count=graph.node_count)
+    return best
+
+
 def _relabel(rows: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
     """Replace the node in the column of ``hot`` by its community."""
     (column,) = hot.columns
@@ -108,4 +122,4 @@ def _move_nodes(graph: _Graph, labels: DataFrame, hubs: HotKeys, sweep: int) ->
     else:
         may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), _RESTING) != 0
     community = F.when(improves & may_move, F.col("best.option.community")).otherwise(F.col("community"))
-    return choices.select("node", "strength", community.alias("community"))
+    return choices.select("node", "strength", community.alias("community"), "home_tie", "volume")

@@ -3,78 +3,34 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
-from cartwake.workspace import materialize_measured
+from cartwake.workspace import materialize_counted, materialize_measured
 
 HOPS_PER_PASS = 7
 MAX_PASSES = 2_000
 
-# Up to this many nodes, the links are a matrix of 2 MB at most.
-MAX_DENSE_NODES = 512
-
 # A norm that is derived from inner products is only good to about the square root of the machine precision.
 _NORM_PRECISION = 1e-7
-_MAX_SQUARINGS = 64
 
 
-def solve_fixed_point(
-    links: DataFrame, constants: DataFrame, tolerance: float = 1e-10, max_dense_nodes: int = MAX_DENSE_NODES
-) -> DataFrame:
+def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Solve ``value(target) = constant(target) + sum of share * value(source)`` over the links.
 
     ``links`` has ``source``, ``target`` and ``share``; ``constants`` has ``node`` and ``value``. Further columns of
     ``constants`` tell independent systems over the same links apart. Nodes that nothing flows to get no row.
 
-    A chain over a site's pages or ads stays a small matrix however much traffic it was counted from, and is inverted
-    outright if its size allows. A larger graph is solved by joins, to a residual of ``tolerance`` times the constants.
+    Plain iteration converges but slowly, so this is restarted GMRES, to a residual of ``tolerance`` times the
+    constants. Each pass pushes the residual a few hops along the links, and then takes the combination of those hops
+    that leaves the least residual. Only their inner products leave the cluster.
     """
     nodes = links.select("target").union(constants.select("node")).distinct()
     # A link without a share from each node to itself carries the node's earlier values through the joins.
     looped = links.select("source", "target", "share").union(nodes.select("target", "target", F.lit(None)))
-    looped, size = materialize_measured(
-        looped.withColumnRenamed("source", "node"), links=F.count("*"), nodes=F.count_if(F.col("share").isNull())
-    )
-    if size["nodes"] <= max_dense_nodes and size["links"] <= max_dense_nodes * (max_dense_nodes + 1):
-        return _solve_by_inverse(looped, constants)
-    return _solve_by_joins(looped, constants, find_hot_keys(looped, "node", row_count=size["links"]), tolerance)
-
-
-def _arrival(keys: list[str]) -> list[Column | str]:
-    """The keys under which a value arrives at the other end of a link."""
-    return [F.col("target").alias("node") if key == "node" else key for key in keys]
-
-
-def _solve_by_inverse(links: DataFrame, constants: DataFrame) -> DataFrame:
-    """Sum the matrix's powers by repeated squaring. Nothing is subtracted, so what is unreachable stays exactly 0."""
-    rows = links.collect()
-    nodes = sorted({target for _, target, _ in rows})
-    place = {node: number for number, node in enumerate(nodes)}
-    power, total = np.zeros((len(nodes), len(nodes))), np.eye(len(nodes))
-    for source, target, share in rows:
-        if share is not None and source in place:
-            power[place[source], place[target]] += share
-    for _ in range(_MAX_SQUARINGS):
-        total, power = total + total @ power, power @ power
-        if not power.any():
-            break
-    else:
-        raise ArithmeticError("the values do not settle: nothing leaks out of some cycle of links")
-    entries = [(nodes[source], nodes[target], total[source, target]) for source, target in zip(*total.nonzero())]
-    inverse = links.sparkSession.createDataFrame(pd.DataFrame(entries, columns=links.columns), links.schema)
-    arrived = constants.join(F.broadcast(inverse), "node").groupBy(*_arrival(constants.drop("value").columns))
-    return arrived.agg(F.sum(F.col("value") * F.col("share")).alias("value"))
-
-
-def _solve_by_joins(links: DataFrame, constants: DataFrame, hubs: HotKeys, tolerance: float) -> DataFrame:
-    """Restarted GMRES, since plain iteration converges but slowly.
-
-    Each pass pushes the residual a few hops along the links, and then takes the combination of those hops that leaves
-    the least residual. Only their inner products leave the cluster.
-    """
+    links, size = materialize_counted(looped.withColumnRenamed("source", "node"))
+    hubs = find_hot_keys(links, "node", row_count=size)
     keys = constants.drop("value").columns
     hops = [F.col(f"hop_{number}") for number in range(HOPS_PER_PASS + 1)]
     drops = [before - after for before, after in zip(hops, hops[1:])]
@@ -98,6 +54,11 @@ def _solve_by_joins(links: DataFrame, constants: DataFrame, hubs: HotKeys, toler
     raise ArithmeticError(f"the values did not settle within {MAX_PASSES * HOPS_PER_PASS} hops")
 
 
+def _arrival(keys: list[str]) -> list[Column | str]:
+    """The keys under which a value arrives at the other end of a link."""
+    return [F.col("target").alias("node") if key == "node" else key for key in keys]
+
+
 def _push(state: DataFrame, links: DataFrame, hubs: HotKeys, keys: list[str]) -> DataFrame:
     """Add the columns ``hop_1`` and onward: what arrives at each node when the previous one flows along the links."""
     known = ["value", *(f"hop_{number}" for number in range(HOPS_PER_PASS))]

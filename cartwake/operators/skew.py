@@ -14,6 +14,8 @@ from cartwake.session import shuffle_partitions
 HOT_ROWS_SETTING = "spark.cartwake.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
+# The limit from which a key is hot rises with the input, so that no more keys than this reach it. Any other key then
+# holds less than one in so many of the rows, which is what an ordinary task of such a job reads anyway.
 MAX_LISTED_KEYS = 20_000
 
 # Sampled rows expected of a key right at the limit. 400 estimates its size to within about 5%.
@@ -22,7 +24,7 @@ _TASKS_PER_LIMIT = 4
 
 
 def hot_row_limit(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as hot."""
+    """The least number of rows from which a key counts as hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
@@ -45,8 +47,8 @@ class HotKeys:
         return replace(self, columns=columns)
 
     def suspected(self) -> Column:
-        """Whether a row's key may be hot. Once the list is full, any key may be."""
-        return F.lit(True) if len(self.spread) >= MAX_LISTED_KEYS else self._is_one_of(self.spread)
+        """Whether a row's key has the hash of a hot one."""
+        return self._is_one_of(self.spread)
 
     def salts(self) -> Column:
         """The number of tasks over which to deal a row's key."""
@@ -81,7 +83,9 @@ def hot_keys_from_counts(counts: DataFrame, columns: Sequence[str], size: str) -
     """The hot keys, given a table that has each key's number of rows in the column ``size``."""
     limit = hot_row_limit(counts.sparkSession)
     largest = counts.where(F.col(size) >= limit).orderBy(F.desc(size)).limit(MAX_LISTED_KEYS)
-    wanted = dict(largest.select(F.expr(_key_hash(columns)), F.ceil(F.col(size) * _TASKS_PER_LIMIT / limit)).collect())
+    sizes = dict(largest.select(F.expr(_key_hash(columns)), size).collect())
+    limit = max(limit, sum(sizes.values()) / MAX_LISTED_KEYS)
+    wanted = {key: math.ceil(rows * _TASKS_PER_LIMIT / limit) for key, rows in sizes.items() if rows >= limit}
     most = shuffle_partitions(counts.sparkSession)
     # Powers of two keep the tiers, and so the set lookups per row, few.
     spread = {key: min(2 ** math.ceil(math.log2(tasks)), most) for key, tasks in wanted.items()}

@@ -10,7 +10,7 @@ from cartwake.functions.columns import sum_if
 from cartwake.functions.times import DAY_SECONDS, millis_between
 from cartwake.jobs import job
 from cartwake.operators.actions import timed_actions
-from cartwake.operators.fixed_point import solve_fixed_point
+from cartwake.operators.closure import expected_visits
 from cartwake.operators.nearest import attach_previous
 from cartwake.operators.ordered import OrderedGroups
 from cartwake.operators.skew import find_hot_keys
@@ -70,8 +70,7 @@ def credit_removal_effects(clicks: DataFrame, actions: DataFrame, lookback_secon
         F.col("next_ad").alias("target"),
         (F.col("steps") / F.col("click_count")).alias("share"),
     )
-    origins = ads.select(F.col("ad_id").alias("origin"), F.col("ad_id").alias("node"), F.lit(1.0).alias("value"))
-    visits = solve_fixed_point(links, origins, tolerance=1e-8).withColumnRenamed("node", "ad_id")
+    visits = expected_visits(ads.select("ad_id"), links).toDF("origin", "ad_id", "value")
     outlook = (
         visits.join(ads, "ad_id")
         .groupBy("origin")

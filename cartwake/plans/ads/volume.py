@@ -58,9 +58,8 @@ def in_series(buckets: DataFrame) -> DataFrame:
 def roll_up_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks and exact distinct users at every level of day, area, city and ad. ``depth`` counts the levels kept."""
     depth = (len(CITY_AD) - F.bit_count(F.grouping_id())).alias("depth")
-    totals = clicks.rollup(*CITY_AD).agg(
-        depth, F.count("*").alias("click_count"), F.count_distinct("user_id").alias("users")
-    )
+    levels = count_clicks(clicks, *CITY_AD, "user_id").rollup(*CITY_AD)
+    totals = levels.agg(depth, F.sum("click_count").alias("click_count"), F.count_distinct("user_id").alias("users"))
     return totals.select("depth", *CITY_AD, "click_count", "users")
 
 

@@ -25,6 +25,8 @@ SKETCH_TABLE = "daily_category_audience"
 # Sketches have 2 ** 14 slots, for a standard error below 1%.
 SKETCH_SIZE_LOG2 = 14
 
+_SKETCHES_PER_TILE = 32
+
 
 def describe_users(users: DataFrame) -> DataFrame:
     """Each user's attributes as tidy labels."""
@@ -84,6 +86,7 @@ def estimate_overlaps(actions: DataFrame) -> DataFrame:
     """The sizes of the union and the intersection of every two categories' audiences, from theta sketches.
 
     Users are never paired with anything: the work after the scan is one sketch comparison per row of the result.
+    Sketches travel in tiles and are paired only where two tiles meet, so each is sent once per tile, not per pair.
     """
     audiences = actions.where(is_click()).groupBy(F.col("click_category_id").alias("category"))
     sketches, size = materialize_counted(
@@ -91,12 +94,18 @@ def estimate_overlaps(actions: DataFrame) -> DataFrame:
     )
     ids = sketches.select("category")
     places = number_rows(ids, [], ["category"], "place", find_hot_keys(ids, row_count=size))
-    numbered = places.join(sketches, "category")
-    lower = numbered.select("place", F.col("category").alias("category_a"), F.col("sketch").alias("other"))
-    higher = numbered.where(F.col("place") > 1).withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
+    tile = F.ceil(F.col("place") / _SKETCHES_PER_TILE).alias("tile")
+    tiles = places.join(sketches, "category").groupBy(tile).agg(F.collect_list(F.struct("category", "sketch")))
+    lower = tiles.toDF("tile", "lower")
+    higher = tiles.toDF("tile", "higher").withColumn("tile", F.explode(F.sequence(F.lit(1), "tile")))
+    pairs = (
+        lower.join(higher, "tile")
+        .select("higher", F.inline("lower").alias("category_a", "other"))
+        .select("category_a", "other", F.inline("higher"))
+    )
     either = F.theta_sketch_estimate(F.theta_union("sketch", "other", SKETCH_SIZE_LOG2))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch", "other"))
-    return lower.join(higher, "place").select(
+    return pairs.where("category_a < category").select(
         "category_a",
         F.col("category").alias("category_b"),
         either.alias("approx_either"),

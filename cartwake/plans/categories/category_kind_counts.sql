@@ -1,4 +1 @@
-SELECT category_id, kind, count(*) AS mentions
-FROM category_items
-WHERE date BETWEEN '2025-03-04' AND '2025-03-29'
-GROUP BY ALL
+SELECT category_id, kind, count(*) AS mentions FROM category_items GROUP BY ALL

@@ -1 +1,4 @@
-SELECT * EXCLUDE (rank) FROM report_categories
+SELECT category_id, count(*) FILTER (kind = 'click') AS click_count, count(*) FILTER (kind = 'order') AS order_count,
+    count(*) FILTER (kind = 'pay') AS pay_count
+FROM category_items
+GROUP BY category_id

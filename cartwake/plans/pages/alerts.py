@@ -13,7 +13,7 @@ from cartwake.jobs import job
 from cartwake.operators.actions import page_moves
 from cartwake.plans.pages.flow import HOP
 from cartwake.plans.reporting import read_range
-from cartwake.settings import DEFAULT_SETTINGS, ReportSettings
+from cartwake.settings import ALL_DATES, ReportSettings
 
 
 def count_daily_hops(actions: DataFrame, hops: Sequence[tuple[int, int]]) -> DataFrame:
@@ -52,7 +52,7 @@ def flag_drops(daily_hops: DataFrame, history_days: int = 7, deviations: float =
 
 @job
 def flow_conversion_alerts(
-    spark: SparkSession, source: str, settings: str = DEFAULT_SETTINGS, history_days: int = 7, deviations: float = 3.0
+    spark: SparkSession, source: str, settings: str = ALL_DATES, history_days: int = 7, deviations: float = 3.0
 ) -> DataFrame:
     """Flag the days on which a hop of the page flow converts worse than before by more than chance explains."""
     daily_hops = count_daily_hops(read_range(spark, source, settings), ReportSettings.of(settings).hops)

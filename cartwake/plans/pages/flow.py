@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.jobs import job
@@ -16,7 +16,7 @@ from cartwake.operators.actions import hot_sessions
 from cartwake.operators.ordered import OrderedGroups
 from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
 from cartwake.plans.conditions import RANGE, booking, condition_hops, covering_ranges, read_conditions
-from cartwake.plans.reporting import read_range, run_report
+from cartwake.plans.reporting import announce_range, read_range
 from cartwake.settings import DEFAULT_SETTINGS, ReportSettings
 from cartwake.sinks.console import print_lines
 from cartwake.sources.tables import read_actions
@@ -51,11 +51,28 @@ def count_visits(actions: DataFrame, *keys: Column) -> DataFrame:
     return actions.groupBy(*keys, "page_id").agg(F.count("*").alias("visits"))
 
 
+def count_exits(actions: DataFrame, hops: Sequence[tuple[int, int]]) -> DataFrame:
+    """All ``rows`` counted by their page if a hop starts there, and by their next page if it completes one.
+
+    Rows that cannot be sequenced travel along in a session of their own, so visits need no pass of their own.
+    """
+    is_placed = F.col("session_id").isNotNull() & F.col("action_time").isNotNull()
+    place = (F.when(is_placed, F.col(name)).alias(name) for name in ("session_id", "action_time"))
+    steps = actions.select(*place, F.col("page_id").alias("from_page"))
+    pairs = OrderedGroups.of(steps, ["session_id"], ["action_time", "from_page"], 1).lead(to_page=("from_page", 1))
+    start = F.when(F.col("from_page").isin([page for page, _ in hops]), F.col("from_page"))
+    end = F.when(F.col("session_id").isNotNull() & is_hop(hops), F.col("to_page"))
+    return pairs.weighted().groupBy(start.alias("from_page"), end.alias("to_page")).agg(F.sum("weight").alias("rows"))
+
+
+def _hop_counts(exits: DataFrame) -> DataFrame:
+    visits = F.sum("rows").over(Window.partitionBy("from_page")).alias("visits")
+    return exits.select(*HOP, F.col("rows").alias("transitions"), visits).dropna(subset="to_page")
+
+
 def count_hops(actions: DataFrame, hops: Sequence[tuple[int, int]]) -> DataFrame:
     """The ``transitions`` of each hop that occurs and the ``visits`` of its first page, one row per hop at most."""
-    transitions = count_transitions(pair_pages(actions).weighted().where(is_hop(hops)))
-    visits = count_visits(actions.where(F.col("page_id").isin([page for page, _ in hops])))
-    return transitions.join(F.broadcast(visits.withColumnRenamed("page_id", "from_page")), "from_page")
+    return _hop_counts(count_exits(actions, hops))
 
 
 def with_rates(hop_counts: DataFrame) -> DataFrame:
@@ -119,8 +136,11 @@ def _transitions_across_dates(changes: DataFrame, count: int, ranges: DataFrame,
 @job
 def page_flow_conversion(spark: SparkSession, source: str, settings: str = DEFAULT_SETTINGS) -> DataFrame:
     """Measure and print how often each page of the target flow leads straight to the next."""
-    hops = ReportSettings.of(settings).hops
-    conversion = run_report(read_range(spark, source, settings), lambda actions: with_rates(count_hops(actions, hops)))
+    exits = count_exits(read_range(spark, source, settings), ReportSettings.of(settings).hops)
+    exits, measured = materialize_measured(exits, actions=F.zeroifnull(F.sum("rows")))
+    announce_range(measured["actions"])
+    # There are two rows per hop at most.
+    conversion = with_rates(_hop_counts(exits.coalesce(1)))
     print_lines(conversion_lines(conversion), *HOP)
     return conversion
 

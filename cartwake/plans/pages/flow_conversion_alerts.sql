@@ -1,6 +1,6 @@
 WITH steps AS (
     SELECT action_day, page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY action_ts, page_id) AS next_page
-    FROM report_actions
+    FROM typed_actions
     WHERE session_id IS NOT NULL AND action_ts IS NOT NULL
 ),
 daily AS (

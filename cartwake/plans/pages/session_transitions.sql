@@ -1 +1 @@
-SELECT * FROM report_page_pairs
+SELECT * FROM page_pairs

@@ -19,7 +19,7 @@ from cartwake.plans.pages.flow import (
     with_rates,
 )
 from cartwake.plans.reporting import read_range
-from cartwake.settings import DEFAULT_SETTINGS, ReportSettings
+from cartwake.settings import ALL_DATES, DEFAULT_SETTINGS, ReportSettings
 from cartwake.sources.tables import read_actions
 
 
@@ -47,19 +47,19 @@ def page_visits(spark: SparkSession, source: str, settings: str = DEFAULT_SETTIN
 
 
 @job
-def session_transitions(spark: SparkSession, source: str, settings: str = DEFAULT_SETTINGS) -> DataFrame:
+def session_transitions(spark: SparkSession, source: str, settings: str = ALL_DATES) -> DataFrame:
     """List every pair of consecutive pages of every session."""
     return pair_pages(read_range(spark, source, settings)).unfolded().select("session_id", *HOP)
 
 
 @job
-def filter_flow_edges(spark: SparkSession, source: str, settings: str = DEFAULT_SETTINGS) -> DataFrame:
+def filter_flow_edges(spark: SparkSession, source: str, settings: str = ALL_DATES) -> DataFrame:
     """List each time that a session takes a hop of the flow."""
     return session_transitions(spark, source, settings).where(is_hop(ReportSettings.of(settings).hops))
 
 
 @job
-def transition_counts(spark: SparkSession, source: str, settings: str = DEFAULT_SETTINGS) -> DataFrame:
+def transition_counts(spark: SparkSession, source: str, settings: str = ALL_DATES) -> DataFrame:
     """Count all pairs of consecutive pages, on the flow or off it."""
     return count_transitions(pair_pages(read_range(spark, source, settings)).weighted())
 

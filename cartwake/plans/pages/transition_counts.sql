@@ -1 +1 @@
-SELECT from_page, to_page, count(*) AS transitions FROM report_page_pairs GROUP BY ALL
+SELECT from_page, to_page, count(*) AS transitions FROM page_pairs GROUP BY ALL

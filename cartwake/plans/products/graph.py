@@ -33,7 +33,7 @@ def rank_products(actions: DataFrame, damping: float = 0.85) -> DataFrame:
         (damping * F.col("moves") / F.col("out")).alias("share"),
     )
     jumps = products.select(F.col("product_id").alias("node"), F.lit(1.0).alias("value"))
-    solved = solve_fixed_point(links, jumps, max_dense_nodes=0)
+    solved = solve_fixed_point(links, jumps)
     total = solved.agg(F.sum("value")).first()[0]
     scores = solved.select(F.col("node").alias("product_id"), (F.col("value") / total).alias("score"))
     return scores.join(products.drop("out"), "product_id")

@@ -38,11 +38,10 @@ def pair_products(actions: DataFrame, min_orders: int = 3) -> DataFrame:
     memberships = Memberships.of(salted_join(items, common, hot_products, "left_semi"), hot_baskets)
     pairs = pairs_sharing_groups(memberships, min_orders).toDF("product_a", "product_b", "pair_orders")
     lift = F.col("pair_orders") * float(measured["orders"]) / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return (
-        pairs.join(common.toDF("product_a", "orders_a"), "product_a")
-        .join(common.toDF("product_b", "orders_b"), "product_b")
-        .select(*pairs.columns, "orders_a", "orders_b", lift.alias("lift"))
-    )
+    for side in ("a", "b"):
+        counts = common.toDF(f"product_{side}", f"orders_{side}")
+        pairs = salted_join(pairs, counts, hot_products.renamed(f"product_{side}"))
+    return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
 def _orders_and_payments(actions: DataFrame) -> tuple[DataFrame, DataFrame, HotKeys]:

@@ -24,13 +24,15 @@ def read_range(spark: SparkSession, source: str, settings: ReportSettings | str)
     return read_actions(spark, source).where(in_date_range(settings.start_date, settings.end_date))
 
 
-def run_report(actions: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Compute a report once, and meanwhile print how many rows it covers, so that a wrong range shows at once.
+def announce_range(actions: int) -> None:
+    """Print how many rows a report covers, so that a wrong range shows at once."""
+    print(f"{actions} actions in range")
+
 
-    The count reads only the date column.
-    """
+def run_report(actions: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compute a report once, and meanwhile announce its range. The count reads only the date column."""
     result, _ = side_by_side(
-        actions.sparkSession, lambda: materialize(report(actions)), lambda: print(f"{actions.count()} actions in range")
+        actions.sparkSession, lambda: materialize(report(actions)), lambda: announce_range(actions.count())
     )
     return result
 

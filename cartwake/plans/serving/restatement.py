@@ -15,7 +15,7 @@ from cartwake.settings import BAN_THRESHOLD
 from cartwake.sinks.batch_tables import KeyedTable
 from cartwake.sources.schemas import BLACKLIST
 from cartwake.sources.tables import read_table
-from cartwake.workspace import materialize, new_folder
+from cartwake.workspace import home_folder, materialize
 
 RESTATED_SCHEMA = "event_day date, area string, top_ads_json string, click_count long"
 
@@ -49,7 +49,7 @@ def restate_top_ads(
     """
     clicks, blacklist = read_clicks(spark, source), read_table(spark, source, BLACKLIST)
     counts = materialize(count_clean_clicks(clicks, blacklist, threshold))
-    table = restated_table(spark, store or new_folder(spark, "restated-top-ads"))
+    table = restated_table(spark, store or home_folder(spark, "restated_top_ads"))
     version = table.next_batch
     table.upsert(list_top_ads(counts, ads), version, replacing=table.matching(counts, on=["event_day"]))
     return table.changes(version)

@@ -27,10 +27,15 @@ def type_actions(actions: DataFrame) -> DataFrame:
     return timed.withColumns({"kind": action_kind(), "reject_reason": _reject_reason(F.col("action_ts"))})
 
 
-def quarantine_actions(actions: DataFrame, target: Target) -> DataFrame:
-    """Store the unusable rows, raw and with their reason, and return them as stored."""
+def rejected_actions(actions: DataFrame) -> DataFrame:
+    """The unusable rows, raw and with their ``reject_reason``."""
     judged = actions.withColumn("reject_reason", _reject_reason(parse_time("action_time")))
-    return target.replace(QUARANTINE_TABLE, judged.where(F.col("reject_reason").isNotNull()))
+    return judged.where(F.col("reject_reason").isNotNull())
+
+
+def quarantine_actions(actions: DataFrame, target: Target) -> DataFrame:
+    """Store the unusable rows, and return them as stored."""
+    return target.replace(QUARANTINE_TABLE, rejected_actions(actions))
 
 
 def flatten_purchases(actions: DataFrame) -> DataFrame:

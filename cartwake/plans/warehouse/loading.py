@@ -29,6 +29,17 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def replace_warehouse_tables(
+    spark: SparkSession, source: str, database: str, location: str | None = None, sort_by_date: bool = False
+) -> dict[str, DataFrame]:
+    """Check the four tables of a source, then replace those of the database, and return them as stored."""
+    tables = {table.name: read_table(spark, source, table) for table in WAREHOUSE_TABLES}
+    if sort_by_date:
+        tables[ACTIONS.name] = tables[ACTIONS.name].orderBy("date", "action_time", "user_id")
+    warehouse = CatalogTarget(spark, database, location)
+    return dict(zip(tables, side_by_side(spark, *(partial(warehouse.replace, *table) for table in tables.items()))))
+
+
 @job
 def load_warehouse_tables(
     spark: SparkSession,
@@ -45,12 +56,8 @@ def load_warehouse_tables(
     that were not written in time order are worth the shuffle of ``sort_by_date``. Prints a preview of each stored table
     and returns its row and null counts per column.
     """
-    tables = {table.name: read_table(spark, source, table) for table in WAREHOUSE_TABLES}
-    if sort_by_date:
-        tables[ACTIONS.name] = tables[ACTIONS.name].orderBy("date", "action_time", "user_id")
-    warehouse = CatalogTarget(spark, database, location)
-    stored = side_by_side(spark, *(partial(warehouse.replace, name, rows) for name, rows in tables.items()))
-    for name, rows in zip(tables, stored):
+    stored = replace_warehouse_tables(spark, source, database, location, sort_by_date)
+    for name, rows in stored.items():
         print(f"{database}.{name}")
         rows.show(preview)
-    return materialize(reduce(DataFrame.unionByName, map(profile_columns, stored, tables)))
+    return materialize(reduce(DataFrame.unionByName, map(profile_columns, stored.values(), stored)))

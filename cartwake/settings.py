@@ -18,12 +18,16 @@ BUCKET_SECONDS = 10
 # The first day that models do not learn from; they are judged on what happens from then on.
 HOLDOUT_START = "2025-03-24"
 
+# The moment up to which the audience for reminder ads is drawn.
+AUDIENCE_CUT_OFF = "2025-03-31 00:00:00"
+
 # The pages that lead from the home page through cart and order to payment.
 CHECKOUT_PAGES = (1, 2, 3, 4, 5, 6, 7)
 
 DEFAULT_SETTINGS = json.dumps(
     {"startDate": "2025-03-04", "endDate": "2025-03-29", "targetPageFlow": ",".join(map(str, CHECKOUT_PAGES))}
 )
+ALL_DATES = json.dumps({"targetPageFlow": ",".join(map(str, CHECKOUT_PAGES))})
 
 _PAGE_ID = re.compile(r"0|-?[1-9][0-9]*")
 

@@ -48,6 +48,13 @@ daily_categories AS (
     WHERE action_ts IS NOT NULL
     GROUP BY ALL
 ),
+page_pairs AS (
+    SELECT session_id, page_id AS from_page,
+        lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS to_page
+    FROM typed_actions
+    WHERE session_id IS NOT NULL AND action_time IS NOT NULL
+    QUALIFY to_page IS NOT NULL
+),
 report_page_pairs AS (
     SELECT session_id, page_id AS from_page,
         lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS to_page

@@ -4,6 +4,10 @@
 its own that counts once it is complete, and a batch that a table already has is skipped. Reading ``before`` a batch
 gives the same rows on every attempt, which keeps several tables of one job in agreement. Runs of small folders are
 rewritten into one, so that a long-lived stream reads few files. One job at a time may write a table.
+
+A table that is looked up has an *index*: its rows are stored in small Parquet pages, sorted by a hash of the index
+columns. A batch hands the hashes that it needs to the scan, which then reads about one page for each, however large
+the table has grown.
 """
 
 from __future__ import annotations
@@ -11,8 +15,8 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +34,10 @@ MAX_BATCHES_PER_FOLDER = FOLDERS_PER_MERGE**3
 # How long merged-away folders stay for readers that have already listed them.
 RETENTION_SECONDS = 3_600
 
+INDEX_PAGE_ROWS = 100
+# A longer filter no longer compiles, so a batch with more keys than this reads the days that it touches instead.
+MAX_PROBED_KEYS = 1_024
+
 _FOLDER_NAME = re.compile(r"batches_(-?\d+)_(-?\d+)_[0-9a-f]+")
 
 
@@ -43,14 +51,32 @@ class _Folder(NamedTuple):
         return self.last - self.first + 1
 
 
+def _slot_in(slots: Sequence[int]) -> str:
+    return f"_slot IN ({', '.join(map(str, slots))})"
+
+
+def _any_slot(slots: Sequence[int]) -> str:
+    """A balanced tree of short lists. Parquet would narrow a list of over ten values to its least and greatest."""
+    if len(slots) <= 10:
+        return _slot_in(slots)
+    half = (len(slots) + 10) // 20 * 10
+    return f"({_any_slot(slots[:half])} OR {_any_slot(slots[half:])})"
+
+
 class AppendTable:
-    """A table to which batches add rows. ``day`` names a date column by which reads can skip files."""
+    """A table to which batches add rows.
+
+    ``day`` names a date column by which reads can skip files, and ``index`` the columns by which they can skip pages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, day: str | None = None, index: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.day = day
+        self.index = list(index)
         self._stored_schema = self.schema
         self._folders = self._find_folders()
         self._written: set[str] = set()
@@ -78,16 +104,22 @@ class AppendTable:
         folders = self._before(before)
         return self._current(self._scan(folders), folders)
 
-    def read_days(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The part of the table with the days that ``rows`` have in the ``day`` column."""
+    def read_since(self, time: str, micros: int, before: int | None = None) -> DataFrame:
+        """The rows whose ``time`` is not before a moment in epoch microseconds. ``day`` must be that time's day."""
+        moment = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
         folders = self._before(before)
-        return self._current(self._scan(folders, self._days_of(rows)), folders)
+        stored = self._scan(folders, lambda day: day >= str(moment.date()))
+        return self._current(stored.where(F.col(time) >= F.lit(moment)), folders)
+
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
+        """The stored rows that equal one of ``rows`` in the columns ``on``, by default those of the index."""
+        on, folders = list(on or self.index), self._before(before)
+        wanted = self._conform(rows, on).distinct()
+        return self._current(self._scan_for(wanted, folders).join(wanted, on, "left_semi"), folders)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch wrote."""
-        folders = [folder for folder in self._folders if folder.first == folder.last == batch_id]
-        if not folders:
-            raise LookupError(f"{self.path} does not hold batch {batch_id} on its own")
+        folders = self._own_folders(batch_id)
         return self._current(self._scan(folders), folders)
 
     def unused_folders(self) -> list[str]:
@@ -97,11 +129,23 @@ class AppendTable:
 
     def _current(self, stored: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         """The table's rows, given what some of its folders hold."""
-        return stored
-
-    def _days_of(self, rows: DataFrame) -> list[date]:
-        """The distinct days of some rows, which the calendar keeps few."""
-        return [day for (day,) in rows.select(self.day).distinct().collect()]
+        return stored.select(*self.schema.names)
+
+    def _scan_for(self, wanted: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        """A scan that skips the days and the pages that cannot hold the wanted values. The calendar keeps days few."""
+        by_day, by_slot = self.day in wanted.columns, bool(self.index) and set(self.index) <= set(wanted.columns)
+        if not (by_day or by_slot) or all(folder.last == SEED_BATCH for folder in folders):
+            return self._scan(folders)
+        day = F.col(self.day) if by_day else F.lit(0)
+        probes = wanted.select(day, F.hash(*self.index)).distinct().take(MAX_PROBED_KEYS + 1) if by_slot else []
+        by_slot = by_slot and len(probes) <= MAX_PROBED_KEYS
+        days = list({probe[0] for probe in (probes if by_slot else wanted.select(day).distinct().collect())})
+        stored = self._scan(folders if days else [], set(map(str, days)).__contains__ if by_day else None)
+        if by_slot and probes:
+            # The set judges rows quickly and the tree skips pages. Rows stored without an index have no slot.
+            slots = sorted({slot for _, slot in probes})
+            stored = stored.where(f"_slot IS NULL OR {_slot_in(slots)} AND {_any_slot(slots)}")
+        return stored.where(day.isin(days))
 
     def _conform(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         return rows.select(*(F.col(name).cast(self.schema[name].dataType) for name in names))
@@ -109,6 +153,12 @@ class AppendTable:
     def _before(self, batch_id: int | None) -> list[_Folder]:
         return [folder for folder in self._folders if batch_id is None or folder.last < batch_id]
 
+    def _own_folders(self, batch_id: int) -> list[_Folder]:
+        folders = [folder for folder in self._folders if folder.first == folder.last == batch_id]
+        if not folders:
+            raise LookupError(f"{self.path} does not hold batch {batch_id} on its own")
+        return folders
+
     def _list_folders(self) -> list[_Folder]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, entry_names(self.spark, self.path)))
         return [_Folder(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names]
@@ -121,19 +171,19 @@ class AppendTable:
                 current.append(folder)
         return current
 
-    def _scan(self, folders: Sequence[_Folder], days: Sequence[date] | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder], needs_day: Callable[[str], bool] | None = None) -> DataFrame:
+        schema = StructType([*self._stored_schema]).add("_slot", "integer")
         paths = []
         for folder in folders:
-            if days is None or folder.batches == 1:
+            if needs_day is None or folder.batches == 1:
                 paths.append(folder.path)
             else:
-                wanted = {f"_day={day}" for day in days}.intersection(entry_names(self.spark, folder.path))
-                paths += [f"{folder.path}/{name}" for name in sorted(wanted)]
+                days = (name[5:] for name in entry_names(self.spark, folder.path) if name.startswith("_day="))
+                paths += [f"{folder.path}/_day={day}" for day in days if needs_day(day)]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        rows = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", "true").parquet(*paths)
-        return rows if days is None else rows.where(F.col(self.day).isin(list(days)))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
         if not self.has(batch_id):
@@ -143,11 +193,17 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Folder:
         folder = _Folder(first, last, f"{self.path}/batches_{first}_{last}_{uuid.uuid4().hex[:12]}")
-        writer = rows.write
-        if folder.batches > 1 and self.day:
-            writer = rows.withColumn("_day", F.col(self.day)).hint("rebalance", "_day").write.partitionBy("_day")
+        by_day = ["_day"] if folder.batches > 1 and self.day else []
+        rows = rows.drop("_slot").withColumns({name: F.col(self.day) for name in by_day})
+        if self.index:
+            # Each stretch of slots goes to one file, so that a probe does not find a page to read in every file.
+            rows = rows.withColumn("_slot", F.hash(*self.index)).withColumn("_stretch", F.shiftright("_slot", 26))
+            rows = rows.hint("rebalance", *by_day, "_stretch").drop("_stretch").sortWithinPartitions(*by_day, "_slot")
         elif folder.batches > 1:
-            writer = rows.hint("rebalance").write
+            rows = rows.hint("rebalance", *by_day)
+        writer = rows.write.partitionBy(by_day)
+        if self.index:
+            writer = writer.option("parquet.page.row.count.limit", INDEX_PAGE_ROWS)
         marking_completion(writer).parquet(folder.path)
         self._written.add(folder.path)
         return folder
@@ -175,10 +231,18 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per ``key``, where the newest batch wins. ``day``, if given, is part of the key."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], day: str | None = None) -> None:
-        super().__init__(spark, path, schema, day)
+    """A table with one row per ``key``, where the newest batch wins. ``day`` and ``index`` are parts of the key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        day: str | None = None,
+        index: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema, day, index)
         self.key = list(key)
         self._stored_schema = StructType.fromDDL(f"{schema}, _batch long, _removed boolean")
 
@@ -191,25 +255,33 @@ class KeyedTable(AppendTable):
         if replacing is not None:
             gone = self._conform(replacing, self.key).distinct().join(changes, self.key, "left_anti")
             changes = changes.unionByName(gone.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        self._commit(changes.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+        self._store(changes, batch_id)
+
+    def add(self, amounts: DataFrame, batch_id: int, drop_zeros: bool = False) -> None:
+        """Add one row of amounts per key to all the other columns, upserting the new totals.
 
-    def add(self, amounts: DataFrame, batch_id: int) -> None:
-        """Add one row of amounts per key to all the other columns, upserting the new totals."""
-        if self.has(batch_id):
+        With ``drop_zeros``, a key is removed once all its totals have been taken back.
+        """
+        if self.has(batch_id) or not self.has_history(batch_id):
+            self.upsert(amounts, batch_id)
             return
-        if self.has_history(batch_id):
-            amounts = materialize(self._conform(amounts, self.schema.names))
-            sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-            amounts = self.matching(amounts, before=batch_id).union(amounts).groupBy(*self.key).agg(*sums)
-        self.upsert(amounts, batch_id)
+        amounts = materialize(self._conform(amounts, self.schema.names))
+        summed = [name for name in self.schema.names if name not in self.key]
+        both = self.matching(amounts, before=batch_id).union(amounts)
+        totals = both.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in summed))
+        is_gone = F.lit(drop_zeros) & F.forall(F.array(*summed), lambda total: total == 0)
+        self._store(totals.withColumn("_removed", is_gone), batch_id)
+
+    def removals(self, batch_id: int) -> DataFrame:
+        """The keys that the newest batch removed."""
+        return self._scan(self._own_folders(batch_id)).where("_removed").select(*self.key)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows that equal one of ``rows`` in the key, or in the key columns ``on``."""
-        on = list(on or self.key)
-        folders = self._before(before)
-        days = self._days_of(rows) if self.day in on and sum(folder.batches for folder in folders) > 1 else None
-        found = self._scan(folders, days).join(rows.select(*on).distinct(), on, "left_semi")
-        return self._current(found, folders)
+        return super().matching(rows, on or self.key, before)
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        self._commit(changes.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     def _condense(self, stored: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         if len(folders) <= 1:

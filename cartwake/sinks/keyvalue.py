@@ -1,56 +1,131 @@
-"""Mirroring serving tables into Redis, for readers that look values up by key.
+"""The key-value serving store, in Redis or in a folder, for readers that look values up by key.
 
+An *entry* is a ``store_key`` that names a set or a hash, its ``kind``, a member or ``field``, and a hash's ``value``.
 Only absolute values are sent, never increments, so a task or a batch that runs twice does no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cartwake.functions.columns import ColumnOrName, as_column
+from cartwake.sinks.batch_tables import KeyedTable
 
 REDIS_URL_SETTING = "spark.cartwake.redis.url"
+ENTRY_SCHEMA = "store_key string, kind string, field string, value string"
+
+
+def set_entries(rows: DataFrame, key: ColumnOrName, member: ColumnOrName) -> DataFrame:
+    """Rows as the members of sets."""
+    return _entries(rows, key, F.lit("set"), member, F.lit(None))
+
+
+def hash_entries(rows: DataFrame, key: ColumnOrName, field: ColumnOrName, value: ColumnOrName) -> DataFrame:
+    """Rows as the fields of hashes."""
+    return _entries(rows, key, F.lit("hash"), field, value)
+
+
+def _entries(rows: DataFrame, *parts: ColumnOrName) -> DataFrame:
+    return rows.select(*(as_column(part).cast("string") for part in parts)).toDF("store_key", "kind", "field", "value")
 
 
 @dataclass(frozen=True)
-class KeyValueMirror:
-    """``connect`` is called once per task and returns a client with the interface of ``redis.Redis``."""
+class RedisStore:
+    """``connect`` is called once per task and returns a client with the interface of ``redis.Redis`` that decodes."""
 
+    spark: SparkSession
     connect: Callable[[], Any]
     commands_per_trip: int = 1_000
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> KeyValueMirror | None:
-        """The mirror that the session's settings name, if any. It needs the ``redis`` package on the executors."""
-        url = spark.conf.get(REDIS_URL_SETTING, None)
+    def at(cls, spark: SparkSession, url: str) -> RedisStore:
+        """The store at a URL. It needs the ``redis`` package on the executors."""
 
         def connect() -> Any:
             import redis
 
-            return redis.Redis.from_url(url)
+            return redis.Redis.from_url(url, decode_responses=True)
+
+        return cls(spark, connect)
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> RedisStore | None:
+        """The store that the session's settings name, if any."""
+        url = spark.conf.get(REDIS_URL_SETTING, None)
+        return cls.at(spark, url) if url else None
 
-        return cls(connect) if url else None
+    def put(self, entries: DataFrame) -> None:
+        """Add the members and set the fields."""
+        self._send(entries, {"set": "sadd", "hash": "hset"})
 
-    def add_members(self, rows: DataFrame, key: ColumnOrName, member: ColumnOrName) -> None:
-        self._send("sadd", rows, key, member)
+    def remove(self, entries: DataFrame) -> None:
+        """Remove the members and the fields."""
+        self._send(entries.withColumn("value", F.lit(None).cast("string")), {"set": "srem", "hash": "hdel"})
 
-    def set_fields(self, rows: DataFrame, key: ColumnOrName, field: ColumnOrName, value: ColumnOrName) -> None:
-        self._send("hset", rows, key, field, value)
+    def entries(self, prefixes: Sequence[str]) -> DataFrame:
+        """The entries whose ``store_key`` begins with one of ``prefixes``. Tasks read each set or hash page by page."""
+        connect, page = self.connect, self.commands_per_trip
 
-    def _send(self, command: str, rows: DataFrame, *arguments: ColumnOrName) -> None:
+        def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            with connect() as client:
+                for prefix in (prefix for batch in batches for prefix in batch["prefix"]):
+                    yield pd.DataFrame({"store_key": list(client.scan_iter(f"{prefix}*", count=page))}, dtype=object)
+
+        def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            with connect() as client:
+                for key in (key for batch in batches for key in batch["store_key"]):
+                    kind, items = client.type(key), iter(())
+                    if kind == "set":
+                        items = ((member, None) for member in client.sscan_iter(key, count=page))
+                    elif kind == "hash":
+                        items = client.hscan_iter(key, count=page)
+                    while rows := [(key, kind, *item) for item in islice(items, page)]:
+                        yield pd.DataFrame(rows, columns=["store_key", "kind", "field", "value"])
+
+        wanted = self.spark.range(1).select(F.explode(F.lit(list(prefixes))).alias("prefix"))
+        names = wanted.mapInPandas(keys, "store_key string").distinct()
+        # A scan may return an entry more than once.
+        spread = names.repartition(self.spark.sparkContext.defaultParallelism, "store_key")
+        return spread.mapInPandas(contents, ENTRY_SCHEMA).dropDuplicates(["store_key", "field"])
+
+    def _send(self, entries: DataFrame, commands: dict[str, str]) -> None:
         connect, commands_per_trip = self.connect, self.commands_per_trip
 
-        def send_partition(commands: Iterable[Row]) -> None:
+        def send_partition(rows: Iterable[Row]) -> None:
             with connect() as client:
                 queue = client.pipeline(transaction=False)
-                for number, values in enumerate(commands, start=1):
-                    getattr(queue, command)(*values)
+                for number, (key, kind, field, value) in enumerate(rows, start=1):
+                    getattr(queue, commands[kind])(key, field, *([] if value is None else [value]))
                     if number % commands_per_trip == 0:
                         queue.execute()
                 queue.execute()
 
-        rows.select(*(as_column(argument).cast("string") for argument in arguments)).foreachPartition(send_partition)
+        entries.foreachPartition(send_partition)
+
+
+class FolderStore:
+    """The same entries as a keyed Parquet table, which needs no server. A write that is stopped changes nothing."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, ENTRY_SCHEMA, ["store_key", "field"])
+
+    def put(self, entries: DataFrame) -> None:
+        """Add the members and set the fields."""
+        self._table.upsert(entries, self._table.next_batch)
+
+    def entries(self, prefixes: Sequence[str]) -> DataFrame:
+        """The entries whose ``store_key`` begins with one of ``prefixes``."""
+        return self._table.read().where(F.exists(F.lit(list(prefixes)), lambda prefix: F.startswith("store_key", prefix)))
+
+
+def open_store(spark: SparkSession, address: str) -> RedisStore | FolderStore:
+    """A ``redis://`` or ``rediss://`` URL names a Redis server, and anything else a folder."""
+    is_redis = address.startswith(("redis://", "rediss://"))
+    return RedisStore.at(spark, address) if is_redis else FolderStore(spark, address.rstrip("/"))

@@ -13,14 +13,14 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from contextlib import suppress
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from cartwake.catalog import attach_database
 from cartwake.folders import entry_names, is_complete, marking_completion
-from cartwake.workspace import new_folder
+from cartwake.session import settings_under
+from cartwake.workspace import home_folder
 
 JDBC_SETTING_PREFIX = "spark.cartwake.jdbc."
 
@@ -35,8 +35,8 @@ class Target(ABC):
         """Add rows to a table, creating it if need be."""
 
     @abstractmethod
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as stored."""
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return them as stored. Only files can be partitioned."""
 
     @abstractmethod
     def read(self, table: str) -> DataFrame:
@@ -48,48 +48,49 @@ class JdbcTarget(Target):
 
     def __init__(self, spark: SparkSession, url: str) -> None:
         self.spark = spark
-        self.options = {
-            name.removeprefix(JDBC_SETTING_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(JDBC_SETTING_PREFIX)
-        } | {"url": url}
+        self.options = settings_under(spark, JDBC_SETTING_PREFIX) | {"url": url}
 
     def append(self, table: str, rows: DataFrame) -> None:
-        # Reading fails if the table is yet to be created. Any other fault will fail the write as well.
-        with suppress(Py4JJavaError, AnalysisException):
-            rows = rows.toDF(*self.read(table).columns)
-        rows.write.format("jdbc").options(dbtable=table, **self.options).mode("append").save()
+        self._writer(table, rows.limit(0)).mode("ignore").save()
+        self._writer(table, rows.toDF(*self.read(table).columns)).mode("append").save()
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        rows.write.format("jdbc").options(dbtable=table, **self.options).mode("overwrite").save()
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        self._writer(table, rows).mode("overwrite").save()
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(dbtable=table, **self.options).load()
 
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(dbtable=table, **self.options)
+
+
+def _file_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Partitions are rebalanced first, so that a small one is one file and a large one is written by many tasks."""
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    return marking_completion(writer.format("parquet"))
+
 
 class CatalogTarget(Target):
-    """A catalog database. If it is missing, it is created at ``location`` or else in the shared folder."""
+    """A catalog database. If it is missing, it is created at ``location`` or else where its name says."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
         self.database = database
-        if not spark.catalog.databaseExists(database):
-            quoted = (location or new_folder(spark, "database")).replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{quoted}'", args={"name": database})
+        attach_database(spark, database, location)
         self.location = spark.catalog.getDatabase(database).locationUri
 
     def append(self, table: str, rows: DataFrame) -> None:
         name = f"{self.database}.{table}"
         if not self.spark.catalog.tableExists(name):
             self.spark.catalog.createTable(name, f"{self.location}/{table}", "parquet", rows.schema)
-        rows.select(*self.spark.table(name).columns).write.insertInto(name)
+        marking_completion(rows.select(*self.spark.table(name).columns).write).insertInto(name)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         # With its path spelled out, a table can also be written over what an interrupted run left there.
-        writer = rows.write.format("parquet").option("path", f"{self.location}/{table}")
+        writer = _file_writer(rows, partition_by).option("path", f"{self.location}/{table}")
         writer.mode("overwrite").saveAsTable(f"{self.database}.{table}")
-        return self.read(table)
+        return self.read(table).select(*rows.columns)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")
@@ -105,10 +106,11 @@ class FolderTarget(Target):
         self.folder = folder.rstrip("/")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "")
+        self._write(table, _file_writer(rows, ()), "")
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        return self.spark.read.schema(rows.schema).parquet(self._write(table, rows, self._REPLACES))
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        path = self._write(table, _file_writer(rows, partition_by), self._REPLACES)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def read(self, table: str) -> DataFrame:
         current = []
@@ -125,20 +127,20 @@ class FolderTarget(Target):
     def _runs(self, table: str) -> list[str]:
         return [name for name in entry_names(self.spark, f"{self.folder}/{table}") if name.startswith("run-")]
 
-    def _write(self, table: str, rows: DataFrame, suffix: str) -> str:
+    def _write(self, table: str, writer: DataFrameWriter, suffix: str) -> str:
         number = 1 + max((int(run.split("-")[1]) for run in self._runs(table)), default=0)
         path = f"{self.folder}/{table}/run-{number:08d}-{uuid.uuid4().hex[:8]}{suffix}"
-        marking_completion(rows.write).parquet(path)
+        writer.save(path)
         logger.info("wrote %s", path)
         return path
 
 
 def open_target(spark: SparkSession, target: Target | str | None) -> Target:
-    """The target that a text names; a new folder in the shared folder for ``None``."""
+    """The target that a text names; the folder ``output`` of the home folder for ``None``."""
     if isinstance(target, Target):
         return target
     if target is None:
-        return FolderTarget(spark, new_folder(spark, "output"))
+        return FolderTarget(spark, home_folder(spark, "output"))
     if target.startswith("jdbc:"):
         return JdbcTarget(spark, target)
     if target.startswith("database:"):

@@ -6,41 +6,54 @@ Both can be written to, read back and followed, and both present their records w
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwake.session import settings_under
 from cartwake.sources.schemas import AD_LOG
 
-# A field may hold a line break, which would cut a record of a text file in two. These are written in its place.
-_TEXT_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
-_RECORDS_PER_FILE = 250_000
+KAFKA_SETTING_PREFIX = "spark.cartwake.kafka."
+
+# The subfolders of a delivery. No line can hold a record with a line break, so those records are set apart as JSON.
+_FORM, _VERBATIM, _AS_JSON = "record_form", "text", "json"
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic of UTF-8 records without keys. It needs Spark's Kafka connector on the class path."""
+    """A topic of UTF-8 records without keys. It needs Spark's Kafka connector on the class path.
+
+    ``client_settings`` such as ``group.id`` go to the Kafka client, as do the session's settings
+    ``spark.cartwake.kafka.<name>``, which are the better place for secrets.
+    """
 
     brokers: str
     topic: str = AD_LOG.name
     starting_offsets: str = "latest"
+    client_settings: Mapping[str, str] = field(default_factory=dict)
 
     def follow(self, spark: SparkSession, max_per_batch: int | None = None) -> DataFrame:
         """The topic as a stream. A checkpoint's offsets take precedence over ``starting_offsets``."""
-        options = self._subscription() | {"startingOffsets": self.starting_offsets}
+        options = self.client_options(spark) | {"subscribe": self.topic, "startingOffsets": self.starting_offsets}
         if max_per_batch:
             options["maxOffsetsPerTrigger"] = str(max_per_batch)
         return kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, lines: DataFrame) -> DataFrame:
         """Send the ``line`` column, at least once, and return all records that the topic then holds."""
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
-        lines.select(F.col("line").alias("value")).write.format("kafka").options(**options).save()
-        return kafka_records(lines.sparkSession.read.format("kafka").options(**self._subscription()).load())
+        spark, options = lines.sparkSession, self.client_options(lines.sparkSession)
+        lines.select(F.col("line").alias("value")).write.format("kafka").options(topic=self.topic, **options).save()
+        return kafka_records(spark.read.format("kafka").options(subscribe=self.topic, **options).load())
 
-    def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, "subscribe": self.topic}
+    def client_options(self, spark: SparkSession) -> dict[str, str]:
+        """The client's settings as the connector takes them."""
+        settings = {**settings_under(spark, KAFKA_SETTING_PREFIX), **self.client_settings}
+        return {f"kafka.{name}": value for name, value in (settings | {"bootstrap.servers": self.brokers}).items()}
 
 
 @dataclass(frozen=True)
@@ -50,31 +63,49 @@ class TextFolder:
     path: str
 
     def follow(self, spark: SparkSession, max_per_batch: int | None = None) -> DataFrame:
-        """The folder as a stream. Files are read whole to number their lines; :meth:`publish` keeps them small."""
+        """The folder as a stream.
+
+        A large file is read by several tasks. Each numbers its lines from the byte at which its part of the file
+        begins, so offsets are unique and ascending, but jump between the parts.
+        """
+
+        def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            earlier: Counter = Counter()
+            for lines in batches:
+                offsets = lines["log_offset"].to_numpy(copy=True)
+                for part, rows in lines.groupby(["log_partition", "log_offset"]).indices.items():
+                    offsets[rows] += range(earlier[part], earlier[part] + len(rows))
+                    earlier[part] += len(rows)
+                yield lines.assign(log_offset=offsets)
+
         reader = spark.readStream.option("maxFilesPerTrigger", max_per_batch) if max_per_batch else spark.readStream
-        files = reader.text(self.path, wholetext=True, recursiveFileLookup=True).where(F.col("value") != "")
-        lines = files.select(
+        # The line that begins right at the first byte of a later part still belongs to the part before.
+        start = F.col("_metadata.file_block_start")
+        records = reader.text(self.path, lineSep="\n", recursiveFileLookup=True).select(
             F.xxhash64("_metadata.file_path").alias("log_partition"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("place", "value"),
+            (start + (start > 0).cast("long")).alias("log_offset"),
+            F.unix_micros("_metadata.file_modification_time").alias("arrived_at"),
+            _line(),
         )
-        return lines.select("log_partition", F.col("place").cast("long").alias("log_offset"), "arrived_at", _line())
+        records = records.mapInPandas(numbered, records.schema)
+        return records.withColumn("arrived_at", F.timestamp_micros("arrived_at"))
 
     def publish(self, lines: DataFrame) -> DataFrame:
         """Add the ``line`` column to the folder as a new delivery, and return that delivery as read back."""
-        escaped = F.col("line")
-        for character, escape in _TEXT_ESCAPES:
-            escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+        breaks = F.col("line").rlike("[\r\n]")
+        records = lines.select(
+            F.when(breaks, F.to_json(F.struct("line"))).otherwise(F.col("line")),
+            F.when(breaks, _AS_JSON).otherwise(_VERBATIM).alias(_FORM),
+        )
         delivery = f"{self.path}/delivery-{uuid.uuid4().hex}"
-        lines.select(escaped).write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(delivery)
-        return lines.sparkSession.read.text(delivery).select(_line())
+        records.write.partitionBy(_FORM).text(delivery)
+        return lines.sparkSession.read.text(delivery, recursiveFileLookup=True).select(_line())
 
 
 def _line() -> Column:
-    text = F.col("value")
-    for character, escape in reversed(_TEXT_ESCAPES):
-        text = F.replace(text, F.lit(escape), F.lit(character))
-    return text.alias("line")
+    is_json = F.col("_metadata.file_path").contains(f"/{_FORM}={_AS_JSON}/")
+    decoded = F.from_json("value", "line string")["line"]
+    return F.when(is_json, decoded).otherwise(F.regexp_replace("value", r"\r\z", "")).alias("line")
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
@@ -88,9 +119,10 @@ def kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def open_channel(address: str) -> KafkaTopic | TextFolder:
-    """``kafka://<brokers>[/<topic>][?from=earliest]`` names a topic, and anything else a text folder."""
+    """``kafka://<brokers>[/<topic>][?from=earliest&group.id=...]`` names a topic, and anything else a text folder."""
     if not address.startswith("kafka://"):
         return TextFolder(address.rstrip("/"))
-    place, _, start = address.removeprefix("kafka://").partition("?from=")
+    place, _, query = address.removeprefix("kafka://").partition("?")
     brokers, _, topic = place.partition("/")
-    return KafkaTopic(brokers, topic or KafkaTopic.topic, start or KafkaTopic.starting_offsets)
+    settings = dict(parse_qsl(query))
+    return KafkaTopic(brokers, topic or KafkaTopic.topic, settings.pop("from", KafkaTopic.starting_offsets), settings)

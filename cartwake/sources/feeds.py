@@ -39,20 +39,20 @@ class Feed:
     batch_seconds: int = BATCH_SECONDS
     max_per_batch: int | None = None
 
-    def open(self, spark: SparkSession, source: str, table: Table = AD_LOG, in_order: bool = False) -> DataFrame:
+    def open(self, spark: SparkSession, source: str, table: Table = AD_LOG) -> DataFrame:
         """A table of ``source`` as a stream with its declared schema. Files added to it later are new records.
 
-        A backlog is worked off in batches that fit the cluster. The files of an archive need not be in order of
-        arrival, though, so a job that needs its records ``in_order`` catches up in one batch, which it orders itself.
+        A backlog is worked off in batches that fit the cluster. Its files need not be in order of arrival, so no job
+        may depend on the order of its batches.
         """
         if self.channel and table == AD_LOG:
             return open_channel(self.channel).follow(spark, self.max_per_batch)
         reader = spark.readStream
         if self.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_per_batch)
-        elif self.follow or not in_order:
+        else:
             reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-        if name := catalog_name(source, table):
+        if name := catalog_name(spark, source, table):
             return require_schema(reader.table(name), table)
         _check_files(spark, source, table)
         # Written as a pattern, the path may be a single file as well as a folder.

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 
 @dataclass(frozen=True)
@@ -46,6 +55,11 @@ CONDITIONS = _table("report_conditions", condition_name=_TEXT, params_json=_TEXT
 
 AD_LOG = _table("ads_log", log_partition=_LONG, log_offset=_LONG, arrived_at=TimestampType(), line=_TEXT)
 
+# Bans and pardons that operators enter by hand.
+BLACKLIST_EDITS = _table(
+    "blacklist_edits", edit_id=_LONG, user_id=_TEXT, edited_at=TimestampType(), banned=BooleanType()
+)
+
 # A dump of the key-value serving store, from which the streaming jobs start.
 BLACKLIST = _table("ad_blacklist", user_id=_TEXT)
 STORED_USER_COUNTS = _table("stored_user_counts", counter_key=_TEXT, click_count=_LONG)

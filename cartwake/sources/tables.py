@@ -9,10 +9,13 @@ A *source* says where tables lie:
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
-from cartwake.folders import entry_names
+from cartwake.catalog import attach_database
+from cartwake.folders import entry_names, hadoop_path
 from cartwake.sources.schemas import ACTIONS, AD_LOG, Table
 
 
@@ -20,10 +23,13 @@ class SchemaError(ValueError):
     """A table lacks a declared column, or has it with another type."""
 
 
-def catalog_name(source: str, table: Table) -> str | None:
-    """The table's name in the catalog, or ``None`` if the source is a path."""
-    scheme, _, name = source.partition(":")
-    return {"database": f"{name}.{table.name}", "table": name}.get(scheme) if name else None
+def catalog_name(spark: SparkSession, source: str, table: Table) -> str | None:
+    """The table's name in the catalog, or ``None`` if the source is a path. A stored database is attached for it."""
+    scheme, _, place = source.partition(":")
+    name = {"database": f"{place}.{table.name}", "table": place}.get(scheme) if place else None
+    if name and name.count(".") == 1:
+        attach_database(spark, name.partition(".")[0], create=False)
+    return name
 
 
 def table_path(source: str, table: Table) -> str:
@@ -62,17 +68,24 @@ def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """A table of a source, with its declared columns. Raises :class:`SchemaError` if one is missing or mistyped."""
-    name = catalog_name(source, table)
+    name = catalog_name(spark, source, table)
     return require_schema(spark.table(name) if name else _read_parquet(spark, table_path(source, table), table), table)
 
 
 def reread_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """Read a table that others change while a stream runs, forgetting the files that the catalog remembers."""
-    if name := catalog_name(source, table):
+    if name := catalog_name(spark, source, table):
         spark.catalog.refreshTable(name)
     return read_table(spark, source, table)
 
 
+def table_version(rows: DataFrame) -> frozenset[tuple[str, int, int]]:
+    """The path, size and modification time of a table's files, which tell that it has changed without reading it."""
+    places = (hadoop_path(rows.sparkSession, unquote(file)) for file in rows.inputFiles())
+    statuses = (file_system.getFileStatus(location) for file_system, location in places)
+    return frozenset((status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses)
+
+
 def read_actions(spark: SparkSession, source: str) -> DataFrame:
     """A source's action table."""
     return read_table(spark, source, ACTIONS)

@@ -1,90 +1,147 @@
 """The feedback loop between click counters and the blacklist.
 
 Bans take effect at the end of each epoch-aligned interval of arrival time. The interval in which a counter reaches
-the threshold still counts in full, and the user's later clicks, on any ad, are dropped. The blacklist records that
-moment, so the outcome is the same whether a micro-batch holds part of an interval or, after an outage, thousands.
+the threshold still counts in full, and the user's later clicks, on any ad, are dropped.
 
-A *tick* is a number of ``clicks`` by one user on one counter in one interval, whose start is its ``arrived_at``.
+A *tick* is a number of ``clicks`` by one user on one counter in one interval, whose start is its ``arrived_at``. All
+ticks are kept. When a batch brings a user an interval that is not later than all known ones, the user is wound back to
+it and played forward again, which may move a ban. So bans and counters do not depend on how records fall into batches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import floor_time, plus_seconds
+from cartwake.functions.columns import sum_if
+from cartwake.functions.times import floor_time, plus_seconds, utc_day
 from cartwake.operators.skew import HotKeys, find_hot_keys, fold_hot_copies, salted_join
+from cartwake.parallel import side_by_side
 from cartwake.settings import BAN_THRESHOLD, BATCH_SECONDS
-from cartwake.sinks.batch_tables import SEED_BATCH, AppendTable, KeyedTable
-from cartwake.workspace import materialize, materialize_measured
+from cartwake.sinks.batch_tables import AppendTable, KeyedTable
+from cartwake.workspace import materialize, materialize_counted, materialize_measured
 
 # `banned_at` is null for the users who were listed from outside, none of whose clicks count from then on.
 BLACKLIST_SCHEMA = "user_id string, banned_at timestamp"
 
 
-def drop_banned(rows: DataFrame, bans: DataFrame, hot_users: HotKeys) -> DataFrame:
-    """The rows whose ``arrived_at`` is before any ban of their user. The blacklist grows, so no broadcast is forced."""
+def as_bans(users: DataFrame) -> DataFrame:
+    """Users who are listed from outside, as rows of the blacklist."""
+    return users.select("user_id", F.lit(None).cast("timestamp").alias("banned_at"))
+
+
+def _judge(rows: DataFrame, bans: DataFrame, hot_users: HotKeys) -> DataFrame:
+    """Add whether a row is ``accepted``. The blacklist grows, so no broadcast is forced."""
     judged = salted_join(rows, bans.withColumn("_banned", F.lit(True)), hot_users, "left")
-    return judged.where(F.col("_banned").isNull() | (F.col("arrived_at") < F.col("banned_at"))).select(*rows.columns)
+    in_time = F.coalesce(F.col("arrived_at") < F.col("banned_at"), F.col("_banned").isNull())
+    return judged.select(*rows.columns, in_time.alias("accepted"))
 
 
-def _as_bans(users: DataFrame) -> DataFrame:
-    return users.select("user_id", F.lit(None).cast("timestamp").alias("banned_at"))
+def drop_banned(rows: DataFrame, bans: DataFrame, hot_users: HotKeys) -> DataFrame:
+    """The rows whose ``arrived_at`` is before any ban of their user."""
+    return _judge(rows, bans, hot_users).where("accepted").drop("accepted")
+
+
+def not_before(history: AppendTable, new: DataFrame, owner: Column, batch_id: int) -> DataFrame | None:
+    """The rows of earlier batches that did not arrive before their owner's first ``new`` row; ``None`` for none.
+
+    While records come in order of arrival, this reads no more than the last interval.
+    """
+    if not history.has_history(batch_id):
+        return None
+    firsts, measured = materialize_measured(
+        new.groupBy(owner.alias("_owner")).agg(F.min("arrived_at").alias("_since")),
+        earliest=F.min(F.unix_micros("_since")),
+    )
+    if measured["earliest"] is None:
+        return None
+    recent = history.read_since("arrived_at", measured["earliest"], before=batch_id).withColumn("_owner", owner)
+    later = salted_join(recent, firsts, find_hot_keys(recent, "_owner")).where("arrived_at >= _since")
+    later, count = materialize_counted(later.select(*history.schema.names))
+    return later if count else None
 
 
 @dataclass(frozen=True)
 class BanRule:
-    """Counts clicks under the key of ``counters``, and lists a user whose click finds its counter at the threshold."""
+    """Counts clicks under the key of ``counters``, and lists a user whose click finds its counter at the threshold.
 
+    A counter has its ``click_count``, and the ``seed`` that it started from if it was stored before the stream began.
+    """
+
+    ticks: AppendTable
     counters: KeyedTable
-    blacklist: AppendTable
+    blacklist: KeyedTable
     threshold: int = BAN_THRESHOLD
     interval_seconds: int = BATCH_SECONDS
 
-    def seed(self, users: DataFrame) -> None:
-        """Start the blacklist with these users, unless it has been started before."""
-        self.blacklist.append(_as_bans(users), SEED_BATCH)
-
-    def apply(self, clicks: DataFrame, batch_id: int, listed: DataFrame | None = None) -> DataFrame:
-        """Update the blacklist and the counters with a batch, and return its accepted clicks.
+    def apply(self, clicks: DataFrame, hot_users: HotKeys, batch_id: int, listed: DataFrame | None = None) -> None:
+        """Update the blacklist and the counters with a batch.
 
         Those of the ``listed`` users who are not banned yet are banned from this batch on.
         """
-        hot_users = find_hot_keys(clicks, "user_id")
-        if not self.counters.has(batch_id):
-            newly_listed = self._newly_listed(listed, batch_id)
-            standing = self.blacklist.read(before=batch_id).union(newly_listed)
-            ticks, keys_may_be_shared = self._count_ticks(clicks, standing, batch_id, hot_users)
-            bans = self._settle_bans(ticks, hot_users) if keys_may_be_shared else self._first_crossings(ticks)
-            # Clicks from before a ban can be delivered after it. They count, but must not list the user again.
-            self.blacklist.append(bans.join(standing, "user_id", "left_anti").union(newly_listed), batch_id)
-            final_counts = self._recount if keys_may_be_shared else self._last_totals
-            self.counters.upsert(final_counts(ticks, self.blacklist.changes(batch_id), hot_users), batch_id)
-        return drop_banned(clicks, self.blacklist.read(), hot_users)
+        interval = floor_time("arrived_at", self.interval_seconds)
+        placed = clicks.withColumns({"arrived_at": interval, "arrival_day": utc_day(interval)})
+        grain = [name for name in self.ticks.schema.names if name != "clicks"]
+        new = fold_hot_copies(placed.select(*grain), hot_users, "clicks")
+        side_by_side(
+            self.ticks.spark,
+            lambda: self.ticks.append(new, batch_id),
+            lambda: self.counters.has(batch_id) or self._play(new, hot_users, batch_id, listed),
+        )
+
+    def accepted(self, clicks: DataFrame, hot_users: HotKeys) -> DataFrame:
+        """The clicks that the blacklist, as it stands, lets pass."""
+        return drop_banned(clicks, self.blacklist.matching(clicks), hot_users)
+
+    def revoked(self, accepted: AppendTable, hot_users: HotKeys, batch_id: int) -> DataFrame:
+        """The clicks that earlier batches accepted, and that this one has put behind a ban."""
+        bans = self.blacklist.changes(batch_id).dropna().withColumnRenamed("banned_at", "arrived_at")
+        behind = not_before(accepted, bans, F.col("user_id"), batch_id)
+        if behind is None:
+            return accepted.read().limit(0)
+        return drop_banned(behind, self.blacklist.matching(bans, before=batch_id), hot_users)
+
+    def _play(self, new: DataFrame, hot_users: HotKeys, batch_id: int, listed: DataFrame | None) -> None:
+        # Users can spell the same joined key only if their ids end alike.
+        owner = F.col("user_id") if "user_id" in self.counters.key else F.substring_index("user_id", "_", -1)
+        later = not_before(self.ticks, new, owner, batch_id)
+        newly_listed = self._newly_listed(listed, batch_id)
+        involved = new if later is None else new.unionByName(later)
+        standing = self.blacklist.matching(involved, before=batch_id).union(newly_listed)
+        ticks, wound_back = new.withColumn("counted", F.lit(False)), None
+        if later is not None:
+            later = materialize(_judge(later, standing, hot_users).withColumnRenamed("accepted", "counted"))
+            ticks, wound_back = ticks.unionByName(later), standing.join(later.where("counted"), "user_id", "left_semi")
+            standing = standing.join(wound_back, "user_id", "left_anti")
+        stored = self.counters.matching(involved, before=batch_id)
+        ticks, keys_may_be_shared = self._count(drop_banned(ticks, standing, hot_users), stored)
+        bans = self._settle_bans(ticks, hot_users) if keys_may_be_shared else self._first_crossings(ticks)
+        self.blacklist.upsert(bans.union(newly_listed), batch_id, replacing=wound_back)
+        if keys_may_be_shared or later is not None:
+            counts = materialize(self._recount(ticks, self.blacklist.changes(batch_id), hot_users))
+            self.counters.upsert(counts.where("seed IS NOT NULL OR click_count > 0"), batch_id, counts.where("counted"))
+        else:
+            self.counters.upsert(self._last_totals(ticks, self.blacklist.changes(batch_id), hot_users), batch_id)
 
     def _newly_listed(self, listed: DataFrame | None, batch_id: int) -> DataFrame:
         """The bans that come from outside with this batch. A replay goes by what the first attempt saw."""
         if self.blacklist.has(batch_id):
             return self.blacklist.changes(batch_id).where(F.col("banned_at").isNull())
         known = self.blacklist.read()
-        return known.limit(0) if listed is None else _as_bans(listed.join(known, "user_id", "left_anti"))
+        return known.limit(0) if listed is None else as_bans(listed.join(known, "user_id", "left_anti"))
 
-    def _count_ticks(
-        self, clicks: DataFrame, standing: DataFrame, batch_id: int, hot_users: HotKeys
-    ) -> tuple[DataFrame, bool]:
-        """The ticks that the standing bans leave, with their counter's ``stored`` value and running ``total``.
+    def _count(self, ticks: DataFrame, counters: DataFrame) -> tuple[DataFrame, bool]:
+        """The ticks with their counter's running ``total``, and with its value before them all as ``stored``.
 
         Also tells whether two users may share a counter, which a joined key allows if an ad id has an underscore.
         """
         key = self.counters.key
-        interval = floor_time("arrived_at", self.interval_seconds).alias("arrived_at")
-        grain = dict.fromkeys([*key, "ad_id", "user_id"])
-        ticks = drop_banned(fold_hot_copies(clicks.select(*grain, interval), hot_users, "clicks"), standing, hot_users)
-        stored = self.counters.matching(clicks, before=batch_id).withColumnRenamed("click_count", "stored")
+        undone = F.sum(F.col("clicks") * F.col("counted").cast("long")).over(Window.partitionBy(*key))
+        ticks = ticks.join(counters, key, "left").withColumn("stored", F.zeroifnull("click_count") - undone)
         ticks, measured = materialize_measured(
-            self._with_totals(ticks.join(stored, key, "left").fillna({"stored": 0})),
+            self._with_totals(ticks.drop("click_count", "arrival_day")),
             ambiguous=F.count_if(F.col("ad_id").contains("_")),
         )
         return ticks, "user_id" not in key and measured["ambiguous"] > 0
@@ -105,9 +162,15 @@ class BanRule:
         return salted_join(ticks, new_bans, hot_users, "left").where(is_last).withColumnRenamed("total", "click_count")
 
     def _recount(self, ticks: DataFrame, new_bans: DataFrame, hot_users: HotKeys) -> DataFrame:
-        """A shared counter goes on after one user's ban, so its accepted ticks are summed afresh."""
-        counted = drop_banned(ticks, new_bans, hot_users).groupBy(*self.counters.key)
-        return counted.agg((F.max("stored") + F.sum("clicks")).alias("click_count"))
+        """A counter that is shared or was wound back has its accepted ticks summed afresh, which may leave nothing."""
+        return (
+            _judge(ticks, new_bans, hot_users)
+            .groupBy(*self.counters.key, "seed")
+            .agg(
+                (F.max("stored") + sum_if(F.col("accepted"), "clicks")).alias("click_count"),
+                F.bool_or("counted").alias("counted"),
+            )
+        )
 
     def _first_crossings(self, ticks: DataFrame) -> DataFrame:
         """The bans that the ticks' totals call for."""

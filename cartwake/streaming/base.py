@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartwake.folders import exists
 from cartwake.operators.clicks import REJECT_SCHEMA, parse_clicks, parse_records, readable_records, rejected_records
 from cartwake.parallel import side_by_side
-from cartwake.sinks.batch_tables import AppendTable, KeyedTable
-from cartwake.sinks.keyvalue import KeyValueMirror
+from cartwake.sinks.batch_tables import SEED_BATCH, AppendTable, KeyedTable
+from cartwake.sinks.keyvalue import RedisStore
 from cartwake.sources.feeds import LIVE, Feed
 from cartwake.workspace import new_folder, scratch_scope
 
@@ -25,6 +25,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
+# A query runs its first batch at once, so at this pace it runs no second one.
+_ONE_BATCH = Feed(batch_seconds=10**10)
 
 # Set on a stream's own copy of the session. A batch lives for seconds, so compressing it costs more than it saves, and
 # a small one should be kept as few partitions.
@@ -54,7 +56,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, store: str | None = None) -> None:
         self.spark = spark
         self.folder = f"{(store or new_folder(spark, 'store')).rstrip('/')}/{self.name}"
-        self.mirror = KeyValueMirror.from_session(spark)
+        self.mirror = RedisStore.from_session(spark)
         self._tables: list[AppendTable] = []
 
     @abstractmethod
@@ -92,6 +94,16 @@ class StreamJob(ABC):
             _stop(queries)
         return self.result()
 
+    def run_one_batch(self, stream: DataFrame) -> None:
+        """Take the next batch, if there is one, and stop as soon as it is committed."""
+        queries = self.start(stream, _ONE_BATCH)
+        try:
+            for query in queries:
+                while query.status["message"] != "Waiting for next trigger" and not query.awaitTermination(0.05):
+                    pass
+        finally:
+            _stop(queries)
+
     def each_batch(self, stream: DataFrame, handler: BatchHandler) -> DataStreamWriter:
         """Hand each batch's new or changed rows to ``handler``, which may get the newest batch more than once."""
 
@@ -115,16 +127,24 @@ class StreamJob(ABC):
 
         return self.each_batch(totals, upsert)
 
-    def append_table(self, name: str, schema: str, day: str | None = None) -> AppendTable:
+    def append_table(self, name: str, schema: str, day: str | None = None, index: Sequence[str] = ()) -> AppendTable:
         """Open one of the job's tables, to which batches add rows."""
-        self._tables.append(table := AppendTable(self.spark, f"{self.folder}/{name}", schema, day))
+        self._tables.append(table := AppendTable(self.spark, f"{self.folder}/{name}", schema, day, index))
         return table
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str], day: str | None = None) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: str, key: Sequence[str], day: str | None = None, index: Sequence[str] = ()
+    ) -> KeyedTable:
         """Open one of the job's tables, in which batches set rows by key."""
-        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day))
+        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day, index))
         return table
 
+    def seed_table(self, table: KeyedTable, rows: DataFrame, entries: DataFrame) -> None:
+        """Start a table with ``rows`` and the mirror with their ``entries``, unless the table was started before."""
+        if self.mirror and not table.has(SEED_BATCH):
+            self.mirror.put(entries)
+        table.upsert(rows, SEED_BATCH)
+
 
 def _stop(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
@@ -142,12 +162,15 @@ class AdLogJob(StreamJob):
 class ClickBatchJob(AdLogJob):
     """A job that keeps its state in tables, because it reads them back or starts from stored ones."""
 
+    # A job whose tables change their layout takes a new name for this, so that it refuses stores of the old layout.
+    checkpoint: ClassVar[str] = "log"
+
     @abstractmethod
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch of clicks."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"log": self.each_batch(stream, self.process)}
+        return {self.checkpoint: self.each_batch(stream, self.process)}
 
     def process(self, log: DataFrame, batch_id: int) -> None:
         if log.rdd.getNumPartitions() * 2 < self.spark.sparkContext.defaultParallelism:

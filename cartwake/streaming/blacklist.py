@@ -5,46 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.serving import BLACKLIST_SET, USER_COUNTS_HASH, USER_KEY_PARTS, counter_day, counter_key
+from cartwake.functions.serving import USER_COUNTS_HASH, USER_KEY_PARTS, counter_day, counter_key
+from cartwake.functions.times import utc_day
 from cartwake.jobs import job
-from cartwake.operators.clicks import BAN_KEY
+from cartwake.operators.clicks import BAN_KEY, CLICK_SCHEMA
+from cartwake.operators.skew import HotKeys, find_hot_keys
+from cartwake.parallel import side_by_side
+from cartwake.plans.serving.backup import ban_entries, counter_entries
 from cartwake.settings import BAN_THRESHOLD
-from cartwake.sinks.batch_tables import SEED_BATCH, KeyedTable
+from cartwake.sinks.batch_tables import SEED_BATCH
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import BLACKLIST, STORED_USER_COUNTS
-from cartwake.sources.tables import read_table, reread_table
-from cartwake.streaming.ban_rule import BLACKLIST_SCHEMA, BanRule
+from cartwake.sources.tables import read_table, reread_table, table_version
+from cartwake.streaming.ban_rule import BLACKLIST_SCHEMA, BanRule, as_bans
 from cartwake.streaming.base import ClickBatchJob
 
+_CLICKED = "event_day date, ad_id string, user_id string"
+
 
 class AdBlacklist(ClickBatchJob):
     """Keeps the blacklist, and the counts per day, ad and user that feed it. No ban is ever lifted."""
 
     name = "ad_blacklist"
+    checkpoint = "ticks"
+    counted_by = BAN_KEY
+    counter_columns = tick_columns = _CLICKED
 
     def __init__(self, spark: SparkSession, store: str | None = None, threshold: int = BAN_THRESHOLD) -> None:
         super().__init__(spark, store)
-        self.rule = BanRule(self.open_counters(), self.append_table("blacklist", BLACKLIST_SCHEMA), threshold)
+        ticks = f"arrival_day date, arrived_at timestamp, {self.tick_columns}, clicks long"
+        counters = f"{self.counter_columns}, click_count long, seed long"
+        self.rule = BanRule(
+            self.append_table("ticks", ticks, day="arrival_day"),
+            self.keyed_table("user_counts", counters, self.counted_by, day="event_day", index=self.counted_by),
+            self.keyed_table("blacklist", BLACKLIST_SCHEMA, ["user_id"], index=["user_id"]),
+            threshold,
+        )
         self._list_source: str | None = None
+        self._list_version: frozenset | None = None
 
     def follow_list(self, source: str) -> None:
-        """Start from the blacklist table of a source, and before each later batch take over who was added to it."""
-        self.rule.seed(read_table(self.spark, source, BLACKLIST))
+        """Start from the blacklist table of a source, and whenever its files change take over who was added to it."""
+        listed = read_table(self.spark, source, BLACKLIST)
         self._list_source = source
-
-    def open_counters(self) -> KeyedTable:
-        schema = "event_day date, ad_id string, user_id string, click_count long"
-        return self.keyed_table("user_counts", schema, BAN_KEY, day="event_day")
+        self._list_version = None if self.rule.blacklist.has(SEED_BATCH) else table_version(listed)
+        self.seed_table(self.rule.blacklist, as_bans(listed), ban_entries(listed))
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         listed = reread_table(self.spark, self._list_source, BLACKLIST) if self._list_source and batch_id > 0 else None
-        accepted = self.rule.apply(clicks, batch_id, listed)
+        version = self._list_version if listed is None or self.rule.blacklist.has(batch_id) else table_version(listed)
+        hot_users = find_hot_keys(clicks, "user_id")
+        self.rule.apply(clicks, hot_users, batch_id, listed if not version or version != self._list_version else None)
+        self._list_version = version
         if self.mirror:
-            self.mirror.add_members(self.rule.blacklist.changes(batch_id), F.lit(BLACKLIST_SET), "user_id")
-        self.pass_on(accepted, batch_id)
+            self.mirror.put(ban_entries(self.rule.blacklist.changes(batch_id)))
+            self.mirror.remove(ban_entries(self.rule.blacklist.removals(batch_id)))
+        self.pass_on(clicks, hot_users, batch_id)
 
-    def pass_on(self, accepted: DataFrame, batch_id: int) -> None:
-        """Act on the clicks of a batch that no ban dropped."""
+    def pass_on(self, clicks: DataFrame, hot_users: HotKeys, batch_id: int) -> None:
+        """Act on the clicks of a batch, once the blacklist reflects them."""
 
     def result(self) -> DataFrame:
         return self.rule.blacklist.read().select("user_id", F.col("banned_at").isNotNull().alias("newly_banned"))
@@ -54,39 +73,51 @@ class CounterBlacklist(AdBlacklist):
     """Bans by the serving store's counters, whose keys are ``<day>_<ad>_<user>``. A stored count alone bans nobody."""
 
     name = "counter_blacklist"
-
-    def open_counters(self) -> KeyedTable:
-        schema = "event_day date, counter_key string, click_count long"
-        return self.keyed_table("user_counts", schema, ["event_day", "counter_key"], day="event_day")
+    counted_by = ("event_day", "counter_key")
+    counter_columns = "event_day date, counter_key string"
+    tick_columns = f"{_CLICKED}, counter_key string"
 
     def seed_counters(self, counters: DataFrame) -> None:
-        self.rule.counters.upsert(counters.withColumn("event_day", counter_day("counter_key")), SEED_BATCH)
+        """Start from stored counters, unless the table has been started before."""
+        starting = counters.withColumns({"event_day": counter_day("counter_key"), "seed": F.col("click_count")})
+        self.seed_table(self.rule.counters, starting, counter_entries(counters, USER_COUNTS_HASH))
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         super().apply(clicks.withColumn("counter_key", counter_key(*USER_KEY_PARTS)), batch_id)
         if self.mirror:
-            changed = self.rule.counters.changes(batch_id)
-            self.mirror.set_fields(changed, F.lit(USER_COUNTS_HASH), "counter_key", "click_count")
+            emptied = self.rule.counters.removals(batch_id).withColumn("click_count", F.lit(0))
+            self.mirror.put(counter_entries(self.rule.counters.changes(batch_id), USER_COUNTS_HASH))
+            self.mirror.remove(counter_entries(emptied, USER_COUNTS_HASH))
 
     def result(self) -> DataFrame:
-        return self.rule.counters.read().drop("event_day")
+        return self.rule.counters.read().select("counter_key", "click_count")
 
 
 class BlacklistFilter(AdBlacklist):
-    """Appends the clicks of users who are not yet banned to a table."""
+    """Appends the clicks of users who are not yet banned to the table ``accepted``.
+
+    Records that are delivered out of order can show that a user was banned earlier than was known. The clicks that
+    this takes back are appended to ``revoked``, which stays empty as long as records come in order of arrival.
+    """
 
     name = "blacklist_filter"
 
     def __init__(self, spark: SparkSession, store: str | None = None, threshold: int = BAN_THRESHOLD) -> None:
         super().__init__(spark, store, threshold)
-        schema = "log_partition long, log_offset long, event_time timestamp, user_id string, ad_id string"
-        self.accepted = self.append_table("accepted_clicks", schema)
+        self.accepted = self.append_table("accepted_clicks", f"{CLICK_SCHEMA}, arrival_day date", day="arrival_day")
+        self.revoked = self.append_table("revoked_clicks", f"{CLICK_SCHEMA}, arrival_day date")
 
-    def pass_on(self, accepted: DataFrame, batch_id: int) -> None:
-        self.accepted.append(accepted, batch_id)
+    def pass_on(self, clicks: DataFrame, hot_users: HotKeys, batch_id: int) -> None:
+        dated = clicks.withColumn("arrival_day", utc_day("arrived_at"))
+        side_by_side(
+            self.spark,
+            lambda: self.accepted.append(self.rule.accepted(dated, hot_users), batch_id),
+            lambda: self.revoked.append(self.rule.revoked(self.accepted, hot_users, batch_id), batch_id),
+        )
 
     def result(self) -> DataFrame:
-        return self.accepted.read()
+        standing = self.accepted.read().join(self.revoked.read(), ["log_partition", "log_offset"], "left_anti")
+        return standing.select("log_partition", "log_offset", "event_time", "user_id", "ad_id")
 
 
 @job
@@ -107,7 +138,7 @@ def stream_counter_blacklist(
     stream = CounterBlacklist(spark, store, threshold)
     stream.follow_list(source)
     stream.seed_counters(read_table(spark, source, STORED_USER_COUNTS))
-    return stream.run(feed.open(spark, source, in_order=True), feed)
+    return stream.run(feed.open(spark, source), feed)
 
 
 @job
@@ -117,4 +148,4 @@ def stream_blacklist_filter(
     """Pass on only the ad clicks of users who are not banned, with new bans feeding back into the stream."""
     stream = BlacklistFilter(spark, store, threshold)
     stream.follow_list(source)
-    return stream.run(feed.open(spark, source, in_order=True), feed)
+    return stream.run(feed.open(spark, source), feed)

@@ -1 +1 @@
-SELECT user_id FROM bans WHERE banned_at IS NULL OR banned_at <= '2025-03-27'
+SELECT user_id FROM ad_blacklist

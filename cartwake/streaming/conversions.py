@@ -41,13 +41,14 @@ class AdConversions(StreamJob):
         self.within_seconds = within_seconds
         slot = "slot_day date, user_id string, period long"
         self.orders = self.keyed_table(
-            "orders", f"{slot}, last_order timestamp, next_order timestamp", _SLOT, day="slot_day"
+            "orders", f"{slot}, last_order timestamp, next_order timestamp", _SLOT, day="slot_day", index=_SLOT
         )
         self.waiting = self.keyed_table(
             "waiting_clicks",
             f"{slot}, event_time timestamp, ad_id string, clicks long",
             [*_SLOT, "event_time", "ad_id"],
             day="slot_day",
+            index=_SLOT,
         )
         self.totals = self.keyed_table(
             "conversions",

@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import utc_day
+from cartwake.functions.times import floor_time
 from cartwake.jobs import job
+from cartwake.operators.skew import HotKeys
 from cartwake.parallel import side_by_side
-from cartwake.plans.ads.volume import AREA_DAY, CITY_AD, count_buckets, count_clicks, rank_ads
+from cartwake.plans.ads.volume import AREA_DAY, CITY_AD, rank_ads
 from cartwake.settings import BAN_THRESHOLD, BUCKET_SECONDS
+from cartwake.sinks.batch_tables import KeyedTable
 from cartwake.sources.feeds import CATCH_UP, Feed
-from cartwake.streaming.blacklist import AdBlacklist
-from cartwake.workspace import materialize
+from cartwake.streaming.blacklist import BlacklistFilter
 
 
-class CleanAdDashboard(AdBlacklist):
+def _add(totals: KeyedTable, changes: DataFrame, batch_id: int) -> None:
+    totals.add(changes.groupBy(*totals.key).agg(F.sum("click_count").alias("click_count")), batch_id, drop_zeros=True)
+
+
+class CleanAdDashboard(BlacklistFilter):
     """Keeps three tables over the accepted clicks. One query writes them under one batch number, so they agree."""
 
     name = "clean_ad_dashboard"
@@ -41,20 +46,24 @@ class CleanAdDashboard(AdBlacklist):
             "trend", "event_day date, bucket timestamp, click_count long", ["event_day", "bucket"], day="event_day"
         )
 
-    def pass_on(self, accepted: DataFrame, batch_id: int) -> None:
-        accepted = materialize(accepted.select(*CITY_AD, "event_time"))
-        buckets = count_buckets(accepted, BUCKET_SECONDS).withColumn("event_day", utc_day("bucket"))
+    def pass_on(self, clicks: DataFrame, hot_users: HotKeys, batch_id: int) -> None:
+        super().pass_on(clicks, hot_users, batch_id)
+        added = self.accepted.changes(batch_id).withColumn("click_count", F.lit(1))
+        changes = added.union(self.revoked.changes(batch_id).withColumn("click_count", F.lit(-1)))
+        changes = changes.withColumn("bucket", floor_time("event_time", BUCKET_SECONDS))
         side_by_side(
-            self.spark, lambda: self._update_ads(accepted, batch_id), lambda: self.trend.add(buckets, batch_id)
+            self.spark, lambda: self._update_ads(changes, batch_id), lambda: _add(self.trend, changes, batch_id)
         )
 
-    def _update_ads(self, accepted: DataFrame, batch_id: int) -> None:
-        self.city_counts.add(count_clicks(accepted, *CITY_AD), batch_id)
-        touched = self.city_counts.matching(self.city_counts.changes(batch_id), on=AREA_DAY)
-        per_ad = touched.groupBy(*AREA_DAY, "ad_id").agg(
-            F.sum("click_count").alias("click_count"), F.count("*").alias("cities")
+    def _update_ads(self, changes: DataFrame, batch_id: int) -> None:
+        _add(self.city_counts, changes, batch_id)
+        per_ad = (
+            self.city_counts.matching(changes, on=AREA_DAY)
+            .groupBy(*AREA_DAY, "ad_id")
+            .agg(F.sum("click_count").alias("click_count"), F.count("*").alias("cities"))
         )
-        self.top_ads.upsert(rank_ads(per_ad, self.ads), batch_id)
+        ranked_before = self.top_ads.matching(changes, on=AREA_DAY, before=batch_id)
+        self.top_ads.upsert(rank_ads(per_ad, self.ads), batch_id, replacing=ranked_before)
 
     def result(self) -> DataFrame:
         return self.top_ads.read()
@@ -72,4 +81,4 @@ def stream_clean_ad_dashboard(
     """Ban abusers and keep city totals, each area's top ads and the click trend from the clicks that remain."""
     stream = CleanAdDashboard(spark, store, threshold, ads)
     stream.follow_list(source)
-    return stream.run(feed.open(spark, source, in_order=True), feed)
+    return stream.run(feed.open(spark, source), feed)

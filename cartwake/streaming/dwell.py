@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartwake.functions.times import millis_between
+from cartwake.functions.times import floor_time, millis_between
 from cartwake.jobs import job
 from cartwake.operators.actions import session_actions
 from cartwake.operators.ordered import OrderedGroups
-from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
-from cartwake.parallel import side_by_side
 from cartwake.plans.pages.dwell import with_mean_dwell
+from cartwake.sinks.batch_tables import AppendTable
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import ACTIONS
 from cartwake.streaming.base import StreamJob
@@ -21,51 +20,55 @@ from cartwake.workspace import materialize
 _STEP = ("session_id", "action_ts", "page_id")
 
 
-def _surrounding(known: DataFrame, new: DataFrame, time: str, hot_sessions: HotKeys) -> DataFrame:
-    """The distinct known rows within the time that a session's new ones cover, and the nearest on either side."""
-    reach = new.groupBy("session_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    row = F.struct(*known.columns)
-    is_after = F.col(time) > F.col("last")
-    zone = is_after.alias("is_after"), F.when(F.col(time).between(F.col("first"), F.col("last")), row)
-    nearest = F.when(F.col("is_after"), F.min(row)).otherwise(F.max(row))
-    zones = salted_join(known, reach, hot_sessions).groupBy("session_id", *zone)
-    return zones.agg(nearest.alias("row")).select("row.*")
+def _enter_periods(periods: AppendTable, within: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+    """Add the periods of new steps to a table, and return the known periods that are the same as or next to these.
+
+    Only the known periods ``within`` some coarser ones are looked up. The calendar bounds those of one session.
+    """
+    place = periods.schema.names
+    known = periods.matching(within, before=batch_id).withColumn("is_new", F.lit(False))
+    both = known.union(new.select(*place, F.lit(True))).groupBy(*place)
+    both = both.agg(F.bool_or("is_new").alias("touched"), F.bool_and("is_new").alias("is_new"))
+    around = Window.partitionBy("session_id").orderBy(place[-1]).rowsBetween(-1, 1)
+    near = materialize(both.withColumn("is_near", F.bool_or("touched").over(around)).where("is_near"))
+    periods.append(near.where("is_new"), batch_id)
+    return near.where("NOT is_new")
 
 
 class PageDwell(StreamJob):
     """Keeps each page's dwell total exact, although a late row between two known ones splits their sample in two.
 
     New rows only change the gaps around them. So a batch takes the known steps next to its own, measures them with
-    and without the new ones, and adds the difference to the totals. No session is sequenced again as a whole, and a
-    table of each session's days tells which days' steps have to be read.
+    and without the new ones, and adds the difference to the totals. No session is sequenced again as a whole: indexed
+    tables of each session's days and minutes lead to at most three minutes of known steps for each new one.
     """
 
     name = "page_dwell"
 
     def __init__(self, spark: SparkSession, store: str | None = None) -> None:
         super().__init__(spark, store)
-        session_day = "session_id string, action_day date"
-        self.session_days = self.append_table("session_days", session_day)
-        self.steps = self.append_table("steps", f"{session_day}, action_ts timestamp, page_id long", day="action_day")
+        place = ["session_id", "action_day", "minute"]
+        day = "session_id string, action_day date"
+        minute = f"{day}, minute timestamp"
+        self.days = self.append_table("session_days", day, index=place[:1])
+        self.minutes = self.append_table("session_minutes", minute, "action_day", index=place[:2])
+        self.steps = self.append_table("steps", f"{minute}, action_ts timestamp, page_id long", "action_day", place)
         self.totals = self.keyed_table("page_totals", "page_id long, samples long, total_dwell_ms long", ["page_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"actions": self.each_batch(session_actions(stream).select(*self.steps.schema.names), self.process)}
+        steps = session_actions(stream).withColumn("minute", floor_time("action_ts", 60))
+        return {"steps": self.each_batch(steps.select(*self.steps.schema.names), self.process)}
 
     def process(self, steps: DataFrame, batch_id: int) -> None:
         self.steps.append(steps, batch_id)
         new = self.steps.changes(batch_id)
-        side_by_side(
-            self.spark,
-            lambda: self.totals.add(self._difference(new, batch_id), batch_id),
-            lambda: self.session_days.append(new.select("session_id", "action_day").distinct(), batch_id),
-        )
+        minutes = _enter_periods(self.minutes, _enter_periods(self.days, new, new, batch_id), new, batch_id)
+        known = materialize(self.steps.matching(minutes, before=batch_id).select(*_STEP).distinct())
+        self.totals.add(self._difference(new, known), batch_id)
 
-    def _difference(self, new: DataFrame, batch_id: int) -> DataFrame:
-        versions = new.select(*_STEP, F.lit(1).alias("sign"))
-        if self.steps.has_history(batch_id):
-            known = materialize(self._known_neighbours(new, batch_id))
-            versions = versions.unionByName(known.withColumn("sign", F.explode(F.lit([1, -1]))))
+    @staticmethod
+    def _difference(new: DataFrame, known: DataFrame) -> DataFrame:
+        versions = known.withColumn("sign", F.explode(F.lit([1, -1]))).union(new.select(*_STEP, F.lit(1)))
         sequenced = OrderedGroups.of(versions, ["session_id", "sign"], ["action_ts", "page_id"], lookahead=1)
         samples = sequenced.lead(next_ts=("action_ts", 1)).weighted().dropna(subset="next_ts")
         count = F.col("sign") * F.col("weight")
@@ -73,12 +76,6 @@ class PageDwell(StreamJob):
             F.sum(count).alias("samples"), F.sum(count * millis_between("action_ts", "next_ts")).alias("total_dwell_ms")
         )
 
-    def _known_neighbours(self, new: DataFrame, batch_id: int) -> DataFrame:
-        # A session has one row per day and batch here, so none can be hot.
-        days = _surrounding(self.session_days.read(before=batch_id), new, "action_day", HotKeys(("session_id",)))
-        known = self.steps.read_days(days, before=batch_id).select(*_STEP)
-        return _surrounding(known, new, "action_ts", find_hot_keys(known, "session_id"))
-
     def result(self) -> DataFrame:
         return with_mean_dwell(self.totals.read())
 

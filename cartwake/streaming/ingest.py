@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,17 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartwake.functions.records import TEXT_FIELDS
 from cartwake.functions.times import HOUR_SECONDS, floor_time, seconds_between
 from cartwake.jobs import job
+from cartwake.operators.clicks import CLICK_SCHEMA
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import AD_LOG
-from cartwake.sources.tables import read_ad_log, table_path
+from cartwake.sources.tables import table_path
 from cartwake.streaming.base import ClickBatchJob, StreamJob
 from cartwake.workspace import new_folder
 
-CLICK_SCHEMA = (
-    "log_partition long, log_offset long, arrived_at timestamp, event_time timestamp, event_day date, "
-    "area string, city string, user_id string, ad_id string"
-)
-
 
 class LogArchive(StreamJob):
     """Keeps the raw records of a topic, which expire there, in a table that the batch jobs can take as their source."""
@@ -53,7 +51,7 @@ class ClickDeduplication(ClickBatchJob):
     """Keeps the first arrival of each click, however much later it is sent again.
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch and hold every click in state for ever. Here the
-    table of kept clicks is the memory, and a batch looks only at the days that it touches. In arrival order rows are
+    table of kept clicks is the memory, and a batch looks its own clicks up in its index. In arrival order rows are
     only ever added; a kept click is replaced if an earlier copy is delivered after it.
     """
 
@@ -61,7 +59,8 @@ class ClickDeduplication(ClickBatchJob):
 
     def __init__(self, spark: SparkSession, store: str | None = None) -> None:
         super().__init__(spark, store)
-        self.kept = self.keyed_table("clicks", CLICK_SCHEMA, ["event_day", "event_time", *TEXT_FIELDS], day="event_day")
+        identity = ["event_day", "event_time", *TEXT_FIELDS]
+        self.kept = self.keyed_table("clicks", CLICK_SCHEMA, identity, day="event_day", index=identity)
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         identity, place = self.kept.key, F.struct("arrived_at", "log_partition", "log_offset")
@@ -118,21 +117,17 @@ def stream_ingest(spark: SparkSession, source: str, store: str | None = None, fe
 
 
 @job
-def stream_checkpointed_ingest(spark: SparkSession, source: str, legs: int = 2) -> DataFrame:
-    """Backfill an archived ad log into a new store in several legs, stopping the stream after each.
+def stream_checkpointed_ingest(
+    spark: SparkSession, source: str, store: str | None = None, feed: Feed = CATCH_UP
+) -> DataFrame:
+    """Ingest the ad log with a restart drill: stop after one committed file, start afresh and read only the rest.
 
-    A leg is an equal stretch of arrival time. Each is ingested by a newly started job, which has only the checkpoint
-    to tell it what is new, so this doubles as a restart drill for a cluster's shared storage.
+    The second job has nothing but the store to tell it what is new, so this proves a cluster's shared storage before a
+    stream is left to run on it. A log of one file is whole after the first leg, and the second must then add nothing.
     """
-    log = read_ad_log(spark, source)
-    arrival = F.unix_millis("arrived_at")
-    first, last = log.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    bounds = [first + (last + 1 - first) * leg // legs for leg in range(legs + 1)]
-    landing, store = new_folder(spark, "landing"), new_folder(spark, "store")
-    for start, end in zip(bounds, bounds[1:]):
-        log.where((arrival >= start) & (arrival < end)).write.mode("append").parquet(table_path(landing, AD_LOG))
-        stream_ingest(spark, landing, store)
-    return ClickIngest(spark, store).result()
+    store = store or new_folder(spark, "store")
+    ClickIngest(spark, store).run_one_batch(replace(feed, max_per_batch=1).open(spark, source))
+    return stream_ingest(spark, source, store, feed)
 
 
 @job

@@ -12,7 +12,8 @@ from cartwake.functions.times import start_of_day
 from cartwake.jobs import job
 from cartwake.plans.ads.log import read_clicks
 from cartwake.settings import BAN_THRESHOLD
-from cartwake.sources.schemas import STORED_CITY_COUNTS, STORED_TOP_ADS
+from cartwake.sinks.batch_tables import SEED_BATCH
+from cartwake.sources.schemas import BLACKLIST, STORED_CITY_COUNTS, STORED_TOP_ADS
 from cartwake.sources.tables import read_table
 from cartwake.streaming.blacklist import AdBlacklist
 from cartwake.streaming.totals import AreaTopAds, CityAdClicks
@@ -28,12 +29,18 @@ def rebuild_blacklist(spark: SparkSession, source: str, threshold: int = BAN_THR
 
 
 @job
-def blacklist_snapshot(
-    spark: SparkSession, source: str, day: str = "2025-03-27", threshold: int = BAN_THRESHOLD
-) -> DataFrame:
-    """List who was banned when a day began, for settling a dispute about that day's bill."""
-    bans = rebuild_blacklist(spark, source, threshold)
-    return bans.where(F.col("banned_at").isNull() | (F.col("banned_at") <= start_of_day(day))).select("user_id")
+def blacklist_snapshot(spark: SparkSession, source: str, store: str | None = None, day: str | None = None) -> DataFrame:
+    """List who is banned, or who was when a day began, for settling a dispute about a bill. Nothing is written.
+
+    The bans are those in the ``store`` of the blacklist stream, or without one those in the source's dump.
+    """
+    if store is None:
+        return read_table(spark, source, BLACKLIST)
+    blacklist = AdBlacklist(spark, store).rule.blacklist
+    if not blacklist.has(SEED_BATCH):
+        raise FileNotFoundError(f"{store} holds no blacklist")
+    in_force = F.col("banned_at").isNull() | (F.col("banned_at") <= start_of_day(day)) if day else F.lit(True)
+    return blacklist.read().where(in_force).select("user_id")
 
 
 @job

@@ -24,7 +24,7 @@ class ClickSessions(ClickBatchJob):
     """Keeps each user's sessions, open ones included. A late click may extend one or join two.
 
     ``session_window`` would need a watermark, and so drop late clicks. Instead the state is one row per session and
-    ad, and a batch merges its clicks with the stored sessions within their reach, reading only the days around them.
+    ad, and a batch merges its clicks with the stored sessions within their reach, which it looks up by user and day.
     """
 
     name = "click_sessions"
@@ -38,6 +38,7 @@ class ClickSessions(ClickBatchJob):
             f"filed_day date, {span}, ad_id string, click_count long",
             ["filed_day", *SESSION, "ad_id"],
             day="filed_day",
+            index=["user_id"],
         )
         self.sessions = self.keyed_table(
             "sessions", f"{span}, click_count long, distinct_ads long", ["user_id", "started_at"]

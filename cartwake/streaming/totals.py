@@ -9,7 +9,7 @@ from cartwake.functions.serving import CITY_COUNTS_HASH, CITY_KEY_PARTS, counter
 from cartwake.jobs import job
 from cartwake.operators.clicks import BAN_KEY
 from cartwake.plans.ads.volume import AREA_DAY, CITY_AD, count_clicks, top_ads_entries
-from cartwake.sinks.batch_tables import SEED_BATCH
+from cartwake.plans.serving.backup import counter_entries, top_ads_hashes
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import STORED_CITY_COUNTS, STORED_TOP_ADS
 from cartwake.sources.tables import read_table
@@ -29,7 +29,7 @@ class CityAdClicks(ClickBatchJob):
     def seed(self, counters: DataFrame) -> None:
         """Start from stored counters, unless the table has been started before."""
         starting = counters.withColumns({"event_day": counter_day("counter_key"), "added": F.lit(0)})
-        self.counters.upsert(starting, SEED_BATCH)
+        self.seed_table(self.counters, starting, counter_entries(counters, CITY_COUNTS_HASH))
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         # Keys are spelled per place and ad rather than per click. Two places can spell the same one.
@@ -37,8 +37,7 @@ class CityAdClicks(ClickBatchJob):
         amounts = counts.agg(F.sum("click_count").alias("click_count"), F.sum("click_count").alias("added"))
         self.counters.add(amounts, batch_id)
         if self.mirror:
-            changed = self.counters.changes(batch_id)
-            self.mirror.set_fields(changed, F.lit(CITY_COUNTS_HASH), "counter_key", "click_count")
+            self.mirror.put(counter_entries(self.counters.changes(batch_id), CITY_COUNTS_HASH))
 
     def result(self) -> DataFrame:
         return self.counters.read().drop("event_day")
@@ -60,7 +59,7 @@ class AreaTopAds(ClickAggregateJob):
 
     def seed(self, entries: DataFrame) -> None:
         """Start from stored entries. They are replaced when their day and area get a click, not added to."""
-        self.entries.upsert(entries, SEED_BATCH)
+        self.seed_table(self.entries, entries, top_ads_hashes(entries))
 
     def aggregate(self, clicks: DataFrame) -> DataFrame:
         return count_clicks(clicks, *self.totals.key)
@@ -69,7 +68,7 @@ class AreaTopAds(ClickAggregateJob):
         touched = self.totals.matching(changed, on=AREA_DAY)
         self.entries.upsert(top_ads_entries(touched, self.ads, self.as_list), batch_id)
         if self.mirror:
-            self.mirror.set_fields(self.entries.changes(batch_id), "store_key", "area", "top_ads_json")
+            self.mirror.put(top_ads_hashes(self.entries.changes(batch_id)))
 
     def result(self) -> DataFrame:
         return self.entries.read()

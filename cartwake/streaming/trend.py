@@ -1,4 +1,8 @@
-"""Ad clicks over sliding windows."""
+"""Ad clicks over sliding windows.
+
+No record is too late, so a streaming aggregate could never forget a window. The windows are kept in tables instead,
+of which a batch reads only the days that it touches.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +13,23 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.times import floor_time, time_label, utc_day
 from cartwake.jobs import job
-from cartwake.parallel import side_by_side
 from cartwake.plans.ads.volume import count_clicks
 from cartwake.settings import BUCKET_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS
 from cartwake.sinks.console import print_lines
 from cartwake.sources.feeds import CATCH_UP, Feed
-from cartwake.streaming.base import ClickAggregateJob, ClickBatchJob
+from cartwake.streaming.base import ClickBatchJob
+
+_WINDOW = ("window_day", "window_start", "window_end")
 
-_CONSOLE_LINES = 10
 
+def count_in_windows(clicks: DataFrame, time: str, window: int, slide: int, key: str) -> DataFrame:
+    """``click_count`` per key and sliding window over ``time``. Windows start at multiples of ``slide`` seconds.
 
-def sum_in_windows(counts: DataFrame, time: str, window: int, slide: int, key: Column | str) -> DataFrame:
-    """``click_count`` per key and sliding window over ``time``. Windows start at multiples of ``slide`` seconds."""
-    windows = counts.groupBy(F.window(time, f"{window} seconds", f"{slide} seconds"), key)
+    Clicks are first counted per *pane*, the stretch between two window bounds, so that only those counts are repeated
+    for the windows that overlap.
+    """
+    panes = count_clicks(clicks, floor_time(time, math.gcd(window, slide)).alias("pane"), key)
+    windows = panes.groupBy(F.window("pane", f"{window} seconds", f"{slide} seconds"), key)
     start, end = F.col("window.start"), F.col("window.end")
     bounds = utc_day(start).alias("window_day"), start.alias("window_start"), end.alias("window_end")
     return windows.agg(F.sum("click_count").alias("click_count")).select(*bounds, "*").drop("window")
@@ -33,12 +41,11 @@ def trend_lines(counts: DataFrame) -> DataFrame:
     return counts.withColumn("line", line)
 
 
-class ClickTrend(ClickAggregateJob):
+class ClickTrend(ClickBatchJob):
     """Counts the clicks that *arrived* in each window, in buckets of the time at which they were *made*.
 
-    Every batch appends the windows that it changed to the ``report`` table, in time order, and prints the last lines.
-    With ``close_after`` seconds, Spark forgets the windows that ended that long before the latest arrival, which
-    bounds the state of a live job; a record that turns up later still is then not counted.
+    Every batch appends the windows that it changed to the ``report`` table, whole and in time order. With ``echo`` it
+    prints all those lines as well.
     """
 
     name = "click_trend"
@@ -50,42 +57,30 @@ class ClickTrend(ClickAggregateJob):
         window: int = WINDOW_SECONDS,
         slide: int = SLIDE_SECONDS,
         bucket: int = BUCKET_SECONDS,
-        close_after: int | None = None,
+        echo: bool = False,
     ) -> None:
         super().__init__(spark, store)
-        self.window, self.slide, self.bucket, self.close_after = window, slide, bucket, close_after
+        self.window, self.slide, self.bucket, self.echo = window, slide, bucket, echo
         schema = "window_day date, window_start timestamp, window_end timestamp, bucket timestamp, click_count long"
-        self.totals = self.keyed_table("windows", schema, ["window_day", "window_start", "bucket"], day="window_day")
+        self.totals = self.keyed_table("windows", schema, [*_WINDOW, "bucket"], day="window_day")
         self.report = self.append_table("report", "line string")
 
-    def aggregate(self, clicks: DataFrame) -> DataFrame:
-        if self.close_after is not None:
-            clicks = clicks.withWatermark("arrived_at", f"{self.close_after} seconds")
-        bucket = floor_time("event_time", self.bucket).alias("bucket")
-        return sum_in_windows(clicks.withColumn("click_count", F.lit(1)), "arrived_at", self.window, self.slide, bucket)
-
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
+    def apply(self, clicks: DataFrame, batch_id: int) -> None:
+        bucketed = clicks.withColumn("bucket", floor_time("event_time", self.bucket))
+        self.totals.add(count_in_windows(bucketed, "arrived_at", self.window, self.slide, "bucket"), batch_id)
+        changed, order = self.totals.changes(batch_id), ["window_start", "bucket"]
         if self.totals.has_history(batch_id):
-            changed = self.totals.matching(changed, on=["window_day", "window_start"])
-        order = ["window_start", "bucket"]
-        newest = changed.orderBy(*map(F.desc, order)).limit(_CONSOLE_LINES)
-        side_by_side(
-            self.spark,
-            lambda: self.report.append(trend_lines(changed.orderBy(*order)), batch_id),
-            lambda: print_lines(trend_lines(newest), *order),
-        )
+            changed = self.totals.matching(changed, on=_WINDOW)
+        self.report.append(trend_lines(changed.orderBy(*order)), batch_id)
+        if self.echo:
+            print_lines(trend_lines(changed), *order)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("window_day")
 
 
 class SlidingAdClicks(ClickBatchJob):
-    """Counts each ad's clicks in sliding windows of click time, so that a replay gives the same series.
-
-    No click is too late, so a streaming aggregate could never forget a window. The windows are kept in a table
-    instead, of which a batch reads only the days that it touches. Clicks are first counted per *pane*, the stretch
-    between two window bounds, so that only those counts are repeated for the windows that overlap.
-    """
+    """Counts each ad's clicks in sliding windows of click time, so that a replay gives the same series."""
 
     name = "sliding_ad_clicks"
 
@@ -95,12 +90,10 @@ class SlidingAdClicks(ClickBatchJob):
         super().__init__(spark, store)
         self.window, self.slide = window, slide
         schema = "window_day date, window_start timestamp, window_end timestamp, ad_id string, click_count long"
-        key = ["window_day", "window_start", "window_end", "ad_id"]
-        self.totals = self.keyed_table("windows", schema, key, day="window_day")
+        self.totals = self.keyed_table("windows", schema, [*_WINDOW, "ad_id"], day="window_day")
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
-        panes = count_clicks(clicks, floor_time("event_time", math.gcd(self.window, self.slide)).alias("pane"), "ad_id")
-        self.totals.add(sum_in_windows(panes, "pane", self.window, self.slide, "ad_id"), batch_id)
+        self.totals.add(count_in_windows(clicks, "event_time", self.window, self.slide, "ad_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("window_day")
@@ -114,11 +107,11 @@ def stream_click_trend(
     window: int = WINDOW_SECONDS,
     slide: int = SLIDE_SECONDS,
     bucket: int = BUCKET_SECONDS,
-    close_after: int | None = None,
+    echo: bool = False,
     feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Every ten seconds, report the ad clicks that arrived in the last minute, in buckets of click time."""
-    return ClickTrend(spark, store, window, slide, bucket, close_after).run(feed.open(spark, source), feed)
+    return ClickTrend(spark, store, window, slide, bucket, echo).run(feed.open(spark, source), feed)
 
 
 @job

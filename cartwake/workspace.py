@@ -20,6 +20,7 @@ from cartwake.folders import hadoop_path
 from cartwake.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+HOME_SETTING = "spark.cartwake.home"
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,8 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def home_folder(spark: SparkSession, name: str) -> str:
+    """The place of tables that the caller gave none. It follows from the settings, so a later application finds it.
+
+    It lies in ``spark.cartwake.home``, or else in the shared folder, or in a local session in Spark's warehouse.
+    """
+    home = spark.conf.get(HOME_SETTING, None)
+    if not home and is_local(spark) and not spark.conf.get(SHARED_FOLDER_SETTING, None):
+        home = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cartwake"
+    return f"{home.rstrip('/')}/{name}" if home else f"{shared_folder(spark)}/cartwake/{name}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no place."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/cartwake/{label}-{uuid.uuid4().hex}"
 
 

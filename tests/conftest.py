@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from cartwake.operators.skew import HOT_ROWS_SETTING
 from cartwake.session import build_session
+from cartwake.sinks.batch_tables import AppendTable
 
 
 @pytest.fixture(scope="session")
@@ -29,13 +30,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_source() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_source() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_source(samples: str) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_source(samples: str) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -84,3 +92,19 @@ def large_scale(configure: Callable[[str, object], None]) -> None:
     """Make small data take the paths of large data: a dozen rows are a hot key, and no table is small."""
     configure(HOT_ROWS_SETTING, 12)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def crashed_tables(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """Make every table fail once, right after it has written batch 1. These are the paths of those that have."""
+    write, crashed = AppendTable._write, set()
+
+    def write_then_crash(table, rows, first, last):
+        folder = write(table, rows, first, last)
+        if last == 1 and table.path not in crashed:
+            crashed.add(table.path)
+            raise OSError("a crash made up for the test")
+        return folder
+
+    monkeypatch.setattr(AppendTable, "_write", write_then_crash)
+    return crashed

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartwake.operators.skew import HOT_ROWS_SETTING
 from cartwake.plans.ads.bans import SWEEP_THRESHOLDS, ban_threshold_sweep
-from cartwake.streaming.blacklist import stream_blacklist_filter, stream_counter_blacklist
-from tests.support import ad_line, ad_log, assert_rows, query, write_source
+from cartwake.sources.schemas import AD_LOG, BLACKLIST, BLACKLIST_EDITS, STORED_USER_COUNTS
+from cartwake.streaming.blacklist import stream_ad_blacklist, stream_blacklist_filter, stream_counter_blacklist
+from cartwake.streaming.pardons import BlacklistPardons, stream_blacklist_pardons
+from cartwake.streaming.rebuilding import blacklist_snapshot
+from tests.deliveries import ONE_FILE_AT_A_TIME, Landing, cut, run_despite_crashes
+from tests.support import DAY, ad_line, ad_log, assert_rows, at, query, write_source
 
 
 class Replay:
@@ -65,3 +71,89 @@ def test_a_stored_count_bans_only_once_its_counter_is_clicked(spark, tmp_path):
     stored = [{"counter_key": "2025-03-10_2_7", "click_count": 500}]
     counters = stream_counter_blacklist(spark, write_source(tmp_path, ads_log=log, stored_user_counts=stored))
     assert_rows(counters, [("2025-03-10_1_7", 2), ("2025-03-10_2_7", 501)])
+
+
+def test_a_log_that_is_filed_by_partition_gives_the_same_clicks_and_counters(
+    spark, tmp_path, medium_source, clicks, listed
+):
+    tables = {
+        table.name: pq.read_table(f"{medium_source}/{table.name}.parquet").to_pylist()
+        for table in (AD_LOG, BLACKLIST, STORED_USER_COUNTS)
+    }
+    landing, store = Landing(tmp_path / "landing", **tables), str(tmp_path / "store")
+    for half in (0, 1):
+        landing.deliver(AD_LOG, [record for record in tables[AD_LOG.name] if record["log_partition"] % 2 == half])
+        accepted = stream_blacklist_filter(spark, landing.path, store)
+        counters = stream_counter_blacklist(spark, landing.path, store)
+    assert_rows(accepted.select("log_partition", "log_offset"), Replay(clicks, 100, listed).accepted)
+    stored = dict(query(medium_source, "FROM stored_user_counts"))
+    assert_rows(counters, Replay(clicks, 100, listed, stored).counters.items())
+
+
+def test_a_snapshot_reads_the_store_and_leaves_it_as_it_is(spark, tmp_path):
+    log = ad_log((second, ad_line(second, user)) for second, user in [(DAY - 1, "early"), (DAY, "late")])
+    source = write_source(tmp_path / "source", ads_log=log, ad_blacklist=[{"user_id": "listed"}])
+    store = tmp_path / "store"
+    with pytest.raises(FileNotFoundError):
+        blacklist_snapshot(spark, source, str(store))
+    stream_ad_blacklist(spark, source, str(store), threshold=1)
+    files = set(store.rglob("*"))
+    assert_rows(blacklist_snapshot(spark, source, str(store)), [("listed",), ("early",), ("late",)])
+    assert_rows(blacklist_snapshot(spark, source, str(store), "2025-03-11"), [("listed",), ("early",)])
+    assert set(store.rglob("*")) == files
+
+
+def replay_with_edits(source: str, threshold: int) -> list[tuple]:
+    """Each user's final state, accepted and dropped clicks, automatic bans and pardons."""
+    banned = {user for (user,) in query(source, "FROM ad_blacklist")}
+    edits, clicks, counts = defaultdict(list), defaultdict(list), Counter()
+    whole_edits = "FROM blacklist_edits WHERE user_id IS NOT NULL AND banned IS NOT NULL"
+    for moment, _, user, bans in query(source, f"SELECT epoch_ms(edited_at), edit_id, user_id, banned {whole_edits}"):
+        edits[moment // 5000].append((user, bans))
+    for batch, *key in query(source, "SELECT batch, user_id, event_day, ad_id FROM ad_clicks"):
+        clicks[batch].append(tuple(key))
+    totals = defaultdict(Counter, {user: Counter() for user in banned})
+    for batch in sorted(edits.keys() | clicks.keys()):
+        for user, bans in edits[batch]:
+            totals[user]["pardons"] += user in banned and not bans
+            (banned.add if bans else banned.discard)(user)
+        for user, _, _ in clicks[batch]:
+            totals[user]["dropped" if user in banned else "accepted"] += 1
+        counts.update(accepted := [key for key in clicks[batch] if key[0] not in banned])
+        for user in {key[0] for key in accepted if counts[key] >= threshold}:
+            totals[user]["bans"] += 1
+            banned.add(user)
+    names = "accepted", "dropped", "bans", "pardons"
+    return [(user, user in banned, *(total[name] for name in names)) for user, total in totals.items()]
+
+
+def test_pardons_on_the_sample(spark, medium_source):
+    expected = replay_with_edits(medium_source, 100)
+    assert any(bans > 1 for *_, bans, _ in expected)
+    assert_rows(stream_blacklist_pardons(spark, medium_source), expected)
+
+
+def test_pardons_hold_for_deliveries_in_any_order_and_across_crashes(spark, tmp_path, large_scale, crashed_tables):
+    rng, users = random.Random(0), ["robot"] * 6 + [*"abcdefgh", ""]
+    moments = [step / 2 for step in range(200)] + [4.999, 9.999]
+    lines = [ad_line(rng.choice([0, DAY]), rng.choice(users), rng.choice("112")) for _ in range(400)]
+    records = ad_log((rng.choice(moments), line) for line in [*lines, None])
+    edits = [
+        {"edit_id": number, "user_id": rng.choice([*users, "idle", None]), "edited_at": at(rng.choice(moments[::3]))}
+        | {"banned": rng.choice([False] * 4 + [True] * 2 + [None])}
+        for number in rng.sample(range(150), 150)
+    ]
+    listed = [{"user_id": user} for user in ("a", "idle", "absent")]
+    landing, store = Landing(tmp_path / "landing", ad_blacklist=listed), str(tmp_path / "store")
+    for log, edited in zip(cut(records, 3), cut(edits, 3)):
+        landing.deliver(AD_LOG, log)
+        landing.deliver(BLACKLIST_EDITS, edited)
+    result = run_despite_crashes(
+        lambda: stream_blacklist_pardons(spark, landing.path, store=store, threshold=4, feed=ONE_FILE_AT_A_TIME)
+    )
+    whole = write_source(tmp_path / "whole", ads_log=records, blacklist_edits=edits, ad_blacklist=listed)
+    assert crashed_tables
+    assert_rows(result, replay_with_edits(whole, 4))
+    stream = BlacklistPardons(spark, store)
+    assert stream.quarantine.read().count() == 1
+    assert stream.rejected_edits.read().count() == sum(None in edit.values() for edit in edits)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import subprocess
 import sys
+import uuid
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,12 @@ import pytest
 import cartwake
 from cartwake.cli import build_parser, job_options, run
 from cartwake.jobs import all_jobs
+from cartwake.plans.warehouse.report_run import RUNS_TABLE, warehouse_report_run
 from cartwake.sinks.targets import FolderTarget
 from cartwake.sources.feeds import Feed
+from cartwake.sources.schemas import ACTIONS
+from cartwake.sources.tables import read_actions
+from cartwake.workspace import HOME_SETTING
 
 
 def options(*words: str) -> dict:
@@ -45,10 +50,27 @@ def test_a_result_can_be_stored(spark, small_source, tmp_path):
     assert FolderTarget(spark, str(tmp_path)).read("category_ranking").count() == 3
 
 
-def test_the_module_runs_as_a_program(small_source):
-    command = ["page_flow_conversion", small_source, "--settings", '{"targetPageFlow": "1,2"}', "--master", "local[2]"]
+def run_program(*words: str) -> str:
     root = Path(cartwake.__file__).parent.parent
-    done = subprocess.run(
-        [sys.executable, "-m", "cartwake", *command], cwd=root, capture_output=True, text=True, timeout=300
-    )
-    assert done.returncode == 0 and "actions in range" in done.stdout and "1-2=" in done.stdout
+    command = [sys.executable, "-m", "cartwake", *words, "--master", "local[2]"]
+    done = subprocess.run(command, cwd=root, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr
+    return done.stdout
+
+
+def test_default_tables_outlive_the_process(spark, small_source, tmp_path, configure):
+    configure(HOME_SETTING, tmp_path)
+    shop, reports = (f"{name}_{uuid.uuid4().hex}" for name in ("shop", "reports"))
+    first = warehouse_report_run(spark, small_source, shop, target=f"database:{reports}").first().task_id
+    home = "--conf", f"{HOME_SETTING}={tmp_path}", "--conf", "spark.sql.shuffle.partitions=2"
+    printed = run_program("page_flow_conversion", f"database:{shop}", "--settings", '{"targetPageFlow": "1,2"}', *home)
+    actions = read_actions(spark, small_source).count()
+    assert f"{actions} actions in range" in printed and "1-2=" in printed
+
+    run_program("warehouse_report_run", small_source, "--database", shop, "--target", f"database:{reports}", *home)
+    for table in (RUNS_TABLE, "report_categories"):
+        spark.catalog.refreshTable(f"{reports}.{table}")
+        runs = {row.task_id for row in spark.table(f"{reports}.{table}").collect()}
+        assert len(runs) == 2 and first in runs
+    (copy,) = tmp_path.rglob(ACTIONS.name)
+    assert spark.read.parquet(str(copy)).count() == actions

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.operators import pairs, skew
+from cartwake.operators.closure import expected_visits
 from cartwake.operators.communities import find_communities
 from cartwake.operators.fixed_point import solve_fixed_point
 from cartwake.operators.graphs import breadth_first, connected_components
@@ -144,8 +145,7 @@ def test_breadth_first_has_no_depth_limit(spark, large_scale, length):
     assert_rows(reached, [(0, 0, None), *((target, source + 1, source) for source, target in chain + fan)])
 
 
-@pytest.mark.parametrize("max_dense_nodes", [0, 100])
-def test_fixed_points_match_a_linear_solve(spark, max_dense_nodes):
+def test_fixed_points_match_a_linear_solve(spark):
     rng = np.random.default_rng(0)
     shares = rng.random((20, 20)) * (rng.random((20, 20)) < 0.4)
     shares[:15, 15:] = 0
@@ -155,7 +155,6 @@ def test_fixed_points_match_a_linear_solve(spark, max_dense_nodes):
     solved = solve_fixed_point(
         tuples(spark, "source long, target long, share double", links),
         tuples(spark, "system string, node long, value double", [("a", 0, 1.0), ("b", 19, 2.0)]),
-        max_dense_nodes=max_dense_nodes,
     )
     inverse = np.linalg.inv(np.eye(20) - shares)
     expected = [("a", node, inverse[0, node]) for node in range(15)]
@@ -163,6 +162,25 @@ def test_fixed_points_match_a_linear_solve(spark, max_dense_nodes):
     assert_rows(solved, expected, tolerance=1e-5)
 
 
+@pytest.mark.parametrize("side", [6, 64])
+def test_expected_visits_match_the_inverse_however_the_matrix_is_tiled(spark, side):
+    rng = np.random.default_rng(1)
+    shares = rng.random((20, 20)) * (rng.random((20, 20)) < 0.4)
+    shares[:12, 12:] = 0
+    shares *= 0.9999 / shares.sum(axis=1, keepdims=True)
+    links = [(int(source), int(target), float(shares[source, target])) for source, target in zip(*shares.nonzero())]
+    visits = expected_visits(spark.range(21), tuples(spark, "source long, target long, share double", links), side)
+    inverse = np.linalg.inv(np.eye(21) - np.pad(shares, (0, 1)))
+    expected = [(*pair, value) for pair, value in np.ndenumerate(inverse) if value > 1e-9]
+    assert_rows(visits.where("visits > 1e-9"), expected, tolerance=1e-8)
+
+
+def test_the_limit_for_hot_keys_rises_so_that_their_list_never_overflows(spark, large_scale, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 10)
+    rows = spark.range(9_000).select(F.when(F.col("id") < 3_000, -1).otherwise(F.col("id") % 100).alias("key"))
+    assert_rows(rows.where(find_hot_keys(rows, "key").suspected()).distinct(), [(-1,)])
+
+
 def shared_weights(groups: dict[int, tuple[int, list[int]]]) -> Counter:
     counts = Counter()
     for weight, members in groups.values():
@@ -235,14 +253,15 @@ def test_communities_are_the_cliques_pairs_and_stars(spark):
     assert_rows(found, [(node, min(group), len(group)) for group in expected for node in group])
 
 
-def test_neighbours_are_close_to_the_true_ones(spark):
+@pytest.mark.parametrize(("noise", "recall"), [(0.3, 0.99), (3.0, 0.92)])
+def test_neighbours_reach_the_stated_recall(spark, noise, recall):
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(20, 32)).repeat(30, axis=0) + 0.3 * rng.normal(size=(600, 32))
+    vectors = rng.normal(size=(20, 32)).repeat(30, axis=0) + noise * rng.normal(size=(600, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = tuples(spark, "id long, vector array<double>", list(enumerate(vectors.tolist())))
-    found = rows_of(nearest_neighbours(rows, 5, block_size=100))
+    found = rows_of(nearest_neighbours(rows, 5, recall, block_size=100))
     cosines = vectors @ vectors.T - 2 * np.eye(600)
     assert Counter(row[0] for row in found) == dict.fromkeys(range(600), 5)
     assert all(similarity == pytest.approx(cosines[one, other]) for one, other, similarity, _ in found)
     fifth_best = np.sort(cosines, axis=1)[:, -5]
-    assert np.mean([similarity >= fifth_best[one] - 1e-12 for one, _, similarity, _ in found]) > 0.9
+    assert np.mean([similarity >= fifth_best[one] - 1e-12 for one, _, similarity, _ in found]) > recall - 0.015

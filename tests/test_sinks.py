@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from datetime import date
 from pathlib import Path
@@ -17,15 +16,14 @@ from cartwake.plans.serving.imports import import_stored_top_ads
 from cartwake.plans.serving.restatement import restate_top_ads, restated_table
 from cartwake.plans.warehouse.conforming import conform_actions
 from cartwake.plans.warehouse.loading import WAREHOUSE_TABLES, load_warehouse_tables
+from cartwake.plans.warehouse.mart import MART_TABLE, load_action_mart
+from cartwake.plans.warehouse.report_run import RUNS_TABLE, warehouse_report_run
 from cartwake.sinks import batch_tables
 from cartwake.sinks.batch_tables import AppendTable, KeyedTable
-from cartwake.sinks.keyvalue import KeyValueMirror
 from cartwake.sinks.targets import FolderTarget, JdbcTarget, open_target
 from cartwake.sources.schemas import ACTIONS
 from cartwake.sources.tables import SchemaError, read_actions, read_table
-from cartwake.streaming.blacklist import stream_counter_blacklist
 from cartwake.streaming.ingest import ClickIngest, stream_ingest
-from cartwake.streaming.totals import stream_area_top_ads, stream_city_ad_clicks
 from cartwake.workspace import materialize, scratch_scope, shared_folder
 from tests.odd_data import odd_tables
 from tests.support import DAY, action, ad_line, ad_log, assert_rows, click, frame, rows_of, tuples, write_source
@@ -196,43 +194,40 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_changed_entries_are_mirrored_under_the_serving_names(spark, tmp_path, monkeypatch):
-    journal = tmp_path / "commands"
-
-    class RecordingClient:
-        """Stands in for a key-value client, and writes down what it is asked to do."""
-
-        def __enter__(self):
-            self.queued = []
-            return self
-
-        def __exit__(self, *error):
-            assert not self.queued
-
-        def pipeline(self, transaction):
-            return self
-
-        def sadd(self, *arguments):
-            self.queued.append(arguments)
-
-        hset = sadd
-
-        def execute(self):
-            with journal.open("a") as file:
-                file.writelines(json.dumps(command) + "\n" for command in self.queued)
-            self.queued = []
-
-    monkeypatch.setattr(KeyValueMirror, "from_session", lambda spark: KeyValueMirror(RecordingClient))
-    source = write_source(
-        tmp_path / "source",
-        ads_log=ad_log([(0, ad_line(0, "7", "3"))]),
-        stored_user_counts=[{"counter_key": "2025-03-10_3_7", "click_count": 99}],
-    )
-    for stream in (stream_counter_blacklist, stream_city_ad_clicks, stream_area_top_ads):
-        stream(spark, source)
-    assert [json.loads(line) for line in journal.read_text().splitlines()] == [
-        ["blacklist", "7"],
-        ["date:adv:userid:click", "2025-03-10_3_7", "100"],
-        ["date:area:city:ads", "2025-03-10_north_ash_3", "1"],
-        ["top3_ads_per_day:2025-03-10", "north", '{"3":1}'],
-    ]
+def rows_scanned(rows) -> int:
+    """The rows that the Parquet scans of a query without adaptive execution hand on when it runs."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size()) if "parquet" in leaves.apply(place).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_an_indexed_lookup_reads_no_more_of_a_table_twenty_times_as_large(spark, tmp_path, configure, monkeypatch):
+    wanted, scanned = spark.range(0, 40_000, 1_000), []
+    for size in (20_000, 400_000):
+        configure("spark.sql.adaptive.enabled", True)
+        table = KeyedTable(spark, f"{tmp_path}/{size}", "id long, count long", ["id"], index=["id"])
+        table.upsert(spark.range(size).selectExpr("id", "id AS count"), 0)
+        configure("spark.sql.adaptive.enabled", False)
+        assert_rows(table.matching(wanted), [(key, key) for key in range(0, min(size, 40_000), 1_000)])
+        scanned.append(rows_scanned(table.matching(wanted)))
+    assert 0 < scanned[1] < 2.5 * scanned[0] < 20_000
+    assert table.matching(spark.range(batch_tables.MAX_PROBED_KEYS)).count() == batch_tables.MAX_PROBED_KEYS
+    monkeypatch.setattr(batch_tables, "MAX_PROBED_KEYS", 39)
+    assert table.matching(wanted).count() == 40
+
+
+@pytest.mark.parametrize("address", ["{folder}", "database:mart_{id}"])
+def test_the_mart_is_partitioned_by_day_and_loaded_twice_to_no_effect(spark, odd_source, tmp_path, address):
+    target = address.format(folder=tmp_path / "mart", id=uuid.uuid4().hex)
+    first = rows_of(load_action_mart(spark, odd_source, target))
+    assert rows_of(load_action_mart(spark, odd_source, target)) == first
+    stored = open_target(spark, target).read(MART_TABLE)
+    assert stored.count() == len(first) and all("/action_day=" in path for path in stored.inputFiles())
+
+
+def test_a_run_that_fails_in_one_report_is_not_recorded(spark, odd_source, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartwake.plans.warehouse.report_run.total_dwell", Mock(side_effect=OSError("made up")))
+    with pytest.raises(OSError, match="made up"):
+        warehouse_report_run(spark, odd_source, f"shop_{uuid.uuid4().hex}", target=str(tmp_path / "reports"))
+    assert (tmp_path / "reports" / "report_flow").exists() and not (tmp_path / "reports" / RUNS_TABLE).exists()

@@ -97,6 +97,26 @@ def test_published_clicks_reach_a_stream_unchanged(spark, tmp_path):
     assert ingested.select("log_partition", "log_offset").distinct().count() == len(lines)
 
 
+def test_records_are_published_byte_for_byte(spark, tmp_path):
+    line = ad_line(0, "a\\n%0A", "50%off", "岚")
+    publish_clicks(parse_clicks(frame(spark, AD_LOG, ad_log([(0, line)]))), str(tmp_path))
+    assert [file.read_bytes() for file in tmp_path.rglob("part-*.txt")] == [f"{line}\n".encode()]
+
+
+def test_a_foreign_file_is_read_verbatim_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 40)
+    lines = [ad_line(0, "a%0Ab"), *[""] * 100, '{"line":"x"}', "a\rb", *map(ad_line, range(20))]
+    (tmp_path / "foreign.log").write_bytes(("\n".join(lines) + "\r\n").encode())
+    archived = rows_of(stream_log_archive(spark, "unused", feed=Feed(str(tmp_path), follow=False)))
+    assert [line for *_, line in archived] == lines and len({row[:2] for row in archived}) == len(lines)
+
+
+def test_client_settings_reach_the_kafka_connector(spark, configure):
+    configure("spark.cartwake.kafka.security.protocol", "SSL")
+    options = open_channel("kafka://one:9092?group.id=ads").client_options(spark)
+    assert options == {"kafka.bootstrap.servers": "one:9092", "kafka.group.id": "ads", "kafka.security.protocol": "SSL"}
+
+
 def test_an_archived_log_is_a_source(spark, small_source, tmp_path):
     for _ in range(2):
         stream_log_archive(spark, small_source, str(tmp_path))
@@ -109,6 +129,7 @@ def test_an_archived_log_is_a_source(spark, small_source, tmp_path):
     [
         ("kafka://one:9092,two:9092", KafkaTopic("one:9092,two:9092", "ads_log", "latest")),
         ("kafka://one:9092/clicks?from=earliest", KafkaTopic("one:9092", "clicks", "earliest")),
+        ("kafka://one?group.id=ads&from=earliest", KafkaTopic("one", "ads_log", "earliest", {"group.id": "ads"})),
         ("hdfs:///landing/", TextFolder("hdfs:///landing")),
     ],
 )

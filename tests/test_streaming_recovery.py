@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 import time
 from collections import Counter
@@ -11,61 +10,31 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from cartwake.jobs import all_jobs
 from cartwake.sinks import batch_tables
-from cartwake.sinks.batch_tables import AppendTable
 from cartwake.sources.feeds import LIVE, Feed
-from cartwake.sources.schemas import ACTIONS, AD_LOG, BLACKLIST, Table
+from cartwake.sources.schemas import ACTIONS, AD_LOG, BLACKLIST
 from cartwake.sql import statements
 from cartwake.streaming.blacklist import BlacklistFilter, stream_blacklist_filter, stream_counter_blacklist
 from cartwake.streaming.dashboard import CleanAdDashboard
-from cartwake.streaming.ingest import ClickIngest
+from cartwake.streaming.ingest import ClickIngest, stream_checkpointed_ingest
 from cartwake.streaming.sessions import stream_click_sessions
 from cartwake.streaming.totals import CityAdClicks
 from cartwake.streaming.trend import ClickTrend, stream_sliding_window
+from tests.deliveries import ONE_FILE_AT_A_TIME, Landing, cut, run_despite_crashes
 from tests.odd_data import odd_tables
-from tests.support import TABLES, ad_line, ad_log, assert_matches_sql, assert_rows, at, query, to_arrow, write_source
+from tests.support import ad_line, ad_log, assert_matches_sql, assert_rows, at, query, to_arrow, write_source
 
 JOBS = all_jobs()
 STATEMENTS = statements()
-STREAMS = [name for name in STATEMENTS if name.startswith("stream_") and name != "stream_checkpointed_ingest"]
-NEED_ARRIVAL_ORDER = {"stream_counter_blacklist", "stream_blacklist_filter", "stream_clean_ad_dashboard"}
+STREAMS = [name for name in STATEMENTS if name.startswith("stream_")]
 
-ONE_FILE_AT_A_TIME = Feed(follow=False, max_per_batch=1)
 
-
-class Landing:
-    """A source whose ad log and actions are folders that deliveries are added to."""
-
-    def __init__(self, folder: Path, **tables: list[dict]) -> None:
-        self.path = str(folder)
-        self.deliveries = 0
-        for table in (AD_LOG, ACTIONS):
-            (folder / f"{table.name}.parquet").mkdir(parents=True)
-        for table in TABLES:
-            if table not in (AD_LOG, ACTIONS):
-                pq.write_table(to_arrow(table, tables.get(table.name, [])), folder / f"{table.name}.parquet")
-
-    def deliver(self, table: Table, rows: list[dict]) -> None:
-        self.deliveries += 1
-        draft = f"{self.path}/draft"
-        pq.write_table(to_arrow(table, rows), draft)
-        os.utime(draft, (time.time(), time.time() - 1000 + self.deliveries))
-        os.rename(draft, f"{self.path}/{table.name}.parquet/part-{self.deliveries}.parquet")
-
-
-def cut(rows: list[dict], parts: int) -> list[list[dict]]:
-    return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
-
-
-def land_odd_tables(folder: Path, name: str, parts: int, seed: int) -> tuple[Landing, str, list]:
+def land_odd_tables(folder: Path, parts: int, seed: int) -> tuple[Landing, str, list]:
     """An empty landing, the whole tables as a source to compare with, and the deliveries that are still to be made."""
     tables = odd_tables(seed)
-    log = tables[AD_LOG.name]
-    if name not in NEED_ARRIVAL_ORDER:
-        log = random.Random(seed).sample(log, len(log))
+    log = random.Random(seed).sample(tables[AD_LOG.name], len(tables[AD_LOG.name]))
     deliveries = list(zip(cut(log, parts), cut(tables[ACTIONS.name], parts)))
     return Landing(folder / "landing", **tables), write_source(folder / "whole", **tables), deliveries
 
@@ -73,7 +42,7 @@ def land_odd_tables(folder: Path, name: str, parts: int, seed: int) -> tuple[Lan
 @pytest.mark.parametrize("name", STREAMS)
 def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, large_scale, monkeypatch, check_job):
     def check(name: str) -> None:
-        landing, whole, deliveries = land_odd_tables(tmp_path / name, name, parts=4, seed=1)
+        landing, whole, deliveries = land_odd_tables(tmp_path / name, parts=4, seed=1)
         for before_restart in (deliveries[:1], deliveries[1:]):
             for log, actions in before_restart:
                 landing.deliver(AD_LOG, log)
@@ -85,35 +54,15 @@ def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, large_scal
     check_job(check)
 
 
-@pytest.fixture
-def crashed_tables(monkeypatch) -> set[str]:
-    """Make every table fail once, right after it has written batch 1. These are the paths of those that have."""
-    write, crashed = AppendTable._write, set()
-
-    def write_then_crash(table, rows, first, last):
-        folder = write(table, rows, first, last)
-        if last == 1 and table.path not in crashed:
-            crashed.add(table.path)
-            raise OSError("a crash made up for the test")
-        return folder
-
-    monkeypatch.setattr(AppendTable, "_write", write_then_crash)
-    return crashed
-
-
 @pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_log_archive"])
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, crashed_tables, check_job):
     def check(name: str) -> None:
-        landing, whole, deliveries = land_odd_tables(tmp_path / name, name, parts=3, seed=2)
+        landing, whole, deliveries = land_odd_tables(tmp_path / name, parts=3, seed=2)
         for log, actions in deliveries:
             landing.deliver(AD_LOG, log)
             landing.deliver(ACTIONS, actions)
-        store, result = str(tmp_path / name / "store"), None
-        while result is None:
-            try:
-                result = JOBS[name](spark, landing.path, store=store, feed=ONE_FILE_AT_A_TIME)
-            except StreamingQueryException as error:
-                assert "made up for the test" in str(error)
+        store = str(tmp_path / name / "store")
+        result = run_despite_crashes(lambda: JOBS[name](spark, landing.path, store=store, feed=ONE_FILE_AT_A_TIME))
         assert any(path.startswith(store) for path in list(crashed_tables))
         assert_matches_sql(result, whole, STATEMENTS[name])
         if name == "stream_clean_ad_dashboard":
@@ -205,16 +154,26 @@ def test_the_trend_reports_a_changed_window_whole(spark, tmp_path):
     assert_rows(first_window, [(f"2025-03-10 00:01:00 | {at(second)} | 1",) for second in (0, 50)])
 
 
-def test_closing_old_trend_windows_bounds_the_state(spark, tmp_path):
-    landing = Landing(tmp_path / "landing")
-    for record in ad_log((hour * 3600, ad_line(0)) for hour in range(3)):
+def test_the_trend_reads_the_log_once_keeps_no_state_and_prints_every_line(spark, tmp_path, capsys):
+    landing = Landing(tmp_path)
+    for record in ad_log((hour * 3600, ad_line(0)) for hour in (2, 9, 0)):
         landing.deliver(AD_LOG, [record])
-    trend = ClickTrend(spark, str(tmp_path / "store"), close_after=60)
-    queries = trend.start(ONE_FILE_AT_A_TIME.open(spark, landing.path), ONE_FILE_AT_A_TIME)
-    for running in queries:
-        running.awaitTermination()
-    assert trend.result().count() == 18
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 6
+    trend = ClickTrend(spark, echo=True)
+    (running,) = trend.start(ONE_FILE_AT_A_TIME.open(spark, landing.path), ONE_FILE_AT_A_TIME)
+    running.awaitTermination()
+    assert not running.lastProgress.stateOperators
+    assert trend.result().count() == len(capsys.readouterr().out.splitlines()) == 18
+
+
+def test_the_restart_drill_stops_before_the_end_and_resumes_from_the_given_store(spark, tmp_path):
+    landing, store = Landing(tmp_path / "landing"), str(tmp_path / "store")
+    for delivery in cut(ad_log((second, ad_line(second)) for second in range(9)), parts=3):
+        landing.deliver(AD_LOG, delivery)
+    stopped = ClickIngest(spark, store)
+    stopped.run_one_batch(ONE_FILE_AT_A_TIME.open(spark, landing.path))
+    assert stopped.result().count() == 3
+    for _ in range(2):
+        assert_rows(stream_checkpointed_ingest(spark, landing.path, store).select("log_offset"), zip(range(9)))
 
 
 def test_windows_that_the_slide_does_not_divide_add_up_across_midnight_and_batches(spark, tmp_path):
@@ -243,7 +202,30 @@ def test_users_who_share_a_counter_are_banned_as_batch_by_batch(spark, tmp_path,
     habits = [("b_c_d", "a"), ("c_d", "a_b"), ("d", "a_b_c"), *[("b_c_d", "x")] * 5, *[("c_d", "y")] * 3, ("d", "z")]
     clicks = sorted((rng.randrange(600), *rng.choice(habits)) for _ in range(250))
     landing = Landing(tmp_path / "landing")
-    for delivery in cut(ad_log((click[0], ad_line(*click)) for click in clicks), parts=1 + seed):
+    records = ad_log((click[0], ad_line(*click)) for click in clicks)
+    for delivery in cut(records if seed < 2 else rng.sample(records, len(records)), parts=1 + seed):
         landing.deliver(AD_LOG, delivery)
     counters = stream_counter_blacklist(spark, landing.path, threshold=20, feed=ONE_FILE_AT_A_TIME)
     assert_rows(counters, replay_counters(clicks, 20).items())
+
+
+def test_a_batch_that_ends_inside_an_interval_still_bans_everyone_on_a_shared_counter(spark, tmp_path):
+    clicks = [(0, "b_c", "a"), (1, "c", "a_b"), (5, "b_c", "x")]
+    landing, records = Landing(tmp_path), ad_log((click[0], ad_line(*click)) for click in clicks)
+    for delivery in (records[:1], records[1:]):
+        landing.deliver(AD_LOG, delivery)
+    counters = stream_counter_blacklist(spark, landing.path, threshold=2, feed=ONE_FILE_AT_A_TIME)
+    assert_rows(counters, [("2025-03-10_a_b_c", 2)])
+
+
+def test_earlier_records_move_a_ban_and_take_back_what_was_accepted_behind_it(spark, tmp_path):
+    clicks = [(0, "1"), (5, "1"), (10, "2"), (15, "3"), (20, "3"), (25, "4")]
+    landing, records = Landing(tmp_path), ad_log((second, ad_line(second, "7", ad)) for second, ad in clicks)
+    for delivery in (records[2:], records[:2]):
+        landing.deliver(AD_LOG, delivery)
+    dashboard = CleanAdDashboard(spark, threshold=2)
+    top_ads = dashboard.run(ONE_FILE_AT_A_TIME.open(spark, landing.path), ONE_FILE_AT_A_TIME)
+    assert_rows(top_ads.select("ad_id", "click_count", "rank"), [("1", 2, 1)])
+    assert_rows(dashboard.revoked.read().select("log_offset"), [(2,), (3,), (4,)])
+    assert_rows(dashboard.rule.blacklist.read(), [("7", at(10))])
+    assert_rows(dashboard.rule.counters.read().select("ad_id", "click_count"), [("1", 2)])

@@ -98,7 +98,7 @@ def test_report_lines_are_those_that_are_printed(spark, source):
 def test_the_interval_that_reaches_the_threshold_counts_in_full(spark, source, tmp_path):
     assert_rows(stream_ad_blacklist(spark, source, str(tmp_path), threshold=2), [("1", True)])
     counts = AdBlacklist(spark, str(tmp_path)).rule.counters.read()
-    assert_rows(counts.where("user_id = '1'"), [(date(2025, 3, 10), "1", "1", 3)])
+    assert_rows(counts.where("user_id = '1'").drop("seed"), [(date(2025, 3, 10), "1", "1", 3)])
 
 
 def test_a_ban_covers_all_ads(spark, source):
