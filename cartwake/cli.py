@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +78,7 @@ _OPTION_HELP = {
     "threshold": "clicks on one ad in one day that get a user banned",
     "thresholds": "ban thresholds to compare",
     "url": "JDBC URL of the report database",
+    "vocabulary": "path of a tokenizer's JSON file",
     "waits": "waits to compare, in seconds",
     "window": "seconds in a window",
     "within_seconds": "how soon the second event must follow the first",
@@ -120,13 +121,14 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for all registered ones."""
     parser = argparse.ArgumentParser(prog="cartwake", description="Clickstream and ad-click analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command.set_defaults(function=function)
         command.add_argument("source", help="a folder of <table>.parquet, database:<name>, or a single table")
         for option in _options(function):
             _add_option(command, *option)
@@ -143,22 +145,22 @@ def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
     def feed() -> Feed:
         return Feed(arguments.channel, not arguments.catch_up, arguments.batch_seconds, arguments.max_per_batch)
 
-    options = _options(all_jobs()[arguments.job])
+    options = _options(arguments.function)
     return {name: feed() if kind is Feed else getattr(arguments, name) for name, kind, _ in options}
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, then store and show its result as asked."""
-    result = all_jobs()[arguments.job](spark, arguments.source, **job_options(arguments))
+    result = arguments.function(spark, arguments.source, **job_options(arguments))
     if arguments.output:
         result = open_target(spark, arguments.output).replace(arguments.job, result)
     if arguments.show:
         result.show(arguments.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one command in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(f"cartwake {arguments.job}", arguments.master, dict(arguments.conf)) as spark:

@@ -34,7 +34,8 @@ def counter_entries(counters: DataFrame, store_key: str) -> DataFrame:
 
 def top_ads_hashes(top_ads: DataFrame) -> DataFrame:
     """Those top ads that are filed under a key for top ads, as entries of the store."""
-    return hash_entries(top_ads.where(F.col("store_key").startswith(TOP_ADS_PREFIX)), "store_key", "area", "top_ads_json")
+    filed = top_ads.where(F.col("store_key").startswith(TOP_ADS_PREFIX))
+    return hash_entries(filed, "store_key", "area", "top_ads_json")
 
 
 def _write_once(rows: DataFrame, path: str) -> None:
@@ -61,9 +62,8 @@ def restore_serving_store(
     The store is a Redis URL or a folder, by default a new one. Values are stored as they are, however malformed, and
     are set rather than added, so restoring twice does no harm. Top ads under a foreign key are quarantined.
     """
-    banned, user_counts, city_counts, top_ads = (
-        read_table(spark, source, table) for table in (BLACKLIST, STORED_USER_COUNTS, STORED_CITY_COUNTS, STORED_TOP_ADS)
-    )
+    tables = BLACKLIST, STORED_USER_COUNTS, STORED_CITY_COUNTS, STORED_TOP_ADS
+    banned, user_counts, city_counts, top_ads = (read_table(spark, source, table) for table in tables)
     foreign = top_ads.where(~F.col("store_key").startswith(TOP_ADS_PREFIX))
     open_target(spark, quarantine).replace(QUARANTINE_TABLE, foreign)
     entries = [

@@ -122,7 +122,8 @@ class FolderStore:
 
     def entries(self, prefixes: Sequence[str]) -> DataFrame:
         """The entries whose ``store_key`` begins with one of ``prefixes``."""
-        return self._table.read().where(F.exists(F.lit(list(prefixes)), lambda prefix: F.startswith("store_key", prefix)))
+        is_wanted = F.exists(F.lit(list(prefixes)), lambda prefix: F.startswith("store_key", prefix))
+        return self._table.read().where(is_wanted)
 
 
 def open_store(spark: SparkSession, address: str) -> RedisStore | FolderStore:

@@ -82,8 +82,8 @@ def reread_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
 def table_version(rows: DataFrame) -> frozenset[tuple[str, int, int]]:
     """The path, size and modification time of a table's files, which tell that it has changed without reading it."""
     places = (hadoop_path(rows.sparkSession, unquote(file)) for file in rows.inputFiles())
-    statuses = (file_system.getFileStatus(location) for file_system, location in places)
-    return frozenset((status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses)
+    files = (file_system.getFileStatus(location) for file_system, location in places)
+    return frozenset((file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in files)
 
 
 def read_actions(spark: SparkSession, source: str) -> DataFrame:

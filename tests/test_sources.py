@@ -113,8 +113,8 @@ def test_a_foreign_file_is_read_verbatim_by_many_tasks(spark, tmp_path, configur
 
 def test_client_settings_reach_the_kafka_connector(spark, configure):
     configure("spark.cartwake.kafka.security.protocol", "SSL")
-    options = open_channel("kafka://one:9092?group.id=ads").client_options(spark)
-    assert options == {"kafka.bootstrap.servers": "one:9092", "kafka.group.id": "ads", "kafka.security.protocol": "SSL"}
+    options = open_channel("kafka://one?group.id=ads").client_options(spark)
+    assert options == {"kafka.bootstrap.servers": "one", "kafka.group.id": "ads", "kafka.security.protocol": "SSL"}
 
 
 def test_an_archived_log_is_a_source(spark, small_source, tmp_path):
