@@ -17,7 +17,7 @@ from cartwake.llm.extraction import extract_main_text
 from cartwake.llm.language import identify_language, train_language_models
 from cartwake.llm.minhash import near_duplicates
 from cartwake.llm.mixing import cycling_weights, plan_mixture
-from cartwake.llm.packing import pack
+from cartwake.llm.packing import assemble_sequences, pack
 from cartwake.llm.quality import score_quality, train_line_field
 from cartwake.llm.rules import BASE_POLICY, WORD, ablations, apply_policy, build_ledger
 from cartwake.llm.tokens import tokenize
@@ -41,14 +41,16 @@ def word_sizes(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
 
 
+def _packed(docs: DataFrame, vocabulary: str | None) -> DataFrame:
+    return pack(tokenize(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_ID))
+
+
 def packing_index(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Pack documents into sequences of 1,024 tokens, and list the pieces with a checksum in place of their ids.
 
     The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack(tokenize(docs, vocabulary, END_ID))
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return _packed(docs, vocabulary).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
@@ -114,6 +116,11 @@ def document_pieces(spark: SparkSession, source: str, vocabulary: str | None = N
     return packing_index(read_corpus_table(spark, source, "documents"), vocabulary)
 
 
+def document_sequences(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
+    """The training sequences themselves: 1,024 token ids each, padded, with the documents that they hold."""
+    return assemble_sequences(_packed(read_corpus_table(spark, source, "documents"), vocabulary), pad_id=END_ID)
+
+
 def vector_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Every embedding's group of near duplicates: the same label and a cosine of 0.93 or more."""
     return embedding_duplicates(read_corpus_table(spark, source, "embeddings"))

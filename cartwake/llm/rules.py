@@ -35,6 +35,7 @@ RULES = {
     "bullet_lines": "100 * n_bullet_lines > 90 * n_lines",
     "truncated_lines": "100 * n_ellipsis_lines > 30 * n_lines",
     "unfinished_lines": "100 * n_finished_lines < 12 * n_lines",
+    "stuttering": "100 * n_echo_words > 30 * n_words",
 }
 
 
@@ -65,9 +66,10 @@ POLICIES = {
     1: Policy(_SHAPE),
     2: Policy(_SHAPE | _CHARACTERS),
     3: Policy(_SHAPE | _CHARACTERS, _LAYOUT, tolerance=1),
+    4: Policy(_SHAPE | _CHARACTERS | rule_mask(["stuttering"]), _LAYOUT, tolerance=1),
 }
 BASE_POLICY = POLICIES[1]
-CURRENT_POLICY = POLICIES[3]
+CURRENT_POLICY = POLICIES[4]
 
 
 def _window_hashes(words: Column) -> Column:
@@ -120,6 +122,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         "n_symbols": characters_besides("[^#*$%&|<>]+"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
+        "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_letters": characters_besides(r"[^\p{L}\p{M}]+"),
         "n_capitals": characters_besides(r"\P{Lu}+"),
         "n_placeholders": F.regexp_count(text, F.lit("[Ll]orem [Ii]psum")),

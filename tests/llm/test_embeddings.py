@@ -33,7 +33,7 @@ def clustered(seed: int, dimensions: int, size: int = 30) -> np.ndarray:
 def expected_rows(ids: list[int], vectors: np.ndarray, labels: np.ndarray, threshold: float = 0.93) -> list[tuple]:
     close = (unit(vectors) @ unit(vectors).T >= threshold) & (labels[:, None] == labels)
     found = components(ids, [(ids[one], ids[other]) for one, other in zip(*close.nonzero())])
-    return [(vec_id, int(links) - 1, found[vec_id], found[vec_id] == vec_id) for vec_id, links in zip(ids, close.sum(1))]
+    return [(own, links - 1, found[own], found[own] == own) for own, links in zip(ids, close.sum(axis=1).tolist())]
 
 
 def test_levels_are_nested_and_their_radii_halve():
@@ -53,7 +53,8 @@ def test_walking_trees_finds_exactly_the_close_pairs(dimensions, threshold):
         first, second = CoverTree.build(points[:cut])[0], CoverTree.build(points[cut:])[0]
         for trees, root in ((first, 0), (second, 0), (first.beside(second), len(first.nodes))):
             place = np.arange(len(trees.points))
-            close = (trees.points @ trees.points.T >= threshold) & (((place[:, None] < cut) != (place < cut)) | (not root))
+            facing = (place[:, None] < cut) != (place < cut) if root else True
+            close = (trees.points @ trees.points.T >= threshold) & facing
             weight, leaders = trees.neighbourhoods(root, threshold, 1 + place % 3)
             assert weight.tolist() == (close @ (1 + place % 3)).tolist()
             assert leaders.tolist() == list(components(place, zip(*close.nonzero())).values())

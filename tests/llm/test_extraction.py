@@ -30,7 +30,7 @@ STORY_PAGES = {
     "a table layout": f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<tr><td>Imprint</table>",
     "an unnamed notice": f"<div><div><p>We use cookies on this site.</p></div><div>{STORY}</div></div>",
     "no container": STORY,
-    "what is not shown": f"<title>x</title><script>a='<p>{NOISE}'</script><!-- <p>x --><p hidden>x</p>{STORY}<style>p{{}}",
+    "unseen text": f"<title>x</title><script>a='<p>{NOISE}'</script><!-- <p>x --><p hidden>x</p>{STORY}<style>p{{}}",
     "forms and notices": f"<div role=dialog>{NOISE}</div><div>{STORY}<form><p>{NOISE}<button>Go</form></div>",
     "stray and missing end tags": f"</div></b><article><p><b>{ONE}<br><p>{TWO}</i></article></article><footer>x",
 }
@@ -43,18 +43,20 @@ def test_only_the_story_is_kept(page):
 
 def test_every_kind_of_block_is_kept_in_order():
     page = f"""<article><header><h1>A &amp; B</h1></header><p>Hi.</p>loose<h2>Sub</h2><ul><li>one<li>two</ul>
-        <blockquote><p>{ONE}</p></blockquote><pre>x\n  y</pre><p>un<b>broken</b>,\t<a href=x>linked</a>&#x21;<br>&lt;p&gt;
-        &amp;amp;<span class="share">Share</span></p><p><a href=x>Only a link</a></p></article>"""
+        <blockquote><p>{ONE}</p></blockquote><pre>x\n  y</pre><p>un<b>broken</b>,\t<a href=x>linked</a>&#x21;<br
+        >&lt;p&gt; &amp;amp;<span class="share">Share</span></p><p><a href=x>Only a link</a></p></article>"""
     blocks = ["A & B", "Hi.", "loose", "Sub", "one", "two", ONE, "x y", "unbroken, linked! <p> &amp;", "Only a link"]
     assert main_text(page) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("page", ["", " ", "<p></p>", LINKS, f"<div class=ad>{NOISE}</div><article></article>", "<a b="])
+@pytest.mark.parametrize("page", ["", " ", "<p></p>", LINKS, f"<div class=ad>{NOISE}</div><article>", "<a b="])
 def test_a_page_without_content_gives_no_text(page):
     assert main_text(page) == ""
 
 
-@pytest.mark.parametrize("damage", ["<div>", "<b>", "</p>", "<![x]>", "<!>", "<?x>", "<p>&#32;", "<i b='>' ", "<!--<p>-->"])
+@pytest.mark.parametrize(
+    "damage", ["<div>", "<b>", "</p>", "<![x]>", "<!>", "<?x>", "<p>&#32;", "<i b='>' ", "<!--<p>-->"]
+)
 def test_endless_nesting_and_damage_cost_linear_time(damage):
     assert main_text(damage * 20_000 + f"<p>{ONE}") == ONE
 

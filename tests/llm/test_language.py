@@ -116,5 +116,6 @@ def test_the_filter_drops_unknown_scripts_and_identifies_each_text_once(spark, m
 
 
 def test_held_out_accuracy(spark, medium_source):
-    found = document_languages(spark, medium_source).join(read_corpus_table(spark, medium_source, "documents"), "doc_id")
+    docs = read_corpus_table(spark, medium_source, "documents")
+    found = document_languages(spark, medium_source).join(docs, "doc_id")
     assert found.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.96

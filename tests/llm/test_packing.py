@@ -52,7 +52,7 @@ def test_the_tournament_tree_is_first_fit():
 
 def test_a_group_is_packed_longest_first(spark):
     lengths = sorted(random.Random(2).choices(range(1, 17), k=60), reverse=True)
-    docs = tuples(spark, "doc_id long, ids binary", [(place, as_bytes([7] * size)) for place, size in enumerate(lengths)])
+    docs = tuples(spark, "doc_id long, ids binary", enumerate(as_bytes([7] * size) for size in lengths))
     pieces = pack(docs.repartition(4), capacity=16).select("doc_id", "sequence_id", "offset")
     assert_rows(pieces, [(place, *found) for place, found in enumerate(linear_first_fit(lengths, 16))])
 

@@ -51,6 +51,8 @@ def test_rules_fail_exactly_past_their_limits(spark):
         f"{distinct_words(0, 20).upper()}.": "mostly_capitals",
         f"{distinct_words(10_000, 20)}.": "few_letters",
         f"Lorem ipsum {distinct_words(0, 20)}.": "placeholder_text",
+        f"{'so ' * 7}{distinct_words(0, 13)}.": "",
+        f"{'so ' * 8}{distinct_words(0, 12)}.": "stuttering",
         f" - {distinct_words(0, 20)}... \r": "bullet_lines,truncated_lines",
         f"{distinct_words(0, 20)}\nagain\nagain": "duplicate_lines,unfinished_lines",
     }
@@ -66,7 +68,7 @@ def ledger(spark):
 
 
 def test_policy_versions_judge_a_stored_ledger_without_texts(ledger):
-    assert [apply_policy(ledger, policy).where("kept").count() for policy in POLICIES.values()] == [5, 4, 3]
+    assert [apply_policy(ledger, policy).where("kept").count() for policy in POLICIES.values()] == [5, 4, 3, 3]
 
 
 def test_ablations_show_what_dropping_a_rule_regains(ledger):
