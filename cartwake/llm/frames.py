@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 64
+_SIEVE_WORDS = 1 << 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,6 +30,24 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(*columns_besides(rows, *names), F.inline(F.array(fields)))
 
 
+def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``key`` may be in the one column of ``wanted``, and those whose key is surely not.
+
+    Wide rows thus need not all be shuffled for an exact join with few keys. What is broadcast is a bitmap of hashes,
+    a million rows at most. It lets more rows through as ``wanted`` grows towards 64 million keys, and never too few.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value.cast("long"))
+        return F.pmod(hashed, F.lit(_SIEVE_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+
+    marks = wanted.select(*place(wanted[0])).toDF("word", "bit")
+    bitmap = F.broadcast(marks.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
+    word, bit = place(rows[key])
+    is_marked = (bitmap["word"] == word) & (F.getbit(bitmap["bits"], bit) == 1)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
 class SaltedGroups:
     """Aggregates rows by key and joins the results back, for groups of any size and without a pass to find hot ones.
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, by_blocks, scrambled, split_words
 from cartwake.llm.components import star_components
-from cartwake.llm.frames import SaltedGroups, with_fields
+from cartwake.llm.frames import SaltedGroups, sieve, with_fields
 from cartwake.llm.linking import PIECE_TOKENS, Similarity, link_within_groups
-from cartwake.workspace import materialize, materialize_measured
+from cartwake.workspace import materialize
 
 _MINIMUM_BYTES = 2
 _ODD_MULTIPLIER = 0x9E3779B1
@@ -128,7 +128,8 @@ def near_duplicates(
     representatives = by_id.where("id = representative")
 
     families = _families(representatives, minhash, piece_tokens)
-    kin = materialize(rows.join(families, ["id", "text_hash"]).distinct())
+    candidates, _ = sieve(rows, "id", families.select("id"))
+    kin = materialize(candidates.join(families, ["id", "text_hash"]).distinct())
     links = link_within_groups(
         kin.select("group", "id", "tokens"), kin.select("id", "payload"), minhash.on_texts(), piece_tokens
     )
@@ -160,9 +161,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`near_duplicates` keeps. Of a repeated row, one stays."""
     verdicts = near_duplicates(docs, minhash, doc_id, text).groupBy("doc_id", "kept").count()
-    verdicts, measured = materialize_measured(
-        verdicts.where("NOT kept OR count > 1"), repeated=F.count_if(F.col("count") > 1)
-    )
+    verdicts = materialize(verdicts.where("NOT kept OR count > 1"))
     dropped = verdicts.where("NOT kept").select("doc_id")
-    kept = docs.join(dropped, docs[doc_id] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates([doc_id, text]) if measured["repeated"] else kept
+    doubtful, unique = sieve(docs, doc_id, verdicts.select("doc_id"))
+    kept = doubtful.join(dropped, doubtful[doc_id] == dropped["doc_id"], "left_anti")
+    return unique.union(kept.dropDuplicates([doc_id, text]))
