@@ -3,16 +3,17 @@
 The top of the tree is built and walked by Spark, one level per pass. A node with too many vectors draws some as
 centres. Each centre gets a child for the vectors that it covers within half the node's radius, and one for the others
 that are nearest to it. A table of node pairs is refined along with the nodes and loses every pair that the covering
-radii prove to be far apart. Nodes that fit a task are *cells*. Two cells that are close throughout are linked
-without looking at their vectors. The other pairs are walked by :mod:`cartwake.llm.cover_tree`, two cells at a time.
+radii decide: nodes that are far apart are dropped, and nodes that are close throughout are linked without looking at
+their vectors. Nodes that fit a task are *cells*, and :mod:`cartwake.llm.cover_tree` walks their remaining pairs.
 
-Links are counted and connected but never listed, so a huge cluster of near copies costs no more than its cells' pairs.
+Links are counted and connected but never listed, so those within a huge cluster of near copies cost linear work.
 How much is pruned depends on the data: vectors that are spread evenly in many dimensions leave every pair of cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -89,7 +90,7 @@ def embedding_duplicates(
     points = materialize(
         copies.totals(id=F.min("vec_id"), weight=F.count("*"), node=F.first("root"), vector=F.first("unit"))
     )
-    found = _neighbourhoods(*_descend(points.drop("_salts"), float(chord(threshold)), cell_vectors), threshold)
+    found = _neighbourhoods(points.drop("_salts"), threshold, cell_vectors)
 
     close = found.groupBy("point").agg(F.sum("close_weight").alias("close_weight"))
     linked = materialize(copies.join(points.join(close, "point")).select("vec_id", "id", "close_weight"))
@@ -101,12 +102,12 @@ def embedding_duplicates(
     return counted.union(unlinked).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _descend(members: DataFrame, reach: float, cell_vectors: int) -> tuple[DataFrame, DataFrame]:
-    """Split nodes until all are cells. Returns the points with their ``node``, and the pairs of cells that are left."""
+def _neighbourhoods(members: DataFrame, threshold: float, cell_vectors: int) -> DataFrame:
+    """Rows of a ``point``, its ``id``, a ``leader`` connected to it and a share of the ``close_weight`` around it."""
     # The origin is the centre of a root, with every point at distance 1.
     origin = F.array_repeat(F.lit(0.0), F.size("vector"))
     members = members.withColumns({"parent": F.col("node"), "centre": origin, "distance": F.lit(1.0)})
-    pairs = None
+    reach, undecided, found = float(chord(threshold)), None, []
     for level in count():
         nodes, measured = materialize_measured(
             members.groupBy("node", "parent").agg(
@@ -118,12 +119,18 @@ def _descend(members: DataFrame, reach: float, cell_vectors: int) -> tuple[DataF
             ),
             crowded=F.count_if(F.col("size") > cell_vectors),
         )
-        parents = nodes.select("node", "node") if pairs is None else pairs.select("one.node", "other.node")
-        pairs = materialize(_child_pairs(parents.toDF("first", "second"), nodes, reach))
+        parents = nodes.select("node", "node") if undecided is None else undecided
+        pairs, decided = materialize_measured(
+            _child_pairs(parents.toDF("first", "second"), nodes, reach), close=F.count_if("throughout")
+        )
+        if decided["close"]:
+            found.append(_link_wholly(members, pairs.where("throughout").select("one", "other")))
+        undecided = pairs.where("NOT throughout").select("one.node", "other.node")
         if not measured["crowded"]:
             break
         members = materialize(_split(members, nodes, level, cell_vectors))
-    return members.select("node", "point", "id", "weight", "vector"), pairs
+    walked = _walk(members.select("node", "point", "id", "weight", "vector"), undecided, threshold)
+    return materialize(reduce(DataFrame.union, found, walked))
 
 
 def _split(members: DataFrame, nodes: DataFrame, level: int, cell_vectors: int) -> DataFrame:
@@ -174,15 +181,13 @@ def _child_pairs(parents: DataFrame, nodes: DataFrame, reach: float) -> DataFram
     )
 
 
-def _neighbourhoods(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Rows of a ``point``, its ``id``, a ``leader`` connected to it and a share of the ``close_weight`` around it."""
-    wholly = pairs.where("throughout").select("one", "other")
-    facing = wholly.union(wholly.where("one.node <> other.node").select("other", "one"))
+def _link_wholly(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Credit each point with the nodes that are close to its own throughout, and connect them by their smallest ids."""
+    facing = pairs.union(pairs.where("one.node <> other.node").select("other", "one"))
     credits = facing.groupBy("one.node", "one.id").agg(F.sum("other.weight")).toDF("node", "leader", "close_weight")
-    credited = members.join(credits, "node").select("point", "id", "leader", "close_weight")
-    bridges = wholly.select(F.lit(None), "one.id", "other.id", F.lit(0))
-    walked = _walk(members, pairs.where("NOT throughout").select("one.node", "other.node"), threshold)
-    return materialize(walked.union(credited).union(bridges))
+    groups = SaltedGroups(members.select("node", "point", "id"), "node", spread_by="point")
+    credited = groups.join(groups.totals().join(credits, "node")).select("point", "id", "leader", "close_weight")
+    return credited.union(pairs.select(F.lit(None), "one.id", "other.id", F.lit(0)))
 
 
 def _walk(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
