@@ -272,6 +272,11 @@ class KeyedTable(AppendTable):
         is_gone = F.lit(drop_zeros) & F.forall(F.array(*summed), lambda total: total == 0)
         self._store(totals.withColumn("_removed", is_gone), batch_id)
 
+    def changed_groups(self, on: Sequence[str], batch_id: int) -> DataFrame:
+        """All rows that agree in the key columns ``on`` with one that the newest batch wrote."""
+        changes = self.changes(batch_id)
+        return self.matching(changes, on) if self.has_history(batch_id) else changes
+
     def removals(self, batch_id: int) -> DataFrame:
         """The keys that the newest batch removed."""
         return self._scan(self._own_folders(batch_id)).where("_removed").select(*self.key)

@@ -194,11 +194,8 @@ class ClickAggregateJob(AdLogJob):
     def aggregate(self, clicks: DataFrame) -> DataFrame:
         """The running aggregate of a stream of clicks, with the columns of ``totals``."""
 
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
-        """Act on the totals that a batch changed."""
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {
-            "totals": self.each_update(self.aggregate(parse_clicks(stream)), self.totals, self.publish),
+            "totals": self.each_update(self.aggregate(parse_clicks(stream)), self.totals),
             "quarantine": self.each_batch(rejected_records(parse_records(stream)), self.quarantine.append),
         }

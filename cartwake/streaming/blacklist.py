@@ -52,10 +52,9 @@ class AdBlacklist(ClickBatchJob):
         self.seed_table(self.rule.blacklist, as_bans(listed), ban_entries(listed))
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
-        listed = reread_table(self.spark, self._list_source, BLACKLIST) if self._list_source and batch_id > 0 else None
-        version = self._list_version if listed is None or self.rule.blacklist.has(batch_id) else table_version(listed)
+        listed, version = self._changed_list(batch_id)
         hot_users = find_hot_keys(clicks, "user_id")
-        self.rule.apply(clicks, hot_users, batch_id, listed if not version or version != self._list_version else None)
+        self.rule.apply(clicks, hot_users, batch_id, listed)
         self._list_version = version
         if self.mirror:
             self.mirror.put(ban_entries(self.rule.blacklist.changes(batch_id)))
@@ -65,6 +64,14 @@ class AdBlacklist(ClickBatchJob):
     def pass_on(self, clicks: DataFrame, hot_users: HotKeys, batch_id: int) -> None:
         """Act on the clicks of a batch, once the blacklist reflects them."""
 
+    def _changed_list(self, batch_id: int) -> tuple[DataFrame | None, frozenset | None]:
+        """The followed list if a batch has to take it over, and its version. A table without files has none."""
+        if not self._list_source or batch_id == 0 or self.rule.blacklist.has(batch_id):
+            return None, self._list_version
+        listed = reread_table(self.spark, self._list_source, BLACKLIST)
+        version = table_version(listed)
+        return None if version and version == self._list_version else listed, version
+
     def result(self) -> DataFrame:
         return self.rule.blacklist.read().select("user_id", F.col("banned_at").isNotNull().alias("newly_banned"))
 

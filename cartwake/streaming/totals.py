@@ -43,7 +43,7 @@ class CityAdClicks(ClickBatchJob):
         return self.counters.read().drop("event_day")
 
 
-class AreaTopAds(ClickAggregateJob):
+class AreaTopAds(ClickBatchJob):
     """Counts clicks per day, area and ad, and rewrites the serving entries of the days and areas that change."""
 
     name = "area_top_ads"
@@ -61,11 +61,9 @@ class AreaTopAds(ClickAggregateJob):
         """Start from stored entries. They are replaced when their day and area get a click, not added to."""
         self.seed_table(self.entries, entries, top_ads_hashes(entries))
 
-    def aggregate(self, clicks: DataFrame) -> DataFrame:
-        return count_clicks(clicks, *self.totals.key)
-
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
-        touched = self.totals.matching(changed, on=AREA_DAY)
+    def apply(self, clicks: DataFrame, batch_id: int) -> None:
+        self.totals.add(count_clicks(clicks, *self.totals.key), batch_id)
+        touched = self.totals.changed_groups(AREA_DAY, batch_id)
         self.entries.upsert(top_ads_entries(touched, self.ads, self.as_list), batch_id)
         if self.mirror:
             self.mirror.put(top_ads_hashes(self.entries.changes(batch_id)))

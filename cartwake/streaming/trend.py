@@ -68,9 +68,7 @@ class ClickTrend(ClickBatchJob):
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         bucketed = clicks.withColumn("bucket", floor_time("event_time", self.bucket))
         self.totals.add(count_in_windows(bucketed, "arrived_at", self.window, self.slide, "bucket"), batch_id)
-        changed, order = self.totals.changes(batch_id), ["window_start", "bucket"]
-        if self.totals.has_history(batch_id):
-            changed = self.totals.matching(changed, on=_WINDOW)
+        changed, order = self.totals.changed_groups(_WINDOW, batch_id), ["window_start", "bucket"]
         self.report.append(trend_lines(changed.orderBy(*order)), batch_id)
         if self.echo:
             print_lines(trend_lines(changed), *order)

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from cartwake.operators.skew import HOT_ROWS_SETTING
 from cartwake.session import build_session
 from cartwake.sinks.batch_tables import AppendTable
+from cartwake.workspace import HOME_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # With isolation, every stream's copy of the session would compile all generated code afresh.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        HOME_SETTING: str(tmp_path_factory.mktemp("home")),
         # Far from UTC and with daylight saving, so that anything that leans on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
