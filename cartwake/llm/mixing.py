@@ -3,7 +3,7 @@
 Water-filling turns weights into targets: a source that would need more than the allowed number of epochs is clamped,
 and the others share its excess in proportion to their weights until every target is feasible. A source is then taken
 whole as often as fits. For the remaining fraction, its documents stand in a seeded random order, and those before a
-cutoff are taken once more, which misses the target by half a document at most.
+cutoff are taken once more, which misses the target by half of what shares one place: nearly always one document.
 
 The plan is a table with one row per source. It is computed by Spark, so there may be any number of sources.
 """
@@ -23,8 +23,9 @@ from cartwake.workspace import materialize, materialize_counted, materialize_mea
 
 MAX_BROADCAST_SOURCES = 100_000
 
-# A document's place in the random order has two digits of this many bits. No window sees more rows than one digit has.
-_DIGIT_BITS = 16
+# A document's place in the random order is a number of a few digits. No window sees more rows than a digit has values.
+_DIGIT_BITS = 11
+_PLACE_BITS = 3 * _DIGIT_BITS
 
 
 def _source_key(source: str) -> Column:
@@ -33,7 +34,7 @@ def _source_key(source: str) -> Column:
 
 
 def _place(doc_id: str, seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - 2 * _DIGIT_BITS).alias("place")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - _PLACE_BITS).alias("place")
 
 
 def _join_by_source(rows: DataFrame, per_source: DataFrame, sources: int) -> DataFrame:
@@ -84,7 +85,7 @@ def plan_mixture(
 ) -> Mixture:
     """Share ``budget_share`` times the total size among the sources, none getting over ``max_epochs`` times its own.
 
-    ``docs`` is read three times, so store a ``size`` that is costly to compute. ``weights`` has a ``source`` and its
+    ``docs`` is read four times, so store a ``size`` that is costly to compute. ``weights`` has a ``source`` and its
     ``weight``. Null is a source like any other. A null or negative size or weight counts as 0, as does a missing
     weight, and repeated weights add up. If all weighted sources reach their limit, the rest of the budget stays unused.
     """
@@ -125,7 +126,7 @@ def _cutoffs(rows: DataFrame, targets: DataFrame, sources: int) -> DataFrame:
     """The place in each source's order before which the sizes sum to nearest ``wanted``, found digit by digit."""
     found = targets.where("wanted > 0").select("key", "wanted", F.lit(0).alias("prefix"))
     before = F.sum("cell_size").over(Window.partitionBy("key").orderBy("prefix")) - F.col("cell_size")
-    for shift in (_DIGIT_BITS, 0):
+    for shift in reversed(range(0, _PLACE_BITS, _DIGIT_BITS)):
         inside = _join_by_source(rows, found.select("key", "wanted", "prefix"), sources)
         cells = (
             inside.where(F.shiftright("place", shift + _DIGIT_BITS) == F.col("prefix"))
