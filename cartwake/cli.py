@@ -80,6 +80,7 @@ _OPTION_HELP = {
     "url": "JDBC URL of the report database",
     "vocabulary": "path of a tokenizer's JSON file",
     "waits": "waits to compare, in seconds",
+    "watch_mirror": "also honour bans and pardons that are made directly in Redis",
     "window": "seconds in a window",
     "within_seconds": "how soon the second event must follow the first",
 }

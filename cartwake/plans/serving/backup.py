@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwake.folders import exists, hadoop_path
 from cartwake.functions.serving import BLACKLIST_SET, CITY_COUNTS_HASH, TOP_ADS_PREFIX, USER_COUNTS_HASH
 from cartwake.jobs import job
-from cartwake.sinks.keyvalue import hash_entries, open_store, set_entries
+from cartwake.sinks.keyvalue import FolderStore, RedisStore, hash_entries, open_store, set_entries
 from cartwake.sinks.targets import open_target
 from cartwake.sources.schemas import BLACKLIST, STORED_CITY_COUNTS, STORED_TOP_ADS, STORED_USER_COUNTS
 from cartwake.sources.tables import read_table, table_path
@@ -27,6 +27,11 @@ def ban_entries(users: DataFrame) -> DataFrame:
     return set_entries(users, F.lit(BLACKLIST_SET), "user_id")
 
 
+def read_bans(store: RedisStore | FolderStore) -> DataFrame:
+    """The ``user_id`` of everyone in a store's ban set."""
+    return store.entries([BLACKLIST_SET]).where(F.col("store_key") == BLACKLIST_SET).select("field").toDF("user_id")
+
+
 def counter_entries(counters: DataFrame, store_key: str) -> DataFrame:
     """Counters as entries of the store."""
     return hash_entries(counters, F.lit(store_key), "counter_key", "click_count")

@@ -117,6 +117,13 @@ class AppendTable:
         wanted = self._conform(rows, on).distinct()
         return self._current(self._scan_for(wanted, folders).join(wanted, on, "left_semi"), folders)
 
+    def covering(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the rows that :meth:`matching` gives, for a caller that joins them anyway."""
+        folders = self._before(before)
+        if len(folders) > 1:
+            return self.matching(rows, before=before)
+        return self._current(self._scan_for(self._conform(rows, self.index), folders), folders)
+
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch wrote."""
         folders = self._own_folders(batch_id)

@@ -88,12 +88,12 @@ class BanRule:
         side_by_side(
             self.ticks.spark,
             lambda: self.ticks.append(new, batch_id),
-            lambda: self.counters.has(batch_id) or self._play(new, hot_users, batch_id, listed),
+            lambda: self._play(new, hot_users, batch_id, listed),
         )
 
     def accepted(self, clicks: DataFrame, hot_users: HotKeys) -> DataFrame:
         """The clicks that the blacklist, as it stands, lets pass."""
-        return drop_banned(clicks, self.blacklist.matching(clicks), hot_users)
+        return drop_banned(clicks, self.blacklist.covering(clicks), hot_users)
 
     def revoked(self, accepted: AppendTable, hot_users: HotKeys, batch_id: int) -> DataFrame:
         """The clicks that earlier batches accepted, and that this one has put behind a ban."""
@@ -104,12 +104,14 @@ class BanRule:
         return drop_banned(behind, self.blacklist.matching(bans, before=batch_id), hot_users)
 
     def _play(self, new: DataFrame, hot_users: HotKeys, batch_id: int, listed: DataFrame | None) -> None:
+        if self.blacklist.has(batch_id) and self.counters.has(batch_id):
+            return
         # Users can spell the same joined key only if their ids end alike.
         owner = F.col("user_id") if "user_id" in self.counters.key else F.substring_index("user_id", "_", -1)
         later = not_before(self.ticks, new, owner, batch_id)
         newly_listed = self._newly_listed(listed, batch_id)
         involved = new if later is None else new.unionByName(later)
-        standing = self.blacklist.matching(involved, before=batch_id).union(newly_listed)
+        standing = self.blacklist.covering(involved, before=batch_id).union(newly_listed)
         ticks, wound_back = new.withColumn("counted", F.lit(False)), None
         if later is not None:
             later = materialize(_judge(later, standing, hot_users).withColumnRenamed("accepted", "counted"))
@@ -118,12 +120,15 @@ class BanRule:
         stored = self.counters.matching(involved, before=batch_id)
         ticks, keys_may_be_shared = self._count(drop_banned(ticks, standing, hot_users), stored)
         bans = self._settle_bans(ticks, hot_users) if keys_may_be_shared else self._first_crossings(ticks)
-        self.blacklist.upsert(bans.union(newly_listed), batch_id, replacing=wound_back)
+        counts, recounted = self._last_totals(ticks, bans, hot_users), None
         if keys_may_be_shared or later is not None:
-            counts = materialize(self._recount(ticks, self.blacklist.changes(batch_id), hot_users))
-            self.counters.upsert(counts.where("seed IS NOT NULL OR click_count > 0"), batch_id, counts.where("counted"))
-        else:
-            self.counters.upsert(self._last_totals(ticks, self.blacklist.changes(batch_id), hot_users), batch_id)
+            counts = materialize(self._recount(ticks, bans, hot_users))
+            counts, recounted = counts.where("seed IS NOT NULL OR click_count > 0"), counts.where("counted")
+        side_by_side(
+            self.ticks.spark,
+            lambda: self.blacklist.upsert(bans.union(newly_listed), batch_id, replacing=wound_back),
+            lambda: self.counters.upsert(counts, batch_id, replacing=recounted),
+        )
 
     def _newly_listed(self, listed: DataFrame | None, batch_id: int) -> DataFrame:
         """The bans that come from outside with this batch. A replay goes by what the first attempt saw."""

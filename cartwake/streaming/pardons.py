@@ -23,8 +23,9 @@ from cartwake.functions.times import floor_time, utc_day
 from cartwake.jobs import job
 from cartwake.operators.clicks import BAN_KEY, parse_records, rejected_records
 from cartwake.parallel import side_by_side
-from cartwake.plans.serving.backup import ban_entries
+from cartwake.plans.serving.backup import ban_entries, read_bans
 from cartwake.settings import BAN_THRESHOLD, BATCH_SECONDS
+from cartwake.sinks.keyvalue import REDIS_URL_SETTING
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import BLACKLIST, BLACKLIST_EDITS
 from cartwake.sources.tables import read_table
@@ -44,6 +45,10 @@ _TOTALS = {
 }
 
 
+def _interval() -> Column:
+    return floor_time(F.coalesce("arrived_at", "edited_at"), BATCH_SECONDS)
+
+
 def _in_order() -> Column:
     """Within an interval, edits come before clicks."""
     return F.struct("arrived_at", F.col("banned").isNull(), "edited_at", "edit_id", "event_day", "ad_id")
@@ -85,13 +90,22 @@ def play_events(events: DataFrame, threshold: int) -> DataFrame:
 
 
 class BlacklistPardons(AdLogJob):
-    """Keeps the blacklist, the counts per day, ad and user, and each user's totals. Counts survive a pardon."""
+    """Keeps the blacklist, the counts per day, ad and user, and each user's totals. Counts survive a pardon.
+
+    With ``watch_mirror``, operators may also edit the mirror's ban set directly. Every batch then reads that whole set,
+    and takes what differs from the blacklist as edits that apply from the end of the batch's first interval.
+    """
 
     name = "blacklist_pardons"
 
-    def __init__(self, spark: SparkSession, store: str | None = None, threshold: int = BAN_THRESHOLD) -> None:
+    def __init__(
+        self, spark: SparkSession, store: str | None = None, threshold: int = BAN_THRESHOLD, watch_mirror: bool = False
+    ) -> None:
         super().__init__(spark, store)
-        self.threshold = threshold
+        if watch_mirror and not self.mirror:
+            raise ValueError(f"there is no mirror to watch; set {REDIS_URL_SETTING}")
+        self.threshold, self.watch_mirror = threshold, watch_mirror
+        self.mirror_edits = self.append_table("mirror_edits", BLACKLIST_EDITS.schema.toDDL())
         self.rejected_edits = self.append_table("edit_quarantine", BLACKLIST_EDITS.schema.toDDL())
         self.events = self.keyed_table(
             "events", f"{_OUTCOME_SCHEMA}, arrival_day date", ["arrival_day", *_EVENT], day="arrival_day"
@@ -119,9 +133,22 @@ class BlacklistPardons(AdLogJob):
                 lambda: self.rejected_edits.append(records.where("is_edit AND reason IS NOT NULL"), batch_id),
             )
 
+    def _edits_in_mirror(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """What has been added to or removed from the live ban set. A replay goes by what the first attempt saw."""
+        if not self.mirror_edits.has(batch_id):
+            (start,) = records.agg(F.min(F.unix_seconds(_interval()))).first()
+            live, stored = read_bans(self.mirror), self.blacklist.read()
+            sides = live.withColumn("side", F.lit(1)).union(stored.withColumn("side", F.lit(-1)))
+            changed = sides.groupBy("user_id").agg(F.sum("side").alias("side")).where("side <> 0")
+            moment = F.timestamp_seconds(F.lit(start).cast("long") + BATCH_SECONDS)
+            edits = changed.withColumns({"edit_id": F.lit(batch_id), "edited_at": moment, "banned": F.col("side") > 0})
+            self.mirror_edits.append(edits.dropna(), batch_id)
+        return self.mirror_edits.changes(batch_id).withColumn("is_edit", F.lit(True))
+
     def _apply(self, records: DataFrame, batch_id: int) -> None:
-        interval = floor_time(F.coalesce("arrived_at", "edited_at"), BATCH_SECONDS)
-        new = records.withColumn("arrived_at", interval).select(*_EVENT, F.expr("bigint(NOT is_edit) AS clicks"))
+        if self.watch_mirror:
+            records = records.unionByName(self._edits_in_mirror(records, batch_id), allowMissingColumns=True)
+        new = records.withColumn("arrived_at", _interval()).select(*_EVENT, F.expr("bigint(NOT is_edit) AS clicks"))
         later = not_before(self.events, new, F.col("user_id"), batch_id)
         later = self.events.read().limit(0) if later is None else later
         if not self.events.has(batch_id):
@@ -132,12 +159,14 @@ class BlacklistPardons(AdLogJob):
         counts = signed.where("accepted > 0").groupBy(*BAN_KEY).agg(F.expr("sum(sign * accepted) AS click_count"))
         totals = (F.expr(f"sum(sign * ({amount})) AS {name}") for name, amount in _TOTALS.items())
         last = outcomes.groupBy("user_id").agg(F.max_by("is_banned", _in_order()).alias("is_banned"))
-        listed = self.blacklist.matching(new, before=batch_id)
+        listed = self.blacklist.covering(new, before=batch_id)
+        added = last.where("is_banned").join(listed, "user_id", "left_anti")
+        lifted = last.where("NOT is_banned").join(listed, "user_id", "left_semi")
         side_by_side(
             self.spark,
             lambda: self.counters.add(counts, batch_id, drop_zeros=True),
             lambda: self.totals.add(signed.groupBy("user_id").agg(*totals), batch_id),
-            lambda: self.blacklist.upsert(last.where("is_banned"), batch_id, replacing=listed),
+            lambda: self.blacklist.upsert(added, batch_id, replacing=lifted),
         )
         if self.mirror:
             self.mirror.put(ban_entries(self.blacklist.changes(batch_id)))
@@ -174,6 +203,7 @@ def stream_blacklist_pardons(
     edits: str | None = None,
     store: str | None = None,
     threshold: int = BAN_THRESHOLD,
+    watch_mirror: bool = False,
     feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Run the blacklist stream while operators ban and pardon users by hand.
@@ -181,7 +211,7 @@ def stream_blacklist_pardons(
     A pardoned user is banned again by the next click on a counter that is at the threshold. The edits come from
     ``source`` unless they have a source of their own. Consumer settings such as ``group.id`` are part of the channel.
     """
-    stream = BlacklistPardons(spark, store, threshold)
+    stream = BlacklistPardons(spark, store, threshold, watch_mirror)
     stream.seed(read_table(spark, source, BLACKLIST))
     both = records_and_edits(feed.open(spark, source), feed.open(spark, edits or source, BLACKLIST_EDITS))
     return stream.run(both, feed)

@@ -7,16 +7,23 @@ from pathlib import Path
 
 import pytest
 
-from cartwake.plans.serving.backup import QUARANTINE_TABLE, dump_serving_store, restore_serving_store
+from cartwake.plans.serving.backup import (
+    QUARANTINE_TABLE,
+    ban_entries,
+    dump_serving_store,
+    read_bans,
+    restore_serving_store,
+)
 from cartwake.sinks.keyvalue import RedisStore
 from cartwake.sinks.targets import FolderTarget
-from cartwake.sources.schemas import BLACKLIST, STORED_CITY_COUNTS, STORED_TOP_ADS, STORED_USER_COUNTS
+from cartwake.sources.schemas import AD_LOG, BLACKLIST, STORED_CITY_COUNTS, STORED_TOP_ADS, STORED_USER_COUNTS
 from cartwake.sources.tables import read_table
 from cartwake.streaming.blacklist import stream_counter_blacklist
 from cartwake.streaming.pardons import stream_blacklist_pardons
 from cartwake.streaming.totals import stream_area_top_ads, stream_city_ad_clicks
+from tests.deliveries import Landing
 from tests.odd_data import odd_tables
-from tests.support import ad_line, ad_log, assert_rows, at, rows_of, write_source
+from tests.support import ad_line, ad_log, assert_rows, at, rows_of, tuples, write_source
 
 
 @pytest.fixture
@@ -107,3 +114,17 @@ def test_streams_mirror_their_seeds_and_changes_under_the_serving_names(spark, t
         ("top3_ads_per_day:2025-03-10", "hash", "north", '{"3":1}'),
     ]
     assert_rows(redis.entries([""]), expected)
+
+
+def test_edits_that_are_made_directly_in_the_live_set_are_honoured(spark, tmp_path, redis, configure):
+    configure("spark.cartwake.redis.url", "redis://example.invalid")
+    landing, store = Landing(tmp_path / "landing", ad_blacklist=[{"user_id": "a"}]), str(tmp_path / "store")
+    records = ad_log((second, ad_line(second, user)) for second in (0, 10, 15) for user in "ab")
+    landing.deliver(AD_LOG, records[:2])
+    stream_blacklist_pardons(spark, landing.path, store=store, watch_mirror=True)
+    redis.remove(ban_entries(tuples(spark, "user_id string", [("a",)])))
+    redis.put(ban_entries(tuples(spark, "user_id string", [("b",)])))
+    landing.deliver(AD_LOG, records[2:])
+    result = stream_blacklist_pardons(spark, landing.path, store=store, watch_mirror=True)
+    assert_rows(result, [("a", False, 1, 2, 0, 1), ("b", True, 2, 1, 0, 0)])
+    assert_rows(read_bans(redis), [("b",)])

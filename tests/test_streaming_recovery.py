@@ -218,14 +218,19 @@ def test_a_batch_that_ends_inside_an_interval_still_bans_everyone_on_a_shared_co
     assert_rows(counters, [("2025-03-10_a_b_c", 2)])
 
 
-def test_earlier_records_move_a_ban_and_take_back_what_was_accepted_behind_it(spark, tmp_path):
+def test_earlier_records_in_a_live_backlog_move_a_ban_and_take_back_the_clicks_behind_it(spark, tmp_path):
     clicks = [(0, "1"), (5, "1"), (10, "2"), (15, "3"), (20, "3"), (25, "4")]
     landing, records = Landing(tmp_path), ad_log((second, ad_line(second, "7", ad)) for second, ad in clicks)
     for delivery in (records[2:], records[:2]):
         landing.deliver(AD_LOG, delivery)
     dashboard = CleanAdDashboard(spark, threshold=2)
-    top_ads = dashboard.run(ONE_FILE_AT_A_TIME.open(spark, landing.path), ONE_FILE_AT_A_TIME)
-    assert_rows(top_ads.select("ad_id", "click_count", "rank"), [("1", 2, 1)])
+    live = Feed(batch_seconds=1, max_per_batch=1)
+    (running,) = dashboard.start(live.open(spark, landing.path), live)
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(dashboard.result().select("ad_id", "click_count", "rank"), [("1", 2, 1)])
     assert_rows(dashboard.revoked.read().select("log_offset"), [(2,), (3,), (4,)])
     assert_rows(dashboard.rule.blacklist.read(), [("7", at(10))])
     assert_rows(dashboard.rule.counters.read().select("ad_id", "click_count"), [("1", 2)])
