@@ -9,12 +9,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has been given a size of its own.
+
+    A task holds a batch several times over outside the heap, so Spark's default of 64 MB strains small executors.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -124,19 +136,27 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive whole texts, about ``size`` bytes at a time, with nulls as empty texts."""
-    texts = texts.fill_null("") if texts.null_count else texts
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive whole texts, about ``size`` bytes at a time."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Slices with nulls as empty texts. Free memory, which a worker would hoard, is given back as they are done."""
+    for block in slices(texts.fill_null("") if texts.null_count else texts, size):
+        yield block
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def by_blocks(function: Callable[[pa.Array], Mapping], fields: str, text: Column, size: int = BLOCK_BYTES) -> Column:
     """A struct of ``fields`` for each text. ``function`` gets a block of texts and returns an array per field.
 
-    Its working memory therefore follows ``size`` and the longest text, not the size of Spark's batches.
+    Its working memory therefore follows ``size`` and the longest text, not the size of a partition.
     """
+    bound_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -144,7 +164,7 @@ def by_blocks(function: Callable[[pa.Array], Mapping], fields: str, text: Column
         arrays = [_as_arrow(columns[field.name]).cast(field.type) for field in arrow_fields]
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
-    def over_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(function(block)) for block in blocks(texts, size)])
+    def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (as_struct(function(block)) for texts in batches for block in blocks(texts, size))
 
     return F.arrow_udf(over_blocks, schema)(text)

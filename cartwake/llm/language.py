@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import Ragged, blocks, by_blocks, numbered
+from cartwake.llm.arrays import Ragged, blocks, bound_batches, by_blocks, numbered
 from cartwake.llm.frames import with_fields
 
 UNDETERMINED = "und"
@@ -141,6 +141,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                     grams, counts = pc.value_counts(byte_grams(block, order).values).flatten()
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
+    bound_batches(labelled.sparkSession)
     total = F.sum("count").alias("count")
     longest = labelled.mapInArrow(count, "lang string, gram long, count long").groupBy("lang", "gram").agg(total)
     endings = [

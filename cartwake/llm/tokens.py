@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import struct
 from itertools import chain
@@ -14,14 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cartwake.llm.arrays import Ragged, blocks, by_blocks, numbered, offsets_of
+from cartwake.llm.arrays import Ragged, by_blocks, numbered, offsets_of, slices
 
 ID_BYTES = 4
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 3 << 20
 _CALL_BYTES = 1 << 16
-_REMEMBERED_CHUNKS = 1_500_000
+_MEMORY_BYTES = 32 << 20
+_REMEMBERED_BLOCKS = 1_000
 _CHUNKS_PER_RUN = 64
 _ASCII_SPACES = list(b" \t\n\r")
 # First bytes of the UTF-8 forms of all characters that are, or might count as, white space.
@@ -33,13 +35,14 @@ def id_bytes(token_id: int) -> bytes:
     return struct.pack("<I", token_id)
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
-    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
-        [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
-        and not (settings["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
+        and (splitter.use_regex, splitter.add_prefix_space, tokenizer.normalizer) == (True, False, None)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
     )
 
 
@@ -51,20 +54,19 @@ class Encoder:
     faster. Other kinds of tokenizer get the texts whole.
     """
 
-    def __init__(self, definition: str, remembered_chunks: int = _REMEMBERED_CHUNKS) -> None:
+    def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-        self._by_chunks = _is_plain_byte_level(settings)
+        added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._by_chunks = _is_plain_byte_level(self._tokenizer)
         self._is_space = np.isin(np.arange(256), _ASCII_SPACES)
         self._starts_word = ~np.isin(np.arange(256), _MAYBE_SPACE + [token[0] for token in added.values()])
-        tokens = {token_id: token for token, token_id in self._tokenizer.get_vocab().items()} | added
-        self._token_bytes = np.bincount(list(tokens), list(map(len, tokens.values()))).astype(np.int64)
-        self._remembered_chunks = remembered_chunks
-        self._known_chunks = self._known_ids = pa.array([], pa.binary())
+        ids = range(self._tokenizer.get_vocab_size())
+        self._token_bytes = np.fromiter((len(added.get(one) or self._tokenizer.id_to_token(one)) for one in ids), int)
+        self._memory_bytes = memory_bytes
+        self._known = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
@@ -87,19 +89,18 @@ class Encoder:
 
     def _recalled(self, chunks: pa.Array) -> pa.Array:
         """The ids of distinct chunks. When the memory is full, its newer half, which has the rarer chunks, goes."""
-        while max(len(self._known_chunks), self._known_chunks.nbytes // 24) > self._remembered_chunks:
-            half = len(self._known_chunks) // 2
-            self._known_chunks, self._known_ids = self._known_chunks[:half], self._known_ids[:half]
-        asked = pc.index_in(self._known_chunks, chunks)
-        place = np.full(len(chunks), -1)
-        place[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = chunks.filter(place < 0)
-        place[place < 0] = len(self._known_chunks) + np.arange(len(new))
-        self._known_chunks, self._known_ids = (
-            pa.concat_arrays([self._known_chunks, new]),
-            pa.concat_arrays([self._known_ids, self._encode_chunks(new)]),
-        )
-        return self._known_ids.take(place)
+        while self._known.nbytes > self._memory_bytes or self._known["chunk"].num_chunks > _REMEMBERED_BLOCKS:
+            parts = self._known.to_batches()
+            self._known = pa.Table.from_batches(parts[: len(parts) // 2], self._known.schema)
+        asked = pc.index_in(self._known["chunk"], chunks)
+        known_places = np.asarray(asked.drop_null(), np.int64)
+        new_places = np.delete(np.arange(len(chunks)), known_places)
+        new = chunks.take(new_places)
+        new_ids = self._encode_chunks(new)
+        ids = pa.concat_arrays([*self._known["ids"].filter(asked.is_valid()).chunks, new_ids])
+        if len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"chunk": new, "ids": new_ids})])
+        return ids.take(np.argsort(np.concatenate([known_places, new_places])))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """Encode runs of chunks as one text where that is safe, and part the ids again by the bytes they stand for."""
@@ -111,7 +112,7 @@ class Encoder:
 
     def _through_tokenizer(self, texts: pa.Array) -> pa.Array:
         encoded = []
-        for block in blocks(texts, _CALL_BYTES):
+        for block in slices(texts, _CALL_BYTES):
             rows = [row.ids for row in self._tokenizer.encode_batch_fast(block.to_pylist(), add_special_tokens=False)]
             ids = Ragged(np.fromiter(chain.from_iterable(rows), "<u4"), offsets_of(np.fromiter(map(len, rows), int)))
             encoded.append(ids.to_binary())

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "x",
     "12 34 !?",
     "Élan ÉLAN élan",
-    "a b c\x1cd \x00",
+    "a\xa0b\N{LINE SEPARATOR}c\x1cd \x00",
     "灯 😀 é",
     "one\r\none\r\n\n one",
     "<|endoftext|> a  <|endoftext|>\n\n<|endoftext|>",

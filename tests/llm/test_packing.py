@@ -19,7 +19,8 @@ from cartwake.llm.tokens import Encoder, tokenize
 from tests.llm.support import ODD_TEXTS, physical_plan, prose, vocabulary_file
 from tests.support import assert_rows, rows_of, tuples
 
-AWKWARD = [*"  \n\n\t\r\x0b\x1c\x85\xa0 　 ​", "a", "the", "'s", "'", "é", "灯", "12", "!", "<"]
+SPACES = "  \n\n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{OGHAM SPACE MARK}\N{ZERO WIDTH SPACE}"
+AWKWARD = [*SPACES, "a", "the", "'s", "'", "é", "灯", "12", "!", "<"]
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -38,8 +39,8 @@ def linear_first_fit(lengths: list[int], capacity: int) -> list[tuple[int, int]]
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_blocks_are_encoded_exactly_like_whole_texts(name):
     rng, tokenizer = random.Random(0), Tokenizer.from_file(vocabulary_file(name))
-    encoder = Encoder(Path(vocabulary_file(name)).read_text(encoding="utf-8"), remembered_chunks=3_000)
-    for count in (0, 1, 1, 3, 2_000, 2_000):
+    encoder = Encoder(Path(vocabulary_file(name)).read_text(encoding="utf-8"), memory_bytes=150_000)
+    for count in (0, 1, 1, 3, 2_000, 2_000, 2_000):
         texts = ["".join(rng.choices([*AWKWARD, "<|endoftext|>"], k=rng.randrange(14))) for _ in range(count)]
         expected = [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
