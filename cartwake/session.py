@@ -17,6 +17,8 @@ _STARTUP_SETTINGS = {
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of shuffled clicks is a hundred thousand rows, so Spark's default would give a batch to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # INT96, Spark's own default, has no statistics, so filters on times could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
