@@ -144,10 +144,12 @@ def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Slices with nulls as empty texts. Free memory, which a worker would hoard, is given back as they are done."""
-    for block in slices(texts.fill_null("") if texts.null_count else texts, size):
-        yield block
-        pa.default_memory_pool().release_unused()
+    """Slices with nulls as empty texts.
+
+    Arrow is made to share NumPy's allocator, and free memory is given back at the end, or a worker would hoard it.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from slices(texts.fill_null("") if texts.null_count else texts, size)
     pa.system_memory_pool().release_unused()
 
 
