@@ -43,11 +43,13 @@ def land_odd_tables(folder: Path, parts: int, seed: int) -> tuple[Landing, str,
 def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, large_scale, monkeypatch, check_job):
     def check(name: str) -> None:
         landing, whole, deliveries = land_odd_tables(tmp_path / name, parts=4, seed=1)
+        # Different jobs can share a store, but the restart drill is the same job as the plain ingest.
+        store = tmp_path / ("drill" if name == "stream_checkpointed_ingest" else "store")
         for before_restart in (deliveries[:1], deliveries[1:]):
             for log, actions in before_restart:
                 landing.deliver(AD_LOG, log)
                 landing.deliver(ACTIONS, actions)
-            result = JOBS[name](spark, landing.path, store=str(tmp_path / "store"), feed=ONE_FILE_AT_A_TIME)
+            result = JOBS[name](spark, landing.path, store=str(store), feed=ONE_FILE_AT_A_TIME)
         assert_matches_sql(result, whole, STATEMENTS[name])
 
     monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 2)
