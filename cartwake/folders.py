@@ -25,6 +25,12 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at and below ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def marking_completion(writer: DataFrameWriter) -> DataFrameWriter:
     """Make a write leave the marker that :func:`is_complete` looks for, whatever the cluster's default is."""
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwake.folders import entry_names, hadoop_path, is_complete, marking_completion
+from cartwake.folders import entry_names, hadoop_path, is_complete, marking_completion, size_in_bytes
 from cartwake.workspace import materialize
 
 # The number of the batch that holds what a table starts with. Streams number theirs from 0.
@@ -37,6 +37,8 @@ RETENTION_SECONDS = 3_600
 INDEX_PAGE_ROWS = 100
 # A longer filter no longer compiles, so a batch with more keys than this reads the days that it touches instead.
 MAX_PROBED_KEYS = 1_024
+# A table with fewer bytes than this for each key would have most of its pages read anyway.
+BYTES_PER_PROBE = 4_096
 
 _FOLDER_NAME = re.compile(r"batches_(-?\d+)_(-?\d+)_[0-9a-f]+")
 
@@ -79,6 +81,7 @@ class AppendTable:
         self.index = list(index)
         self._stored_schema = self.schema
         self._folders = self._find_folders()
+        self._folder_bytes: dict[str, int] = {}
         self._written: set[str] = set()
         self._retired: list[tuple[float, str]] = []
 
@@ -140,12 +143,12 @@ class AppendTable:
 
     def _scan_for(self, wanted: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         """A scan that skips the days and the pages that cannot hold the wanted values. The calendar keeps days few."""
-        by_day, by_slot = self.day in wanted.columns, bool(self.index) and set(self.index) <= set(wanted.columns)
-        if not (by_day or by_slot) or all(folder.last == SEED_BATCH for folder in folders):
+        by_day, most = self.day in wanted.columns, self._probes_worth_making(wanted, folders)
+        if not (by_day or most) or all(folder.last == SEED_BATCH for folder in folders):
             return self._scan(folders)
         day = F.col(self.day) if by_day else F.lit(0)
-        probes = wanted.select(day, F.hash(*self.index)).distinct().take(MAX_PROBED_KEYS + 1) if by_slot else []
-        by_slot = by_slot and len(probes) <= MAX_PROBED_KEYS
+        probes = wanted.select(day, F.hash(*self.index)).distinct().take(most + 1) if most else []
+        by_slot = most > 0 and len(probes) <= most
         days = list({probe[0] for probe in (probes if by_slot else wanted.select(day).distinct().collect())})
         stored = self._scan(folders if days else [], set(map(str, days)).__contains__ if by_day else None)
         if by_slot and probes:
@@ -154,6 +157,13 @@ class AppendTable:
             stored = stored.where(f"_slot IS NULL OR {_slot_in(slots)} AND {_any_slot(slots)}")
         return stored.where(day.isin(days))
 
+    def _probes_worth_making(self, wanted: DataFrame, folders: Sequence[_Folder]) -> int:
+        if not self.index or not set(self.index) <= set(wanted.columns):
+            return 0
+        known = self._folder_bytes
+        self._folder_bytes = sizes = {path: known.get(path) or size_in_bytes(self.spark, path) for *_, path in folders}
+        return min(MAX_PROBED_KEYS, sum(sizes.values()) // BYTES_PER_PROBE)
+
     def _conform(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         return rows.select(*(F.col(name).cast(self.schema[name].dataType) for name in names))
 

@@ -90,10 +90,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def large_scale(configure: Callable[[str, object], None]) -> None:
+def large_scale(configure: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small data take the paths of large data: a dozen rows are a hot key, and no table is small."""
     configure(HOT_ROWS_SETTING, 12)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("cartwake.sinks.batch_tables.BYTES_PER_PROBE", 1)
 
 
 @pytest.fixture
