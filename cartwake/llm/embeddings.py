@@ -4,7 +4,8 @@ The top of the tree is built and walked by Spark, one level per pass. A node wit
 centres. Each centre gets a child for the vectors that it covers within half the node's radius, and one for the others
 that are nearest to it. A table of node pairs is refined along with the nodes and loses every pair that the covering
 radii decide: nodes that are far apart are dropped, and nodes that are close throughout are linked without looking at
-their vectors. Nodes that fit a task are *cells*, and :mod:`cartwake.llm.cover_tree` walks their remaining pairs.
+their vectors. Small nodes are *cells*, and :mod:`cartwake.llm.cover_tree` walks their remaining pairs. Cells are dealt
+into *tiles* of a few megabytes, and a cell is sent once to each tile that has partners for it, however many these are.
 
 Links are counted and connected but never listed, so those within a huge cluster of near copies cost linear work.
 How much is pruned depends on the data: vectors that are spread evenly in many dimensions leave every pair of cells.
@@ -12,7 +13,6 @@ How much is pruned depends on the data: vectors that are spread evenly in many d
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -29,6 +29,7 @@ from cartwake.session import shuffle_partitions
 from cartwake.workspace import materialize, materialize_measured
 
 CELL_VECTORS = 2_048
+TILE_BYTES = 8 << 20
 
 _MAX_CENTRES = 16
 _DIAMETER = 2.0
@@ -64,6 +65,7 @@ def embedding_duplicates(
     embedding: str = "embedding",
     label: str | None = "label",
     cell_vectors: int = CELL_VECTORS,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``. Other columns are ignored.
 
@@ -72,9 +74,11 @@ def embedding_duplicates(
     id that links lead to, and ``kept`` marks the row that has it. A row is linked with nothing if its id or label is
     null, or its vector is null, zero or holds a null or non-finite number. Repeats of a row are linked with each other.
     Rows with different vectors under one id have their own counts and share a component.
+
+    A task holds about twice ``tile_bytes`` of vectors at a time. Neither that nor ``cell_vectors`` changes the result.
     """
-    if not -1 <= threshold < 1 or cell_vectors < 1:
-        raise ValueError("the threshold must lie in [-1, 1), and cell_vectors must be positive")
+    if not -1 <= threshold < 1 or min(cell_vectors, tile_bytes) < 1:
+        raise ValueError("the threshold must lie in [-1, 1), and cell_vectors and tile_bytes must be positive")
     rows = embeddings.select(
         F.col(vec_id).cast("long").alias("vec_id"),
         (F.lit(0) if label is None else F.col(label)).cast("string").alias("label"),
@@ -90,7 +94,7 @@ def embedding_duplicates(
     points = materialize(
         copies.totals(id=F.min("vec_id"), weight=F.count("*"), node=F.first("root"), vector=F.first("unit"))
     )
-    found = _neighbourhoods(points.drop("_salts"), threshold, cell_vectors)
+    found = _neighbourhoods(points.drop("_salts"), threshold, cell_vectors, tile_bytes)
 
     close = found.groupBy("point").agg(F.sum("close_weight").alias("close_weight"))
     linked = materialize(copies.join(points.join(close, "point")).select("vec_id", "id", "close_weight"))
@@ -102,7 +106,7 @@ def embedding_duplicates(
     return counted.union(unlinked).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _neighbourhoods(members: DataFrame, threshold: float, cell_vectors: int) -> DataFrame:
+def _neighbourhoods(members: DataFrame, threshold: float, cell_vectors: int, tile_bytes: int) -> DataFrame:
     """Rows of a ``point``, its ``id``, a ``leader`` connected to it and a share of the ``close_weight`` around it."""
     # The origin is the centre of a root, with every point at distance 1.
     origin = F.array_repeat(F.lit(0.0), F.size("vector"))
@@ -129,7 +133,8 @@ def _neighbourhoods(members: DataFrame, threshold: float, cell_vectors: int) ->
         if not measured["crowded"]:
             break
         members = materialize(_split(members, nodes, level, cell_vectors))
-    walked = _walk(members.select("node", "point", "id", "weight", "vector"), undecided, threshold)
+    visits = plan_meetings(nodes, undecided, tile_bytes)
+    walked = _walk(members.select("node", "point", "id", "weight", "vector"), visits, threshold)
     return materialize(reduce(DataFrame.union, found, walked))
 
 
@@ -190,8 +195,23 @@ def _link_wholly(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return credited.union(pairs.select(F.lit(None), "one.id", "other.id", F.lit(0)))
 
 
-def _walk(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Build each cell's tree once, and walk the trees of each pair of cells."""
+def plan_meetings(cells: DataFrame, pairs: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each ``meeting`` of two tiles that a ``node`` is needed at, and the ``partners`` to walk it against there.
+
+    ``cells`` has each ``node`` with its ``size`` and ``centre``. Every one of the ``pairs`` is walked at one meeting.
+    """
+    roots = SaltedGroups(cells.withColumn("root", F.regexp_extract("node", "^[^/~]+", 0)), "root", spread_by="node")
+    vector_bytes = F.col("size") * F.size("centre") * np.dtype(float).itemsize
+    tiled = roots.join(roots.totals(tiles=F.ceil(F.sum(vector_bytes) / tile_bytes))).select("node", "root", "tiles")
+    tiles = [F.pmod(F.xxhash64(side), F.col("tiles")) for side in ("node", "partner")]
+    meeting = F.concat_ws(" ", "root", F.least(*tiles), F.greatest(*tiles)).alias("meeting")
+    both_sides = F.expr("stack(2, node, partner, partner, NULL) AS (node, partner)")
+    visits = pairs.toDF("node", "partner").join(tiled, "node").select(meeting, both_sides)
+    return visits.groupBy("meeting", "node").agg(F.collect_list("partner").alias("partners"))
+
+
+def _walk(members: DataFrame, visits: DataFrame, threshold: float) -> DataFrame:
+    """Build each cell's tree once, send it to its meetings, and walk it against those of its partners."""
 
     def built(key: tuple, cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("point")
@@ -211,14 +231,13 @@ def _walk(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
         found = {"point": points, "id": ids, "leader": ids[leaders], "close_weight": close_weight}
         return pa.record_batch(found).filter(close_weight > 0)
 
-    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one, other in zip(batch["one"], batch["other"]):
-                yield compared([one.as_py()] if one["node"] == other["node"] else [one.as_py(), other.as_py()])
+    def walked(meeting: pa.Table) -> pa.Table:
+        present = {cell["node"]: cell for cell in meeting.to_pylist()}
+        pairs = ((cell, present[partner]) for cell in present.values() for partner in cell["partners"])
+        return pa.Table.from_batches([compared([one] if one is other else [one, other]) for one, other in pairs])
 
     fields = "node string, keys binary, points binary, nodes binary, ids binary, weights binary"
-    cells = members.repartition(shuffle_partitions(members.sparkSession), "node").groupBy("node")
-    cells, pairs = materialize(cells.applyInArrow(built, fields)), pairs.toDF("first", "second")
-    for key, side in (("first", "one"), ("second", "other")):
-        pairs = pairs.join(cells.select(F.col("node").alias(key), F.struct("*").alias(side)), key)
-    return pairs.select("one", "other").mapInArrow(walked, "point binary, id long, leader long, close_weight long")
+    tasks = shuffle_partitions(members.sparkSession)
+    cells = materialize(members.repartition(tasks, "node").groupBy("node").applyInArrow(built, fields))
+    meetings = cells.join(visits, "node").repartition(tasks, "meeting").groupBy("meeting")
+    return meetings.applyInArrow(walked, "point binary, id long, leader long, close_weight long")

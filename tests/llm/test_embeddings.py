@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
 from cartwake.llm.cover_tree import MARGIN, CoverTree
-from cartwake.llm.embeddings import embedding_duplicates
+from cartwake.llm.embeddings import TILE_BYTES, embedding_duplicates, plan_meetings
 from cartwake.llm.queries import read_corpus_table, vector_duplicates
 from tests.llm.support import components
 from tests.support import assert_rows, rows_of, tuples
@@ -66,12 +68,25 @@ def test_a_tight_cluster_is_linked_without_listing_its_pairs():
     assert sum(len(nodes) for nodes, _ in tree.close_nodes(0, 0, 0.93)) == 2
 
 
-@pytest.mark.parametrize("cell_vectors", [20, 2_048])
-def test_links_and_components_match_all_pairs_however_deep_the_top_is(spark, cell_vectors):
+@pytest.mark.parametrize(("cell_vectors", "tile_bytes"), [(20, 2_000), (20, TILE_BYTES), (2_048, TILE_BYTES)])
+def test_links_and_components_match_all_pairs_however_deep_the_top_is(spark, cell_vectors, tile_bytes):
     vectors, rng = clustered(1, 6, size=45), np.random.default_rng(1)
     ids, labels = (rng.permutation(len(vectors)) * 2**33 - 5).tolist(), rng.choice(3, len(vectors), p=[0.9, 0.08, 0.02])
     rows = tuples(spark, EMBEDDINGS, zip(ids, vectors.tolist(), labels.tolist()))
-    assert_rows(embedding_duplicates(rows, cell_vectors=cell_vectors), expected_rows(ids, vectors, labels))
+    found = embedding_duplicates(rows, cell_vectors=cell_vectors, tile_bytes=tile_bytes)
+    assert_rows(found, expected_rows(ids, vectors, labels))
+
+
+def test_a_cell_travels_once_per_tile_and_no_meeting_holds_a_whole_label(spark):
+    nodes = [f"31:2~{place}" for place in range(200)]
+    pairs = list(combinations_with_replacement(nodes, 2))
+    cells = tuples(spark, "node string, size long, centre array<double>", [(node, 10, [0.0, 1.0]) for node in nodes])
+    visits = plan_meetings(cells, tuples(spark, "one string, other string", pairs), tile_bytes=3_200).collect()
+    present = {(meeting, node) for meeting, node, _ in visits}
+    assert sorted((node, partner) for _, node, partners in visits for partner in partners) == sorted(pairs)
+    assert all((meeting, partner) in present for meeting, _, partners in visits for partner in partners)
+    assert Counter(node for _, node in present) == dict.fromkeys(nodes, 10)
+    assert max(Counter(meeting for meeting, _ in present).values()) < len(nodes) / 3
 
 
 def test_odd_vectors_labels_and_ids(spark):
