@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartwake.functions.records import TEXT_FIELDS
 from cartwake.functions.times import HOUR_SECONDS, floor_time, seconds_between
 from cartwake.jobs import job
-from cartwake.operators.clicks import CLICK_SCHEMA
+from cartwake.operators.clicks import CLICK_SCHEMA, parse_records
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import AD_LOG
 from cartwake.sources.tables import table_path
-from cartwake.streaming.base import ClickBatchJob, StreamJob
-from cartwake.workspace import new_folder
+from cartwake.streaming.base import AdLogJob, ClickBatchJob, StreamJob
+from cartwake.workspace import materialize, new_folder
 
 
 class LogArchive(StreamJob):
@@ -47,27 +47,38 @@ class ClickIngest(ClickBatchJob):
         return self.clicks.read()
 
 
-class ClickDeduplication(ClickBatchJob):
+class ClickDeduplication(AdLogJob):
     """Keeps the first arrival of each click, however much later it is sent again.
 
-    ``dropDuplicates`` would keep an arbitrary copy within a batch and hold every click in state for ever. Here the
-    table of kept clicks is the memory, and a batch looks its own clicks up in its index. In arrival order rows are
-    only ever added; a kept click is replaced if an earlier copy is delivered after it.
+    ``dropDuplicates`` would keep an arbitrary copy within a batch. Here Spark's state store holds the earliest place
+    of each click, so a batch of any size costs one keyed lookup per click and never reads the table. In arrival order
+    rows are only ever added; a kept click is replaced if an earlier copy is delivered after it.
     """
 
     name = "click_deduplication"
 
     def __init__(self, spark: SparkSession, store: str | None = None) -> None:
         super().__init__(spark, store)
-        identity = ["event_day", "event_time", *TEXT_FIELDS]
-        self.kept = self.keyed_table("clicks", CLICK_SCHEMA, identity, day="event_day", index=identity)
+        self.kept = self.keyed_table("clicks", CLICK_SCHEMA, ["event_day", "event_time", *TEXT_FIELDS], day="event_day")
 
-    def apply(self, clicks: DataFrame, batch_id: int) -> None:
-        identity, place = self.kept.key, F.struct("arrived_at", "log_partition", "log_offset")
-        firsts = clicks.groupBy(*identity).agg(F.min(place).alias("place"))
-        known = self.kept.matching(clicks, before=batch_id).select(*identity, place.alias("known_place"))
-        is_new = F.col("known_place").isNull() | (F.col("place") < F.col("known_place"))
-        self.kept.upsert(firsts.join(known, identity, "left").where(is_new).select(*identity, "place.*"), batch_id)
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        # In a stream this is the batch's time, the same in a replay. It tells a new first arrival from a known one.
+        batch_time = F.current_timestamp()
+        # A line that is no click is a group of its own, so that one pass over the log fills the quarantine too.
+        rejected = F.when(F.col("reason").isNotNull(), F.struct(*self.quarantine.schema.names)).alias("rejected")
+        firsts = (
+            parse_records(stream)
+            .withColumn("read_at", batch_time)
+            .groupBy(*self.kept.key, rejected)
+            .agg(F.min(F.struct("arrived_at", "log_partition", "log_offset", "read_at")).alias("first"))
+        )
+        return {"first_arrivals": self.each_batch(firsts.where(F.col("first.read_at") == batch_time), self.process)}
+
+    def process(self, firsts: DataFrame, batch_id: int) -> None:
+        # Spark commits the state as the batch is read, so it is read exactly once, even if the tables have it already.
+        firsts = materialize(firsts)
+        self.kept.upsert(firsts.where("rejected IS NULL").select(*self.kept.key, "first.*"), batch_id)
+        self.quarantine.append(firsts.where("rejected IS NOT NULL").select("rejected.*"), batch_id)
 
     def result(self) -> DataFrame:
         return self.kept.read().drop("arrived_at", "event_day")

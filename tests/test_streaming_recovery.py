@@ -18,7 +18,7 @@ from cartwake.sources.schemas import ACTIONS, AD_LOG, BLACKLIST
 from cartwake.sql import statements
 from cartwake.streaming.blacklist import BlacklistFilter, stream_blacklist_filter, stream_counter_blacklist
 from cartwake.streaming.dashboard import CleanAdDashboard
-from cartwake.streaming.ingest import ClickIngest, stream_checkpointed_ingest
+from cartwake.streaming.ingest import ClickDeduplication, ClickIngest, stream_checkpointed_ingest
 from cartwake.streaming.sessions import stream_click_sessions
 from cartwake.streaming.totals import CityAdClicks
 from cartwake.streaming.trend import ClickTrend, stream_sliding_window
@@ -69,8 +69,8 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, cra
         assert_matches_sql(result, whole, STATEMENTS[name])
         if name == "stream_clean_ad_dashboard":
             assert_dashboard_agrees(CleanAdDashboard(spark, store), whole)
-        if name == "stream_click_trend":
-            assert_matches_sql(ClickTrend(spark, store).quarantine.read(), whole, STATEMENTS["ad_log_rejects"])
+        if opened := {"stream_click_trend": ClickTrend, "stream_dedup_clicks": ClickDeduplication}.get(name):
+            assert_matches_sql(opened(spark, store).quarantine.read(), whole, STATEMENTS["ad_log_rejects"])
 
     check_job(check)
 
@@ -129,6 +129,18 @@ def test_a_user_listed_by_hand_is_banned_from_the_next_batch_on(spark, tmp_path)
     assert_rows(BlacklistFilter(spark, store).rule.blacklist.read(), [("1", None)])
 
 
+def test_a_resent_click_writes_nothing_and_an_earlier_copy_replaces_the_kept_one(spark, tmp_path):
+    landing, store, written = Landing(tmp_path / "landing"), str(tmp_path / "store"), []
+    records = ad_log([(10, ad_line(0)), (11, ad_line(1)), (12, ad_line(0)), (5, ad_line(1)), (13, ad_line(2))])
+    for delivery in (records[:2], records[2:]):
+        landing.deliver(AD_LOG, delivery)
+        deduplication = ClickDeduplication(spark, store)
+        kept = deduplication.run(ONE_FILE_AT_A_TIME.open(spark, landing.path), ONE_FILE_AT_A_TIME)
+        written.append(sorted(row.log_offset for row in deduplication.kept.changes(len(written)).collect()))
+    assert written == [[0, 1], [3, 4]]
+    assert_rows(kept.select("log_offset"), [(0,), (3,), (4,)])
+
+
 def test_a_late_click_joins_two_sessions(spark, tmp_path):
     landing, store = Landing(tmp_path / "landing"), str(tmp_path / "store")
     records = ad_log([(0, ad_line(0, ad="1")), (1, ad_line(3600, ad="2")), (2, ad_line(1800, ad="2"))])
