@@ -69,16 +69,24 @@ class AppendTable:
     """A table to which batches add rows.
 
     ``day`` names a date column by which reads can skip files, and ``index`` the columns by which they can skip pages.
+    ``clock`` names a time that mostly advances from batch to batch, of which a lookup reads only the stretch it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, day: str | None = None, index: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day: str | None = None,
+        index: Sequence[str] = (),
+        clock: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.day = day
         self.index = list(index)
+        self.clock = clock
         self._stored_schema = self.schema
         self._folders = self._find_folders()
         self._folder_bytes: dict[str, int] = {}
@@ -118,7 +126,11 @@ class AppendTable:
         """The stored rows that equal one of ``rows`` in the columns ``on``, by default those of the index."""
         on, folders = list(on or self.index), self._before(before)
         wanted = self._conform(rows, on).distinct()
-        return self._current(self._scan_for(wanted, folders).join(wanted, on, "left_semi"), folders)
+        stored = self._scan_for(wanted, folders)
+        if self.clock in on:
+            bounds = wanted.agg(F.unix_micros(F.min(self.clock)), F.unix_micros(F.max(self.clock))).first()
+            stored = stored.where(F.col(self.clock).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds)))
+        return self._current(stored.join(wanted, on, "left_semi"), folders)
 
     def covering(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """At least the rows that :meth:`matching` gives, for a caller that joins them anyway."""
@@ -218,6 +230,7 @@ class AppendTable:
             rows = rows.hint("rebalance", *by_day, "_stretch").drop("_stretch").sortWithinPartitions(*by_day, "_slot")
         elif folder.batches > 1:
             rows = rows.hint("rebalance", *by_day)
+            rows = rows.sortWithinPartitions(*by_day, self.clock) if self.clock else rows
         writer = rows.write.partitionBy(by_day)
         if self.index:
             writer = writer.option("parquet.page.row.count.limit", INDEX_PAGE_ROWS)
@@ -258,8 +271,9 @@ class KeyedTable(AppendTable):
         key: Sequence[str],
         day: str | None = None,
         index: Sequence[str] = (),
+        clock: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, day, index)
+        super().__init__(spark, path, schema, day, index, clock)
         self.key = list(key)
         self._stored_schema = StructType.fromDDL(f"{schema}, _batch long, _removed boolean")
 

@@ -133,10 +133,16 @@ class StreamJob(ABC):
         return table
 
     def keyed_table(
-        self, name: str, schema: str, key: Sequence[str], day: str | None = None, index: Sequence[str] = ()
+        self,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        day: str | None = None,
+        index: Sequence[str] = (),
+        clock: str | None = None,
     ) -> KeyedTable:
         """Open one of the job's tables, in which batches set rows by key."""
-        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day, index))
+        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day, index, clock))
         return table
 
     def seed_table(self, table: KeyedTable, rows: DataFrame, entries: DataFrame) -> None:

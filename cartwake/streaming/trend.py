@@ -1,7 +1,7 @@
 """Ad clicks over sliding windows.
 
 No record is too late, so a streaming aggregate could never forget a window. The windows are kept in tables instead,
-of which a batch reads only the days that it touches.
+of which a batch reads only the days that it touches, from the first to the last of its own windows.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class ClickTrend(ClickBatchJob):
         super().__init__(spark, store)
         self.window, self.slide, self.bucket, self.echo = window, slide, bucket, echo
         schema = "window_day date, window_start timestamp, window_end timestamp, bucket timestamp, click_count long"
-        self.totals = self.keyed_table("windows", schema, [*_WINDOW, "bucket"], day="window_day")
+        self.totals = self.keyed_table("windows", schema, [*_WINDOW, "bucket"], day="window_day", clock="window_start")
         self.report = self.append_table("report", "line string")
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
@@ -88,7 +88,7 @@ class SlidingAdClicks(ClickBatchJob):
         super().__init__(spark, store)
         self.window, self.slide = window, slide
         schema = "window_day date, window_start timestamp, window_end timestamp, ad_id string, click_count long"
-        self.totals = self.keyed_table("windows", schema, [*_WINDOW, "ad_id"], day="window_day")
+        self.totals = self.keyed_table("windows", schema, [*_WINDOW, "ad_id"], day="window_day", clock="window_start")
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
         self.totals.add(count_in_windows(clicks, "event_time", self.window, self.slide, "ad_id"), batch_id)

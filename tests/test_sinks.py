@@ -217,6 +217,19 @@ def test_an_indexed_lookup_reads_no_more_of_a_table_twenty_times_as_large(spark,
     assert table.matching(wanted).count() == 40
 
 
+def test_a_lookup_of_many_keys_reads_only_its_stretch_of_the_clock(spark, tmp_path, configure):
+    def seconds(start: int, end: int):
+        return spark.range(start, end).selectExpr("timestamp_seconds(id) AS time", "1 AS count")
+
+    table = KeyedTable(spark, str(tmp_path), "time timestamp, count long", ["time"], clock="time")
+    table.upsert(seconds(0, 100_000), 0)
+    table.upsert(seconds(100_000, 103_000), 1)
+    configure("spark.sql.adaptive.enabled", False)
+    assert table.matching(seconds(100_500, 102_500)).count() == 2_000
+    assert rows_scanned(table.matching(seconds(100_500, 102_500))) <= 3_000
+    assert table.matching(seconds(0, 0)).count() == 0
+
+
 @pytest.mark.parametrize("address", ["{folder}", "database:mart_{id}"])
 def test_the_mart_is_partitioned_by_day_and_loaded_twice_to_no_effect(spark, odd_source, tmp_path, address):
     target = address.format(folder=tmp_path / "mart", id=uuid.uuid4().hex)
