@@ -18,7 +18,7 @@ from cartwake.parallel import side_by_side
 from cartwake.sinks.batch_tables import SEED_BATCH, AppendTable, KeyedTable
 from cartwake.sinks.keyvalue import RedisStore
 from cartwake.sources.feeds import LIVE, Feed
-from cartwake.workspace import new_folder, scratch_scope
+from cartwake.workspace import materialize, new_folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -113,6 +113,14 @@ class StreamJob(ABC):
 
         return stream.writeStream.outputMode("update").foreachBatch(handle)
 
+    def each_stored_batch(self, stream: DataFrame, handler: BatchHandler) -> DataStreamWriter:
+        """:meth:`each_batch` for a stream with state, whose ``handler`` may read a batch often or not at all.
+
+        Spark commits the state as the batch is read, so that must happen once, in a replay too. The stored rows belong
+        to the job's session, because that of such a stream goes without adaptive execution.
+        """
+        return self.each_batch(stream, lambda batch, batch_id: handler(materialize(batch, self.spark), batch_id))
+
     def each_update(self, totals: DataFrame, table: KeyedTable, then: BatchHandler | None = None) -> DataStreamWriter:
         """Upsert the changed rows of a streaming aggregate into ``table``, and ``then`` act on them as stored."""
 

@@ -11,7 +11,6 @@ from cartwake.jobs import job
 from cartwake.operators.actions import session_actions
 from cartwake.operators.ordered import OrderedGroups
 from cartwake.plans.pages.dwell import with_mean_dwell
-from cartwake.sinks.batch_tables import AppendTable
 from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import ACTIONS
 from cartwake.streaming.base import StreamJob
@@ -20,27 +19,25 @@ from cartwake.workspace import materialize
 _STEP = ("session_id", "action_ts", "page_id")
 
 
-def _enter_periods(periods: AppendTable, within: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
-    """Add the periods of new steps to a table, and return the known periods that are the same as or next to these.
+def _periods_around(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The periods of new steps and the ``known`` ones next to them. ``is_new`` marks those that were not known.
 
-    Only the known periods ``within`` some coarser ones are looked up. The calendar bounds those of one session.
+    ``known`` has the session and ever finer periods as its columns. The calendar bounds the rows of one session.
     """
-    place = periods.schema.names
-    known = periods.matching(within, before=batch_id).withColumn("is_new", F.lit(False))
-    both = known.union(new.select(*place, F.lit(True))).groupBy(*place)
+    place = known.columns
+    both = known.withColumn("is_new", F.lit(False)).union(new.select(*place, F.lit(True))).groupBy(*place)
     both = both.agg(F.bool_or("is_new").alias("touched"), F.bool_and("is_new").alias("is_new"))
     around = Window.partitionBy("session_id").orderBy(place[-1]).rowsBetween(-1, 1)
-    near = materialize(both.withColumn("is_near", F.bool_or("touched").over(around)).where("is_near"))
-    periods.append(near.where("is_new"), batch_id)
-    return near.where("NOT is_new")
+    return materialize(both.withColumn("is_near", F.bool_or("touched").over(around)).where("is_near"))
 
 
 class PageDwell(StreamJob):
     """Keeps each page's dwell total exact, although a late row between two known ones splits their sample in two.
 
     New rows only change the gaps around them. So a batch takes the known steps next to its own, measures them with
-    and without the new ones, and adds the difference to the totals. No session is sequenced again as a whole: indexed
-    tables of each session's days and minutes lead to at most three minutes of known steps for each new one.
+    and without the new ones, and adds the difference to the totals. No session is sequenced again as a whole. Spark's
+    state store knows the days of each session, so a batch of any size reads no days but those around its own. There,
+    a table of the sessions' minutes leads to at most three minutes of known steps for each new one.
     """
 
     name = "page_dwell"
@@ -48,23 +45,25 @@ class PageDwell(StreamJob):
     def __init__(self, spark: SparkSession, store: str | None = None) -> None:
         super().__init__(spark, store)
         place = ["session_id", "action_day", "minute"]
-        day = "session_id string, action_day date"
-        minute = f"{day}, minute timestamp"
-        self.days = self.append_table("session_days", day, index=place[:1])
+        minute = "session_id string, action_day date, minute timestamp"
         self.minutes = self.append_table("session_minutes", minute, "action_day", index=place[:2])
         self.steps = self.append_table("steps", f"{minute}, action_ts timestamp, page_id long", "action_day", place)
         self.totals = self.keyed_table("page_totals", "page_id long, samples long, total_dwell_ms long", ["page_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         steps = session_actions(stream).withColumn("minute", floor_time("action_ts", 60))
-        return {"steps": self.each_batch(steps.select(*self.steps.schema.names), self.process)}
-
-    def process(self, steps: DataFrame, batch_id: int) -> None:
-        self.steps.append(steps, batch_id)
-        new = self.steps.changes(batch_id)
-        minutes = _enter_periods(self.minutes, _enter_periods(self.days, new, new, batch_id), new, batch_id)
-        known = materialize(self.steps.matching(minutes, before=batch_id).select(*_STEP).distinct())
-        self.totals.add(self._difference(new, known), batch_id)
+        calendars = steps.groupBy("session_id").agg(F.collect_set("action_day").alias("days"))
+        both = steps.select(*self.steps.schema.names).unionByName(calendars, allowMissingColumns=True)
+        return {"steps_and_days": self.each_stored_batch(both, self.process)}
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("days IS NULL")
+        self.steps.append(new, batch_id)
+        days = _periods_around(new, batch.select("session_id", F.explode("days").alias("action_day")))
+        minutes = _periods_around(new, self.minutes.matching(days, before=batch_id))
+        self.minutes.append(minutes.where("is_new"), batch_id)
+        known = self.steps.matching(minutes.where("NOT is_new"), before=batch_id)
+        self.totals.add(self._difference(new, materialize(known.select(*_STEP).distinct())), batch_id)
 
     @staticmethod
     def _difference(new: DataFrame, known: DataFrame) -> DataFrame:

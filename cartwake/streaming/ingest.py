@@ -16,7 +16,7 @@ from cartwake.sources.feeds import CATCH_UP, Feed
 from cartwake.sources.schemas import AD_LOG
 from cartwake.sources.tables import table_path
 from cartwake.streaming.base import AdLogJob, ClickBatchJob, StreamJob
-from cartwake.workspace import materialize, new_folder
+from cartwake.workspace import new_folder
 
 
 class LogArchive(StreamJob):
@@ -72,11 +72,10 @@ class ClickDeduplication(AdLogJob):
             .groupBy(*self.kept.key, rejected)
             .agg(F.min(F.struct("arrived_at", "log_partition", "log_offset", "read_at")).alias("first"))
         )
-        return {"first_arrivals": self.each_batch(firsts.where(F.col("first.read_at") == batch_time), self.process)}
+        new_firsts = firsts.where(F.col("first.read_at") == batch_time)
+        return {"first_arrivals": self.each_stored_batch(new_firsts, self.process)}
 
     def process(self, firsts: DataFrame, batch_id: int) -> None:
-        # Spark commits the state as the batch is read, so it is read exactly once, even if the tables have it already.
-        firsts = materialize(firsts)
         self.kept.upsert(firsts.where("rejected IS NULL").select(*self.kept.key, "first.*"), batch_id)
         self.quarantine.append(firsts.where("rejected IS NOT NULL").select("rejected.*"), batch_id)
 

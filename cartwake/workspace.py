@@ -53,12 +53,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cartwake/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as a scan of a scratch table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as a scan of a scratch table, in their own session or that of ``reader``.
 
     The table is removed when the enclosing :func:`scratch_scope` ends, or else when the application does.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
     scope = _scope.get()

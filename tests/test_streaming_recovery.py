@@ -18,13 +18,25 @@ from cartwake.sources.schemas import ACTIONS, AD_LOG, BLACKLIST
 from cartwake.sql import statements
 from cartwake.streaming.blacklist import BlacklistFilter, stream_blacklist_filter, stream_counter_blacklist
 from cartwake.streaming.dashboard import CleanAdDashboard
+from cartwake.streaming.dwell import stream_page_dwell
 from cartwake.streaming.ingest import ClickDeduplication, ClickIngest, stream_checkpointed_ingest
 from cartwake.streaming.sessions import stream_click_sessions
 from cartwake.streaming.totals import CityAdClicks
 from cartwake.streaming.trend import ClickTrend, stream_sliding_window
 from tests.deliveries import ONE_FILE_AT_A_TIME, Landing, cut, run_despite_crashes
 from tests.odd_data import odd_tables
-from tests.support import ad_line, ad_log, assert_matches_sql, assert_rows, at, query, to_arrow, write_source
+from tests.support import (
+    DAY,
+    action,
+    ad_line,
+    ad_log,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    query,
+    to_arrow,
+    write_source,
+)
 
 JOBS = all_jobs()
 STATEMENTS = statements()
@@ -158,6 +170,14 @@ def test_a_session_that_has_run_for_days_is_still_extended(spark, tmp_path):
     assert_rows(sessions, [("1", at(0), at(299 * 1800), 300, 1)])
 
 
+def test_a_late_action_splits_a_gap_of_many_days_after_a_restart(spark, tmp_path):
+    landing, store = Landing(tmp_path / "landing"), str(tmp_path / "store")
+    for visits in ([(1, 0), (3, 9)], [(2, 4)]):
+        landing.deliver(ACTIONS, [action(seconds=day * DAY, page=page) for page, day in visits])
+        dwell = stream_page_dwell(spark, landing.path, store)
+    assert_rows(dwell.select("page_id", "avg_dwell_ms"), [(1, 4_000 * DAY), (2, 5_000 * DAY)])
+
+
 def test_the_trend_reports_a_changed_window_whole(spark, tmp_path):
     landing = Landing(tmp_path)
     for record in ad_log((second, ad_line(second)) for second in (0, 50)):
