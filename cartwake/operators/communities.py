@@ -1,19 +1,22 @@
 """Community detection by modularity, after the Louvain method of Blondel et al., with all nodes moving at once.
 
 Weights are integers and every tie is broken by id, so the same graph gives the same communities on any cluster.
+Labels change with every sweep, so they are never broadcast: the driver would receive the graph many times over.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.columns import sum_if
-from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
+from cartwake.operators.partitions import spread_by
+from cartwake.operators.skew import HotKeys, find_hot_keys, repeated_join, shuffled_join
 from cartwake.workspace import materialize, materialize_measured
 
 # One node in this many sits a sweep out, which keeps neighbours from trading places for ever.
@@ -61,14 +64,16 @@ def find_communities(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     while gain >= tolerance:
         hubs = find_hot_keys(graph.edges, "node", row_count=graph.edge_count)
         labels = _settle(graph, hubs, tolerance)
-        contracted = _Graph.of(_relabel(_relabel(graph.edges, labels, hubs), labels, hubs.renamed("other")))
+        edges = _relabel(graph.edges, labels, hubs, graph.edge_count)
+        contracted = _Graph.of(_relabel(edges, labels, hubs.renamed("other"), graph.edge_count))
         gain = contracted.modularity - graph.modularity
         if gain <= 0:
             break
-        members = _relabel(members, labels, find_hot_keys(members, "node", row_count=first.node_count))
+        crowded = find_hot_keys(members, "node", row_count=first.node_count)
+        members = materialize(_relabel(members, labels, crowded, first.node_count))
         graph = contracted
     totals = F.min("member").alias("community"), F.count("*").alias("size")
-    named = with_group_totals(materialize(members), "node", *totals, row_count=first.node_count)
+    named = _with_totals(members, "node", *totals, row_count=first.node_count)
     return named.select(F.col("member").alias("node"), "strength", "community", "size")
 
 
@@ -76,45 +81,63 @@ def _settle(graph: _Graph, hubs: HotKeys, tolerance: float) -> DataFrame:
     """Sweep from single nodes until modularity stops rising, and return the best labels that were seen."""
     best = labels = graph.nodes.withColumns({"community": F.col("node"), "volume": F.col("strength")})
     highest = -math.inf
-    for sweep in count():
-        # A sweep sees every node's ties, so it also measures the labels that it starts from, but for the loops.
-        moved, measured = materialize_measured(
-            _move_nodes(graph, labels, hubs, sweep),
-            inner=F.sum("home_tie"),
-            squares=F.sum(F.col("strength").cast("decimal(18)") * F.col("volume").cast("decimal(18)")),
-        )
-        modularity = (measured["inner"] or 0) / graph.volume - int(measured["squares"] or 0) / graph.volume**2
-        best = labels if modularity > highest else best
-        if modularity < highest + tolerance:
-            break
-        highest, volume = modularity, F.sum("strength").alias("volume")
-        labels = with_group_totals(moved.drop("home_tie", "volume"), "community", volume, row_count=graph.node_count)
+    with repeated_join(graph.edges, hubs.renamed("other"), graph.edge_count) as join_edges:
+        for sweep in count():
+            # A sweep sees every node's ties, so it also measures the labels that it starts from, but for the loops.
+            moved, measured = materialize_measured(
+                _move_nodes(graph, join_edges, labels, hubs, sweep),
+                inner=F.sum("home_tie"),
+                squares=F.sum(F.col("strength").cast("decimal(18)") * F.col("volume").cast("decimal(18)")),
+            )
+            modularity = (measured["inner"] or 0) / graph.volume - int(measured["squares"] or 0) / graph.volume**2
+            best = labels if modularity > highest else best
+            if modularity < highest + tolerance:
+                break
+            highest, volume = modularity, F.sum("strength").alias("volume")
+            labels = _with_totals(moved.drop("home_tie", "volume"), "community", volume, row_count=graph.node_count)
+            labels = materialize(labels)
     return best
 
 
-def _relabel(rows: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
+def _with_totals(rows: DataFrame, key: str, *totals: Column, row_count: int) -> DataFrame:
+    """Add aggregates of each row's group. There may be as many groups as rows."""
+    return shuffled_join(rows, rows.groupBy(key).agg(*totals), find_hot_keys(rows, key, row_count=row_count), row_count)
+
+
+def _relabel(rows: DataFrame, labels: DataFrame, hot: HotKeys, row_count: int) -> DataFrame:
     """Replace the node in the column of ``hot`` by its community."""
     (column,) = hot.columns
-    joined = salted_join(rows, labels.select(F.col("node").alias(column), "community"), hot)
+    joined = shuffled_join(rows, labels.select(F.col("node").alias(column), "community"), hot, row_count)
     return joined.drop(column).withColumnRenamed("community", column)
 
 
-def _move_nodes(graph: _Graph, labels: DataFrame, hubs: HotKeys, sweep: int) -> DataFrame:
+def _move_nodes(
+    graph: _Graph, join_edges: Callable[[DataFrame], DataFrame], labels: DataFrame, hubs: HotKeys, sweep: int
+) -> DataFrame:
     """Move each node to the neighbouring community that raises modularity most, supposing that the others stay."""
-    neighbours = labels.select(F.col("node").alias("other"), F.struct("volume", "community").alias("option"))
-    ties = (
-        salted_join(graph.edges, neighbours, hubs.renamed("other"))
-        .groupBy("node", "option")
-        .agg(sum_if(F.col("node") != F.col("other"), "weight").alias("tie"))
-    )
-    at_home = F.col("option.community") == F.col("community")
+    neighbours = labels.select("node", "volume", "community").toDF("other", "option_volume", "option")
+    outward = F.when(F.col("node") != F.col("other"), F.col("weight")).alias("weight")
+    edges = join_edges(neighbours).select("node", "option_volume", "option", outward)
+    at_home = F.col("option") == F.col("community")
     pull = F.col("strength") / graph.volume
-    offer = F.struct((F.col("tie") - pull * F.col("option.volume")).alias("gain"), "option")
-    choices = (
-        salted_join(ties, labels, hubs)
-        .groupBy(*labels.columns)
-        .agg(F.max(F.when(~at_home, offer)).alias("best"), sum_if(at_home, "tie").alias("home_tie"))
-    )
+    option = F.struct(F.col("option_volume").alias("volume"), F.col("option").alias("community"))
+    offer = F.struct((F.col("tie") - pull * F.col("option_volume")).alias("gain"), option.alias("option"))
+
+    def choose(own_edges: DataFrame, own_labels: DataFrame) -> DataFrame:
+        return (
+            own_edges.groupBy("node", "option_volume", "option")
+            .agg(F.zeroifnull(F.sum("weight")).alias("tie"))
+            .join(own_labels, "node")
+            .groupBy(*labels.columns)
+            .agg(F.max(F.when(~at_home, offer)).alias("best"), sum_if(at_home, "tie").alias("home_tie"))
+        )
+
+    # Ordinary nodes choose after one shuffle. Only the few hubs have their ties summed by many tasks.
+    is_hub = hubs.suspected() if hubs else F.lit(False)
+    ordinary = [spread_by(rows.where(~is_hub), "node", row_count=graph.edge_count) for rows in (edges, labels)]
+    choices = choose(ordinary[0], ordinary[1].hint("shuffle_hash"))
+    if hubs:
+        choices = choices.union(choose(edges.where(is_hub), F.broadcast(labels.where(is_hub))))
     improves = F.col("best.gain") > F.col("home_tie") - pull * (F.col("volume") - F.col("strength"))
     if sweep == 0:
         # Everyone starts alone, and of two nodes that choose each other only the lighter may go.
