@@ -2,25 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.actions import NO_ID
+from cartwake.functions.columns import integer_quotient
 from cartwake.functions.times import parse_time, utc_day
 from cartwake.jobs import job
-from cartwake.operators.skew import find_hot_keys, salted_join
+from cartwake.operators.partitions import task_count
+from cartwake.operators.skew import find_hot_keys
 from cartwake.sinks.targets import open_target
 from cartwake.sources.schemas import CITIES, PRODUCTS, USERS
 from cartwake.sources.tables import read_actions, read_table
+from cartwake.workspace import materialize, materialize_measured
 
 MART_TABLE = "action_mart"
 
 
+def _assign_tasks(actions: DataFrame) -> tuple[DataFrame, int]:
+    """The actions with their ``action_day`` and the ``task`` that is to write them, and the number of tasks.
+
+    Days are laid end to end and cut into even stretches, so a small day has few files and a large one many tasks.
+    A user's actions of one hour stay together, where they compress well, unless the user is a hot key.
+    """
+    dated = actions.select(utc_day(parse_time("action_time")).alias("action_day"), "*")
+    earlier = F.sum("count").over(Window.orderBy("day")) - F.col("count")
+    days = dated.groupBy(F.col("action_day").alias("day")).count().withColumn("earlier", earlier)
+    days, measured = materialize_measured(days, rows=F.sum("count"))
+    total = measured["rows"] or 1
+    tasks = task_count(actions.sparkSession, total)
+    lot = F.xxhash64("user_id", F.substring_index("action_time", ":", 1))
+    if busy := find_hot_keys(actions, "user_id", row_count=total):
+        lot = F.when(busy.suspected(), F.xxhash64("action_time", "session_id", "click_product_id")).otherwise(lot)
+    task = integer_quotient((F.col("earlier") + F.pmod(lot, F.col("count"))) * tasks, F.lit(total)).cast("int")
+    placed = dated.join(F.broadcast(days), F.col("action_day").eqNullSafe(F.col("day")))
+    return placed.select(*dated.columns, task.alias("task")), tasks
+
+
 def widen_actions(actions: DataFrame, users: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Every action, unchanged, with its ``action_day`` and the attributes of its user, city and clicked product.
 
     The day is null without a real time. Attributes are null without a match, which the ``_listed`` columns tell apart
-    from a match that has nulls. Hot keys, such as the one that stands for no product, are salted.
+    from a match that has nulls. The actions are shuffled once, by day, and each task is sent the attributes of just
+    the ids that it holds. So no dimension has to be small, and no hot id gathers its actions in one task.
     """
     products = products.where(F.col("product_id") != NO_ID).withColumnRenamed("product_id", "click_product_id")
     dimensions = {
@@ -28,12 +52,18 @@ def widen_actions(actions: DataFrame, users: DataFrame, cities: DataFrame, produ
         "city_listed": cities.select("city_id", "city_name", "area"),
         "product_listed": products.select("click_product_id", "product_name", "extend_info"),
     }
-    wide = actions.select(utc_day(parse_time("action_time")).alias("action_day"), "*")
-    for listed, dimension in dimensions.items():
+    placed, tasks = _assign_tasks(actions)
+    keys = [dimension.columns[0] for dimension in dimensions.values()]
+    ids = placed.select("task", *keys).repartitionById(tasks, "task")
+    asked = materialize(ids.select("task", F.posexplode(F.array(*keys)).alias("kind", "id")).distinct())
+    wide = placed.repartitionById(tasks, "task")
+    for kind, (listed, dimension) in enumerate(dimensions.items()):
         key, *attributes = dimension.columns
-        joined = salted_join(wide, dimension.withColumn(listed, F.lit(True)), find_hot_keys(actions, key), "left")
+        wanted = asked.where(F.col("kind") == kind).select("task", F.col("id").alias(key))
+        sent = wanted.join(dimension.withColumn(listed, F.lit(True)), key)
+        joined = wide.join(sent.repartitionById(tasks, "task").hint("shuffle_hash"), ["task", key], "left")
         wide = joined.select(*wide.columns, F.col(listed).isNotNull().alias(listed), *attributes)
-    return wide
+    return wide.drop("task")
 
 
 @job
@@ -41,4 +71,4 @@ def load_action_mart(spark: SparkSession, source: str, target: str | None = None
     """Replace the wide table of actions with their users', cities' and products' attributes, partitioned by day."""
     dimensions = (read_table(spark, source, table) for table in (USERS, CITIES, PRODUCTS))
     wide = widen_actions(read_actions(spark, source), *dimensions)
-    return open_target(spark, target).replace(MART_TABLE, wide, partition_by=["action_day"])
+    return open_target(spark, target).replace(MART_TABLE, wide, partition_by=["action_day"], dealt=True)
