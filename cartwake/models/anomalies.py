@@ -11,7 +11,7 @@ from cartwake.jobs import job
 from cartwake.operators.actions import page_moves
 from cartwake.operators.skew import find_hot_keys, salted_join
 from cartwake.sources.tables import read_actions
-from cartwake.workspace import materialize_counted, materialize_measured
+from cartwake.workspace import materialize, materialize_counted, materialize_measured
 
 ASPECTS = ("pace", "length", "moves")
 
@@ -32,7 +32,7 @@ def describe_sessions(actions: DataFrame) -> DataFrame:
     page = Window.partitionBy("page_id")
     # One vote per known successor is set aside for unseen ones, so that moves from a hardly known page stay uncertain.
     chance = F.col("count") / (F.sum("count").over(page) + F.count("*").over(page))
-    chain = votes.select("page_id", "next_page", (-F.log2(chance)).alias("bits"))
+    chain = materialize(votes.select("page_id", "next_page", (-F.log2(chance)).alias("bits")))
     common = find_hot_keys(habits, "page_id", "next_page", row_count=size)
     return (
         salted_join(habits, chain, common, "left")

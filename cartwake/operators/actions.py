@@ -40,7 +40,8 @@ def ordered_sessions(
 ) -> OrderedGroups:
     """Sessions ordered by ``action_ts`` and then by the given columns, which are the only other ones kept."""
     steps = session_actions(actions).select("session_id", "action_ts", *then_by)
-    return OrderedGroups.of(steps, ["session_id"], steps.columns[1:], lookahead, hot_sessions(actions))
+    sessions = OrderedGroups.of(steps, ["session_id"], steps.columns[1:], lookahead, hot_sessions(actions))
+    return sessions.spread(actions.count())
 
 
 def page_moves(actions: DataFrame) -> OrderedGroups:
