@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.operators.skew import HotKeys, find_hot_keys, salted_join
-from cartwake.workspace import materialize_counted, materialize_measured
+from cartwake.operators.skew import find_hot_keys, repeated_join
+from cartwake.workspace import materialize, materialize_counted, materialize_measured
 
 HOPS_PER_PASS = 7
 MAX_PASSES = 2_000
@@ -26,11 +28,12 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float =
     constants. Each pass pushes the residual a few hops along the links, and then takes the combination of those hops
     that leaves the least residual. Only their inner products leave the cluster.
     """
-    nodes = links.select("target").union(constants.select("node")).distinct()
-    # A link without a share from each node to itself carries the node's earlier values through the joins.
-    looped = links.select("source", "target", "share").union(nodes.select("target", "target", F.lit(None)))
-    links, size = materialize_counted(looped.withColumnRenamed("source", "node"))
-    hubs = find_hot_keys(links, "node", row_count=size)
+    links, size = materialize_counted(links.select(F.col("source").alias("node"), "target", "share"))
+    with repeated_join(links, find_hot_keys(links, "node", row_count=size), size) as join_links:
+        return _settle(join_links, constants.dropna(subset="node"), tolerance)
+
+
+def _settle(join_links: Callable[[DataFrame], DataFrame], constants: DataFrame, tolerance: float) -> DataFrame:
     keys = constants.drop("value").columns
     hops = [F.col(f"hop_{number}") for number in range(HOPS_PER_PASS + 1)]
     drops = [before - after for before, after in zip(hops, hops[1:])]
@@ -38,7 +41,7 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float =
     state = constants.select(*keys, F.lit(0.0).alias("value"), F.col("value").cast("double").alias("hop_0"))
     goal, best = None, np.inf
     for _ in range(MAX_PASSES):
-        state, measured = materialize_measured(_push(state, links, hubs, keys), **inner_products)
+        state, measured = materialize_measured(_push(state, join_links, keys), **inner_products)
         products = _as_matrix(measured, len(hops))
         residual = np.sqrt(products[-1, -1])
         goal = tolerance * residual if goal is None else goal
@@ -59,14 +62,14 @@ def _arrival(keys: list[str]) -> list[Column | str]:
     return [F.col("target").alias("node") if key == "node" else key for key in keys]
 
 
-def _push(state: DataFrame, links: DataFrame, hubs: HotKeys, keys: list[str]) -> DataFrame:
+def _push(state: DataFrame, join_links: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
     """Add the columns ``hop_1`` and onward: what arrives at each node when the previous one flows along the links."""
-    known = ["value", *(f"hop_{number}" for number in range(HOPS_PER_PASS))]
-    kept = [F.sum(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in known]
+    flow = state.select(*keys, F.col("hop_0").alias("flow"))
+    arrived = F.sum(F.col("share") * F.col("flow")).alias("flow")
     for number in range(1, HOPS_PER_PASS + 1):
-        arrived = F.sum(F.col("share") * F.col(f"hop_{number - 1}")).alias(f"hop_{number}")
-        state = salted_join(links, state, hubs).groupBy(*_arrival(keys)).agg(*kept[: number + 1], arrived)
-    return state.fillna(0.0, state.drop(*keys).columns)
+        flow = materialize(join_links(flow).groupBy(*_arrival(keys)).agg(arrived))
+        state = state.unionByName(flow.withColumnRenamed("flow", f"hop_{number}"), allowMissingColumns=True)
+    return state.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in state.drop(*keys).columns))
 
 
 def _inner_products(vectors: list[Column]) -> dict[str, Column]:
