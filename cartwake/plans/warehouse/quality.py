@@ -11,6 +11,8 @@ from cartwake.functions.actions import NO_ID, is_click
 from cartwake.functions.columns import evaluated_once
 from cartwake.functions.times import parse_time
 from cartwake.jobs import job
+from cartwake.operators.partitions import spread_by
+from cartwake.operators.skew import find_hot_keys, fold_hot_copies
 from cartwake.sources.schemas import CITIES, PRODUCTS, USERS
 from cartwake.sources.tables import read_actions, read_table
 
@@ -35,13 +37,25 @@ def _unknown_ids(used: DataFrame, dimension: DataFrame, check_name: str) -> Data
     return unknown.agg(F.sum("count").alias(check_name))
 
 
+def _repeated_rows(actions: DataFrame) -> DataFrame:
+    """How many rows are copies of another.
+
+    Nearly all rows differ, so counting them before the shuffle would only hold a whole input split in memory. That is
+    done just for the rows that have very many copies.
+    """
+    columns, size = actions.columns, actions.count()
+    rows = fold_hot_copies(actions, find_hot_keys(actions, *columns, row_count=size), "copies")
+    distinct = spread_by(rows, *columns, row_count=size).groupBy(*columns).agg(F.sum("copies").alias("copies"))
+    return distinct.agg(F.sum(F.col("copies") - 1).alias("repeated_row"))
+
+
 def count_defects(actions: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per check, with the number of rows that fail it. A row can fail several."""
     judged = actions.withColumn("good_time", evaluated_once(parse_time("action_time").isNotNull()))
     clicked = actions.select(F.col("click_product_id").alias("product_id")).where(F.col("product_id") != NO_ID)
     counts = [
         judged.agg(F.count("*").alias("total_rows"), *(F.count_if(v).alias(k) for k, v in _row_checks().items())),
-        actions.groupBy(*actions.columns).count().agg(F.sum(F.col("count") - 1).alias("repeated_row")),
+        _repeated_rows(actions),
         _unknown_ids(actions.select("user_id"), users, "unknown_user"),
         _unknown_ids(clicked, products, "unknown_product"),
         _unknown_ids(actions.select("city_id"), cities, "unknown_city"),
