@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cartwake.functions.serving import ranked_ads_json, top_ads_key
 from cartwake.functions.times import HOUR_SECONDS, floor_time, period_number, time_label, utc_day
 from cartwake.jobs import job
+from cartwake.operators.partitions import spread_by
 from cartwake.operators.ranking import top_rows_per_group
 from cartwake.plans.ads.log import read_clicks
+from cartwake.workspace import materialize_counted
 
 CITY_AD = ("event_day", "area", "city", "ad_id")
 AREA_DAY = ("event_day", "area")
@@ -56,11 +58,23 @@ def in_series(buckets: DataFrame) -> DataFrame:
 
 
 def roll_up_clicks(clicks: DataFrame) -> DataFrame:
-    """Clicks and exact distinct users at every level of day, area, city and ad. ``depth`` counts the levels kept."""
-    depth = (len(CITY_AD) - F.bit_count(F.grouping_id())).alias("depth")
-    levels = count_clicks(clicks, *CITY_AD, "user_id").rollup(*CITY_AD)
-    totals = levels.agg(depth, F.sum("click_count").alias("click_count"), F.count_distinct("user_id").alias("users"))
-    return totals.select("depth", *CITY_AD, "click_count", "users")
+    """Clicks and exact distinct users at every level of day, area, city and ad. ``depth`` counts the levels kept.
+
+    Clicks are counted per user and finest group first, which bounds a user's rows. These then meet in one task, so
+    users are made distinct at all levels without shuffling a row per level.
+    """
+    counts, size = materialize_counted(count_clicks(clicks, *CITY_AD, "user_id"))
+    depths = list(range(len(CITY_AD) + 1))
+    total = F.sum("click_count").alias("click_count")
+    return (
+        spread_by(counts, "user_id", row_count=size * len(depths))
+        .withColumn("depth", F.explode(F.lit(depths)))
+        .withColumns({name: F.when(F.col("depth") > level, F.col(name)) for level, name in enumerate(CITY_AD)})
+        .groupBy("depth", *CITY_AD, "user_id")
+        .agg(total)
+        .groupBy("depth", *CITY_AD)
+        .agg(total, F.count("user_id").alias("users"))
+    )
 
 
 def flag_spikes(clicks: DataFrame, min_clicks: int = 10, factor: int = 5) -> DataFrame:
