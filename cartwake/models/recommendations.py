@@ -14,11 +14,12 @@ from cartwake.functions.times import start_of_day
 from cartwake.jobs import job
 from cartwake.operators.actions import timed_actions
 from cartwake.operators.ordered import number_rows
+from cartwake.operators.partitions import spread_by
 from cartwake.operators.ranking import top_rows_per_group
-from cartwake.operators.skew import find_hot_keys, repeat_rows, salted_join
+from cartwake.operators.skew import find_hot_keys, repeat_rows, salted_join, shuffled_join
 from cartwake.settings import HOLDOUT_START
 from cartwake.sources.tables import read_actions
-from cartwake.workspace import materialize, materialize_counted
+from cartwake.workspace import materialize, materialize_counted, materialize_measured
 
 # The shop's mix of categories counts for as much as this many of a user's own products.
 PRIOR_PRODUCTS = 10
@@ -43,17 +44,24 @@ def recommend_products(actions: DataFrame, holdout_start: str = HOLDOUT_START, l
     crowded = find_hot_keys(entries, "category", row_count=product_count)
     charts = materialize(number_rows(entries, ["category"], ["obscurity", "product_id"], "place", crowded))
 
-    tastes = materialize(_weigh_charts(seen, products, seen_count))
-    wanted = repeat_rows(tastes.withColumn("depth", F.col("seen") + limit), "depth", "place")
-    offers = salted_join(wanted, charts, find_hot_keys(wanted, "category", "place", row_count=seen_count))
+    tastes = _weigh_charts(seen, products, seen_count).withColumn("depth", F.col("seen") + limit)
+    tastes, measured = materialize_measured(tastes, offers=F.zeroifnull(F.sum("depth")))
+    wanted = repeat_rows(tastes, "depth", "place")
+    common = find_hot_keys(wanted, "category", "place", row_count=seen_count)
+    offers = shuffled_join(wanted, charts, common, measured["offers"])
     scored = offers.select("user_id", "product_id", (F.col("weight") * F.col("users")).alias("score"))
+    # A user who has seen much of the catalogue is ranked in parts, by several tasks.
+    part = F.pmod(F.hash("product_id"), find_hot_keys(seen, "user_id", row_count=seen_count).salts())
+    candidates = scored.unionByName(seen.drop("category"), allowMissingColumns=True).withColumn("part", part)
     unseen = (
-        scored.unionByName(seen.drop("category"), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
+        spread_by(candidates, "user_id", "part", row_count=measured["offers"] + seen_count)
+        .groupBy("user_id", "part", "product_id")
         .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
         .where("is_new")
     )
-    best = top_rows_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], limit)
+    order = [F.desc("score"), "product_id"]
+    shortlists = top_rows_per_group(unseen, ["user_id", "part"], order, limit)
+    best = top_rows_per_group(shortlists.drop("rank"), ["user_id"], order, limit)
     return best.select("user_id", "rank", "product_id", "score")
 
 
