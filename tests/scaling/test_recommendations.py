@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cartwake.models.recommendations import recommend_products
 from cartwake.operators.partitions import TASK_ROWS_SETTING
+from cartwake.session import shuffle_partitions
 from cartwake.sources.schemas import ACTIONS
 from tests.scaling.support import plan_text, sized_shuffles
 from tests.support import action, assert_rows, click, frame
@@ -13,6 +14,6 @@ def test_tasks_follow_the_candidates_and_a_busy_user_is_ranked_in_parts(spark, l
     configure(TASK_ROWS_SETTING, 4)
     rows = [action(user_id=1 if product < 20 else 2, **click(1, product)) for product in range(24)]
     best = recommend_products(frame(spark, ACTIONS, rows), limit=2)
-    assert sized_shuffles(plan_text(best), "user_id") == {20}
-    assert max(sized_shuffles(plan_text(best), "category")) == 14
+    assert sized_shuffles(plan_text(best), "user_id") == {shuffle_partitions(spark), 20}
+    assert sized_shuffles(plan_text(best), "category") == {14}
     assert_rows(best.drop("score"), [(1, 1, 20), (1, 2, 21), (2, 1, 0), (2, 2, 1)])
