@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwake.operators.actions import ordered_sessions
 from cartwake.operators.partitions import TASK_ROWS_SETTING
 from cartwake.plans.pages.traffic import rank_paths
 from cartwake.sources.schemas import ACTIONS
 from tests.scaling.support import plan_text, sized_shuffles
-from tests.support import action, assert_rows, frame
+from tests.support import action, assert_rows, frame, rows_of
 
 
 @pytest.mark.parametrize("sessions", [10, 50])
@@ -18,3 +20,14 @@ def test_more_sessions_get_more_tasks(spark, configure, sessions):
     paths = rank_paths(actions)
     assert sized_shuffles(plan_text(paths), "session_id") == {sessions // 5}
     assert_rows(paths, [("0-1-2-3", sessions, sessions, 1)])
+
+
+@pytest.mark.parametrize("laps", [100, 500])
+def test_a_longer_session_is_sorted_by_more_tasks(spark, configure, large_scale, laps):
+    configure(TASK_ROWS_SETTING, 50)
+    actions = frame(spark, ACTIONS, [action("long", step, step % 4) for step in range(4 * laps + 3)])
+    numbered = ordered_sessions(actions).running_sum("step", "weight").weighted()
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("step"))
+    assert max(size for _, size in rows_of(tasks)) <= 75
+    paths = ["0-1-2-3", "1-2-3-0", "2-3-0-1", "3-0-1-2"]
+    assert_rows(rank_paths(actions), [(path, laps, 1, rank) for rank, path in enumerate(paths, 1)])
