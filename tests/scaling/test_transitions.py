@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from cartwake.operators.actions import page_moves
 from cartwake.operators.partitions import TASK_ROWS_SETTING
 from cartwake.plans.pages.traffic import tabulate_transitions
 from cartwake.sources.schemas import ACTIONS
-from tests.scaling.support import plan_text, sized_shuffles
+from tests.scaling.support import plan_text, sized_shuffles, stored_plans
 from tests.support import action, assert_rows, frame
 
 
@@ -18,3 +19,22 @@ def test_more_sessions_get_more_tasks(spark, configure, sessions):
     moves = tabulate_transitions(actions)
     assert sized_shuffles(plan_text(moves), "session_id") == {sessions // 5}
     assert_rows(moves, [(page, page + 1, sessions, sessions, sessions, 1.0, 1) for page in range(3)])
+
+
+@pytest.mark.parametrize("laps", [250, 1_000])
+def test_a_longer_session_is_folded_by_more_tasks(spark, configure, large_scale, monkeypatch, laps):
+    configure(TASK_ROWS_SETTING, 50)
+    actions = frame(spark, ACTIONS, [action("long", step, step % 2) for step in range(2 * laps)])
+    plans = stored_plans(monkeypatch)
+    moves = tabulate_transitions(actions)
+    assert sized_shuffles(plans[0], "session_id") == {laps // 25} and "ENSURE_REQUIREMENTS" not in plans[0]
+    assert "Aggregate" not in plans[0].rpartition("Exchange")[2]
+    assert_rows(moves, [(0, 1, laps, 1, laps, 1.0, 1), (1, 0, laps - 1, 1, laps, (laps - 1) / laps, 1)])
+
+
+def test_copies_from_many_partitions_end_up_folded_together(spark, large_scale):
+    rows = [action("long", 0, 1)] + [action("long", 1, 2)] * 200 + [action("long", 2, 3)]
+    actions = frame(spark, ACTIONS, rows).repartition(7)
+    assert_rows(page_moves(actions).weighted().where("page_id = 2").select("next_page", "weight"), [(2, 199), (3, 1)])
+    expected = [(1, 2, 1, 1, 1, 1.0, 1), (2, 2, 199, 1, 200, 0.995, 1), (2, 3, 1, 1, 200, 0.005, 2)]
+    assert_rows(tabulate_transitions(actions), expected)
